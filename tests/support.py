@@ -55,8 +55,9 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert (list(found_rows - expected_rows)[:5], list(expected_rows - found_rows)[:5]) == ([], [])
     for name in set(found.column_names) - set(exact):
         order = [(column, "ascending") for column in (*exact, name)]
-        found_values, expected_values = (table.sort_by(order)[name].to_pylist() for table in (found, expected))
-        assert found_values == pytest.approx(expected_values, rel=1e-9, abs=1e-9)
+        found_values, expected_values = (table.sort_by(order)[name].to_numpy() for table in (found, expected))
+        assert found_values == pytest.approx(expected_values, rel=1e-9, abs=1e-9, nan_ok=True)
+        assert found[name].null_count == expected[name].null_count
 
 
 def plan_of(result: DataFrame) -> str:

@@ -2,13 +2,16 @@
 
 Each statement is a file `<package>/sql/<name>.sql`, written for clarity and not for scale. It reads the tables
 of a data folder by name, and may build on other statements that it lists in a first line `-- uses: a, b`.
+Writing `{name}` pastes another statement in, for running it over different rows.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _USES = "-- uses:"
+_PASTED = re.compile(r"\{([a-z]\w*)\}")
 
 
 def statement(name: str, *more_roots: Path) -> str:
@@ -22,7 +25,7 @@ def statement(name: str, *more_roots: Path) -> str:
             header, _, text = text.partition("\n")
             for used in header.removeprefix(_USES).split(","):
                 include(used.strip())
-        texts.setdefault(needed, text)
+        texts.setdefault(needed, _PASTED.sub(lambda pasted: statement(pasted[1], *more_roots), text))
 
     include(name)
     definitions = ",\n".join(f"{defined} AS (\n{text})" for defined, text in texts.items())

@@ -11,6 +11,8 @@ from watchmart.functions.columns import ColumnOrName, as_column
 KEY_SEPARATOR = "-"
 NULL_PLACEHOLDER = "_dbt_utils_surrogate_key_null_"
 
+TRAIN, HOLDOUT = "train", "holdout"
+
 
 def surrogate_key(*parts: ColumnOrName, nulls_as_empty: bool = False) -> Column:
     """Hex MD5 of the parts as text. Nothing is escaped, so ("a-b", "c") collides with ("a", "b-c")."""
@@ -21,6 +23,6 @@ def surrogate_key(*parts: ColumnOrName, nulls_as_empty: bool = False) -> Column:
     return F.md5(F.concat_ws(KEY_SEPARATOR, *texts))
 
 
-def is_held_out(key: ColumnOrName) -> Column:
-    """Whether a key is among the fixed three sixteenths that models are evaluated on and never learn from."""
-    return F.substring(F.md5(key), 1, 1).isin("0", "1", "2")
+def learning_split(key: ColumnOrName) -> Column:
+    """`holdout` for a fixed three sixteenths of all keys, which models are judged on, and `train` for the rest."""
+    return F.when(F.substring(F.md5(key), 1, 1).isin("0", "1", "2"), HOLDOUT).otherwise(TRAIN)

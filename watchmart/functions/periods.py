@@ -5,8 +5,9 @@ from __future__ import annotations
 from calendar import SUNDAY, THURSDAY
 from datetime import date, datetime, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from watchmart.functions.columns import ColumnOrName, as_column
 
@@ -25,8 +26,10 @@ _EPOCH = date(1970, 1, 1)
 _EPOCH_WEEKDAY = THURSDAY
 
 
-def instant(moment: date | datetime) -> Column:
-    """A timestamp literal. A date stands for its midnight, and a time without a zone is UTC."""
+def instant(moment: date | datetime | None) -> Column:
+    """A timestamp literal. A date stands for its midnight, a time without a zone is UTC, and None is now."""
+    if moment is None:
+        return F.current_timestamp()
     if not isinstance(moment, datetime):
         moment = datetime(moment.year, moment.month, moment.day)
     return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc))
@@ -42,6 +45,11 @@ def midnight(day: ColumnOrName) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("long") * 86_400)
 
 
+def as_instant(rows: DataFrame, column: str) -> Column:
+    """A date or timestamp column as a timestamp."""
+    return midnight(column) if isinstance(rows.schema[column].dataType, DateType) else F.col(column)
+
+
 def period_number(moment: ColumnOrName, part: str, week_start: int = SUNDAY) -> Column:
     """Number the periods of one kind consecutively, and give that of a timestamp."""
     if part in MONTHS_IN:

@@ -79,3 +79,14 @@ def content_stats(months: DataFrame) -> DataFrame:
         )
     )
     return totals.withColumns({"most_watch": most_watched(), "taste": taste_profile()})
+
+
+def watch_time_per_user(content: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Each owner's watched contracts, viewing records and seconds, over all apps and all their contracts."""
+    per_contract = content.groupBy("contract").agg(F.count("*").alias("logs"), F.sum("total_duration").alias("seconds"))
+    owned = contracts.select("contract", "user_id").distinct().join(per_contract, "contract")
+    return owned.groupBy("user_id").agg(
+        F.count("*").alias("watched_contracts"),
+        F.sum("logs").alias("log_count"),
+        F.sum("seconds").alias("total_duration"),
+    )

@@ -59,12 +59,15 @@ def keyword_months(tallies: DataFrame) -> DataFrame:
     )
 
 
-def search_months(keywords: DataFrame) -> DataFrame:
-    """Roll `keyword_months` up to each user's days and top keyword per month; ties go to the least keyword."""
+def top_keyword() -> Column:
+    """Aggregate keyword counts to `most_search`, the non-null keyword with the most; ties go to the least one."""
     standing = F.when(F.col("keyword").isNotNull(), F.struct(-F.col("searches"), "keyword"))
-    return keywords.groupBy("user_id", "month").agg(
-        F.bit_or("day_mask").alias("day_mask"), F.min(standing)["keyword"].alias("most_search")
-    )
+    return F.min(standing)["keyword"].alias("most_search")
+
+
+def search_months(keywords: DataFrame) -> DataFrame:
+    """Roll `keyword_months` up to each user's search days and top keyword per month."""
+    return keywords.groupBy("user_id", "month").agg(F.bit_or("day_mask").alias("day_mask"), top_keyword())
 
 
 def monthly_top_search(months: DataFrame) -> DataFrame:

@@ -25,6 +25,13 @@ def view_rollup(views: DataFrame) -> DataFrame:
     )
 
 
+def merge_view_rollups(rollups: DataFrame) -> DataFrame:
+    """Combine the stacked rollups of several deliveries."""
+    return rollups.groupBy("user_id").agg(
+        F.sum("total_views").alias("total_views"), F.bit_or("month_mask").alias("month_mask")
+    )
+
+
 def viewed_months() -> Column:
     """The month numbers in a rollup row, rising."""
     return F.filter(F.lit(list(range(1, 13))), lambda month: F.bit_get("month_mask", month) == 1)

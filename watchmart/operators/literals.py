@@ -1,11 +1,12 @@
-"""Small reports as DataFrames."""
+"""Moving a few values between Python and Spark."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -15,3 +16,13 @@ def literal_rows(spark: SparkSession, rows: Sequence[Sequence[object]], schema:
     declared = StructType.fromDDL(schema)
     records = [dict(zip(declared.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+
+
+def values_of(rows: DataFrame) -> list:
+    """The values of a short one-column table. Unlike `collect`, this gives timestamps with their zone."""
+    return rows.toArrow().column(0).to_pylist()
+
+
+def evaluate(spark: SparkSession, constant: Column) -> Any:
+    """The value of an expression that reads no column."""
+    return values_of(spark.sql("VALUES (1)").select(constant))[0]

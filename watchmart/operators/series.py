@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchmart.functions.periods import add_periods, boundaries_crossed, instant, utc_day
+from watchmart.operators.literals import evaluate
 
 _WHOLE_DAY_PARTS = ("day", "week", "month", "quarter", "year")
 
@@ -25,7 +26,7 @@ def date_spine(spark: SparkSession, part: str, start: date, end: date, inclusive
     The column holds dates if `start` is a date and the periods are whole days, otherwise timestamps.
     """
     first, last = instant(start), instant(end)
-    crossed = spark.sql("VALUES (1)").select(boundaries_crossed(first, last, part)).first()[0]
+    crossed = evaluate(spark, boundaries_crossed(first, last, part))
     moment = add_periods(first, part, F.col("generated_number") - 1)
     within = generate_series(spark, max(crossed, 0) + 1).where(moment <= last if inclusive else moment < last)
     as_dates = part in _WHOLE_DAY_PARTS and not isinstance(start, datetime)

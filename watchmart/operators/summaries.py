@@ -1,4 +1,4 @@
-"""Frequent values, ordered lists and histograms."""
+"""Frequent values, ordered lists, histograms and shares."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from watchmart.functions.columns import exact_column
 from watchmart.operators.ranking import top_per_key
 
 
@@ -50,6 +51,20 @@ def histogram(rows: DataFrame, column: str, low: float, high: float, buckets: in
     return every_bucket.select(*by, "bucket", F.zeroifnull(F.try_element_at("_counts", "bucket")).alias("row_count"))
 
 
+def column_fill(rows: DataFrame) -> DataFrame:
+    """For each column, its type, the table's `row_count` and its `filled_count` of non-null values. One scan."""
+    columns = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(data_type).alias("data_type"),
+            F.count("*").alias("row_count"),
+            F.count(exact_column(name)).alias("filled_count"),
+        )
+        for name, data_type in rows.dtypes
+    ]
+    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+
 def with_share(totals: DataFrame, column: str, within: Sequence[str], name: str) -> DataFrame:
     """Add each row's share of its group's sum. Meant for report rows that are already aggregated."""
     return totals.withColumn(name, F.try_divide(column, F.sum(column).over(Window.partitionBy(*within))))

@@ -27,8 +27,8 @@ def union_relations(
 ) -> DataFrame:
     """Stack tables whose schemas differ, labelling each row with the name of its table.
 
-    Columns align by name, ignoring case, and come in the order in which they are first seen. A column has
-    the type it is first seen with, unless `types` overrides it, and is null for tables that lack it.
+    Columns align by name, ignoring case, and come in the order of `include` or else as first seen. A column
+    has the type it is first seen with, unless `types` overrides it, and is null for tables that lack it.
     """
     if include and exclude:
         raise ValueError("give columns to include or columns to exclude, not both")
@@ -36,8 +36,8 @@ def union_relations(
     for relation in relations.values():
         for field in relation.schema:
             fields.setdefault(field.name.lower(), field)
-    wanted = {name.lower() for name in include} or fields.keys() - {name.lower() for name in exclude}
-    fields = {key: field for key, field in fields.items() if key in wanted}
+    available = fields.keys() - {name.lower() for name in exclude}
+    fields = {key: fields[key] for key in map(str.lower, include or fields) if key in available}
     if not fields:
         raise ValueError("there are no columns to stack")
     overrides = {name.lower(): data_type for name, data_type in (types or {}).items()}

@@ -1,0 +1,195 @@
+"""The command line. It exits with 1 if a job fails, and with 3 if the data is built but an assertion is in error."""
+
+from __future__ import annotations
+
+import inspect
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from dataclasses import fields
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from watchmart.jobs import JOBS
+from watchmart.plans.customer_updates import IncrementalCustomerMart
+from watchmart.plans.refresh import check_warehouse, refresh_all, staging_over_bronze
+from watchmart.plans.warehouse import Warehouse
+from watchmart.quality.assertions import has_errors
+from watchmart.session import build_session
+from watchmart.settings import ReportSettings
+from watchmart.sources import schemas
+from watchmart.sources.catalog import bronze_tables, register_tables
+from watchmart.sources.content_files import flatten_records, parse_lines, read_lines
+from watchmart.sources.ingest import FAILED, LANDINGS, ingest_all
+from watchmart.streaming import marts
+from watchmart.streaming.files import append_content_lines, arriving_files
+
+logger = logging.getLogger(__name__)
+
+OK, JOB_FAILED, ASSERTION_FAILED = 0, 1, 3
+
+STREAMS = ("content-lines", "content-stats", "top-searches", "hourly-searches")
+
+
+def ingest(spark: SparkSession, arguments: Namespace) -> int:
+    """Land one raw source as a bronze table."""
+    stored = LANDINGS[arguments.table].land(spark, arguments.source, arguments.destination)
+    print(f"{arguments.table}: {stored.count()} rows")
+    return OK
+
+
+def ingest_everything(spark: SparkSession, arguments: Namespace) -> int:
+    """Land all raw sources, carrying on past failures."""
+    report = ingest_all(spark, arguments.raw, arguments.bronze)
+    _show(report)
+    return OK if report.where(F.col("status") == FAILED).isEmpty() else JOB_FAILED
+
+
+def register(spark: SparkSession, arguments: Namespace) -> int:
+    """Name the bronze folders in the catalog."""
+    outcomes = register_tables(spark, bronze_tables(arguments.bronze), arguments.select, arguments.full_refresh)
+    for name, outcome in outcomes.items():
+        print(f"{name}: {outcome}")
+    return OK
+
+
+def build(spark: SparkSession, arguments: Namespace) -> int:
+    """Build and publish all models from the bronze tables."""
+    warehouse = Warehouse(spark, arguments.warehouse)
+    warehouse.build(staging_over_bronze(spark, arguments.bronze), _settings(arguments))
+    warehouse.publish()
+    _show(warehouse.inventory())
+    return OK
+
+
+def check(spark: SparkSession, arguments: Namespace) -> int:
+    """Run the assertions on the latest build."""
+    return _verdict(check_warehouse(Warehouse(spark, arguments.warehouse), store_failures=arguments.store_failures))
+
+
+def refresh(spark: SparkSession, arguments: Namespace) -> int:
+    """Reload everything: ingest, register, build and check."""
+    locations = arguments.raw, arguments.bronze, arguments.warehouse
+    refreshed = refresh_all(spark, *locations, _settings(arguments), arguments.store_failures)
+    _show(refreshed.ingestion)
+    return _verdict(refreshed.quality)
+
+
+def update(spark: SparkSession, arguments: Namespace) -> int:
+    """Update a stored customer mart from newly landed bronze tables."""
+    arrivals = {table: spark.read.parquet(f"{arguments.bronze}/{table}") for table in arguments.tables}
+    mart = IncrementalCustomerMart(spark, arguments.folder, _settings(arguments))
+    _show(mart.apply(arguments.run, arrivals, arguments.everyone).groupBy("change_kind").count())
+    return OK
+
+
+def stream(spark: SparkSession, arguments: Namespace) -> int:
+    """Keep a table current from arriving viewing files (JSON lines) or search files (Parquet)."""
+    folder, interval = arguments.folder, arguments.interval
+    if arguments.stream.startswith("content"):
+        lines = read_lines(spark.readStream, arguments.source)
+        if arguments.stream == "content-lines":
+            query = append_content_lines(lines, f"{folder}/result", f"{folder}/checkpoint", interval)
+        else:
+            query = marts.maintain_content_stats(flatten_records(parse_lines(lines)), folder, interval)
+    else:
+        searches = arriving_files(spark, arguments.source, schemas.SEARCH_EVENT)
+        if arguments.stream == "hourly-searches":
+            query = marts.maintain_hourly_searches(searches, folder, interval)
+        elif arguments.keywords:
+            query = marts.maintain_top_searches(searches, spark.read.parquet(arguments.keywords), folder, interval)
+        else:
+            raise ValueError("top-searches needs --keywords")
+    query.awaitTermination()
+    return OK
+
+
+def run(spark: SparkSession, arguments: Namespace) -> int:
+    """Run one job over a data folder, and show its first rows or store them all."""
+    result = JOBS[arguments.job](spark, arguments.data)
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        result.show()
+    return OK
+
+
+def list_jobs() -> int:
+    """List the jobs that `run` knows."""
+    for name, job in JOBS.items():
+        print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}")
+    return OK
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser("watchmart", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(name: str, action: Callable[..., int], *locations: str, reports: bool = False) -> ArgumentParser:
+        options = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        options.set_defaults(action=action)
+        for location in locations:
+            options.add_argument(f"--{location}", required=True, metavar="LOCATION")
+        for setting in fields(ReportSettings) if reports else ():
+            parse = date.fromisoformat if isinstance(setting.default, date) else int
+            flag = f"--{setting.name.replace('_', '-')}"
+            options.add_argument(flag, type=parse, default=setting.default, help="default: %(default)s")
+        return options
+
+    command("ingest", ingest, "source", "destination").add_argument("table", choices=LANDINGS)
+    command("ingest-all", ingest_everything, "raw", "bronze")
+
+    options = command("register", register, "bronze")
+    options.add_argument("--select", nargs="+", default=(), help="raw, or tables such as raw.log_search")
+    options.add_argument("--full-refresh", action="store_true", help="recreate tables that exist")
+
+    command("build", build, "bronze", "warehouse", reports=True)
+    checking = command("check", check, "warehouse")
+    refreshing = command("refresh", refresh, "raw", "bronze", "warehouse", reports=True)
+    for options in (checking, refreshing):
+        options.add_argument("--store-failures", action="store_true", help="keep the failing rows of each assertion")
+
+    options = command("update", update, "bronze", "folder", reports=True)
+    options.add_argument("--run", type=int, required=True, help="rising; repeat it to redo a run that stopped")
+    options.add_argument("--tables", nargs="+", choices=LANDINGS, default=list(LANDINGS), help="what was delivered")
+    options.add_argument("--everyone", action="store_true", help="recompute all users, as for a new report date")
+
+    options = command("stream", stream, "source", "folder")
+    options.add_argument("stream", choices=STREAMS)
+    options.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
+    options.add_argument("--keywords", metavar="LOCATION", help="the bronze keyword mapping, for top-searches")
+
+    options = command("run", run, "data")
+    options.add_argument("job", choices=JOBS, metavar="JOB")
+    options.add_argument("--output", metavar="LOCATION", help="a new Parquet folder for the result")
+
+    command("jobs", list_jobs)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command and return the exit status."""
+    arguments = build_parser().parse_args(argv)
+    if arguments.action is list_jobs:
+        return list_jobs()
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    try:
+        return arguments.action(spark or build_session(), arguments)
+    except Exception:
+        logger.exception("the command failed")
+        return JOB_FAILED
+
+
+def _settings(arguments: Namespace) -> ReportSettings:
+    return ReportSettings(**{setting.name: getattr(arguments, setting.name) for setting in fields(ReportSettings)})
+
+
+def _verdict(report: DataFrame) -> int:
+    _show(report)
+    return ASSERTION_FAILED if has_errors(report) else OK
+
+
+def _show(report: DataFrame) -> None:
+    report.show(1000, truncate=100)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,9 +16,14 @@ from watchmart.quality import jobs as quality
 from watchmart.reports import customers, searches, sessions, viewing
 from watchmart.sinks import jobs as sinks
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in (models, plans, quality, loads, sinks, analytics, customers, searches, sessions, viewing)
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def public_functions(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = public_functions(models, plans, quality, loads, sinks, analytics, customers, searches, sessions, viewing)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from watchmart.functions.text import empty_to_null, spelled_null_to_null
 from watchmart.operators.components import REMAINDER_EDGES, connected_components, relabel
 from watchmart.operators.joins import lookup_join
+from watchmart.operators.reshape import compute_once
 from watchmart.workspace import materialize
 
 
@@ -36,7 +37,8 @@ def _links(contracts: DataFrame, content: DataFrame) -> DataFrame:
     """Distinct pairs of a `contract` with either a `user_id` or a `box`. An owner's contract may be null."""
     owners = contracts.select(_real("contract").alias("contract"), "user_id")
     sightings = contracts.select("contract", "mac").union(content.select("contract", "mac_address"))
-    boxes = sightings.select(_real("contract").alias("contract"), F.lower(_real("mac")).alias("box")).dropna()
+    lowered = compute_once(sightings, {"box": F.lower("mac")}).select("contract", "box")
+    boxes = lowered.where(_real("contract").isNotNull() & _real("box").isNotNull())
     return owners.unionByName(boxes, allowMissingColumns=True).distinct()
 
 

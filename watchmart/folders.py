@@ -25,6 +25,16 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
 
+def numbered_child(folder: str, kind: str, number: int) -> str:
+    return f"{folder}/{kind}-{number:06d}"
+
+
+def child_numbers(spark: SparkSession, folder: str, kind: str) -> list[int]:
+    """The numbers, rising, for which a `numbered_child` of this kind exists."""
+    named = (name.rpartition("-") for name in child_names(spark, folder))
+    return sorted(int(number) for prefix, _, number in named if prefix == kind and number.isdecimal())
+
+
 def contains(spark: SparkSession, folder: str, location: str) -> bool:
     """Whether a location is the folder itself or lies anywhere below it."""
 

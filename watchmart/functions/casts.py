@@ -44,8 +44,8 @@ def parse_timestamp(text: ColumnOrName) -> Column:
 
 def date_in_name(file_name: ColumnOrName) -> Column:
     """The first eight consecutive digits of a name, read as yyyyMMdd."""
-    day = F.try_to_date(F.regexp_extract(file_name, "[0-9]{8}", 0), "yyyyMMdd")
-    return F.when(F.year(day) > 0, day)
+    digits_unless_year_zero = F.regexp_extract(file_name, "0000[0-9]{4}|([0-9]{8})", 1)
+    return F.try_to_date(digits_unless_year_zero, "yyyyMMdd")
 
 
 def safe_cast(value: ColumnOrName, to: DataType) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column
@@ -31,8 +32,7 @@ def trim_space(text: ColumnOrName) -> Column:
 
 def clean_id(raw: ColumnOrName, missing: Sequence[str] = MISSING_ID_TEXTS) -> Column:
     """An id as trimmed text, or null if it is exactly one of the `missing` texts. Empty text stays."""
-    trimmed = trim_space(as_column(raw).cast("string"))
-    return F.when(~trimmed.isin(*missing), trimmed)
+    return reduce(F.nullif, map(F.lit, missing), trim_space(as_column(raw).cast("string")))
 
 
 def normalize_keyword(keyword: ColumnOrName) -> Column:

@@ -7,7 +7,6 @@ be repeated after a stop at any point.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -18,8 +17,10 @@ from pyspark.sql.types import StructType
 from watchmart import folders
 from watchmart.functions.columns import any_of
 from watchmart.operators.joins import lookup_join
+from watchmart.sinks.stored import MARK_SUCCESS, is_complete
 
-_RUN_NAME = re.compile(r"run-(\d+)")
+# A log is merged into one folder after this many runs, so that reading it never means listing thousands.
+RUNS_PER_MERGE = 32
 
 
 class RunLog:
@@ -32,23 +33,46 @@ class RunLog:
 
     def write(self, run: int, rows: DataFrame) -> DataFrame:
         """Store a run's rows in place of any earlier attempt at it, and read them back."""
-        rows.write.parquet(self._run_folder(run), mode="overwrite")
+        if later := [number for number in self._numbers("run") if number > run]:
+            raise ValueError(f"run {run} cannot be redone, because run {later[-1]} in {self.folder} builds on it")
+        rows.write.parquet(self._location("run", run), mode="overwrite")
         self._schema = rows.schema
-        return self.read([run])
-
-    def runs(self, through: int) -> list[int]:
-        """The stored runs up to and including a number, rising."""
-        matches = map(_RUN_NAME.fullmatch, folders.child_names(self.spark, self.folder))
-        return sorted(int(match[1]) for match in matches if match and int(match[1]) <= through)
-
-    def read(self, runs: Sequence[int]) -> DataFrame:
-        if not runs:
+        return self._read([self._location("run", run)])
+
+    def has_runs(self, through: int) -> bool:
+        return any(number <= through for kind in ("run", "merged") for number in self._numbers(kind))
+
+    def read(self, through: int) -> DataFrame:
+        """The rows of all runs up to and including a number."""
+        return self._read(self._locations(through))
+
+    def read_latest(self, through: int) -> DataFrame:
+        """The rows of the last run up to and including a number."""
+        return self._read([self._location("run", run) for run in self._numbers("run") if run <= through][-1:])
+
+    def merge_if_due(self, through: int, condense: Callable[[DataFrame], DataFrame], every: int) -> None:
+        """Once `every` folders hold the finished runs, store their condensed rows as one that is read instead."""
+        locations = self._locations(through)
+        if len(locations) >= max(every, 2):
+            writer = condense(self._read(locations)).write.options(**MARK_SUCCESS)
+            writer.parquet(self._location("merged", through), mode="overwrite")
+
+    def _locations(self, through: int) -> list[str]:
+        merged = (number for number in reversed(self._numbers("merged")) if number <= through)
+        base = next((number for number in merged if is_complete(self.spark, self._location("merged", number))), -1)
+        runs = [self._location("run", run) for run in self._numbers("run") if base < run <= through]
+        return runs if base < 0 else [self._location("merged", base), *runs]
+
+    def _read(self, locations: Sequence[str]) -> DataFrame:
+        if not locations:
             raise FileNotFoundError(f"nothing has been delivered to {self.folder}")
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*map(self._run_folder, runs))
+        return (self.spark.read.schema(self._schema) if self._schema else self.spark.read).parquet(*locations)
 
-    def _run_folder(self, run: int) -> str:
-        return f"{self.folder}/run-{run:06d}"
+    def _numbers(self, kind: str) -> list[int]:
+        return folders.child_numbers(self.spark, self.folder, kind)
+
+    def _location(self, kind: str, number: int) -> str:
+        return folders.numbered_child(self.folder, kind, number)
 
 
 def winner_changes(versions: DataFrame, earlier_winners: DataFrame | None) -> DataFrame:
@@ -88,27 +112,37 @@ class Tally:
 
 
 class RunningTally:
-    """The sums of a `Tally` over the winning versions of everything delivered so far."""
+    """The sums of a `Tally` over the winning versions of everything delivered so far.
 
-    def __init__(self, spark: SparkSession, folder: str, tally: Tally) -> None:
+    A run writes in proportion to its delivery. Since any record may be corrected at any time, it also reads the
+    stored winners once, to find those that the delivery competes with.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, tally: Tally, runs_per_merge: int = RUNS_PER_MERGE) -> None:
         self._tally = tally
+        self._runs_per_merge = runs_per_merge
         self._changes = RunLog(spark, f"{folder}/changes")
         self._amounts = RunLog(spark, f"{folder}/amounts")
 
     def apply(self, run: int, delivery: DataFrame) -> DataFrame:
         """Account for a delivery, and return the keys whose sums it moved, with the amounts they moved by."""
-        earlier = self._changes.runs(through=run - 1)
-        # A winner only ever gives way to a greater one, so the greatest that a record has had is its current one.
-        winners = self._changes.read(earlier).where("weight > 0").drop("weight") if earlier else None
+        self._changes.merge_if_due(run - 1, _winning, self._runs_per_merge)
+        self._amounts.merge_if_due(run - 1, self._net, self._runs_per_merge)
+        winners = _winning(self._changes.read(run - 1)).drop("weight") if self._changes.has_runs(run - 1) else None
         changes = self._changes.write(run, winner_changes(self._tally.versions(delivery), winners))
         return self._amounts.write(run, self._net(self._tally.amounts(changes)))
 
     def totals(self, run: int, only: DataFrame | None = None) -> DataFrame:
         """The sums as of a run, if asked for `only` some distinct values of some of the keys."""
-        amounts = self._amounts.read(self._amounts.runs(through=run))
+        amounts = self._amounts.read(run)
         return self._net(amounts if only is None else lookup_join(amounts, only, only.columns, "left_semi"))
 
     def _net(self, amounts: DataFrame) -> DataFrame:
         names = [name for name in amounts.columns if name not in self._tally.keys]
         sums = amounts.groupBy(*self._tally.keys).agg(*(F.sum(name).alias(name) for name in names))
         return sums.where(any_of(F.col(name) != 0 for name in names))
+
+
+def _winning(changes: DataFrame) -> DataFrame:
+    """Every version that has ever won. It only gave way to a greater one, so a record's greatest is current."""
+    return changes.where("weight > 0")

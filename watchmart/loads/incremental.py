@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchmart.functions.columns import all_of, exact_column
-from watchmart.operators.joins import lookup_join
+from watchmart.operators.joins import fits_broadcast, lookup_join
 from watchmart.operators.reshape import columns_except
 from watchmart.operators.schema_diff import require_schema
 from watchmart.operators.unions import stack
@@ -58,10 +58,14 @@ def load_merge(
     # Rows that cannot match bypass the join, which spares them the shuffle and keeps null keys from piling up.
     old_can_match, new_can_match = _can_match(key, target_where), _can_match(key, batch_where)
     old, new = current.where(old_can_match), batch.where(new_can_match)
+    bypassing = [current.where(~old_can_match), batch.where(~new_can_match)]
     _refuse_ambiguous(old, new, key)
+    if fits_broadcast(keys := new.select(*key)) and not fits_broadcast(old):
+        # A full join cannot broadcast, so a small batch first picks out the few target rows that it needs.
+        bypassing.append(old.join(keys, list(key), "left_anti"))
+        old = old.join(keys, list(key), "left_semi").select(*map(exact_column, current.columns))
     protected = columns_except(batch, update_columns) if update_columns else exclude_columns
-    merged = _upsert(old, new, key, columns_except(current, protected))
-    target.replace(stack([merged, current.where(~old_can_match), batch.where(~new_can_match)]))
+    target.replace(stack([_upsert(old, new, key, columns_except(current, protected)), *bypassing]))
 
 
 def load_delete_insert(

@@ -79,7 +79,7 @@ def monthly_top_search(months: DataFrame) -> DataFrame:
 def categorize_searches(top_searches: DataFrame, dimension: DataFrame) -> DataFrame:
     """Add the `category` of each top keyword."""
     keyed = top_searches.withColumn("normalized_keyword", normalize_keyword("most_search"))
-    labelled = lookup_join(keyed, keyword_labels(dimension), ["normalized_keyword"], "left")
+    labelled = lookup_join(keyed, keyword_labels(dimension), ["normalized_keyword"], "left", costly_rows=True)
     return labelled.select(*top_searches.columns, F.coalesce("category", F.lit(UNKNOWN_CATEGORY)).alias("category"))
 
 

@@ -18,7 +18,7 @@ from watchmart.functions.casts import parse_timestamp
 from watchmart.functions.keys import surrogate_key
 from watchmart.functions.text import MISSING_ID_TEXTS, clean_id
 from watchmart.operators.ranking import greatest_per_key
-from watchmart.operators.reshape import normalize_ids
+from watchmart.operators.reshape import compute_once, normalize_ids
 from watchmart.operators.unions import stack
 from watchmart.sources.schemas import VIEW_TABLES
 from watchmart.sources.tables import read_as_bronze
@@ -95,7 +95,7 @@ def search_versions(raw: DataFrame, through: str = "user_plans_map") -> DataFram
 
 def valid_searches(winners: DataFrame) -> DataFrame:
     """Parse the time, clean the user, and keep the searches that have both."""
-    cleaned = winners.withColumns({"datetime": search_time(), "user_id": clean_id("user_id")})
+    cleaned = compute_once(winners, {"datetime": search_time(), "user_id": clean_id("user_id")})
     return cleaned.where("datetime IS NOT NULL AND user_id IS NOT NULL")
 
 
@@ -111,8 +111,8 @@ def content_versions(raw: DataFrame, through: str = "total_duration") -> DataFra
 
 def valid_content(winners: DataFrame) -> DataFrame:
     """Clean contract and box, and keep the records that belong to a contract."""
-    owned = normalize_ids(winners, ["contract"], MISSING_CONTRACT_TEXTS).where("contract IS NOT NULL")
-    return normalize_ids(owned, {"mac_address"}.intersection(winners.columns))
+    cleaned = compute_once(winners, {"contract": clean_id("contract", MISSING_CONTRACT_TEXTS)})
+    return normalize_ids(cleaned.where("contract IS NOT NULL"), {"mac_address"}.intersection(winners.columns))
 
 
 def clean_content_logs(raw: DataFrame, through: str = "total_duration") -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchmart.functions.columns import all_of, equals
+from watchmart.workspace import materialize
 
 # A key is hot if it holds more than this share of the rows, so there are never more than 1,000 hot keys.
 HOT_KEY_SHARE = 0.001
@@ -16,7 +17,12 @@ LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", null_safe: bool = False
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    null_safe: bool = False,
+    costly_rows: bool = False,
 ) -> DataFrame:
     """Join rows to a lookup that has few rows per key, without sending any key's rows to a single task.
 
@@ -24,12 +30,14 @@ def lookup_join(
     keys right away; their rows are then spread over all shuffle partitions, and only their lookup rows
     are repeated. Adaptive skew handling cannot be relied on here: it does not apply when the lookup
     comes straight from an aggregation on the join key, as most lookups do.
+
+    Set `costly_rows` if `rows` come from a large shuffle; they are then stored rather than computed twice.
     """
     if how not in LOOKUP_JOINS:
         raise ValueError(f"a lookup join is one of {LOOKUP_JOINS}, not {how!r}")
     keys = list(on)
     if not fits_broadcast(lookup):
-        rows, lookup = _salt_hot_keys(rows, lookup, keys)
+        rows, lookup = _salt_hot_keys(materialize(rows, "join-input") if costly_rows else rows, lookup, keys)
         keys.append("_salt")
     partners = {key: f"_lookup_{key}" for key in keys}
     matches = all_of(equals(key, partner, null_safe) for key, partner in partners.items())

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
 
 from watchmart.functions.casts import safe_cast, strict_cast
+from watchmart.functions.columns import any_of
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -24,18 +26,21 @@ def with_json_object(rows: DataFrame, column: str, schema: StructType, name: str
     A field of the wrong type is null and the others survive. A number in a text field stays as written.
     With `strict`, an unreadable text or a mistyped field fails the job instead.
     """
-    # Spark's parser stops after the first value and salvages parts of broken ones. Inside an envelope,
-    # the closing flag is only reached if the text ends exactly where its object does.
-    envelope = F.concat(F.lit('{"object":'), _quote_numbers(F.col(column), schema), F.lit(',"closed":true}'))
-    parsed = F.col("_parsed")
+    text, parsed = F.col(column), F.col("_parsed")
     if strict:
-        complaint = F.concat(F.lit(f"{column} does not fit {schema.simpleString()}: "), column)
-        second_look = F.when(F.col(column).isNotNull(), F.raise_error(complaint))
+        complaint = F.concat(F.lit(f"{column} does not fit {schema.simpleString()}: "), text)
+        despite_fault = F.when(text.isNotNull(), F.raise_error(complaint)).cast("boolean")
     else:
         # A fault is a mistyped field or broken syntax. Parsing again for no fields tells which.
-        second_look = F.when(_is_faultless(_parse(envelope, StructType())), parsed["object"])
-    result = F.when(_is_faultless(parsed), parsed["object"]).otherwise(second_look)
-    return rows.withColumn("_parsed", _parse(envelope, schema)).withColumn(name, result).drop("_parsed")
+        despite_fault = _is_faultless(_parse(text, StructType()))
+
+    # The parser reprints a number that is given for a text field, 1.50 as 1.5. Such rows are parsed again.
+    text_fields = list(_text_fields(schema, parsed["object"]))
+    suspect = any_of(_may_be_reprinted(value) for _name, value in text_fields)
+    requoted = _quote_numbers(text, [field for field, _value in text_fields])
+    fields = F.when(suspect, _parse(requoted, schema)["object"]).otherwise(parsed["object"])
+    result = F.when(F.when(_is_faultless(parsed), True).otherwise(despite_fault), fields)
+    return rows.withColumn("_parsed", _parse(text, schema)).withColumn(name, result).drop("_parsed")
 
 
 def expand_json(rows: DataFrame, column: str, schema: StructType, strict: bool = False) -> DataFrame:
@@ -46,7 +51,12 @@ def expand_json(rows: DataFrame, column: str, schema: StructType, strict: bool =
     return with_json_object(rows, column, as_texts, "_texts", strict).drop(column).withColumns(typed).drop("_texts")
 
 
-def _parse(envelope: Column, schema: StructType) -> Column:
+def _parse(text: Column, schema: StructType) -> Column:
+    """Parse inside an envelope, because Spark ignores what follows a value and salvages parts of a broken one.
+
+    The closing flag is only reached if the text ends exactly where its object does.
+    """
+    envelope = F.concat(F.lit('{"object":'), text, F.lit(',"closed":true}'))
     layout = StructType().add("object", schema).add("closed", BooleanType()).add("fault", StringType())
     return F.from_json(envelope, layout, _STANDARD_JSON)
 
@@ -55,16 +65,22 @@ def _is_faultless(parsed: Column) -> Column:
     return parsed["closed"] & parsed["fault"].isNull() & parsed["object"].isNotNull()
 
 
-def _quote_numbers(text: Column, schema: StructType) -> Column:
-    """Quote the numbers given for text fields, which the parser would reprint: 1.50 as 1.5."""
-    names = "|".join(map(re.escape, _text_fields(schema)))
-    return F.regexp_replace(text, rf'("(?:{names})"\s*:\s*)({_JSON_NUMBER})(?=\s*[,}}])', '$1"$2"')
+def _text_fields(schema: StructType, value: Column) -> Iterator[tuple[str, Column]]:
+    for field in schema:
+        if isinstance(field.dataType, StructType):
+            yield from _text_fields(field.dataType, value[field.name])
+        elif isinstance(field.dataType, StringType):
+            yield field.name, value[field.name]
 
 
-def _text_fields(schema: StructType) -> list[str]:
-    own = [field.name for field in schema if isinstance(field.dataType, StringType)]
-    nested = [field.dataType for field in schema if isinstance(field.dataType, StructType)]
-    return own + [name for inner in nested for name in _text_fields(inner)]
+def _may_be_reprinted(value: Column) -> Column:
+    """True for all that the parser makes of fractions, exponents and -0."""
+    return value.contains(".") | value.contains("Infinity") | (value == "0")
+
+
+def _quote_numbers(text: Column, fields: Sequence[str]) -> Column:
+    names = "|".join(map(re.escape, fields))
+    return F.regexp_replace(text, rf'("(?:{names})"\s*:\s*)({_JSON_NUMBER})(?=\s*[,}}])', '$1"$2"')
 
 
 def _text_form(data_type: DataType) -> DataType:

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchmart.functions.columns import all_of
+from watchmart.workspace import materialize
 
-# The order is cut into about eight slices per shuffle partition, and into no more than 2 ** 12.
-MAX_SLICE_BITS = 12
+# The order is cut into four to eight slices per shuffle partition, and into no more than 2 ** 15.
+MAX_SLICE_BITS = 15
 
 
 def with_next(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -19,21 +20,23 @@ def with_next(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: st
     This is `lead` over (`by`, `order`), ascending with nulls first, but no group has to fit into one task
     and `by` may be empty. Pseudo-randomly chosen rows cut the overall order into slices, and the window
     runs within a slice. Each slice starts with the row that cut it, so the last row of a slice finds its
-    successor in the list of cuts. Rows equal in `by` and `order` share a slice: count such copies first.
+    successor in the list of cuts.
     """
+    # Numbering the rows lets a cut fall between equal ones. Storing them pins the numbers for both passes.
+    numbered = materialize(rows.withColumn("_number", F.monotonically_increasing_id()), "ordered-rows")
     width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slice_bits = min(width.bit_length() + 2, MAX_SLICE_BITS)
-    position = F.struct(*by, *order)
-    cuts = _choose_cuts(rows.select(position.alias("cut")), 2**slice_bits - 1)
+    position = F.struct(*by, *order, "_number")
+    cuts = _choose_cuts(numbered, position, 2**slice_bits - 1)
 
     # A binary search for the number of cuts at or before each row, one bit at a time.
-    sliced = rows.withColumn("_slice", F.lit(0))
+    sliced = numbered.withColumn("_slice", F.lit(0))
     for bit in reversed(range(slice_bits)):
         further = F.col("_slice") + 2**bit
         reached = F.get(cuts, further - 1) <= position
         sliced = sliced.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
 
-    within_slice = F.lead(F.struct(*order)).over(Window.partitionBy("_slice", *by).orderBy(*order))
+    within_slice = F.lead(F.struct(*order)).over(Window.partitionBy("_slice", *by).orderBy(*order, "_number"))
     next_cut = F.col("_next_cut")
     same_group = next_cut.isNotNull() & all_of(next_cut[key].eqNullSafe(F.col(key)) for key in by)
     across_slices = F.when(same_group, F.struct(*(next_cut[column].alias(column) for column in order)))
@@ -41,11 +44,13 @@ def with_next(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: st
         sliced.withColumn(name, within_slice)
         .withColumn("_next_cut", F.get(cuts, "_slice"))
         .withColumn(name, F.coalesce(name, across_slices))
-        .drop("_slice", "_next_cut")
+        .drop("_number", "_slice", "_next_cut")
     )
 
 
-def _choose_cuts(positions: DataFrame, count: int) -> Column:
+def _choose_cuts(numbered: DataFrame, position: Column, count: int) -> Column:
     """A sorted list of at most `count` positions. Choosing by hash gives the same list on every evaluation."""
-    chosen = positions.orderBy(F.xxhash64("cut"), "cut").limit(count)
-    return chosen.agg(F.sort_array(F.collect_set("cut"))).scalar()
+    lot = F.xxhash64("_number") / 2.0**64 + 0.5
+    # Thinning first keeps the candidates few, however many partitions they come from.
+    candidates = numbered.where(lot <= 2 * count / max(numbered.count(), 1))
+    return candidates.orderBy(lot, "_number").limit(count).agg(F.sort_array(F.collect_list(position))).scalar()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,17 @@ def select_except(rows: DataFrame, exclude: Iterable[str] = (), prefix: str = ""
     return rows.select(*(exact_column(name).alias(f"{prefix}{name}{suffix}") for name in kept))
 
 
+def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """`withColumns` for costly expressions that are filtered on afterwards.
+
+    Spark pushes a filter below a projection by copying the expression into it, once for every mention. It
+    cannot do so with the output of a generator, so a generator of exactly one row keeps it at one evaluation.
+    """
+    interim = {name: f"_computed_{number}" for number, name in enumerate(columns)}
+    generated = rows.select("*", F.inline(F.array(F.struct(*(columns[name].alias(interim[name]) for name in columns)))))
+    return generated.withColumns({name: F.col(interim[name]) for name in columns}).drop(*interim.values())
+
+
 def map_text_columns(
     rows: DataFrame, change: Callable[[Column], Column], columns: Iterable[str] | None = None
 ) -> DataFrame:

@@ -63,9 +63,11 @@ class IncrementalCustomerMart:
             return self.mart.replace(self._recompute(run, None).withColumn("change_kind", F.lit(INSERTED)))
 
         before = self.mart.read().drop("change_kind")
-        if everyone:
+        repeats_first_run = not self._views.has_runs(through=run - 1)
+        if everyone or repeats_first_run or not news:
             return self.mart.replace(_with_change_kind(self._recompute(run, None), before))
-        users = materialize(self._affected_users(run, news, before), "affected-users")
+        affected = stack(self._affected_by(run, source, rows).select("user_id") for source, rows in news.items())
+        users = materialize(affected.distinct(), "affected-users")
         recomputed = _with_change_kind(self._recompute(run, users), _of_users(before, users))
         untouched = lookup_join(before, users, ["user_id"], "left_anti", null_safe=True)
         return self.mart.replace(recomputed.unionByName(untouched.withColumn("change_kind", F.lit(UNCHANGED))))
@@ -79,21 +81,19 @@ class IncrementalCustomerMart:
         return self._views.write(run, view_rollup(staging.stack_monthly_views(reports)))
 
     def _register(self, table: str, run: int) -> DataFrame:
-        deliveries = self._registers[table]
-        return deliveries.read(deliveries.runs(through=run)[-1:])
-
-    def _affected_users(self, run: int, news: Mapping[str, DataFrame], mart: DataFrame) -> DataFrame:
-        """Everyone whose row may change. The signed sums name the former owner of a corrected record as well."""
-        affected = [mart.limit(0)]
-        for source, rows in news.items():
-            if source in REGISTERS:
-                rows = count_on_both_sides(rows, self._register(source, run - 1), rows.columns).where("count_a <> count_b")
-            if source == "log_content":
-                rows = self._register("user_contracts", run).join(rows.select("contract").distinct(), "contract")
-            elif source == "keyword_mapping":
-                rows = mart.where(F.col("taste_status").isNotNull() & F.lit(not rows.isEmpty()))
-            affected.append(rows)
-        return stack(rows.select("user_id") for rows in affected).distinct()
+        return self._registers[table].read_latest(run)
+
+    def _affected_by(self, run: int, source: str, news: DataFrame) -> DataFrame:
+        """Rows that name every user whose mart row may change. Signed sums name a record's former user as well."""
+        if source == "log_content":
+            return self._register("user_contracts", run).join(news.select("contract").distinct(), "contract")
+        if source not in REGISTERS:
+            return news
+        edits = count_on_both_sides(news, self._register(source, run - 1), news.columns).where("count_a <> count_b")
+        if source != "keyword_mapping":
+            return edits
+        searchers = self.mart.read().where("taste_status IS NOT NULL")
+        return searchers.limit(0) if edits.isEmpty() else searchers
 
     def _recompute(self, run: int, users: DataFrame | None) -> DataFrame:
         contracts = _of_users(self._register("user_contracts", run), users)
@@ -104,7 +104,7 @@ class IncrementalCustomerMart:
             self._register("keyword_mapping", run),
             tallies.search_months_of(self._logs["log_search"].totals(run, users)),
             tallies.content_months_of(self._logs["log_content"].totals(run, owned)),
-            merge_view_rollups(_of_users(self._views.read(self._views.runs(through=run)), users)),
+            merge_view_rollups(_of_users(self._views.read(run), users)),
         )
         return customer_360(rollups.materialized(), self.settings)
 

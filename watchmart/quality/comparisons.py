@@ -21,10 +21,15 @@ def check_relationships(
     parent_column: str | None = None,
     where: Column | str = "true",
     parent_where: Column | str = "true",
+    costly_rows: bool = False,
 ) -> DataFrame:
-    """Child rows whose non-null value no parent holds. Each side can be narrowed by a filter."""
+    """Child rows whose non-null value no parent holds. Each side can be narrowed by a filter.
+
+    `costly_rows` says that the children are not a stored table, as in `lookup_join`.
+    """
     known = parents.where(parent_where).select(F.col(parent_column or column).alias(column)).distinct()
-    return lookup_join(children.where(where).where(F.col(column).isNotNull()), known, [column], "left_anti")
+    checked = children.where(where).where(F.col(column).isNotNull())
+    return lookup_join(checked, known, [column], "left_anti", costly_rows=costly_rows)
 
 
 def check_equality(a: DataFrame, b: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -51,14 +51,14 @@ def check_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_relationships_where(spark: SparkSession, data_dir: str, billed_before: date = date(2022, 6, 1)) -> DataFrame:
     """Actual viewing on contracts that no billing export of the time shows with an owner."""
-    unbilled = comparisons.check_relationships(
-        Staging.of_folder(spark, data_dir).content(),
+    return comparisons.check_relationships(
+        Staging.of_folder(spark, data_dir).content().select("log_id", "contract", "total_duration"),
         "contract",
         read_table(spark, data_dir, "contract_exports"),
         where="total_duration > 0",
         parent_where=(F.col("exported_at") < instant(billed_before)) & F.col("user_id").isNotNull(),
+        costly_rows=True,
     )
-    return unbilled.select("log_id", "contract", "total_duration")
 
 
 def check_table_equality(spark: SparkSession, data_dir: str) -> DataFrame:

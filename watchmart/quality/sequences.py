@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from watchmart.functions.periods import add_periods, as_instant
 from watchmart.operators.neighbours import with_next
-from watchmart.workspace import materialize
 
 # How a range's upper bound must compare with the next lower bound, by whether gaps are welcome.
 GAP_RULES = {"allowed": operator.le, "not_allowed": operator.eq, "required": operator.lt}
@@ -52,11 +51,9 @@ def check_sequential(
     With `part`, the values are dates or times and the step counts such periods. Repeats fail, too.
     """
     values = rows.select(*by, column).where(F.col(column).isNotNull())
-    # Numbering the rows lets many copies of one value spread over tasks. Storing them pins the numbers.
-    numbered = materialize(values.withColumn("_copy", F.monotonically_increasing_id()), "sequence")
     previous = f"previous_{column}"
     pairs = (
-        with_next(numbered, by, [column, "_copy"], "_next")
+        with_next(values, by, [column], "_next")
         .where("_next IS NOT NULL")
         .select(*by, F.col("_next")[column].alias(column), F.col(column).alias(previous))
     )

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from watchmart import folders
 
-_VERSION_NAME = re.compile(r"version-(\d+)")
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# Some clusters turn Spark's completion marker off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a write with `MARK_SUCCESS` has finished in this folder."""
+    return folders.exists(spark, f"{folder}/_SUCCESS")
 
 
 class StoredTable:
@@ -36,7 +39,7 @@ class StoredTable:
     def location(self) -> str | None:
         """The folder of the current version; None before the first complete write."""
         newest_first = map(self._version_folder, reversed(self._version_numbers()))
-        return next((folder for folder in newest_first if folders.exists(self.spark, f"{folder}/_SUCCESS")), None)
+        return next((folder for folder in newest_first if is_complete(self.spark, folder)), None)
 
     def exists(self) -> bool:
         return self.location() is not None
@@ -56,7 +59,7 @@ class StoredTable:
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows`, which may be computed from this table, its new content, and read that back."""
         location = self._version_folder(max(self._version_numbers(), default=0) + 1)
-        rows.write.options(**_MARK_SUCCESS).parquet(location)
+        rows.write.options(**MARK_SUCCESS).parquet(location)
         self._written[location] = rows.schema
         for superseded in list(self._written)[: -self._keep]:
             file_system, path = folders.resolve(self.spark, superseded)
@@ -74,13 +77,12 @@ class StoredTable:
         types = dict(stored.dtypes)
         if retyped := [name for name, data_type in rows.dtypes if types.get(name, data_type) != data_type]:
             raise TypeError(f"the columns {retyped} have other types in {self.folder}")
-        rows.write.options(**_MARK_SUCCESS).parquet(location, mode="append")
+        rows.write.options(**MARK_SUCCESS).parquet(location, mode="append")
         if location in self._written:
             self._written[location] = stored.unionByName(rows, allowMissingColumns=True).schema
 
     def _version_numbers(self) -> list[int]:
-        matches = map(_VERSION_NAME.fullmatch, folders.child_names(self.spark, self.folder))
-        return sorted(int(match[1]) for match in matches if match)
+        return folders.child_numbers(self.spark, self.folder, "version")
 
     def _version_folder(self, number: int) -> str:
-        return f"{self.folder}/version-{number:06d}"
+        return folders.numbered_child(self.folder, "version", number)

@@ -3,12 +3,16 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_data import write_awkward_tables
+from tests.raw_files import write_raw_files
+from tests.support import configured
 from watchmart.session import build_session
+from watchmart.sinks.stored import StoredTable
 
 
 @pytest.fixture(scope="session")
@@ -52,8 +56,24 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 
 
 @pytest.fixture
-def no_broadcast(spark: SparkSession) -> Iterator[None]:
-    """Plan as if every table were too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def raw_root(tmp_path: Path) -> Path:
+    return write_raw_files(tmp_path / "raw")
+
+
+@pytest.fixture
+def target(spark: SparkSession, tmp_path: Path) -> StoredTable:
+    return StoredTable(spark, str(tmp_path / "target"))
+
+
+@pytest.fixture
+def schema() -> str:
+    """The name of a catalog schema that does not exist yet."""
+    return f"test_{uuid4().hex}"
+
+
+@pytest.fixture
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Plan as if no table were small enough to broadcast and no shuffle small enough to merge."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with configured(spark, settings):
+        yield

@@ -35,7 +35,8 @@ def write_raw_files(root: Path) -> Path:
         (root / name).parent.mkdir(parents=True, exist_ok=True)
         (root / name).write_bytes(text.encode())
     (root / "user_contracts").mkdir()
-    pq.write_table(pa.table({"contract": ["C1"], "user_id": ["u1"], "mac": ["AA"]}), root / "user_contracts/all.parquet")
+    contracts = pa.table({"contract": ["C1"], "user_id": ["u1"], "mac": ["AA"]})
+    pq.write_table(contracts, root / "user_contracts/all.parquet")
     write_searches(root / "log_search/20220601/a.parquet", ("e1", "2022-06-01 10:00:00", "u1", "tango"))
     write_searches(root / "log_search/late/day=30/b.parquet", ("e2", "2022-07-30 10:00:00", "u1", "polka"))
     return root

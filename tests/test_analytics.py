@@ -53,7 +53,8 @@ def test_title_audiences_are_close(spark, data_dir):
 
 
 def test_large_overlapping_audiences_merge_from_bounded_sketches(spark):
-    facts = spark.range(300_000).selectExpr("'t' AS content_name", "id DIV 150000 AS report_month", "id % 200000 AS user_id")
+    columns = "'title' AS content_name", "id DIV 150000 AS report_month", "id % 200000 AS user_id"
+    facts = spark.range(300_000).selectExpr(*columns)
     sketches = estimates.audience_sketches(facts)
     assert all(len(sketch) < 8300 for (sketch,) in rows_of(sketches.select("audience")))
     found = dict(rows_of(estimates.title_audience(sketches).select("period", "approx_users")))
@@ -96,7 +97,8 @@ def test_held_out_keyword_labels_teach_nothing(spark):
     training = [("red tango", "train", "Music"), ("red car", "train", "Sport"), ("fast car", "train", "Sport")]
     predicted = keywords.predict_categories(frame(spark, schema, *training, *unseen)).where("split <> 'train'")
     assert_rows(predicted.select("keyword", "predicted_category"), ("blue tango", "Music"), ("blue", "Sport"))
-    assert_rows(keywords.predict_categories(frame(spark, schema, *unseen)).select("predicted_category"), (None,), (None,))
+    untrained = keywords.predict_categories(frame(spark, schema, *unseen))
+    assert_rows(untrained.select("predicted_category"), (None,), (None,))
 
 
 def test_every_june_searcher_gets_a_churn_score(spark, data_dir):
@@ -118,7 +120,8 @@ def test_churn_scores_rank_held_out_users_without_seeing_their_labels(spark, sam
 
 
 def test_taste_shares_are_exact(spark, data_dir):
-    durations = {row[0]: np.array(row[1:]) for row in exact(data_dir, "contract, greatest(COLUMNS('duration_'), 0)", "content_stats")}
+    watched = exact(data_dir, "contract, greatest(COLUMNS('duration_'), 0)", "content_stats")
+    durations = {contract: np.array(seconds) for contract, *seconds in watched}
     found = rows_of(jobs.cluster_viewing_tastes(spark, data_dir))
     assert sorted(row[0] for row in found) == sorted(key for key, seconds in durations.items() if seconds.any())
     for contract, *shares, cluster in found:

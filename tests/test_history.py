@@ -64,7 +64,9 @@ def test_conflicting_source_rows_fail_the_run(spark, target):
     assert not target.exists()
 
 
-@pytest.mark.parametrize("options", [{}, {"updated_at": "t", "check": "all"}, {"check": "v"}, {"check": "all", "deletes": "x"}])
+@pytest.mark.parametrize(
+    "options", [{}, {"updated_at": "t", "check": "all"}, {"check": "v"}, {"check": "all", "deletes": "x"}]
+)
 def test_unclear_tracking_is_refused(options):
     with pytest.raises(ValueError):
         Tracking(["k"], **options)

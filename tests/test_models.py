@@ -41,7 +41,9 @@ def service(spark):
             ("e", day(4, 5), "C4", "RELAX", 0),
             ("f", day(4, 5), "0", "VOD", 50),
         ).withColumn("mac_address", F.lit("00")),
-        "keyword_mapping": table(spark, "keyword_mapping", ("zorba", "Anime"), ("Zorba ", "Action"), ("tango", "Music")),
+        "keyword_mapping": table(
+            spark, "keyword_mapping", ("zorba", "Anime"), ("Zorba ", "Action"), ("tango", "Music")
+        ),
         "log_search": table(
             spark,
             "log_search",
@@ -131,7 +133,8 @@ def test_settings_move_the_report(service):
 
 def test_a_duration_is_unknown_only_if_nothing_else_was_watched(spark):
     schema = "contract string, log_date date, total_duration bigint, content_type string"
-    rows = frame(spark, schema, ("a", None, None, "The Thao"), ("b", None, None, "The Thao"), ("b", day(4, 1), 1, "Giai Tri"))
+    untimed = [(contract, None, None, "The Thao") for contract in "ab"]
+    rows = frame(spark, schema, *untimed, ("b", day(4, 1), 1, "Giai Tri"))
     stats = content.content_stats(content.content_months(rows))
     assert_rows(stats.select("contract", "active_days", "duration_the_thao"), ("a", 0, None), ("b", 1, 0))
 

@@ -25,7 +25,8 @@ def largest_task_share(rows):
 
 
 def test_greatest_per_key_keeps_whole_rows_with_nulls_and_is_idempotent(spark):
-    rows = frame(spark, "k string, rank int, v string", ("a", 1, "old"), ("a", 2, None), ("a", None, "x"), (None, 1, "y"))
+    versions = ("a", 1, "old"), ("a", 2, None), ("a", None, "x"), (None, 1, "y")
+    rows = frame(spark, "k string, rank int, v string", *versions)
     once = greatest_per_key(rows.union(rows), ["k"], ["rank"])
     assert_rows(once, ("a", 2, None), (None, 1, "y"))
     assert_same(greatest_per_key(once, ["k"], ["rank"]), once)
@@ -54,7 +55,8 @@ def test_with_next_equals_sorting_each_group(spark, by):
     groups = defaultdict(list)
     for row in sorted(rows, key=lambda row: (row[1] is not None, row[1] or 0, row[2])):
         groups[row[0] if by else None].append(row)
-    expected = [(*row, after and after[1:]) for group in groups.values() for row, after in zip(group, [*group[1:], None])]
+    pairs = [pair for group in groups.values() for pair in zip(group, [*group[1:], None])]
+    expected = [(*row, after and after[1:]) for row, after in pairs]
     assert_rows(with_next(frame(spark, "g string, t int, id int", *rows), by, ["t", "id"], "next"), *expected)
 
 
@@ -165,7 +167,8 @@ def test_json_objects_must_be_complete_but_may_be_mistyped(spark):
         *((broken, None) for broken in ('{"n":1', '{"n":1} x', '{"n":1}}', '[{"n":1}]', '{"n":1,"x":tru}', "", None)),
     ]
     texts = frame(spark, "text string", *((text,) for text, _parsed in cases))
-    assert_rows(with_json_object(texts, "text", StructType.fromDDL("n bigint, inner struct<text: string>"), "o"), *cases)
+    schema = StructType.fromDDL("n bigint, inner struct<text: string>")
+    assert_rows(with_json_object(texts, "text", schema, "parsed"), *cases)
 
 
 @pytest.mark.parametrize("bad", ['{"n":"auto"}', '{"list":"1"}', '{"n":'])

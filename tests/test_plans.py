@@ -1,6 +1,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, assert_same, failing, frame, rows_of, table
 from watchmart.models import customers
@@ -67,7 +68,7 @@ def test_updates_of_every_source_equal_a_full_rebuild(spark, awkward_dir, tmp_pa
             "log_content": viewing.where("contract = 'c1'").selectExpr(
                 "_id", "DATE '2022-08-01' AS log_date", "'c2' AS contract", *viewing.columns[3:]
             ),
-            "log_search": searches.where("user_id = 'u1'").selectExpr("eventid", "'withdrawn' AS datetime", *searches.columns[2:]),
+            "log_search": searches.where("user_id = 'u1'").withColumn("datetime", F.lit("withdrawn")),
             "views_may": table(spark, "views_may", ("newcomer", "Film"), ("NULL", "Film")),
         },
         {

@@ -61,7 +61,8 @@ def test_equality_ignores_repeats_and_unlisted_columns(numbers):
 
 def test_recency_by_time_and_by_date(spark):
     rows, now = frame(spark, "at timestamp", (datetime(2022, 7, 25, 1),)), datetime(2022, 8, 1, 12)
-    assert_rows(checks.check_recency(rows, "at", "week", 1, now=now), (datetime(2022, 7, 25, 1), datetime(2022, 7, 25, 12)))
+    stale = checks.check_recency(rows, "at", "week", 1, now=now)
+    assert_rows(stale, (datetime(2022, 7, 25, 1), datetime(2022, 7, 25, 12)))
     assert_rows(checks.check_recency(rows, "at", "week", 1, now=now, date_only=True))
     assert_rows(checks.check_recency(rows.limit(0), "at", "week", 1))
     assert checks.check_recency(rows, "at", "month", 1).count() == 1

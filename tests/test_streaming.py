@@ -23,7 +23,8 @@ def folder(tmp_path):
 
 
 def write_records(path, *records):
-    lines = [{"_id": id_, "_source": dict(zip(("Contract", "AppName", "TotalDuration"), rest))} for id_, *rest in records]
+    fields = "Contract", "AppName", "TotalDuration"
+    lines = [{"_id": record_id, "_source": dict(zip(fields, values))} for record_id, *values in records]
     path.write_text("\n".join(map(json.dumps, lines)))
 
 
@@ -39,7 +40,8 @@ def test_lines_are_landed_once_across_restarts(spark, inbox, folder):
     run()
     landed = run().dropna(subset=["ingested_at", "source_file", "source_modified_at"])
     daily = ("20220503.json", "a", date(2022, 5, 3), None)
-    assert_rows(landed.select("file_name", "_id", "log_date", "contract"), daily, daily, ("recovered.json", None, None, None))
+    unreadable = ("recovered.json", None, None, None)
+    assert_rows(landed.select("file_name", "_id", "log_date", "contract"), daily, daily, unreadable)
 
 
 def test_a_continuous_run_picks_up_files_while_it_lasts(spark, inbox, folder):
@@ -63,7 +65,8 @@ def test_corrections_are_taken_back_from_the_content_mart_even_after_a_crash(spa
         marts.maintain_content_stats(records, folder).awaitTermination()
         return marts.result_table(spark, folder).read().select("contract", "active_days", "duration_the_thao")
 
-    first = ("a", "moved", "SPORT", 5), ("b", "kept", "SPORT", 7), ("c", "kept", "SPORT", None), ("d", "idle", "SPORT", 1)
+    kept = ("b", "kept", "SPORT", 7), ("c", "kept", "SPORT", None)
+    first = ("a", "moved", "SPORT", 5), *kept, ("d", "idle", "SPORT", 1)
     write_records(inbox / "20220402.json", *first)
     assert_rows(run(), ("moved", 1, 5), ("kept", 1, 7), ("idle", 1, 1))
 
@@ -84,15 +87,17 @@ def test_a_late_version_moves_a_search_to_another_user_and_month(spark, inbox, f
         return marts.result_table(spark, folder).read()
 
     june, july = datetime(2022, 6, 1), datetime(2022, 7, 1)
-    first = run("a", ("e1", "2022-06-01", "u1", "tango"), (None, "2022-06-01", "u2", "a"), ("e2", "2022-06-01", "u2", "b"))
+    repeated = ("e2", "2022-06-01", "u2", "b")
+    first = run("a", ("e1", "2022-06-01", "u1", "tango"), (None, "2022-06-01", "u2", "a"), repeated)
     assert_rows(first, ("u1", june, "tango", "Music"), ("u2", june, "a", "Other"))
-    second = run("b", ("e1", "2022-07-01", "u3", "tango"), (None, "broken", "u2", "a"), ("e2", "2022-06-01", "u2", "b"))
+    second = run("b", ("e1", "2022-07-01", "u3", "tango"), (None, "broken", "u2", "a"), repeated)
     assert_rows(second, ("u3", july, "tango", "Music"), ("u2", june, "b", "Other"))
 
 
 def test_a_clock_years_ahead_drops_no_later_hourly_counts(spark, inbox, folder):
     early = "2022-06-01 10:59:59"
-    for name, searches in {"a": [("e", "2031-01-01", "u"), ("e", early, "u")], "b": [("e", early, " NULL"), ("e",)]}.items():
+    deliveries = {"a": [("e", "2031-01-01", "u"), ("e", early, "u")], "b": [("e", early, " NULL"), ("e",)]}
+    for name, searches in deliveries.items():
         write_searches(inbox / name, *searches)
         marts.maintain_hourly_searches(arriving_files(spark, str(inbox), SEARCH_EVENT), folder).awaitTermination()
     counts = marts.result_table(spark, folder).read().drop("platform")

@@ -36,7 +36,9 @@ def daily_active_users(activity: DataFrame, contracts: DataFrame, start: date, e
         F.struct(F.add_months(month, 1).alias("month"), F.lit(0).alias("day_mask"), spill.alias("reach")),
     )
     reached = relevant.select("user_id", F.inline(both_months)).where("reach > 0")
-    user_months = reached.groupBy("user_id", "month").agg(*(F.bit_or(name).alias(name) for name in ("day_mask", "reach")))
+    user_months = reached.groupBy("user_id", "month").agg(
+        F.bit_or(mask).alias("day_mask"), F.bit_or("reach").alias("reach")
+    )
 
     counted = {
         "active_users": mask,

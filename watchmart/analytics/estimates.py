@@ -20,12 +20,13 @@ def audience_sketches(facts: DataFrame) -> DataFrame:
     """Per title and month, the number of view facts and a HyperLogLog sketch of their users."""
     # The sketch skips empty text, which is a user like any other, so it is given hashes.
     audience = F.hll_sketch_agg(F.xxhash64("user_id"), SKETCH_PRECISION)
-    return facts.groupBy("content_name", "report_month").agg(F.count("*").alias("view_rows"), audience.alias("audience"))
+    months = facts.groupBy("content_name", "report_month")
+    return months.agg(F.count("*").alias("view_rows"), audience.alias("audience"))
 
 
 def title_audience(sketches: DataFrame) -> DataFrame:
     """Each title's rows and estimated users per month and over all months, from the monthly sketches alone."""
-    monthly = sketches.select("content_name", F.col("report_month").cast("string").alias("period"), "view_rows", "audience")
+    monthly = sketches.selectExpr("content_name", "string(report_month) AS period", "view_rows", "audience")
     overall = sketches.groupBy("content_name", F.lit(ALL_MONTHS).alias("period")).agg(
         F.sum("view_rows").alias("view_rows"), F.hll_union_agg("audience").alias("audience")
     )

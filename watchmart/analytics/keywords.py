@@ -19,7 +19,8 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 def unmapped_keywords(keyword_months: DataFrame, labels: DataFrame) -> DataFrame:
     """The normalized keywords without a label: their searches, their users, and how often they top a user's month."""
     typed = materialize(keyword_months.where("keyword IS NOT NULL").drop("day_mask"), "keyword-months")
-    tops = typed.groupBy("user_id", "month").agg(top_keyword()).selectExpr("user_id", "most_search AS keyword", "1 AS tops")
+    leaders = typed.groupBy("user_id", "month").agg(top_keyword())
+    tops = leaders.selectExpr("user_id", "most_search AS keyword", "1 AS tops")
     per_user = (
         typed.unionByName(tops, allowMissingColumns=True)
         .groupBy(normalize_keyword("keyword").alias("normalized_keyword"), "user_id")

@@ -13,7 +13,7 @@ from watchmart.loads import jobs as loads
 from watchmart.models import jobs as models
 from watchmart.plans import jobs as plans
 from watchmart.quality import jobs as quality
-from watchmart.reports import customers, searches, sessions, viewing
+from watchmart.reports import billing, customers, searches, sessions, viewing
 from watchmart.sinks import jobs as sinks
 
 
@@ -26,4 +26,6 @@ def public_functions(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]
     }
 
 
-JOBS = public_functions(models, plans, quality, loads, sinks, analytics, customers, searches, sessions, viewing)
+JOBS = public_functions(
+    models, plans, quality, loads, sinks, analytics, billing, customers, searches, sessions, viewing
+)

@@ -23,7 +23,7 @@ from watchmart.operators.unions import stack
 from watchmart.sinks.partitioned import PartitionedTable, by_day, by_time
 from watchmart.sinks.stored import StoredTable
 from watchmart.sources.schemas import VIEW_TABLES
-from watchmart.sources.tables import read_sessions, read_table
+from watchmart.sources.tables import export_times, read_sessions, read_table
 from watchmart.workspace import in_parallel, materialize, scratch_folder
 
 CONTRACT_VERSION = ("contract", "user_id", "mac", "plan_name", "valid_from", "valid_to")
@@ -150,7 +150,7 @@ def _contract_history(spark: SparkSession, data_dir: str, tracking: Tracking, fo
 
 
 def _each_export(exports: DataFrame) -> Iterator[tuple[datetime, DataFrame]]:
-    for exported_at in sorted(values_of(exports.select("exported_at").distinct())):
+    for exported_at in export_times(exports):
         yield exported_at, exports.where(F.col("exported_at") == instant(exported_at))
 
 

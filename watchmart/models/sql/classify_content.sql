@@ -1,13 +1,3 @@
--- uses: clean_content_logs
-WITH apps AS (
-    SELECT label, unnest(names) AS app_name
-    FROM (VALUES
-        ('Truyen Hinh', ['CHANNEL', 'DSHD', 'KPLUS', 'KPlus']),
-        ('Phim Truyen', ['VOD', 'FIMS_RES', 'BHD_RES', 'VOD_RES', 'FIMS', 'BHD', 'DANET']),
-        ('The Thao', ['SPORT']),
-        ('Thieu Nhi', ['CHILD']),
-        ('Giai Tri', ['RELAX'])
-    ) AS content_types(label, names)
-)
+-- uses: clean_content_logs, typed_apps
 SELECT log_id, contract, log_date, total_duration, coalesce(label, 'Other') AS content_type
-FROM clean_content_logs LEFT JOIN apps USING (app_name)
+FROM clean_content_logs LEFT JOIN typed_apps USING (app_name)

@@ -74,4 +74,5 @@ def refresh_all(
     warehouse = Warehouse(spark, warehouse_root)
     warehouse.build(staging_over_bronze(spark, bronze_root), settings)
     warehouse.publish()
-    return Refreshed(ingestion, check_warehouse(warehouse, store_failures=store_failures), warehouse.read("customer_360"))
+    quality = check_warehouse(warehouse, store_failures=store_failures)
+    return Refreshed(ingestion, quality, warehouse.read("customer_360"))

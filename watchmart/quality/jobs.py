@@ -1,4 +1,4 @@
-"""Routine checks of the sources in a data folder. Except for the freshness report, no rows means all is well."""
+"""Routine checks of the sources in a data folder. A check without rows has passed."""
 
 from __future__ import annotations
 
@@ -7,10 +7,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchmart.functions.periods import instant
-from watchmart.models.staging import Staging
+from watchmart.functions.periods import instant, utc_day
+from watchmart.models.content import APPS_BY_TYPE
+from watchmart.models.staging import Staging, search_time
 from watchmart.operators.unions import union_relations
-from watchmart.quality import checks, comparisons, sequences
+from watchmart.quality import checks, comparisons, losses, sequences
 from watchmart.quality.assertions import with_grades
 from watchmart.sources.tables import read_as_bronze, read_sessions, read_table
 
@@ -26,6 +27,39 @@ DELIVERY_TIMES = {
 }
 
 
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contracts that keep several rows after cleaning, because the register spells them in several ways."""
+    return checks.check_unique(Staging.of_folder(spark, data_dir).contracts(), "contract")
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Viewing records that count for no day, because the name of their file holds no date."""
+    return checks.check_not_null(Staging.of_folder(spark, data_dir).content(through="contract"), "log_date")
+
+
+def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """App names in the raw viewing log that no content type covers, and that the content mart therefore omits."""
+    known = [app for apps in APPS_BY_TYPE.values() for app in apps]
+    return checks.check_accepted_values(read_as_bronze(spark, data_dir, "log_content"), "app_name", known)
+
+
+def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contracts whose owner never registered."""
+    staging = Staging.of_folder(spark, data_dir)
+    return comparisons.check_relationships(staging.contracts(), "user_id", staging.registrations(), costly_rows=True)
+
+
+def check_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw viewing records whose watch time is negative or longer than the day they report on."""
+    return checks.check_range(read_as_bronze(spark, data_dir, "log_content"), "total_duration", 0, 86_400)
+
+
+def check_expression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw searches dated more than a day after the folder they arrived in, which betrays a wrong device clock."""
+    searches = read_table(spark, data_dir, "log_search").select("eventid", "datetime", "platform", "folder_date")
+    return checks.check_expression(searches, F.datediff(utc_day(search_time()), "folder_date") <= 1)
+
+
 def check_rejected_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forbidden values in the raw search log."""
     return checks.check_rejected_values(read_table(spark, data_dir, "log_search"), FORBIDDEN_IN_SEARCHES)
@@ -117,3 +151,12 @@ def source_freshness(spark: SparkSession, data_dir: str, now: datetime = datetim
         for table, (loaded_at, where) in DELIVERY_TIMES.items()
     }
     return union_relations(ages, source_column="source_table")
+
+
+def cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What cleaning does with every delivered row of the two logs: how many it keeps, and why it drops the others."""
+    outcomes = {
+        "log_content": losses.content_outcomes(read_as_bronze(spark, data_dir, "log_content")),
+        "log_search": losses.search_outcomes(read_as_bronze(spark, data_dir, "log_search")),
+    }
+    return union_relations(outcomes, source_column="source_table")

@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType, BooleanType
 from watchmart.functions.numeric import UNITS_PER_MILE, great_circle_distance
 from watchmart.functions.periods import add_periods, boundaries_crossed, period_last_day, period_start, utc_day
 from watchmart.functions.urls import url_host, url_parameter, url_path
+from watchmart.operators.concurrency import daily_peaks
 from watchmart.operators.json_objects import expand_json
 from watchmart.operators.ranking import greatest_per_key
 from watchmart.sources.schemas import DAY, WHOLE, record
@@ -42,6 +43,12 @@ def session_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For capacity planning: per UTC day and platform, the most sessions open in one second, and the first such."""
+    sessions = read_sessions(spark, data_dir, "platform", "started_at", "ended_at")
+    return daily_peaks(sessions, "started_at", "ended_at", ["platform"])
+
+
 def session_edge_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each viewer was from the server that delivered the session."""
     distances = [great_circle_distance(*COORDINATES, unit).alias(f"distance_{unit}") for unit in UNITS_PER_MILE]

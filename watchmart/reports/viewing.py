@@ -25,7 +25,8 @@ def unpivot_content_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duration_histogram(spark: SparkSession, data_dir: str, longest: int = 14_400, buckets: int = 24) -> DataFrame:
     """How the watch times of each content type spread over equal steps from 0 to `longest` seconds."""
-    counts = histogram(models.classify_content(spark, data_dir), "total_duration", 0, longest, buckets, ["content_type"])
+    records = models.classify_content(spark, data_dir)
+    counts = histogram(records, "total_duration", 0, longest, buckets, ["content_type"])
     return counts.withColumnRenamed("row_count", "log_count")
 
 
@@ -47,7 +48,9 @@ def view_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def view_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title's views per month, their total, and June against May as a difference and as a ratio."""
     facts, views = models.view_facts(spark, data_dir), F.col("total_view")
-    months = pivot(facts, ["content_name"], "report_month", list(VIEW_TABLES), then=views, otherwise=None, prefix="views_m")
+    months = pivot(
+        facts, ["content_name"], "report_month", list(VIEW_TABLES), then=views, otherwise=None, prefix="views_m"
+    )
     return months.withColumns(
         {
             "total_views": safe_add("views_m4", "views_m5", "views_m6"),

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from watchmart.operators.literals import values_of
 from watchmart.sources.content_files import flatten_records
 from watchmart.sources.schemas import TABLES
 
@@ -26,3 +29,8 @@ def read_as_bronze(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_sessions(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """`session_id` and some columns of each session once. A session delivered again is an exact copy."""
     return read_table(spark, data_dir, "app_sessions").select("session_id", *columns).distinct()
+
+
+def export_times(exports: DataFrame) -> list[datetime]:
+    """The time of each billing export, oldest first."""
+    return sorted(values_of(exports.select("exported_at").distinct()))

@@ -50,7 +50,8 @@ def maintain_top_searches(
 
     def update(batch: DataFrame, number: int) -> None:
         users = tally.apply(number, batch).select("user_id").distinct()
-        replace_keys(result, users, categorize_searches(tallies.top_searches_of(tally.totals(number, users)), dimension))
+        top_searches = tallies.top_searches_of(tally.totals(number, users))
+        replace_keys(result, users, categorize_searches(top_searches, dimension))
 
     return start(searches.writeStream.foreachBatch(update), f"{folder}/checkpoint", interval)
 

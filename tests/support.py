@@ -92,7 +92,7 @@ def plan_of(result: DataFrame) -> str:
 
 def data_files(folder: Path | str) -> dict[str, int]:
     """The data files below a folder, with their modification times."""
-    return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
+    return {str(path): path.stat().st_mtime_ns for path in Path(str(folder).removeprefix("file:")).rglob("part-*")}
 
 
 def _plain(value: object) -> object:

@@ -129,7 +129,10 @@ def test_time_batches_resume_after_a_stop_and_clear_emptied_periods(spark, tmp_p
         load_time_batches(target, source, "at", lambda rows: rows, date(2022, 1, 1), date(2022, 1, 2), "day")
 
 
-def test_a_running_tally_equals_a_recount_through_repeats_restarts_and_merges(spark, tmp_path):
+@pytest.mark.parametrize("bucketed", [False, True])
+def test_a_running_tally_equals_a_recount_through_repeats_restarts_and_merges(spark, tmp_path, request, bucketed):
+    if bucketed:
+        request.getfixturevalue("as_if_large")
     tally = Tally(lambda rows: rows, lambda winners: winners.select("owner", "weight"), ["owner"])
     draw, winners = random.Random(3), {}
     for run in range(5):

@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tests.support import assert_rows, assert_same, data_files, failing, frame, rows_of
+from tests.support import assert_rows, assert_same, configured, data_files, failing, frame, plan_of, rows_of
 from watchmart.operators.schema_diff import SchemaMismatch
 from watchmart.sinks import publish
 from watchmart.sinks.copies import copy_tables
 from watchmart.sinks.database import Database
 from watchmart.sinks.partitioned import PartitionedTable, by_day, by_range, by_time
+from watchmart.sinks.run_log import RunLog
 from watchmart.sinks.stored import StoredTable
 
 FIRST, SECOND, THIRD = (date(2022, 4, day) for day in (1, 2, 3))
@@ -128,6 +129,20 @@ def test_replacing_listed_partitions_empties_them_and_appends_the_rest(spark, da
     assert_rows(days.read(), ("new", FIRST), ("old", THIRD), ("new", THIRD))
 
 
+def test_bucketed_runs_are_searched_without_shuffling_or_sorting_them(spark, tmp_path, as_if_large):
+    names = spark.sql("SHOW TABLES").count()
+    log = RunLog(spark, str(tmp_path))
+    for run, width in enumerate(("8", "16")):
+        with configured(spark, {"spark.sql.shuffle.partitions": width}):
+            log.write(run, spark.range(100).groupBy("id").agg(F.max(F.lit(run)).alias("run")), bucket_by="id")
+    found = RunLog(spark, str(tmp_path)).read_matching(1, frame(spark, "id bigint", (7,), (-1,)))
+    assert "Sort" not in plan_of(found)
+    shuffled = [below for above, below in pairwise(plan_of(found).splitlines()) if "Exchange" in above]
+    assert all("LocalTableScan" in source for source in shuffled)
+    assert_rows(found, (7, 0), (7, 1))
+    assert spark.sql("SHOW TABLES").count() == names
+
+
 @pytest.fixture(scope="module")
 def database(spark, tmp_path_factory):
     return Database.embedded(spark, str(tmp_path_factory.mktemp("serving")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from watchmart.functions.keys import TRAIN, learning_split
 from watchmart.functions.text import normalize_keyword
 from watchmart.models.search import top_keyword
-from watchmart.operators.joins import lookup_join
+from watchmart.operators.joins import lookup_join, unmatched_groups
 from watchmart.workspace import materialize
 
 UNLABELLED = "unlabelled"
@@ -29,7 +29,7 @@ def unmapped_keywords(keyword_months: DataFrame, labels: DataFrame) -> DataFrame
     per_keyword = per_user.groupBy("normalized_keyword").agg(
         F.sum("searches").alias("searches"), F.count("*").alias("users"), F.sum("tops").alias("top_search_count")
     )
-    unmapped = per_keyword.where("normalized_keyword <> ''").join(labels, "normalized_keyword", "left_anti")
+    unmapped = unmatched_groups(per_keyword, labels, ["normalized_keyword"]).where("normalized_keyword <> ''")
     return unmapped.withColumnRenamed("normalized_keyword", "keyword")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path of a location."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -17,12 +17,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the entries directly inside a folder, sorted; none if the folder is missing."""
+def child_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names directly inside a folder that match a glob pattern; none if the folder is missing."""
     file_system, path = resolve(spark, folder)
     if not file_system.exists(path):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(path, matching))
 
 
 def numbered_child(folder: str, kind: str, number: int) -> str:
@@ -31,15 +32,16 @@ def numbered_child(folder: str, kind: str, number: int) -> str:
 
 def child_numbers(spark: SparkSession, folder: str, kind: str) -> list[int]:
     """The numbers, rising, for which a `numbered_child` of this kind exists."""
-    named = (name.rpartition("-") for name in child_names(spark, folder))
-    return sorted(int(number) for prefix, _, number in named if prefix == kind and number.isdecimal())
+    suffixes = (name.removeprefix(f"{kind}-") for name in child_names(spark, folder, f"{kind}-*"))
+    return sorted(int(suffix) for suffix in suffixes if suffix.isdecimal())
 
 
-def contains(spark: SparkSession, folder: str, location: str) -> bool:
-    """Whether a location is the folder itself or lies anywhere below it."""
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location with its scheme and full path. The catalog would resolve a relative one against its own folder."""
+    file_system, path = resolve(spark, location)
+    return file_system.makeQualified(path).toString()
 
-    def qualified(name: str) -> str:
-        file_system, path = resolve(spark, name)
-        return file_system.makeQualified(path).toString().rstrip("/") + "/"
 
-    return qualified(location).startswith(qualified(folder))
+def contains(spark: SparkSession, folder: str, location: str) -> bool:
+    """Whether a location is the folder itself or lies anywhere below it."""
+    return f"{qualified(spark, location)}/".startswith(qualified(spark, folder).rstrip("/") + "/")

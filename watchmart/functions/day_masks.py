@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from watchmart.functions.columns import ColumnOrName, as_column
 
+FIRST_DAY_ONLY = 1
+
 
 def month_of(day: ColumnOrName) -> Column:
     return F.trunc(day, "month")

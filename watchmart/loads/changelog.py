@@ -12,90 +12,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from watchmart import folders
 from watchmart.functions.columns import any_of
-from watchmart.operators.joins import lookup_join
-from watchmart.sinks.stored import MARK_SUCCESS, is_complete
+from watchmart.operators.joins import fits_broadcast, lookup_join
+from watchmart.operators.ranking import latest_versions
+from watchmart.sinks.run_log import RunLog
 
 # A log is merged into one folder after this many runs, so that reading it never means listing thousands.
 RUNS_PER_MERGE = 32
 
 
-class RunLog:
-    """A Parquet folder with one subfolder per numbered run."""
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
-        self.folder = folder
-        self._schema: StructType | None = None
-
-    def write(self, run: int, rows: DataFrame) -> DataFrame:
-        """Store a run's rows in place of any earlier attempt at it, and read them back."""
-        if later := [number for number in self._numbers("run") if number > run]:
-            raise ValueError(f"run {run} cannot be redone, because run {later[-1]} in {self.folder} builds on it")
-        rows.write.parquet(self._location("run", run), mode="overwrite")
-        self._schema = rows.schema
-        return self._read([self._location("run", run)])
-
-    def has_runs(self, through: int) -> bool:
-        return any(number <= through for kind in ("run", "merged") for number in self._numbers(kind))
-
-    def read(self, through: int) -> DataFrame:
-        """The rows of all runs up to and including a number."""
-        return self._read(self._locations(through))
-
-    def read_latest(self, through: int) -> DataFrame:
-        """The rows of the last run up to and including a number."""
-        return self._read([self._location("run", run) for run in self._numbers("run") if run <= through][-1:])
-
-    def merge_if_due(self, through: int, condense: Callable[[DataFrame], DataFrame], every: int) -> None:
-        """Once `every` folders hold the finished runs, store their condensed rows as one that is read instead."""
-        locations = self._locations(through)
-        if len(locations) >= max(every, 2):
-            writer = condense(self._read(locations)).write.options(**MARK_SUCCESS)
-            writer.parquet(self._location("merged", through), mode="overwrite")
-
-    def _locations(self, through: int) -> list[str]:
-        merged = (number for number in reversed(self._numbers("merged")) if number <= through)
-        base = next((number for number in merged if is_complete(self.spark, self._location("merged", number))), -1)
-        runs = [self._location("run", run) for run in self._numbers("run") if base < run <= through]
-        return runs if base < 0 else [self._location("merged", base), *runs]
-
-    def _read(self, locations: Sequence[str]) -> DataFrame:
-        if not locations:
-            raise FileNotFoundError(f"nothing has been delivered to {self.folder}")
-        return (self.spark.read.schema(self._schema) if self._schema else self.spark.read).parquet(*locations)
-
-    def _numbers(self, kind: str) -> list[int]:
-        return folders.child_numbers(self.spark, self.folder, kind)
-
-    def _location(self, kind: str, number: int) -> str:
-        return folders.numbered_child(self.folder, kind, number)
-
-
-def winner_changes(versions: DataFrame, earlier_winners: DataFrame | None) -> DataFrame:
-    """What newly delivered versions change: each new winner with `weight` 1, and each one it ousts with -1.
-
-    The first column identifies a record, and the version that is greatest in the others wins. A repeated or
-    losing version gives no row.
-    """
-    record_id, *ranking = versions.columns
-    candidates = versions.withColumn("_is_earlier", F.lit(False))
-    if earlier_winners is not None:
-        delivered = versions.select(record_id).distinct()
-        rivals = lookup_join(earlier_winners, delivered, [record_id], "left_semi", null_safe=True)
-        candidates = candidates.unionByName(rivals.withColumn("_is_earlier", F.lit(True)))
-    version = F.struct(*ranking)
-    contests = candidates.groupBy(record_id).agg(
-        F.max(version).alias("winner"), F.max(F.when(F.col("_is_earlier"), version)).alias("ousted")
-    )
-    signed = F.array(F.col("winner").withField("weight", F.lit(1)), F.col("ousted").withField("weight", F.lit(-1)))
-    changes = contests.where("NOT (winner <=> ousted)").select(record_id, F.inline(signed))
-    return changes.where("weight IS NOT NULL")
-
-
 @dataclass(frozen=True)
 class Tally:
     """How the records of a log are summed.
@@ -114,8 +40,8 @@ class Tally:
 class RunningTally:
     """The sums of a `Tally` over the winning versions of everything delivered so far.
 
-    A run writes in proportion to its delivery. Since any record may be corrected at any time, it also reads the
-    stored winners once, to find those that the delivery competes with.
+    Applying a delivery shuffles and writes in proportion to that delivery. Since any record may be corrected at any
+    time, it also scans the stored winners. Large runs of those are bucketed by record id, so they never move.
     """
 
     def __init__(self, spark: SparkSession, folder: str, tally: Tally, runs_per_merge: int = RUNS_PER_MERGE) -> None:
@@ -126,16 +52,28 @@ class RunningTally:
 
     def apply(self, run: int, delivery: DataFrame) -> DataFrame:
         """Account for a delivery, and return the keys whose sums it moved, with the amounts they moved by."""
-        self._changes.merge_if_due(run - 1, _winning, self._runs_per_merge)
-        self._amounts.merge_if_due(run - 1, self._net, self._runs_per_merge)
-        winners = _winning(self._changes.read(run - 1)).drop("weight") if self._changes.has_runs(run - 1) else None
-        changes = self._changes.write(run, winner_changes(self._tally.versions(delivery), winners))
-        return self._amounts.write(run, self._net(self._tally.amounts(changes)))
+        versions = self._tally.versions(delivery)
+        record_id = versions.columns[0]
+        if self._changes.folder_count(run - 1) >= self._runs_per_merge:
+            self._amounts.merge(run - 1, self._net)
+            self._changes.merge(run - 1, latest_versions, bucket_by=record_id)
+        changes = winner_changes(versions, self._rivals(run - 1, versions.select(record_id)))
+        stored = self._changes.write(run, changes, bucket_by=None if fits_broadcast(versions) else record_id)
+        return self._amounts.write(run, self._net(self._tally.amounts(stored)))
 
     def totals(self, run: int, only: DataFrame | None = None) -> DataFrame:
         """The sums as of a run, if asked for `only` some distinct values of some of the keys."""
         amounts = self._amounts.read(run)
-        return self._net(amounts if only is None else lookup_join(amounts, only, only.columns, "left_semi"))
+        if only is not None:
+            amounts = lookup_join(amounts, only, only.columns, "left_semi")
+        return self._net(amounts) if self._amounts.folder_count(run) > 1 else amounts
+
+    def _rivals(self, through: int, ids: DataFrame) -> DataFrame | None:
+        """All versions that ever won for the delivered ids and for the null id. The greatest is the current one."""
+        if not self._changes.folder_count(through):
+            return None
+        without_id = self._changes.read(through).where(F.isnull(ids.columns[0]))
+        return self._changes.read_matching(through, ids.distinct()).unionByName(without_id).drop("weight")
 
     def _net(self, amounts: DataFrame) -> DataFrame:
         names = [name for name in amounts.columns if name not in self._tally.keys]
@@ -143,6 +81,20 @@ class RunningTally:
         return sums.where(any_of(F.col(name) != 0 for name in names))
 
 
-def _winning(changes: DataFrame) -> DataFrame:
-    """Every version that has ever won. It only gave way to a greater one, so a record's greatest is current."""
-    return changes.where("weight > 0")
+def winner_changes(versions: DataFrame, rivals: DataFrame | None) -> DataFrame:
+    """What new versions change among earlier ones: each new winner with `weight` 1, and each one it ousts with -1.
+
+    The first column identifies a record, and the version that is greatest in the others wins. A repeated or
+    losing version gives no row.
+    """
+    record_id, *ranking = versions.columns
+    candidates = versions.withColumn("_is_earlier", F.lit(False))
+    if rivals is not None:
+        candidates = candidates.unionByName(rivals.withColumn("_is_earlier", F.lit(True)))
+    version = F.struct(*ranking)
+    contests = candidates.groupBy(record_id).agg(
+        F.max(version).alias("winner"), F.max(F.when(F.col("_is_earlier"), version)).alias("ousted")
+    )
+    signed = F.array(F.col("winner").withField("weight", F.lit(1)), F.col("ousted").withField("weight", F.lit(-1)))
+    changes = contests.where("NOT (winner <=> ousted)").select(record_id, F.inline(signed))
+    return changes.where("weight IS NOT NULL")

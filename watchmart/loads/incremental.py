@@ -62,8 +62,8 @@ def load_merge(
     _refuse_ambiguous(old, new, key)
     if fits_broadcast(keys := new.select(*key)) and not fits_broadcast(old):
         # A full join cannot broadcast, so a small batch first picks out the few target rows that it needs.
-        bypassing.append(old.join(keys, list(key), "left_anti"))
-        old = old.join(keys, list(key), "left_semi").select(*map(exact_column, current.columns))
+        bypassing.append(lookup_join(old, keys, key, "left_anti"))
+        old = lookup_join(old, keys, key, "left_semi")
     protected = columns_except(batch, update_columns) if update_columns else exclude_columns
     target.replace(stack([_upsert(old, new, key, columns_except(current, protected)), *bypassing]))
 

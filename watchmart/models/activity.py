@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from watchmart.functions.casts import parse_date
 from watchmart.functions.columns import ColumnOrName
-from watchmart.functions.day_masks import day_count, first_day, last_day, mask_of, month_of
+from watchmart.functions.day_masks import FIRST_DAY_ONLY, day_count, first_day, last_day, mask_of, month_of
 from watchmart.functions.periods import utc_day
 from watchmart.models.staging import Staging
-from watchmart.models.views import view_rollup, viewed_months
+from watchmart.models.views import fact_months
 from watchmart.operators.unions import stack
 from watchmart.settings import DEFAULT_SETTINGS, ReportSettings
 
@@ -34,7 +34,7 @@ def merge_day_masks(masks: DataFrame, key: str = "user_id") -> DataFrame:
 def user_activity(
     search_days: DataFrame,
     contract_months: DataFrame,
-    views: DataFrame,
+    view_months: DataFrame,
     contracts: DataFrame,
     settings: ReportSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
@@ -45,13 +45,14 @@ def user_activity(
     Args:
         search_days: Day masks by `user_id`.
         contract_months: Day masks with one row per `contract` and month, so that no contract skews the join.
-        views: The rows of `view_rollup`.
+        view_months: The rows of `fact_months`.
         contracts: Cleaned contracts.
     """
     watched = contracts.join(contract_months, "contract", "left")
-    report_day = F.make_date(F.lit(settings.view_year), "report_month", F.lit(1))
-    reported = views.select("user_id", F.explode_outer(viewed_months()).alias("report_month")).withColumns(
-        {"month": report_day, "day_mask": F.when(report_day.isNotNull(), mask_of(report_day))}
+    reported = view_months.select(
+        "user_id",
+        F.make_date(F.lit(settings.view_year), "report_month", F.lit(1)).alias("month"),
+        F.when(F.col("report_month").isNotNull(), FIRST_DAY_ONLY).alias("day_mask"),
     )
     return stack(source.select(*ACTIVITY_COLUMNS) for source in (search_days, watched, reported))
 
@@ -61,7 +62,7 @@ def activity_of(staging: Staging, settings: ReportSettings = DEFAULT_SETTINGS) -
     return user_activity(
         as_day_masks(staging.searches(through="user_id"), "user_id", utc_day("datetime")),
         merge_day_masks(as_day_masks(staging.content(through="contract"), "contract", "log_date"), "contract"),
-        view_rollup(staging.views()),
+        fact_months(staging.views()),
         staging.contracts(),
         settings,
     )

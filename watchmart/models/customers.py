@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from watchmart.functions.keys import surrogate_key
 from watchmart.models import content, search
 from watchmart.models.activity import user_activity, user_timeline
 from watchmart.models.staging import Staging
-from watchmart.models.views import view_rollup, view_summary
+from watchmart.models.views import rolled_up_fact_months, view_rollup, view_summary
 from watchmart.operators.unions import stack
 from watchmart.settings import DEFAULT_SETTINGS, ReportSettings
 from watchmart.workspace import materialize_all
@@ -113,13 +114,14 @@ class Rollups:
         registers = staging.contracts(), staging.registrations(), staging.keyword_map()
         return cls.of_cleaned(*registers, staging.searches(through="keyword"), staging.content(), staging.views())
 
-    def materialized(self) -> Rollups:
-        """Store the log rollups. Each feeds several models, and would otherwise be computed for every one."""
-        logs = {"search_months": self.search_months, "content_months": self.content_months, "views": self.views}
-        return replace(self, **dict(zip(logs, materialize_all(**logs))))
+    def materialized(self, already_stored: Collection[str] = ()) -> Rollups:
+        """Store the rollups. Each feeds several models, and would otherwise be computed for every one."""
+        pending = {name: rows for name, rows in vars(self).items() if name not in already_stored}
+        return replace(self, **dict(zip(pending, materialize_all(**pending))))
 
     def timeline(self, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
-        activity = user_activity(self.search_months, self.content_months, self.views, self.contracts, settings)
+        view_months = rolled_up_fact_months(self.views)
+        activity = user_activity(self.search_months, self.content_months, view_months, self.contracts, settings)
         return user_timeline(activity, self.registrations, settings)
 
     def search_taste(self, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from watchmart.functions.casts import parse_timestamp
 from watchmart.functions.keys import surrogate_key
 from watchmart.functions.text import MISSING_ID_TEXTS, clean_id
-from watchmart.operators.ranking import greatest_per_key
+from watchmart.operators.ranking import latest_versions
 from watchmart.operators.reshape import compute_once, normalize_ids
 from watchmart.operators.unions import stack
 from watchmart.sources.schemas import VIEW_TABLES
@@ -55,7 +55,7 @@ SEARCH_TIME_LENGTH = 23
 
 def clean_contracts(raw: DataFrame) -> DataFrame:
     """One owner and one box per raw contract: the row with the greatest box address."""
-    winners = greatest_per_key(raw.select("contract", "user_id", "mac"), ["contract"], ["mac", "user_id"])
+    winners = latest_versions(raw.select("contract", "mac", "user_id")).select("contract", "user_id", "mac")
     return normalize_ids(winners, winners.columns).where("contract IS NOT NULL AND user_id IS NOT NULL")
 
 
@@ -101,7 +101,7 @@ def valid_searches(winners: DataFrame) -> DataFrame:
 
 def clean_search_logs(raw: DataFrame, through: str = "user_plans_map") -> DataFrame:
     """The latest version of each search, if it has a valid time and user."""
-    return valid_searches(_winners(search_versions(raw, through)))
+    return valid_searches(latest_versions(search_versions(raw, through)))
 
 
 def content_versions(raw: DataFrame, through: str = "total_duration") -> DataFrame:
@@ -117,7 +117,7 @@ def valid_content(winners: DataFrame) -> DataFrame:
 
 def clean_content_logs(raw: DataFrame, through: str = "total_duration") -> DataFrame:
     """The latest version of each viewing record, if it belongs to a contract."""
-    return valid_content(_winners(content_versions(raw, through)))
+    return valid_content(latest_versions(content_versions(raw, through)))
 
 
 @dataclass(frozen=True)
@@ -156,8 +156,3 @@ class Staging:
 def _select_through(raw: DataFrame, columns: Mapping[str, str], last: str) -> DataFrame:
     names = list(columns)
     return raw.select(*(F.col(columns[name]).alias(name) for name in names[: names.index(last) + 1]))
-
-
-def _winners(versions: DataFrame) -> DataFrame:
-    record_id, *ranking = versions.columns
-    return greatest_per_key(versions, [record_id], ranking)

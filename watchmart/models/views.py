@@ -32,9 +32,14 @@ def merge_view_rollups(rollups: DataFrame) -> DataFrame:
     )
 
 
-def viewed_months() -> Column:
-    """The month numbers in a rollup row, rising."""
-    return F.filter(F.lit(list(range(1, 13))), lambda month: F.bit_get("month_mask", month) == 1)
+def fact_months(views: DataFrame) -> DataFrame:
+    """The `user_id` of every report row, with its `report_month` if the row is a view fact."""
+    return views.selectExpr("user_id", f"if({IS_VIEW_FACT}, report_month, NULL) AS report_month")
+
+
+def rolled_up_fact_months(rollup: DataFrame) -> DataFrame:
+    """`fact_months` from a rollup, without the repeats."""
+    return rollup.select("user_id", F.explode_outer(_months_in_mask()).alias("report_month"))
 
 
 def view_summary(rollup: DataFrame) -> DataFrame:
@@ -43,5 +48,9 @@ def view_summary(rollup: DataFrame) -> DataFrame:
         "user_id",
         F.col("total_views").alias("total_views_all_time"),
         F.bit_count("month_mask").cast("long").alias("active_months_count"),
-        F.array_max(viewed_months()).cast("long").alias("latest_view_month"),
+        F.array_max(_months_in_mask()).cast("long").alias("latest_view_month"),
     )
+
+
+def _months_in_mask() -> Column:
+    return F.expr("filter(sequence(1, 12), month -> bit_get(month_mask, month) = 1)")

@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchmart.functions.columns import all_of, equals
-from watchmart.workspace import materialize
+from watchmart.workspace import materialize, shuffle_width
 
 # A key is hot if it holds more than this share of the rows, so there are never more than 1,000 hot keys.
 HOT_KEY_SHARE = 0.001
 
+# Spark estimates sizes from compressed files, so a lookup has to stay this many times below its limit.
+COMPRESSION_ALLOWANCE = 4
+
 LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -26,7 +29,7 @@ def lookup_join(
 ) -> DataFrame:
     """Join rows to a lookup that has few rows per key, without sending any key's rows to a single task.
 
-    A lookup within Spark's broadcast limit needs no help. Beyond it, one pass over `rows` finds the hot
+    A lookup within Spark's broadcast limit is broadcast. Beyond it, one pass over `rows` finds the hot
     keys right away; their rows are then spread over all shuffle partitions, and only their lookup rows
     are repeated. Adaptive skew handling cannot be relied on here: it does not apply when the lookup
     comes straight from an aggregation on the join key, as most lookups do.
@@ -36,7 +39,10 @@ def lookup_join(
     if how not in LOOKUP_JOINS:
         raise ValueError(f"a lookup join is one of {LOOKUP_JOINS}, not {how!r}")
     keys = list(on)
-    if not fits_broadcast(lookup):
+    if fits_broadcast(lookup):
+        # Without the hint, Spark may change its mind at run time and shuffle the rows unsalted.
+        lookup = F.broadcast(lookup)
+    else:
         rows, lookup = _salt_hot_keys(materialize(rows, "join-input") if costly_rows else rows, lookup, keys)
         keys.append("_salt")
     partners = {key: f"_lookup_{key}" for key in keys}
@@ -44,17 +50,26 @@ def lookup_join(
     return rows.join(lookup.withColumnsRenamed(partners), matches, how).drop("_salt", *partners.values())
 
 
+def unmatched_groups(groups: DataFrame, known: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows of an aggregate whose key is not in `known`.
+
+    Spark may push an anti join below the aggregation, where hot keys still have all their rows. An outer join stays.
+    """
+    marks = known.select(*on, F.lit(True).alias("_known")).distinct()
+    return groups.join(marks, list(on), "left").where("_known IS NULL").drop("_known")
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's size estimate is within the limit up to which Spark broadcasts by itself."""
+    """Whether the planner's size estimate is safely within `spark.sql.autoBroadcastJoinThreshold`."""
     estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimate * COMPRESSION_ALLOWANCE <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _salt_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     fingerprint = _fingerprint(rows, lookup, keys)
     frequent = rows.select(fingerprint.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
     is_hot = fingerprint.isin(frequent)
-    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    width = shuffle_width(rows.sparkSession)
     # The input partition makes a salt that a retried task draws again, and that parts identical rows.
     salt = F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(width))).otherwise(0)
     salts = F.sequence(F.lit(0), F.when(is_hot, width - 1).otherwise(0))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchmart.functions.columns import all_of
-from watchmart.workspace import materialize
+from watchmart.workspace import materialize, shuffle_width
 
 # The order is cut into four to eight slices per shuffle partition, and into no more than 2 ** 15.
 MAX_SLICE_BITS = 15
@@ -24,8 +24,7 @@ def with_next(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: st
     """
     # Numbering the rows lets a cut fall between equal ones. Storing them pins the numbers for both passes.
     numbered = materialize(rows.withColumn("_number", F.monotonically_increasing_id()), "ordered-rows")
-    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slice_bits = min(width.bit_length() + 2, MAX_SLICE_BITS)
+    slice_bits = min(shuffle_width(rows.sparkSession).bit_length() + 2, MAX_SLICE_BITS)
     position = F.struct(*by, *order, "_number")
     cuts = _choose_cuts(numbered, position, 2**slice_bits - 1)
 

@@ -30,3 +30,12 @@ def deduplicate(rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[C
 def greatest_per_key(rows: DataFrame, keys: Sequence[ColumnOrName], ranking: Sequence[ColumnOrName]) -> DataFrame:
     """One whole row per key: that with the greatest `ranking` values, compared in turn with null least."""
     return deduplicate(rows, keys, [as_column(value).desc_nulls_last() for value in ranking])
+
+
+def latest_versions(versions: DataFrame) -> DataFrame:
+    """One row per value of the first column: that which is greatest in the others, compared in turn with null least.
+
+    This is a plain aggregation, so the versions of a hot id are reduced before the shuffle.
+    """
+    record_id, *ranking = versions.columns
+    return versions.groupBy(record_id).agg(F.max(F.struct(*ranking)).alias("latest")).select(record_id, "latest.*")

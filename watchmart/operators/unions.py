@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +13,12 @@ from watchmart.functions.columns import exact_column
 
 def stack(frames: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
     """All rows of all frames, with columns aligned by name."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, allow_missing), frames)
+    frames = list(frames)
+    if len(frames) < 2:
+        return frames[0]
+    # Every union analyses all that it holds again, so halves take far less planning than one long chain.
+    upper, lower = frames[: len(frames) // 2], frames[len(frames) // 2 :]
+    return stack(upper, allow_missing).unionByName(stack(lower, allow_missing), allow_missing)
 
 
 def union_relations(

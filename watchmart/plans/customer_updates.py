@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchmart.loads.changelog import RunLog, RunningTally
+from watchmart.loads.changelog import RunningTally
 from watchmart.models import staging, tallies
 from watchmart.models.customers import Rollups, customer_360
 from watchmart.models.search import keyword_dimension
@@ -15,6 +15,7 @@ from watchmart.models.views import merge_view_rollups, view_rollup
 from watchmart.operators.joins import lookup_join
 from watchmart.operators.unions import count_on_both_sides, stack
 from watchmart.settings import DEFAULT_SETTINGS, ReportSettings
+from watchmart.sinks.run_log import RunLog
 from watchmart.sinks.stored import StoredTable
 from watchmart.sources.ingest import LANDINGS
 from watchmart.sources.schemas import VIEW_TABLES
@@ -63,7 +64,7 @@ class IncrementalCustomerMart:
             return self.mart.replace(self._recompute(run, None).withColumn("change_kind", F.lit(INSERTED)))
 
         before = self.mart.read().drop("change_kind")
-        repeats_first_run = not self._views.has_runs(through=run - 1)
+        repeats_first_run = not self._views.folder_count(through=run - 1)
         if everyone or repeats_first_run or not news:
             return self.mart.replace(_with_change_kind(self._recompute(run, None), before))
         affected = stack(self._affected_by(run, source, rows).select("user_id") for source, rows in news.items())

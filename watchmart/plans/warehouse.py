@@ -100,7 +100,7 @@ class Warehouse:
         )
         rollups = customers.Rollups.of_cleaned(
             contracts, registrations, keyword_map, searches, content_logs, monthly_views
-        ).materialized()
+        ).materialized(already_stored=("contracts", "registrations"))
         derived = {
             "customer_360": customers.customer_360(rollups, settings),
             "loyalty_metrics": activity.loyalty_metrics(rollups.timeline(settings)),

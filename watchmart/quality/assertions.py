@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import ChainMap, defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from watchmart.operators.literals import literal_rows
 from watchmart.operators.unions import stack
 from watchmart.quality import checks
-from watchmart.quality.comparisons import check_relationships
+from watchmart.quality.comparisons import check_relationships, count_orphans
 from watchmart.sinks.stored import StoredTable
 from watchmart.workspace import in_parallel
 
@@ -71,11 +72,20 @@ class Assertion:
         return f"{self.model}.{self.column}.{self.test}"
 
     def failing_rows(self, models: Mapping[str, DataFrame]) -> DataFrame:
+        failing = self._apply(self.check or TESTS[self.test], models)
+        return failing if self.limit is None else failing.limit(self.limit)
+
+    def failure_counts(self, models: Mapping[str, DataFrame]) -> DataFrame:
+        """A column of `failures` that sums to the number of failing rows, without listing them if that is cheaper."""
+        if self.test == "relationships" and self.check is None and self.limit is None:
+            return self._apply(count_orphans, models).selectExpr("n_records AS failures")
+        return _one_per_row(self.failing_rows(models))
+
+    def _apply(self, check: Callable[..., DataFrame], models: Mapping[str, DataFrame]) -> DataFrame:
         arguments = {
             key: models[value.name] if isinstance(value, Model) else value for key, value in self.arguments.items()
         }
-        failing = (self.check or TESTS[self.test])(models[self.model].where(self.where), self.column, **arguments)
-        return failing if self.limit is None else failing.limit(self.limit)
+        return check(models[self.model].where(self.where), self.column, **arguments)
 
 
 def with_grades(counts: DataFrame, warn_above: Column | int = 0, error_above: Column | int = 0) -> DataFrame:
@@ -105,14 +115,20 @@ def run_assertions(
 
     def prepare(assertion: Assertion) -> DataFrame | None:
         try:
-            rows = assertion.failing_rows(models)
-            return StoredTable(spark, f"{failures_folder}/{assertion.name}").replace(rows) if failures_folder else rows
+            if failures_folder is None:
+                return assertion.failure_counts(models)
+            kept = StoredTable(spark, f"{failures_folder}/{assertion.name}")
+            return _one_per_row(kept.replace(assertion.failing_rows(models)))
         except Exception:
             logger.exception("the assertion %s cannot be evaluated", assertion.name)
             return None
 
-    prepared = zip(assertions, in_parallel(spark, prepare, assertions))
-    counts = _count_rows({assertion.name: rows for assertion, rows in prepared if rows is not None})
+    # Assertions on one column run as one query, in which they share the shuffles of equal models and parents.
+    by_column: dict[str, dict[str, DataFrame]] = defaultdict(dict)
+    for assertion, failures in zip(assertions, in_parallel(spark, prepare, assertions)):
+        if failures is not None:
+            by_column[assertion.column][assertion.name] = failures
+    counts = ChainMap(*in_parallel(spark, _sum_failures, by_column.values()))
     report = literal_rows(
         spark,
         [(a.model, a.test, a.column, counts.get(a.name), a.warn_above, a.error_above) for a in assertions],
@@ -125,14 +141,18 @@ def has_errors(report: DataFrame) -> bool:
     return not report.where("should_error").isEmpty()
 
 
-def _count_rows(frames: Mapping[str, DataFrame]) -> dict[str, int]:
-    """Count all frames in one query, in which equal shuffles are shared. If that fails, count each alone."""
+def _one_per_row(failing: DataFrame) -> DataFrame:
+    return failing.selectExpr("1L AS failures")
+
+
+def _sum_failures(frames: Mapping[str, DataFrame]) -> dict[str, int]:
+    """Sum all frames in one query or, if that fails, each alone."""
     if not frames:
         return {}
     try:
-        tagged = stack(rows.select(F.lit(name).alias("name")) for name, rows in frames.items())
-        return dict.fromkeys(frames, 0) | dict(tagged.groupBy("name").count().collect())
+        tagged = stack(rows.withColumn("name", F.lit(name)) for name, rows in frames.items())
+        return dict.fromkeys(frames, 0) | dict(tagged.groupBy("name").sum("failures").collect())
     except Exception:
         logger.exception("counting the failures of %s failed", ", ".join(frames))
-        alone = [_count_rows({name: rows}) for name, rows in frames.items()] if len(frames) > 1 else []
+        alone = [_sum_failures({name: rows}) for name, rows in frames.items()] if len(frames) > 1 else []
         return {name: count for counts in alone for name, count in counts.items()}

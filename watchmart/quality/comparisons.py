@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchmart.operators.joins import lookup_join
+from watchmart.operators.joins import lookup_join, unmatched_groups
 from watchmart.operators.unions import count_on_both_sides, set_membership
 from watchmart.quality.checks import label_failures
 
@@ -27,11 +27,25 @@ def check_relationships(
 
     `costly_rows` says that the children are not a stored table, as in `lookup_join`.
     """
-    known = parents.where(parent_where).select(F.col(parent_column or column).alias(column)).distinct()
     checked = children.where(where).where(F.col(column).isNotNull())
+    known = _known_values(parents.where(parent_where), parent_column, column)
     return lookup_join(checked, known, [column], "left_anti", costly_rows=costly_rows)
 
 
+def count_orphans(
+    children: DataFrame,
+    column: str,
+    parents: DataFrame,
+    parent_column: str | None = None,
+    where: Column | str = "true",
+    parent_where: Column | str = "true",
+) -> DataFrame:
+    """The values that fail `check_relationships`, with their `n_records`. Only counts are shuffled, not rows."""
+    checked = children.where(where).where(F.col(column).isNotNull())
+    known = _known_values(parents.where(parent_where), parent_column, column)
+    return unmatched_groups(checked.groupBy(column).agg(F.count("*").alias("n_records")), known, [column])
+
+
 def check_equality(a: DataFrame, b: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The distinct rows found on one side only, labelled in `which_diff`. Null equals null."""
     compared = a.select(*columns) if columns else a
@@ -61,3 +75,7 @@ def check_cardinality(
     named = [F.col(count).alias(side) for count, side in zip(("count_a", "count_b"), sides)]
     per_side = counts.where("count_a <> count_b").unpivot(column, named, "side", "num_rows")
     return per_side.where("num_rows > 0").select("side", column, "num_rows")
+
+
+def _known_values(parents: DataFrame, parent_column: str | None, column: str) -> DataFrame:
+    return parents.select(F.col(parent_column or column).alias(column)).distinct()

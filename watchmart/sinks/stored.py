@@ -32,7 +32,7 @@ class StoredTable:
         if keep < 1:
             raise ValueError("the current version must be kept")
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        self.folder = folders.qualified(spark, folder)
         self._keep = keep
         self._written: dict[str, StructType] = {}
 

@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from watchmart import folders
 from watchmart.functions.columns import quote_name, quote_text
 from watchmart.sources.ingest import LANDINGS
 from watchmart.workspace import in_parallel, output_folder
@@ -50,7 +51,7 @@ def ensure_schema_of(spark: SparkSession, name: str) -> None:
     """Create the schema of a qualified name if it is missing. Schemas are named as given, without a prefix."""
     schema = name.rpartition(".")[0]
     if schema and not spark.catalog.databaseExists(quote_table(schema)):
-        location = quote_text(output_folder(spark, f"schemas/{schema}"))
+        location = quote_text(folders.qualified(spark, output_folder(spark, f"schemas/{schema}")))
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote_table(schema)} LOCATION {location}")
 
 
@@ -67,7 +68,7 @@ def register_table(spark: SparkSession, table: FileTable, full_refresh: bool = F
     if known and not full_refresh:
         spark.catalog.refreshTable(name)
     else:
-        spark.sql(_create_statement(table))
+        spark.sql(_create_statement(table, folders.qualified(spark, table.location)))
     if table.partition_by:
         spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
     return REFRESHED if known and not full_refresh else CREATED
@@ -119,7 +120,7 @@ def _is_like(name: str, pattern: str) -> bool:
     return re.fullmatch(expression, name, re.IGNORECASE) is not None
 
 
-def _create_statement(table: FileTable) -> str:
+def _create_statement(table: FileTable, location: str) -> str:
     clauses = [f"CREATE TABLE {quote_table(table.name)}"]
     if table.columns is not None:
         clauses.append(f"({table.columns.toNullable().toDDL()})")
@@ -129,4 +130,4 @@ def _create_statement(table: FileTable) -> str:
         clauses.append(f"OPTIONS ({options})")
     if table.partition_by and table.columns is not None:
         clauses.append(f"PARTITIONED BY ({', '.join(map(quote_name, table.partition_by))})")
-    return " ".join([*clauses, f"LOCATION {quote_text(table.location)}"])
+    return " ".join([*clauses, f"LOCATION {quote_text(location)}"])

@@ -10,8 +10,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_data import write_awkward_tables
 from tests.raw_files import write_raw_files
-from tests.support import configured
-from watchmart.session import build_session
+from watchmart.session import build_session, configured
 from watchmart.sinks.stored import StoredTable
 
 

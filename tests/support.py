@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -33,19 +31,6 @@ def failing(rows: DataFrame) -> DataFrame:
     return rows.repartition(2).where("raise_error('planted failure in task ' || spark_partition_id()) IS NULL")
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for a while."""
-    before = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """Plain tuples, with lists as tuples and timestamps in UTC without a zone."""
     table = result if isinstance(result, pa.Table) else result.toArrow()

@@ -82,7 +82,7 @@ def test_every_keyword_gets_a_training_label(spark, data_dir, tmp_path):
     assert sorted(row[:3] for row in found) == sorted(expected + [(key, "unlabelled", None) for key in unlabelled])
     assert {row[3] for row in found} <= {label for _key, split, label in expected if split == "train"}
 
-    landed = ingest_keyword_mapping(spark, str(tmp_path / "new"), str(tmp_path / "bronze"))
+    landed = ingest_keyword_mapping(spark, str(tmp_path / "new/labels-000001"), str(tmp_path / "bronze"))
     assert_rows(landed.select("keyword", "category_std"), *((row[0], row[3]) for row in found if row[0] in unlabelled))
 
 

@@ -5,12 +5,12 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import assert_rows, configured, data_files, failing, frame
+from tests.support import assert_rows, data_files, failing, frame
 from watchmart.loads.changelog import RunningTally, Tally
-from watchmart.loads.incremental import AmbiguousMerge, load_append, load_delete_insert, load_merge
-from watchmart.loads.schema_drift import load_evolving
+from watchmart.loads.incremental import load_append, load_delete_insert, load_merge
 from watchmart.loads.time_slices import load_since_mark, load_time_batches
 from watchmart.operators.schema_diff import SchemaMismatch
+from watchmart.session import configured
 from watchmart.sinks.partitioned import PartitionedTable, by_time
 from watchmart.sinks.stored import StoredTable
 
@@ -58,7 +58,7 @@ def test_a_small_batch_merges_into_a_large_target(spark, target):
 
 def test_merge_refusals_change_nothing(target, batch):
     load_merge(target, batch((1, "old", "old")), ["k"])
-    with pytest.raises(AmbiguousMerge, match="'k': 1"):
+    with pytest.raises(Exception, match='more than one batch row matches the key {"k":1}'):
         load_merge(target, batch((1, "x", "x"), (1, "y", "y")), ["k"])
     with pytest.raises(ValueError, match="not both"):
         load_merge(target, batch(), ["k"], ["a"], ["b"])
@@ -67,6 +67,14 @@ def test_merge_refusals_change_nothing(target, batch):
     assert_rows(target.read(), (1, "old", "old"))
 
 
+def test_keyed_loads_follow_a_schema_policy(spark, target, batch):
+    load_merge(target, batch((1, "a", "b"), (2, "a", "b")), ["k"])
+    load_merge(target, frame(spark, "k int, added int", (1, 7)), ["k"], on_schema_change="append_new_columns")
+    assert_rows(target.read(), (1, "a", "b", 7), (2, "a", "b", None))
+    load_delete_insert(target, frame(spark, "added int, k int", (8, 2)), ["k"], on_schema_change="sync_all_columns")
+    assert_rows(target.read(), (1, 7), (2, 8))
+
+
 def test_delete_insert_spares_null_keys_and_rows_outside_the_condition(target, batch):
     load_delete_insert(target, batch((1, "old", "x"), (1, "old", "x"), (1, "kept", None), (None, "old", "x")), ["k"])
     new = [(1, "new", "x"), (1, "new", "x"), (None, "new", "x")]
@@ -75,24 +83,24 @@ def test_delete_insert_spares_null_keys_and_rows_outside_the_condition(target, b
 
 
 def test_refused_drift_names_its_columns(spark, target):
-    load_evolving(target, frame(spark, "a int, b int", (1, 2)))
+    load_append(target, frame(spark, "a int, b int", (1, 2)))
     drifted = frame(spark, "a bigint, c int", (3, 4))
     with pytest.raises(SchemaMismatch, match="a is mistyped; column b is missing; column c is extra"):
-        load_evolving(target, drifted, "fail")
+        load_append(target, drifted, "fail")
     with pytest.raises(SchemaMismatch, match="^column b is missing$"):
-        load_evolving(target, drifted, "ignore")
+        load_append(target, drifted, "ignore")
     assert_rows(target.read(), (1, 2))
 
 
 def test_a_new_column_rewrites_nothing_and_a_dropped_one_stays_gone(spark, target):
-    load_evolving(target, frame(spark, "a int, b int", (1, 2)))
+    load_append(target, frame(spark, "a int, b int", (1, 2)))
     files = data_files(target.folder)
-    load_evolving(target, frame(spark, "A bigint, c int", (3, 4)), "append_new_columns")
+    load_append(target, frame(spark, "A bigint, c int", (3, 4)), "append_new_columns")
     assert files.items() < data_files(target.location()).items()
     assert_rows(StoredTable(spark, target.folder).read(), (1, 2, None), (3, None, 4))
 
-    load_evolving(target, frame(spark, "a decimal(12,1)", (Decimal("0.5"),)), "sync_all_columns")
-    load_evolving(target, frame(spark, "a int, b int", (6, 7)), "append_new_columns")
+    load_append(target, frame(spark, "a decimal(12,1)", (Decimal("0.5"),)), "sync_all_columns")
+    load_append(target, frame(spark, "a int, b int", (6, 7)), "append_new_columns")
     assert_rows(target.read(), (1, None), (3, None), (Decimal("0.5"), None), (6, 7))
 
 

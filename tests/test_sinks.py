@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tests.support import assert_rows, assert_same, configured, data_files, failing, frame, plan_of, rows_of
+from tests.support import assert_rows, assert_same, data_files, failing, frame, plan_of, rows_of
 from watchmart.operators.schema_diff import SchemaMismatch
+from watchmart.session import configured
 from watchmart.sinks import publish
 from watchmart.sinks.copies import copy_tables
 from watchmart.sinks.database import Database

@@ -39,9 +39,12 @@ def test_mistyped_contracts_fail_before_the_last_good_copy_is_replaced(spark, ra
     assert spark.read.parquet(destination).count() == 1
 
 
-def test_a_destination_that_holds_the_source_is_refused(spark, raw_root):
+def test_a_destination_that_holds_the_source_or_other_files_is_refused(spark, raw_root):
     with pytest.raises(ValueError, match="overlap"):
         ingest.ingest_keyword_mapping(spark, f"{raw_root}/keyword_mapping", str(raw_root))
+    with pytest.raises(ValueError, match="will not be replaced"):
+        ingest.ingest_keyword_mapping(spark, f"{raw_root}/keyword_mapping", f"{raw_root}/views_may")
+    assert (raw_root / "views_may/5.csv").exists()
 
 
 def test_a_failed_job_does_not_stop_the_others(spark, raw_root, tmp_path):

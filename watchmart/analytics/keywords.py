@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from watchmart import folders
 from watchmart.functions.keys import TRAIN, learning_split
 from watchmart.functions.text import normalize_keyword
 from watchmart.models.search import top_keyword
@@ -67,10 +68,15 @@ def predict_categories(examples: DataFrame) -> DataFrame:
     return predictions.select(*examples.columns, F.coalesce("elected", most_common).alias("predicted_category"))
 
 
-def write_new_labels(predictions: DataFrame, folder: str) -> None:
-    """Write the predictions for unlabelled keywords as JSON lines, ready to be landed like any keyword mapping."""
+def write_new_labels(predictions: DataFrame, folder: str) -> str:
+    """Write the predictions for unlabelled keywords to a new subfolder, and return it.
+
+    They are JSON lines, ready to be landed like any keyword mapping.
+    """
+    destination = folders.next_child(predictions.sparkSession, folder, "labels")
     new = predictions.where(F.col("split") == UNLABELLED).selectExpr("keyword", "predicted_category AS category_std")
-    new.dropna().write.json(folder, mode="overwrite")
+    new.dropna().write.json(destination)
+    return destination
 
 
 def _each_word() -> Column:

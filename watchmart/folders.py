@@ -22,8 +22,15 @@ def child_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[st
     file_system, path = resolve(spark, folder)
     if not file_system.exists(path):
         return []
-    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(path, matching))
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(path, _glob_filter(spark, pattern)))
+
+
+def require_only(spark: SparkSession, folder: str, pattern: str) -> None:
+    """Raise unless all visible entries of a folder match a glob pattern, so that a mistyped path is not overwritten."""
+    file_system, path = resolve(spark, folder)
+    expected = _glob_filter(spark, f"{{{pattern},_*,.*}}")
+    if file_system.exists(path) and len(file_system.listStatus(path, expected)) < len(file_system.listStatus(path)):
+        raise ValueError(f"{folder} holds entries other than {pattern}, and will not be replaced")
 
 
 def numbered_child(folder: str, kind: str, number: int) -> str:
@@ -36,6 +43,11 @@ def child_numbers(spark: SparkSession, folder: str, kind: str) -> list[int]:
     return sorted(int(suffix) for suffix in suffixes if suffix.isdecimal())
 
 
+def next_child(spark: SparkSession, folder: str, kind: str) -> str:
+    """The `numbered_child` after all that exist."""
+    return numbered_child(folder, kind, max(child_numbers(spark, folder, kind), default=0) + 1)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """A location with its scheme and full path. The catalog would resolve a relative one against its own folder."""
     file_system, path = resolve(spark, location)
@@ -45,3 +57,7 @@ def qualified(spark: SparkSession, location: str) -> str:
 def contains(spark: SparkSession, folder: str, location: str) -> bool:
     """Whether a location is the folder itself or lies anywhere below it."""
     return f"{qualified(spark, location)}/".startswith(qualified(spark, folder).rstrip("/") + "/")
+
+
+def _glob_filter(spark: SparkSession, pattern: str) -> JavaObject:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)

@@ -1,34 +1,42 @@
 """Row-level loads. The first batch creates the target, and so does a `full_refresh`.
 
-A merge or a delete-and-insert writes the next state beside the current one, so a run that stops half-way
-changes nothing and can simply be repeated.
+A batch whose columns differ from the target's is handled by `on_schema_change`; see `evolved_fields`. A merge or
+a delete-and-insert writes the next state beside the current one, so a run that stops half-way changes nothing
+and can simply be repeated.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchmart.functions.columns import all_of, exact_column
+from watchmart.loads.schema_drift import align
 from watchmart.operators.joins import fits_broadcast, lookup_join
 from watchmart.operators.reshape import columns_except
-from watchmart.operators.schema_diff import require_schema
 from watchmart.operators.unions import stack
 from watchmart.sinks.stored import StoredTable
 
 
-class AmbiguousMerge(ValueError):
-    """Two rows of a batch match the same target row."""
-
+def load_append(
+    target: StoredTable, batch: DataFrame, on_schema_change: str = "fail", full_refresh: bool = False
+) -> None:
+    """Add every row of the batch.
 
-def load_append(target: StoredTable, batch: DataFrame, full_refresh: bool = False) -> None:
-    """Add every row of the batch. Stored files are not touched."""
-    if _stored_rows(target, batch, full_refresh) is None:
+    Stored files stay untouched, even for a new column, which they read as null. Only dropping or retyping a column
+    rewrites them.
+    """
+    if full_refresh or not target.exists():
         target.replace(batch)
-    else:
+        return
+    stored = target.read()
+    current, batch = align(stored, batch, on_schema_change)
+    if set(stored.dtypes) <= set(current.dtypes):
         target.append(batch)
+    else:
+        target.replace(current.union(batch))
 
 
 def load_merge(
@@ -39,43 +47,49 @@ def load_merge(
     exclude_columns: Sequence[str] = (),
     target_where: str = "true",
     batch_where: str = "true",
+    on_schema_change: str = "fail",
     full_refresh: bool = False,
 ) -> None:
     """Upsert: batch rows update the target rows they match, nulls included, and are inserted otherwise.
 
     Rows match if their keys are equal and not null, and each meets the SQL condition of its side. Without a key
-    nothing matches. An update sets `update_columns`, or else all but `exclude_columns`.
+    nothing matches. An update sets `update_columns`, or else all but `exclude_columns`. If two batch rows match
+    one target row, the load fails and changes nothing.
     """
     if update_columns and exclude_columns:
         raise ValueError("give columns to update or columns to exclude, not both")
-    if unknown := {name.lower() for name in (*update_columns, *exclude_columns)} - {c.lower() for c in batch.columns}:
+    if unknown := {name.lower() for name in (*update_columns, *exclude_columns)} - set(map(str.lower, batch.columns)):
         raise ValueError(f"the batch has no columns {sorted(unknown)}")
-    current = _stored_rows(target, batch, full_refresh)
-    if current is None or not key:
-        load_append(target, batch, full_refresh)
+    if full_refresh or not key or not target.exists():
+        load_append(target, batch, on_schema_change, full_refresh)
         return
+    updated = {name.lower() for name in update_columns or columns_except(batch, exclude_columns)}
+    current, batch = align(target.read(), batch, on_schema_change)
 
     # Rows that cannot match bypass the join, which spares them the shuffle and keeps null keys from piling up.
     old_can_match, new_can_match = _can_match(key, target_where), _can_match(key, batch_where)
     old, new = current.where(old_can_match), batch.where(new_can_match)
     bypassing = [current.where(~old_can_match), batch.where(~new_can_match)]
-    _refuse_ambiguous(old, new, key)
     if fits_broadcast(keys := new.select(*key)) and not fits_broadcast(old):
         # A full join cannot broadcast, so a small batch first picks out the few target rows that it needs.
         bypassing.append(lookup_join(old, keys, key, "left_anti"))
         old = lookup_join(old, keys, key, "left_semi")
-    protected = columns_except(batch, update_columns) if update_columns else exclude_columns
-    target.replace(stack([_upsert(old, new, key, columns_except(current, protected)), *bypassing]))
+    target.replace(stack([_upsert(old, new, key, updated), *bypassing]))
 
 
 def load_delete_insert(
-    target: StoredTable, batch: DataFrame, key: Sequence[str], target_where: str = "true", full_refresh: bool = False
+    target: StoredTable,
+    batch: DataFrame,
+    key: Sequence[str],
+    target_where: str = "true",
+    on_schema_change: str = "fail",
+    full_refresh: bool = False,
 ) -> None:
     """Delete the target rows that meet the condition and whose non-null key is in the batch, then insert all of it."""
-    current = _stored_rows(target, batch, full_refresh)
-    if current is None or not key:
-        load_append(target, batch, full_refresh)
+    if full_refresh or not key or not target.exists():
+        load_append(target, batch, on_schema_change, full_refresh)
         return
+    current, batch = align(target.read(), batch, on_schema_change)
     can_match = _can_match(key, target_where)
     survivors = lookup_join(current.where(can_match), batch.select(*key).distinct(), key, "left_anti")
     target.replace(stack([survivors, current.where(~can_match), batch]))
@@ -83,35 +97,25 @@ def load_delete_insert(
 
 def replace_keys(target: StoredTable, keys: DataFrame, rows: DataFrame) -> None:
     """Make `rows` the only rows of the given distinct keys. A key without rows leaves the target."""
-    others = lookup_join(target.read_or_empty(rows), keys, keys.columns, "left_anti", null_safe=True)
-    target.replace(rows.unionByName(others))
-
-
-def _stored_rows(target: StoredTable, batch: DataFrame, full_refresh: bool) -> DataFrame | None:
-    """The rows that a load builds on; None if it starts afresh."""
-    if full_refresh or not target.exists():
-        return None
-    current = target.read()
-    require_schema(current.schema, batch.schema)
-    return current
+    if target.exists():
+        rows = rows.unionByName(lookup_join(target.read(), keys, keys.columns, "left_anti", null_safe=True))
+    target.replace(rows)
 
 
 def _can_match(key: Sequence[str], condition: str) -> Column:
     return all_of(F.col(name).isNotNull() for name in key) & F.expr(condition).eqNullSafe(True)
 
 
-def _refuse_ambiguous(old: DataFrame, new: DataFrame, key: Sequence[str]) -> None:
-    repeated = new.groupBy(*key).agg(F.count("*").alias("_rows")).where("_rows > 1").drop("_rows")
-    example = None if repeated.isEmpty() else repeated.join(old.select(*key).distinct(), list(key)).first()
-    if example is not None:
-        raise AmbiguousMerge(f"more than one batch row matches the target row with {example.asDict()}")
-
-
-def _upsert(old: DataFrame, new: DataFrame, key: Sequence[str], updated: Sequence[str]) -> DataFrame:
-    def packed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(*key, F.struct(*map(exact_column, old.columns)).alias(name))
+def _upsert(old: DataFrame, new: DataFrame, key: Sequence[str], updated: set[str]) -> DataFrame:
+    row = F.struct(*map(exact_column, old.columns))
+    # The window shares its shuffle and sort with the join, so looking for rivals costs no further pass.
+    rivals = F.count("*").over(Window.partitionBy(*key)) - 1
+    offered = new.select(*key, row.alias("_new"), rivals.alias("_rivals"))
+    pairs = old.select(*key, row.alias("_old")).join(offered, list(key), "full")
 
+    complaint = F.concat(F.lit("more than one batch row matches the key "), F.to_json(F.struct(*key)))
+    is_ambiguous = F.col("_old").isNotNull() & (F.col("_rivals") > 0)
+    checked = pairs.where(F.when(is_ambiguous, F.raise_error(complaint)).otherwise(True))
     # Whole rows are coalesced, not single values, so that an update can set a value to null.
     new_first, old_first = F.coalesce("_new", "_old"), F.coalesce("_old", "_new")
-    pairs = packed(old, "_old").join(packed(new, "_new"), list(key), "full")
-    return pairs.select(*((new_first if name in updated else old_first)[name].alias(name) for name in old.columns))
+    return checked.select(*((new_first if c.lower() in updated else old_first)[c].alias(c) for c in old.columns))

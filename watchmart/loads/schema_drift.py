@@ -1,4 +1,4 @@
-"""Appending batches whose columns have changed."""
+"""Reconciling a target with a batch whose columns have changed."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ from pyspark.sql.types import StructField, StructType
 
 from watchmart.functions.columns import exact_column
 from watchmart.operators.schema_diff import EXTRA, MISSING, MISTYPED, SchemaMismatch, compare_schemas
-from watchmart.sinks.stored import StoredTable
 
 # For each policy, the differences from the target for which a batch is refused.
 REFUSED_BY_POLICY = {
@@ -39,23 +38,15 @@ def evolved_fields(stored: StructType, offered: StructType, policy: str) -> list
     return [*stored, *added] if policy == "append_new_columns" else list(stored)
 
 
-def load_evolving(target: StoredTable, batch: DataFrame, policy: str = "ignore") -> None:
-    """Append a batch under a schema policy. Absent values are null, and a refused batch changes nothing.
-
-    A new column costs nothing, because older files read it as null. Only dropping or retyping rewrites them.
-    """
-    if not target.exists():
-        target.replace(batch)
-        return
-    current = target.read()
-    fields = evolved_fields(current.schema, batch.schema, policy)
-    if {MISSING, MISTYPED}.isdisjoint(compare_schemas(current.schema, StructType(fields)).values()):
-        target.append(conform(batch, fields))
-    else:
-        target.replace(conform(current, fields).union(conform(batch, fields)))
+def align(stored: DataFrame, batch: DataFrame, policy: str) -> tuple[DataFrame, DataFrame]:
+    """A target's rows and a batch, both with the columns that the policy gives the target."""
+    fields = evolved_fields(stored.schema, batch.schema, policy)
+    return conform(stored, fields), conform(batch, fields)
 
 
 def conform(rows: DataFrame, fields: Sequence[StructField]) -> DataFrame:
     """Exactly these columns with these types, null where the rows lack one."""
+    if rows.dtypes == [(field.name, field.dataType.simpleString()) for field in fields]:
+        return rows
     present = {name.lower(): exact_column(name) for name in rows.columns}
     return rows.select(*(present.get(f.name.lower(), F.lit(None)).cast(f.dataType).alias(f.name) for f in fields))

@@ -109,7 +109,8 @@ class PartitionedTable:
         return self.spark.read.schema(self._schema).parquet(self.folder)
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
+        """Replace the whole table. A folder that holds anything else is refused."""
+        folders.require_only(self.spark, self.folder, f"{self.column}=*")
         self._write(self.partitioning.assign(rows), "overwrite")
 
     def append(self, rows: DataFrame) -> None:

@@ -38,7 +38,8 @@ class StoredTable:
 
     def location(self) -> str | None:
         """The folder of the current version; None before the first complete write."""
-        newest_first = map(self._version_folder, reversed(self._version_numbers()))
+        numbers = folders.child_numbers(self.spark, self.folder, "version")
+        newest_first = (folders.numbered_child(self.folder, "version", number) for number in reversed(numbers))
         return next((folder for folder in newest_first if is_complete(self.spark, folder)), None)
 
     def exists(self) -> bool:
@@ -58,7 +59,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows`, which may be computed from this table, its new content, and read that back."""
-        location = self._version_folder(max(self._version_numbers(), default=0) + 1)
+        location = folders.next_child(self.spark, self.folder, "version")
         rows.write.options(**MARK_SUCCESS).parquet(location)
         self._written[location] = rows.schema
         for superseded in list(self._written)[: -self._keep]:
@@ -80,9 +81,3 @@ class StoredTable:
         rows.write.options(**MARK_SUCCESS).parquet(location, mode="append")
         if location in self._written:
             self._written[location] = stored.unionByName(rows, allowMissingColumns=True).schema
-
-    def _version_numbers(self) -> list[int]:
-        return folders.child_numbers(self.spark, self.folder, "version")
-
-    def _version_folder(self, number: int) -> str:
-        return folders.numbered_child(self.folder, "version", number)

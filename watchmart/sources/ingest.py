@@ -41,10 +41,11 @@ def with_lineage(files: DataFrame) -> DataFrame:
 
 
 def write_bronze(rows: DataFrame, source: str, destination: str) -> DataFrame:
-    """Replace a bronze folder and read it back."""
+    """Replace a bronze folder and read it back. A folder that holds anything else is refused."""
     spark = rows.sparkSession
     if folders.contains(spark, destination, source) or folders.contains(spark, source, destination):
         raise ValueError(f"the source {source} and the destination {destination} overlap")
+    folders.require_only(spark, destination, "part-*.parquet")
     rows.write.parquet(destination, mode="overwrite")
     return spark.read.schema(rows.schema).parquet(destination)
 

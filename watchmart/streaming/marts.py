@@ -18,9 +18,12 @@ from watchmart.models import tallies
 from watchmart.models.content import content_stats
 from watchmart.models.search import categorize_searches, keyword_dimension
 from watchmart.models.staging import search_time
+from watchmart.session import configured
 from watchmart.sinks.stored import StoredTable
 from watchmart.streaming.files import start
-from watchmart.workspace import materialize
+from watchmart.workspace import materialize, shuffle_width
+
+HOURLY_STATE_PARTITIONS = 16
 
 
 def result_table(spark: SparkSession, folder: str) -> StoredTable:
@@ -71,4 +74,7 @@ def maintain_hourly_searches(searches: DataFrame, folder: str, interval: str | N
         result.replace(counts)
 
     writer = hourly_searches(searches).writeStream.outputMode("complete").foreachBatch(update)
-    return start(writer, f"{folder}/checkpoint", interval)
+    # A query copies the settings as it starts. This state is far too small for a shuffle width meant for the logs.
+    width = min(shuffle_width(searches.sparkSession), HOURLY_STATE_PARTITIONS)
+    with configured(searches.sparkSession, {"spark.sql.shuffle.partitions": str(width)}):
+        return start(writer, f"{folder}/checkpoint", interval)

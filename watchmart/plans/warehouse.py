@@ -8,7 +8,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchmart.functions.columns import quote_name
 from watchmart.models import activity, content, customers, search, views
 from watchmart.models.staging import Staging
 from watchmart.operators.literals import literal_rows
@@ -65,6 +64,9 @@ LAYERS = {
 }
 LAYER_OF = {model: layer for layer, models in LAYERS.items() for model in models}
 
+# The schema of the tables behind the staging and intermediate views.
+BACKING_SCHEMA = "model_store"
+
 
 class Warehouse:
     """The models under one folder, as `<folder>/<layer>/<model>`.
@@ -123,10 +125,10 @@ class Warehouse:
 
     def publish(self) -> None:
         """Point `<layer>.<model>` to the latest build: a table for each mart, a view for every other model."""
+        if missing := [model for model, table in self._tables.items() if not table.exists()]:
+            raise FileNotFoundError(f"{missing} have not been built in {self.folder}")
         in_parallel(self.spark, self._publish_stored, self._tables)
-        for model, (base, columns, where) in SELECTIONS.items():
-            query = f"SELECT {', '.join(columns)} FROM {_catalog_name(base)} WHERE {where}"
-            publish_view(self.spark, _catalog_name(model), query)
+        in_parallel(self.spark, self._publish_selection, SELECTIONS)
 
     def inventory(self) -> DataFrame:
         """Layer, kind and number of rows of every model, as read under its published name."""
@@ -143,13 +145,16 @@ class Warehouse:
         return in_parallel(self.spark, lambda model: self._tables[model].replace(models[model]), models)
 
     def _publish_stored(self, model: str) -> None:
-        table = self._tables[model]
-        if not table.exists():
-            raise FileNotFoundError(f"{model} has not been built in {self.folder}")
         if LAYER_OF[model] == "marts":
-            name_table(table, _catalog_name(model))
+            name_table(self._tables[model], _catalog_name(model))
         else:
-            publish_view(self.spark, _catalog_name(model), f"SELECT * FROM parquet.{quote_name(table.location())}")
+            name_table(self._tables[model], f"{BACKING_SCHEMA}.{model}")
+            publish_view(self.spark, _catalog_name(model), f"SELECT * FROM {BACKING_SCHEMA}.{model}")
+
+    def _publish_selection(self, model: str) -> None:
+        base, columns, where = SELECTIONS[model]
+        query = f"SELECT {', '.join(columns)} FROM {_catalog_name(base)} WHERE {where}"
+        publish_view(self.spark, _catalog_name(model), query)
 
 
 def _catalog_name(model: str) -> str:

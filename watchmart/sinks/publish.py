@@ -35,14 +35,14 @@ def publish_table(
 
 def name_table(table: StoredTable, name: str) -> None:
     """Point a catalog table to the current version of a stored table."""
-    spark, quoted, rows = table.spark, quote_table(name), table.read()
+    spark, quoted, rows, location = table.spark, quote_table(name), table.read(), table.location()
     is_external = spark.catalog.tableExists(quoted) and spark.catalog.getTable(quoted).tableType == "EXTERNAL"
     if is_external and spark.table(quoted).dtypes == rows.dtypes:
         # One catalog update, so that there is no moment without the table.
-        spark.sql(f"ALTER TABLE {quoted} SET LOCATION {quote_text(table.location())}")
+        spark.sql(f"ALTER TABLE {quoted} SET LOCATION {quote_text(location)}")
         spark.catalog.refreshTable(quoted)
     else:
-        register_table(spark, FileTable(name, table.location(), columns=rows.schema), full_refresh=True)
+        register_table(spark, FileTable(name, location, columns=rows.schema), full_refresh=True)
 
 
 def publish_view(spark: SparkSession, name: str, query: str) -> None:

@@ -23,7 +23,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # Results are defined in UTC. A zone with a half-hour offset and summer time exposes code that forgets it.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("watchmart-tests", "local[*]", settings)
+    # Each task may fail once, as on a cluster.
+    session = build_session("watchmart-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

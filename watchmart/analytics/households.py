@@ -24,7 +24,8 @@ def link_households(contracts: DataFrame, content: DataFrame, remainder_edges: i
     stars = lookup_join(links, hubs.where("contracts > 1"), ["user_id", "box"], null_safe=True)
     components = connected_components(stars.select("hub", "contract").toDF("a", "b"), remainder_edges)
 
-    members = relabel(hubs.where("user_id IS NOT NULL").select("user_id", "hub"), "hub", components)
+    owners = hubs.where("user_id IS NOT NULL").select("user_id", "hub")
+    members = materialize(relabel(owners, "hub", components), "household-members")
     households = members.groupBy("hub").agg(F.min("user_id").alias("least_user"), F.count("*").alias("users"))
     return lookup_join(members, households, ["hub"], "left").select(
         "user_id",

@@ -65,7 +65,7 @@ class RunningTally:
         """The sums as of a run, if asked for `only` some distinct values of some of the keys."""
         amounts = self._amounts.read(run)
         if only is not None:
-            amounts = lookup_join(amounts, only, only.columns, "left_semi")
+            amounts = lookup_join(amounts, only, only.columns, "left_semi", null_safe=True)
         return self._net(amounts) if self._amounts.folder_count(run) > 1 else amounts
 
     def _rivals(self, through: int, ids: DataFrame) -> DataFrame | None:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchmart.functions.columns import all_of, equals
+from watchmart.functions.columns import all_of, equals, quote_name
 from watchmart.workspace import materialize, shuffle_width
 
 # A key is hot if it holds more than this share of the rows, so there are never more than 1,000 hot keys.
@@ -67,8 +67,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def _salt_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     fingerprint = _fingerprint(rows, lookup, keys)
-    frequent = rows.select(fingerprint.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    is_hot = fingerprint.isin(frequent)
+    frequent = rows.selectExpr(f"{fingerprint} AS key").freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    # As SQL text the list reaches the JVM in one call, where `isin` would take several per value.
+    listed = ", ".join(f"{key}L" for key in frequent)
+    is_hot = F.expr(f"{fingerprint} IN ({listed})" if frequent else "false")
     width = shuffle_width(rows.sparkSession)
     # The input partition makes a salt that a retried task draws again, and that parts identical rows.
     salt = F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(width))).otherwise(0)
@@ -76,7 +78,8 @@ def _salt_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> t
     return rows.withColumn("_salt", salt), lookup.withColumn("_salt", F.explode(salts))
 
 
-def _fingerprint(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Column:
-    """A hash of the key that is the same on both sides, even if one holds it in a narrower type."""
-    common = rows.select(*keys).union(lookup.select(*keys)).schema
-    return F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in common))
+def _fingerprint(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> str:
+    """SQL for a hash of the key that is the same on both sides, even if one holds it in a narrower type."""
+    common = rows.select(*keys).union(lookup.select(*keys)).dtypes
+    widened = ", ".join(f"CAST({quote_name(name)} AS {data_type})" for name, data_type in common)
+    return f"xxhash64({widened})"

@@ -64,6 +64,13 @@ def test_conflicting_source_rows_fail_the_run(spark, target):
     assert not target.exists()
 
 
+def test_a_checked_column_that_disappears_is_not_taken_for_a_change(spark, target):
+    tracking, source = Tracking(["k"], check=["v"]), frame(spark, "k int, v int", (1, 1))
+    take_snapshot(target, source, tracking)
+    with pytest.raises(ValueError, match="lacks the tracked columns"):
+        take_snapshot(target, source.drop("v"), tracking)
+
+
 @pytest.mark.parametrize(
     "options", [{}, {"updated_at": "t", "check": "all"}, {"check": "v"}, {"check": "all", "deletes": "x"}]
 )

@@ -53,8 +53,8 @@ def test_nothing_is_built_on_a_partial_ingestion(spark, raw_root, tmp_path):
 def test_updates_of_every_source_equal_a_full_rebuild(spark, awkward_dir, tmp_path):
     so_far = {name: read_as_bronze(spark, awkward_dir, name) for name in LANDINGS}
 
-    def update(run, arrivals, settings=ReportSettings(), everyone=False):
-        mart = IncrementalCustomerMart(spark, str(tmp_path), settings).apply(run, arrivals, everyone)
+    def update(run, arrivals, settings=ReportSettings()):
+        mart = IncrementalCustomerMart(spark, str(tmp_path), settings).apply(run, arrivals)
         rollups = customers.Rollups.of(Staging(so_far.get)).materialized()
         assert_same(mart.drop("change_kind"), customers.customer_360(rollups, settings))
         return dict(rows_of(mart.groupBy("change_kind").count()))
@@ -81,4 +81,22 @@ def test_updates_of_every_source_equal_a_full_rebuild(spark, awkward_dir, tmp_pa
         so_far |= {name: rows if name in REGISTERS else so_far[name].union(rows) for name, rows in arrivals.items()}
         assert {"updated", "unchanged"} <= update(run, arrivals).keys()
     assert update(4, deliveries[-1]).keys() == {"unchanged"}
-    assert "updated" in update(5, {}, ReportSettings(report_date=date(2022, 9, 1)), everyone=True)
+    assert "updated" in update(5, {}, ReportSettings(report_date=date(2022, 9, 1)))
+
+
+def test_a_stopped_update_has_to_be_repeated_before_the_next(spark, awkward_dir, tmp_path):
+    mart = IncrementalCustomerMart(spark, str(tmp_path))
+    report = table(spark, "views_june", ("newcomer", "Film", "Home", 3))
+    with pytest.raises(ValueError, match="first run also needs"):
+        mart.apply(1, {"views_june": report})
+    users = mart.apply(1, {name: read_as_bronze(spark, awkward_dir, name) for name in LANDINGS}).count()
+
+    searches = table(spark, "log_search", ("new event", "2022-07-31", "newcomer", "tango"))
+    with pytest.raises(Exception, match="planted failure"):
+        mart.apply(2, {"views_june": report, "log_search": failing(searches)})
+    assert mart.mart.read().count() == users
+    for run, complaint in {1: "too late", 3: "has to be repeated"}.items():
+        with pytest.raises(ValueError, match=complaint):
+            mart.apply(run, {})
+    changed = mart.apply(2, {"views_june": report, "log_search": searches}).where("change_kind <> 'unchanged'")
+    assert_rows(changed.select("user_id", "viewership_total_views", "taste_status"), ("newcomer", 3, "New"))

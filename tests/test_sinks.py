@@ -28,6 +28,14 @@ def test_a_write_that_dies_is_never_seen(spark, target):
     assert_rows(target.replace(target.read().where("id > 0")), (1,))
 
 
+def test_an_append_does_not_commit_what_a_killed_application_left(spark, tmp_path):
+    target = StoredTable(spark, str(tmp_path))
+    target.replace(spark.range(1))
+    spark.range(7, 8).write.parquet(f"{tmp_path}/version-000001/_temporary/0/task_202201010000_0001_m_000000")
+    target.append(spark.range(1, 2))
+    assert_rows(target.read(), (0,), (1,))
+
+
 def test_only_own_superseded_versions_are_removed(spark, tmp_path):
     StoredTable(spark, str(tmp_path)).replace(spark.range(1))
     later_run = StoredTable(spark, str(tmp_path), keep=1)

@@ -81,7 +81,7 @@ def update(spark: SparkSession, arguments: Namespace) -> int:
     """Update a stored customer mart from newly landed bronze tables."""
     arrivals = {table: spark.read.parquet(f"{arguments.bronze}/{table}") for table in arguments.tables}
     mart = IncrementalCustomerMart(spark, arguments.folder, _settings(arguments))
-    _show(mart.apply(arguments.run, arrivals, arguments.everyone).groupBy("change_kind").count())
+    _show(mart.apply(arguments.run, arrivals).groupBy("change_kind").count())
     return OK
 
 
@@ -154,7 +154,6 @@ def build_parser() -> ArgumentParser:
     options = command("update", update, "bronze", "folder", reports=True)
     options.add_argument("--run", type=int, required=True, help="rising; repeat it to redo a run that stopped")
     options.add_argument("--tables", nargs="+", choices=LANDINGS, default=list(LANDINGS), help="what was delivered")
-    options.add_argument("--everyone", action="store_true", help="recompute all users, as for a new report date")
 
     options = command("stream", stream, "source", "folder")
     options.add_argument("stream", choices=STREAMS)

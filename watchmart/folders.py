@@ -1,4 +1,4 @@
-"""Folder lookups that work on any file system Spark can read."""
+"""Folder lookups and marker files that work on any file system Spark can read."""
 
 from __future__ import annotations
 
@@ -17,6 +17,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def mark(spark: SparkSession, location: str) -> None:
+    """Create an empty file, unless it exists."""
+    file_system, path = resolve(spark, location)
+    file_system.createNewFile(path)
+
+
 def child_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names directly inside a folder that match a glob pattern; none if the folder is missing."""
     file_system, path = resolve(spark, folder)

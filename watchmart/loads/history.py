@@ -70,8 +70,7 @@ def take_snapshot(
 
 def next_history(history: DataFrame, source: DataFrame, tracking: Tracking, now: datetime | None) -> DataFrame:
     """The history after one more run. Only open versions are joined; closed ones pass by without a shuffle."""
-    if taken := set(VERSION_COLUMNS.names) & {name.lower() for name in source.columns}:
-        raise ValueError(f"rename the source's columns {sorted(taken)}, which the history needs for itself")
+    _require_columns(source, tracking)
     stored = history.drop(*VERSION_COLUMNS.names).schema
     data = StructType(evolved_fields(stored, source.schema, "append_new_columns"))
     changed = _has_changed(tracking, source, added=columns_except(source, stored.names))
@@ -91,7 +90,7 @@ def next_history(history: DataFrame, source: DataFrame, tracking: Tracking, now:
 
     state = [F.when(vanishes, old[name]).otherwise(new[name]).alias(name) for name in data.names]
     key_parts = [F.col("key")[name] for name in tracking.key]
-    version_id = surrogate_key(F.concat_ws("", F.unix_micros(moment)), *key_parts)
+    version_id = surrogate_key(F.unix_micros(moment), *key_parts)
     opened = F.struct(
         *state,
         moment.alias("valid_from"),
@@ -107,6 +106,15 @@ def next_history(history: DataFrame, source: DataFrame, tracking: Tracking, now:
     return renewed.unionByName(closed)
 
 
+def _require_columns(source: DataFrame, tracking: Tracking) -> None:
+    present = {name.lower() for name in source.columns}
+    named = [*tracking.key, tracking.updated_at, *(() if tracking.check == ALL_COLUMNS else tracking.check)]
+    if missing := [name for name in named if name and name.lower() not in present]:
+        raise ValueError(f"the source lacks the tracked columns {missing}")
+    if taken := present.intersection(VERSION_COLUMNS.names):
+        raise ValueError(f"rename the source's columns {sorted(taken)}, which the history needs for itself")
+
+
 def _has_changed(tracking: Tracking, source: DataFrame, added: Sequence[str]) -> Column:
     if tracking.updated_at:
         return F.col("edited_at") > F.col("old.valid_from")

@@ -11,5 +11,5 @@ SELECT
     contract, user_id, mac, plan_name,
     updated_at AS valid_from,
     lead(updated_at) OVER (PARTITION BY contract ORDER BY exported_at) AS valid_to,
-    md5(coalesce(epoch_us(updated_at)::VARCHAR, '') || '-' || contract) AS scd_id
+    md5(coalesce(epoch_us(updated_at)::VARCHAR, '_dbt_utils_surrogate_key_null_') || '-' || contract) AS scd_id
 FROM openers

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchmart import folders
 from watchmart.loads.changelog import RunningTally
 from watchmart.models import staging, tallies
 from watchmart.models.customers import Rollups, customer_360
@@ -17,7 +19,6 @@ from watchmart.operators.unions import count_on_both_sides, stack
 from watchmart.settings import DEFAULT_SETTINGS, ReportSettings
 from watchmart.sinks.run_log import RunLog
 from watchmart.sinks.stored import StoredTable
-from watchmart.sources.ingest import LANDINGS
 from watchmart.sources.schemas import VIEW_TABLES
 from watchmart.workspace import in_parallel, materialize
 
@@ -35,43 +36,68 @@ _VIEWS = "views"
 class IncrementalCustomerMart:
     """A stored customer mart that is recomputed only for the users whom a delivery affects.
 
-    Beside the mart, the folder holds the cleaned registers and running sums of the logs. No delivery is read
-    twice. Number the runs in rising order, and repeat a run that was stopped before starting the next.
+    Beside the mart, the folder holds the cleaned registers and running sums of the logs, so earlier deliveries are
+    never needed again. If the settings change, such as the report date, every user is recomputed from those sums.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: ReportSettings = DEFAULT_SETTINGS) -> None:
         self.spark = spark
         self.settings = settings
         self.mart = StoredTable(spark, f"{folder}/customer_360")
-        self._registers = {table: RunLog(spark, f"{folder}/state/{table}") for table in REGISTERS}
-        self._views = RunLog(spark, f"{folder}/state/{_VIEWS}")
+        self._state = f"{folder}/state"
+        self._settings_marker = f"_settings-{sha256(repr(settings).encode()).hexdigest()[:16]}"
+        self._registers = {table: RunLog(spark, f"{self._state}/{table}") for table in REGISTERS}
+        self._views = RunLog(spark, f"{self._state}/{_VIEWS}")
         self._logs = {
-            "log_search": RunningTally(spark, f"{folder}/state/log_search", tallies.SEARCHES_BY_DAY),
-            "log_content": RunningTally(spark, f"{folder}/state/log_content", tallies.CONTENT_BY_DAY),
+            "log_search": RunningTally(spark, f"{self._state}/log_search", tallies.SEARCHES_BY_DAY),
+            "log_content": RunningTally(spark, f"{self._state}/log_content", tallies.CONTENT_BY_DAY),
         }
 
-    def apply(self, run: int, arrivals: Mapping[str, DataFrame], everyone: bool = False) -> DataFrame:
+    def apply(self, run: int, arrivals: Mapping[str, DataFrame]) -> DataFrame:
         """Take in bronze rows by table name, and return the mart with each row's `change_kind` in this run.
 
-        A register replaces its previous delivery; logs and view reports add to theirs. The first run needs all
-        registers, both logs and a view report. Set `everyone` after changing the settings, such as the report date.
+        A register replaces its previous delivery; logs and view reports add to theirs. Runs are numbered in rising
+        order. The latest may be repeated with the same arrivals, and has to be if it was stopped.
         """
-        if unknown := arrivals.keys() - LANDINGS.keys():
-            raise ValueError(f"there are no bronze tables {sorted(unknown)}")
         sources = {_VIEWS if table in VIEW_TABLES.values() else table for table in arrivals}
+        is_first = self._begin(run, sources)
         news = dict(zip(sources, in_parallel(self.spark, lambda source: self._record(run, source, arrivals), sources)))
-        if not self.mart.exists():
-            return self.mart.replace(self._recompute(run, None).withColumn("change_kind", F.lit(INSERTED)))
 
-        before = self.mart.read().drop("change_kind")
-        repeats_first_run = not self._views.folder_count(through=run - 1)
-        if everyone or repeats_first_run or not news:
-            return self.mart.replace(_with_change_kind(self._recompute(run, None), before))
+        if not self.mart.exists():
+            rows = self._recompute(run, None).withColumn("change_kind", F.lit(INSERTED))
+        elif is_first or not folders.exists(self.spark, f"{self.mart.location()}/{self._settings_marker}"):
+            rows = _with_change_kind(self._recompute(run, None), self.mart.read())
+        else:
+            rows = self._update_affected(run, news)
+        mart = self.mart.replace(rows)
+        folders.mark(self.spark, f"{self.mart.location()}/{self._settings_marker}")
+        folders.mark(self.spark, folders.numbered_child(self._state, "finished", run))
+        return mart
+
+    def _begin(self, run: int, sources: set[str]) -> bool:
+        """Refuse a run that would leave the sums and the mart apart. Says whether it is the first."""
+        known = {*REGISTERS, *self._logs, _VIEWS}
+        started, finished = (folders.child_numbers(self.spark, self._state, kind) for kind in ("started", "finished"))
+        is_first = set(started) <= {run}
+        if sources - known:
+            raise ValueError(f"there are no bronze tables {sorted(sources - known)}")
+        if is_first and known - sources:
+            raise ValueError(f"the first run also needs {sorted(known - sources)}")
+        if run < max(started, default=run):
+            raise ValueError(f"run {run} comes too late, after run {started[-1]}")
+        if set(started) - {*finished, run}:
+            raise ValueError(f"run {started[-1]} was stopped and has to be repeated first")
+        folders.mark(self.spark, folders.numbered_child(self._state, "started", run))
+        return is_first
+
+    def _update_affected(self, run: int, news: Mapping[str, DataFrame]) -> DataFrame:
+        before = self.mart.read().withColumn("change_kind", F.lit(UNCHANGED))
+        if not news:
+            return before
         affected = stack(self._affected_by(run, source, rows).select("user_id") for source, rows in news.items())
         users = materialize(affected.distinct(), "affected-users")
         recomputed = _with_change_kind(self._recompute(run, users), _of_users(before, users))
-        untouched = lookup_join(before, users, ["user_id"], "left_anti", null_safe=True)
-        return self.mart.replace(recomputed.unionByName(untouched.withColumn("change_kind", F.lit(UNCHANGED))))
+        return recomputed.unionByName(lookup_join(before, users, ["user_id"], "left_anti", null_safe=True))
 
     def _record(self, run: int, source: str, arrivals: Mapping[str, DataFrame]) -> DataFrame:
         if source in self._logs:

@@ -26,8 +26,7 @@ def write_bucketed(rows: DataFrame, folder: str, column: str) -> None:
     spark, buckets = rows.sparkSession, shuffle_width(rows.sparkSession)
     with _borrowed_name(spark) as name:
         rows.write.bucketBy(buckets, column).saveAsTable(name, "parquet", "overwrite", path=folder, **MARK_SUCCESS)
-    file_system, marker = folders.resolve(spark, folders.numbered_child(folder, _MARKER, buckets))
-    file_system.createNewFile(marker)
+    folders.mark(spark, folders.numbered_child(folder, _MARKER, buckets))
 
 
 def is_bucketed(spark: SparkSession, folder: str) -> bool:

@@ -12,6 +12,7 @@ from pyspark.sql.types import DataType, DateType, LongType, StringType, StructTy
 
 from watchmart import folders
 from watchmart.functions.periods import add_periods, as_instant, midnight, period_number, period_start, utc_day
+from watchmart.sinks.stored import own_work_folder
 from watchmart.workspace import in_parallel, materialize
 
 TIME_GRAINS = ("hour", "day", "month", "year")
@@ -151,7 +152,7 @@ class PartitionedTable:
             arranged = ranges.sortWithinPartitions(self.column, *self.cluster_by)
         else:
             arranged = rows.hint("rebalance", self.column)
-        writer = arranged.write.option("partitionOverwriteMode", overwrite_mode)
+        writer = arranged.write.options(partitionOverwriteMode=overwrite_mode, **own_work_folder())
         writer.parquet(self.folder, mode=mode, partitionBy=self.column)
         self._schema = rows.schema
 

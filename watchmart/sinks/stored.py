@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -11,6 +13,11 @@ from watchmart import folders
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
+def own_work_folder() -> dict[str, str]:
+    """Options for an append. By default all writers stage files in one place, and would commit a dead one's too."""
+    return {"mapreduce.job.application.attempt.id": str(1 + secrets.randbelow(2**30))}
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write with `MARK_SUCCESS` has finished in this folder."""
     return folders.exists(spark, f"{folder}/_SUCCESS")
@@ -78,6 +85,6 @@ class StoredTable:
         types = dict(stored.dtypes)
         if retyped := [name for name, data_type in rows.dtypes if types.get(name, data_type) != data_type]:
             raise TypeError(f"the columns {retyped} have other types in {self.folder}")
-        rows.write.options(**MARK_SUCCESS).parquet(location, mode="append")
+        rows.write.options(**own_work_folder()).parquet(location, mode="append")
         if location in self._written:
             self._written[location] = stored.unionByName(rows, allowMissingColumns=True).schema

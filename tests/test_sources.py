@@ -1,12 +1,14 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tests.support import assert_rows, data_files, frame, rows_of
+from watchmart.session import configured
 from watchmart.sources import ingest
 from watchmart.sources.catalog import FileTable, bronze_tables, find_tables, register_table, register_tables
-from watchmart.sources.delimited import read_lookup
+from watchmart.sources.delimited import read_csv, read_lookup
 from watchmart.sources.external import read_in_place
 
 LANDED = {
@@ -119,6 +121,21 @@ def test_files_are_filtered_and_computed_in_place(spark, tmp_path):
     assert_rows(rows, (None, 1.0), (" null", 1.5))
 
 
+@pytest.mark.parametrize(("title", "is_split"), [('a, ""b""', True), ("two\nlines", False)])
+def test_a_large_csv_file_is_split_unless_that_would_cut_a_field(spark, tmp_path, title, is_split):
+    (tmp_path / "report.csv").write_text("n,title\n" + "".join(f'{n},"{title}"\n' for n in range(500)))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        rows = read_csv(spark, str(tmp_path), StructType.fromDDL("n int, title string"))
+        assert (rows.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+        assert_rows(rows, *((n, title.replace('""', '"')) for n in range(500)))
+
+
+def test_a_column_that_only_some_search_files_have_is_landed(spark, raw_root, tmp_path):
+    frame(spark, "eventid string, added int", ("e3", 1)).write.parquet(f"{raw_root}/log_search/newer")
+    landed = ingest.ingest_search_logs(spark, f"{raw_root}/log_search", str(tmp_path / "bronze"))
+    assert_rows(landed.select("eventid", "added"), ("e1", None), ("e2", None), ("e3", 1))
+
+
 def test_lookup_types_are_inferred_unless_overridden(spark, tmp_path):
     (tmp_path / "lookup.csv").write_text("code;weight\n0042;0042\n")
     assert_rows(read_lookup(spark, str(tmp_path), ";", {"code": StringType()}), ("0042", 42))

@@ -39,7 +39,10 @@ def run_quality_suite(
 def refresh_customer_360_incremental(
     spark: SparkSession, data_dir: str, folder: str | None = None, late_from: date = date(2022, 7, 15)
 ) -> DataFrame:
-    """Store the customer mart as it stood before `late_from`, then update it with June's views and later searches."""
+    """Store the customer mart as it stood before `late_from`, then update it with June's views and later searches.
+
+    These are the first two runs of an `IncrementalCustomerMart`, so `folder` has to be new.
+    """
     tables = {name: read_as_bronze(spark, data_dir, name) for name in LANDINGS}
     june, searches, is_late = tables.pop("views_june"), tables.pop("log_search"), F.col("folder_date") >= late_from
     mart = IncrementalCustomerMart(spark, folder or scratch_folder(spark, "customer-mart"))

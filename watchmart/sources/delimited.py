@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 # Standard CSV: a header, and a quote inside a quoted field is doubled.
@@ -12,13 +13,15 @@ CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "mode": "PERMISSIV
 
 
 def read_csv(
-    spark: SparkSession, source: str, schema: StructType | None, delimiter: str = ",", multi_line: bool = True
+    spark: SparkSession, source: str, schema: StructType | None, delimiter: str = ",", multi_line: bool | None = None
 ) -> DataFrame:
     """Bind fields to a schema by position, or infer one. Empty and unconvertible fields become null.
 
-    Spark cannot split a file whose quoted fields may hold line breaks. Turn `multi_line` off for a source
-    that has none and arrives as a few huge files.
+    `multi_line` allows line breaks in quoted fields, but then a file cannot be split among tasks. Left open, it is
+    turned off only if some file is large enough to split and a scan finds no such break.
     """
+    if multi_line is None:
+        multi_line = not _should_split(spark, source)
     reader = spark.read.options(**CSV_OPTIONS, sep=delimiter, multiLine=multi_line)
     return reader.csv(source, inferSchema=True) if schema is None else reader.csv(source, schema)
 
@@ -36,3 +39,12 @@ def read_lookup(
         raise ValueError(f"the file has no columns {sorted(unknown)}")
     schema = StructType([StructField(f.name, overrides.get(f.name, f.dataType)) for f in inferred])
     return read_csv(spark, source, schema, delimiter)
+
+
+def _should_split(spark: SparkSession, source: str) -> bool:
+    lines = spark.read.text(source)
+    # A filter on the file size is answered from the listing, without opening a file.
+    if lines.where(F.col("_metadata.file_size") > spark._jconf.filesMaxPartitionBytes()).isEmpty():
+        return False
+    ends_inside_quotes = (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))).bitwiseAND(1) == 1
+    return lines.where(ends_inside_quotes).isEmpty()

@@ -50,7 +50,9 @@ def write_bronze(rows: DataFrame, source: str, destination: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(destination)
 
 
-def ingest_registrations(spark: SparkSession, source: str, destination: str, multi_line: bool = True) -> DataFrame:
+def ingest_registrations(
+    spark: SparkSession, source: str, destination: str, multi_line: bool | None = None
+) -> DataFrame:
     """Land the sign-up export: CSV whose first column is an unnamed row index."""
     rows = read_csv(spark, source, schemas.REGISTRATIONS, multi_line=multi_line)
     return write_bronze(with_lineage(rows), source, destination)
@@ -74,7 +76,7 @@ def ingest_keyword_mapping(spark: SparkSession, source: str, destination: str) -
 
 
 def ingest_monthly_views(
-    spark: SparkSession, source: str, destination: str, month: int, multi_line: bool = True
+    spark: SparkSession, source: str, destination: str, month: int, multi_line: bool | None = None
 ) -> DataFrame:
     """Land one month's view report from CSV, tagged with its month."""
     rows = read_csv(spark, source, schemas.MONTHLY_VIEWS, multi_line=multi_line)
@@ -89,8 +91,9 @@ def ingest_content_logs(spark: SparkSession, source: str, destination: str, patt
 
 
 def ingest_search_logs(spark: SparkSession, source: str, destination: str) -> DataFrame:
-    """Land the Parquet files at any depth of a folder tree, with their own schema and no folder columns."""
-    return write_bronze(with_lineage(spark.read.parquet(source, recursiveFileLookup=True)), source, destination)
+    """Land the Parquet files at any depth of a folder tree, with all their columns and no folder columns."""
+    files = spark.read.parquet(source, recursiveFileLookup=True, mergeSchema=True)
+    return write_bronze(with_lineage(files), source, destination)
 
 
 class Landing(NamedTuple):

@@ -5,6 +5,7 @@ import pytest
 
 from tests.raw_files import write_searches
 from tests.support import assert_rows, table
+from watchmart.session import configured
 from watchmart.sources.content_files import flatten_records, parse_lines, read_lines
 from watchmart.sources.schemas import SEARCH_EVENT
 from watchmart.streaming import marts
@@ -56,7 +57,20 @@ def test_a_continuous_run_picks_up_files_while_it_lasts(spark, inbox, folder):
         assert query.isActive
     finally:
         query.stop()
-    assert_rows(spark.read.parquet(f"{folder}/bronze").select("eventid"), ("a",), ("b",))
+    assert_rows(spark.read.parquet(f"{folder}/bronze").select("eventid", "source_row_number"), ("a", 1), ("b", 1))
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10mb", "-1"])
+def test_lines_keep_their_numbers_when_a_file_is_split_among_tasks(spark, inbox, folder, broadcast_limit):
+    lengths = {"long.json": 300, "short.json": 3}
+    for name, length in lengths.items():
+        (inbox / name).write_text("\n" + "".join(f'{{"_id":{number}}}\n' for number in range(2, length + 1)))
+    settings = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.autoBroadcastJoinThreshold": broadcast_limit}
+    with configured(spark, settings | {"spark.sql.files.openCostInBytes": "1"}):
+        lines = read_lines(spark.readStream, str(inbox))
+        append_content_lines(lines, f"{folder}/bronze", f"{folder}/checkpoint").awaitTermination()
+    expected = [(name, str(number), number) for name, length in lengths.items() for number in range(2, length + 1)]
+    assert_rows(spark.read.parquet(f"{folder}/bronze").select("file_name", "_id", "source_row_number"), *expected)
 
 
 def test_corrections_are_taken_back_from_the_content_mart_even_after_a_crash(spark, inbox, folder, monkeypatch):

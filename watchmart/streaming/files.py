@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from watchmart import folders
+from watchmart.operators.joins import lookup_join
 from watchmart.operators.reshape import blank_to_null
+from watchmart.sinks.stored import StoredTable
 from watchmart.sources.content_files import flatten_records, parse_lines
 from watchmart.sources.ingest import with_lineage
+from watchmart.workspace import scratch_folder
+
+ROW_NUMBER = "source_row_number"
 
 
 def arriving_files(
@@ -25,33 +31,62 @@ def arriving_files(
     return spark.readStream.load(folder, file_format, schema, recursiveFileLookup=True, **(options or {}))
 
 
-def with_file_metadata(files: DataFrame) -> DataFrame:
-    """Add load time, source file, its modification time and, for Parquet, the row's number in it from 1."""
-    is_numbered = "row_index" in files.select("_metadata.*").columns
-    return with_lineage(files).withColumns(
-        {
-            "source_modified_at": F.col("_metadata.file_modification_time"),
-            "source_row_number": F.col("_metadata.row_index") + 1 if is_numbered else F.lit(None).cast("long"),
-        }
-    )
-
-
 def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     """Start a query that runs every `interval` or, without one, until it has caught up."""
     timed = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return timed.option("checkpointLocation", checkpoint).start()
 
 
-def append_continuously(rows: DataFrame, target: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
-    """Append a stream to a Parquet table, with empty text as null.
+def append_continuously(
+    files: DataFrame,
+    target: str,
+    checkpoint: str,
+    interval: str | None = None,
+    parse: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> StreamingQuery:
+    """Append a file stream to a Parquet table partitioned by `batch`, after `parse` and with empty text as null.
 
-    Spark's file sink lists the files of every finished batch, and readers of `target` see only those.
+    Each row gets its load time, source file, that file's modification time, and its number in the file from 1.
+    A batch that is repeated after a stop writes the same partition again, so no row is landed twice.
     """
-    return start(blank_to_null(rows).writeStream.format("parquet").option("path", target), checkpoint, interval)
+    spark = files.sparkSession
+    split_sizes = StoredTable(spark, scratch_folder(spark, "split-sizes"), keep=1)
+
+    def append(batch: DataFrame, number: int) -> None:
+        if folders.exists(spark, f"{target}/batch={number + 1}"):
+            raise ValueError(f"{target} is ahead of the checkpoint {checkpoint}")
+        numbered = batch if ROW_NUMBER in batch.columns else _number_rows(batch, split_sizes)
+        blank_to_null(parse(numbered)).write.parquet(f"{target}/batch={number}", mode="overwrite")
+
+    return start(_with_file_metadata(files).writeStream.foreachBatch(append), checkpoint, interval)
 
 
 def append_content_lines(lines: DataFrame, target: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Land a file stream with `line` and `file_name` as flat viewing records. Its other columns are kept."""
-    described = with_file_metadata(lines)
-    records = flatten_records(parse_lines(described), *described.drop("line").columns)
-    return append_continuously(records, target, checkpoint, interval)
+
+    def parse(rows: DataFrame) -> DataFrame:
+        return flatten_records(parse_lines(rows), *rows.drop("line").columns)
+
+    return append_continuously(lines, target, checkpoint, interval, parse)
+
+
+def _with_file_metadata(files: DataFrame) -> DataFrame:
+    described = with_lineage(files).withColumn("source_modified_at", F.col("_metadata.file_modification_time"))
+    if "row_index" in files.select("_metadata.*").columns:
+        return described.withColumn(ROW_NUMBER, F.col("_metadata.row_index") + 1)
+    return described.withColumn("_split", F.col("_metadata.file_block_start"))
+
+
+def _number_rows(batch: DataFrame, split_sizes: StoredTable) -> DataFrame:
+    """Number the rows of formats that keep no row index, without bringing a file's splits into one task.
+
+    A first pass counts the rows of each split. A row's number is then its place in its split, plus the rows of the
+    splits before it. Both passes read the same splits in the same order, so they see the same positions.
+    """
+    split = ["source_file", "_split"]
+    placed = batch.withColumn("_position", F.monotonically_increasing_id())
+    sizes = placed.groupBy(*split).agg(F.count("*").alias("rows"), F.max("_position").alias("last"))
+    rows_so_far = F.sum("rows").over(Window.partitionBy("source_file").orderBy("_split"))
+    shifts = split_sizes.replace(sizes.select(*split, (rows_so_far - F.col("last")).alias("_shift")))
+    shifted = lookup_join(placed, shifts, split, "left")
+    return shifted.withColumn(ROW_NUMBER, F.col("_position") + F.col("_shift")).drop("_split", "_position", "_shift")

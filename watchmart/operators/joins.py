@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from watchmart.functions.columns import all_of, equals, quote_name
 from watchmart.workspace import materialize, shuffle_width
 
-# A key is hot if it holds more than this share of the rows, so there are never more than 1,000 hot keys.
-HOT_KEY_SHARE = 0.001
+# The most frequent keys in a small probe of the rows count as hot. Any other key then holds about a thousandth of
+# the rows at most. The probe only decides how rows are spread over tasks; all of them are joined.
+MAX_HOT_KEYS = 1_000
+PROBE_SHARE = 0.01
 
 # Spark estimates sizes from compressed files, so a lookup has to stay this many times below its limit.
 COMPRESSION_ALLOWANCE = 4
@@ -29,7 +31,7 @@ def lookup_join(
 ) -> DataFrame:
     """Join rows to a lookup that has few rows per key, without sending any key's rows to a single task.
 
-    A lookup within Spark's broadcast limit is broadcast. Beyond it, one pass over `rows` finds the hot
+    A lookup within Spark's broadcast limit is broadcast. Beyond it, a scan of the key columns finds the hot
     keys right away; their rows are then spread over all shuffle partitions, and only their lookup rows
     are repeated. Adaptive skew handling cannot be relied on here: it does not apply when the lookup
     comes straight from an aggregation on the join key, as most lookups do.
@@ -67,10 +69,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def _salt_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     fingerprint = _fingerprint(rows, lookup, keys)
-    frequent = rows.selectExpr(f"{fingerprint} AS key").freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    probed = rows.sample(PROBE_SHARE, seed=0).groupBy(F.expr(fingerprint).alias("key")).count()
+    hot = probed.where("count > 1").orderBy(F.desc("count")).take(MAX_HOT_KEYS)
     # As SQL text the list reaches the JVM in one call, where `isin` would take several per value.
-    listed = ", ".join(f"{key}L" for key in frequent)
-    is_hot = F.expr(f"{fingerprint} IN ({listed})" if frequent else "false")
+    listed = ", ".join(f"{row.key}L" for row in hot)
+    is_hot = F.expr(f"{fingerprint} IN ({listed})" if hot else "false")
     width = shuffle_width(rows.sparkSession)
     # The input partition makes a salt that a retried task draws again, and that parts identical rows.
     salt = F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(width))).otherwise(0)

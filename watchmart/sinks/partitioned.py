@@ -158,7 +158,7 @@ class PartitionedTable:
 
     def _partition_folders(self) -> dict[str, str]:
         prefix = f"{self.column}="
-        names = [name for name in folders.child_names(self.spark, self.folder) if name.startswith(prefix)]
+        names = folders.child_names(self.spark, self.folder, f"{prefix}*")
         return {unquote(name.removeprefix(prefix)): f"{self.folder}/{name}" for name in names}
 
 

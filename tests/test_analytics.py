@@ -117,7 +117,7 @@ def test_churn_scores_rank_held_out_users_without_seeing_their_labels(spark, sam
 
     flipped = examples.withColumn("churned", F.col("churned") != (F.col("split") == "holdout"))
     rescored = churn.score_churn(flipped).where("split = 'holdout'").toPandas().sort_values("user_id")
-    assert rescored.churn_score.to_numpy() == pytest.approx(scored.churn_score.to_numpy())
+    assert list(rescored.churn_score) == list(scored.churn_score)
 
 
 def test_taste_shares_are_exact(spark, data_dir):

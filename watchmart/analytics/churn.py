@@ -59,5 +59,7 @@ def _fit(training: DataFrame) -> Column:
         array_to_vector(F.array(*FEATURES)).alias("features"), F.col("churned").cast("double").alias("label")
     )
     model = LogisticRegression(regParam=0.01, tol=1e-4).fit(labelled)
-    terms = (float(weight) * F.col(feature) for weight, feature in zip(model.coefficients, FEATURES))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    # The last digits depend on the order in which tasks were summed. Without them, a rerun gives the same scores.
+    intercept, *weights = (float(f"{value:.6g}") for value in (model.intercept, *model.coefficients))
+    log_odds = sum((weight * F.col(feature) for weight, feature in zip(weights, FEATURES)), F.lit(intercept))
+    return 1 / (1 + F.exp(-log_odds))

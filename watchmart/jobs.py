@@ -15,6 +15,7 @@ from watchmart.plans import jobs as plans
 from watchmart.quality import jobs as quality
 from watchmart.reports import billing, customers, searches, sessions, viewing
 from watchmart.sinks import jobs as sinks
+from watchmart.sources import jobs as sources
 
 
 def public_functions(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
@@ -27,5 +28,5 @@ def public_functions(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]
 
 
 JOBS = public_functions(
-    models, plans, quality, loads, sinks, analytics, billing, customers, searches, sessions, viewing
+    sources, models, plans, quality, loads, sinks, analytics, billing, customers, searches, sessions, viewing
 )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timezone
 from typing import Any
 
 import pyarrow as pa
@@ -20,7 +21,8 @@ def literal_rows(spark: SparkSession, rows: Sequence[Sequence[object]], schema:
 
 def values_of(rows: DataFrame) -> list:
     """The values of a short one-column table. Unlike `collect`, this gives timestamps with their zone."""
-    return rows.toArrow().column(0).to_pylist()
+    values = (row[0] for row in rows.collect())
+    return [value.astimezone(timezone.utc) if isinstance(value, datetime) else value for value in values]
 
 
 def evaluate(spark: SparkSession, constant: Column) -> Any:

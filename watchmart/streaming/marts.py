@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from watchmart.functions.periods import period_start
+from watchmart.functions.periods import midnight, period_start
 from watchmart.functions.text import clean_id
 from watchmart.loads.changelog import RunningTally
 from watchmart.loads.incremental import replace_keys
@@ -52,9 +52,10 @@ def maintain_top_searches(
     dimension = materialize(keyword_dimension(keyword_map), "keywords")
 
     def update(batch: DataFrame, number: int) -> None:
-        users = tally.apply(number, batch).select("user_id").distinct()
-        top_searches = tallies.top_searches_of(tally.totals(number, users))
-        replace_keys(result, users, categorize_searches(top_searches, dimension))
+        touched = tally.apply(number, batch).select("user_id", "month").distinct()
+        top_searches = tallies.top_searches_of(tally.totals(number, touched))
+        keys = touched.select("user_id", midnight("month").alias("report_month"))
+        replace_keys(result, keys, categorize_searches(top_searches, dimension))
 
     return start(searches.writeStream.foreachBatch(update), f"{folder}/checkpoint", interval)
 

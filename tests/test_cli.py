@@ -1,6 +1,6 @@
 import pytest
 
-from tests.support import assert_rows
+from tests.support import assert_rows, frame
 from watchmart.cli import main
 from watchmart.plans.warehouse import Warehouse
 from watchmart.sinks.stored import StoredTable
@@ -40,5 +40,18 @@ def test_a_stream_catches_up_and_stops(spark, command, raw_root, tmp_path):
 def test_jobs_are_listed_and_run_by_name(spark, command, sample_dir, tmp_path, capsys):
     assert command("jobs") == 0
     assert "top_keywords" in capsys.readouterr().out
-    assert command(f"run top_keywords --data {sample_dir} --output {tmp_path}/top") == 0
-    assert spark.read.parquet(f"{tmp_path}/top").count() == 100
+    assert command(f"run top_keywords --data {sample_dir} --set limit=7 --output {tmp_path}/top") == 0
+    assert spark.read.parquet(f"{tmp_path}/top").count() == 7
+    assert command(f"run top_keywords --data {sample_dir} --set typo=7") == 1
+
+
+def test_any_table_can_be_merged_and_tracked(spark, command, tmp_path):
+    for number, rows in enumerate([[(1, "a"), (2, "a")], [(1, "b")]]):
+        source = f"{tmp_path}/export-{number}"
+        frame(spark, "id int, plan string", *rows).write.parquet(source)
+        assert command(f"load merge --source {source} --target {tmp_path}/current --key id") == 0
+        assert command(f"snapshot --source {source} --target {tmp_path}/history --key id --deletes invalidate") == 0
+    assert command(f"load merge --source {source} --target {tmp_path}/current") == 1
+    assert_rows(StoredTable(spark, f"{tmp_path}/current").read(), (1, "b"), (2, "a"))
+    history = StoredTable(spark, f"{tmp_path}/history").read()
+    assert_rows(history.selectExpr("id", "plan", "valid_to IS NULL"), (1, "a", False), (1, "b", True), (2, "a", False))

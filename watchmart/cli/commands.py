@@ -1,24 +1,23 @@
-"""The command line. It exits with 1 if a job fails, and with 3 if the data is built but an assertion is in error."""
+"""What each command does. All return an exit status."""
 
 from __future__ import annotations
 
 import inspect
-import logging
-from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from argparse import Namespace
 from dataclasses import fields
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchmart.jobs import JOBS
+from watchmart.jobs import JOBS, options_of
+from watchmart.loads.history import ALL_COLUMNS, Tracking, take_snapshot
+from watchmart.loads.incremental import load_append, load_delete_insert, load_merge
 from watchmart.plans.customer_updates import IncrementalCustomerMart
 from watchmart.plans.refresh import check_warehouse, refresh_all, staging_over_bronze
 from watchmart.plans.warehouse import Warehouse
 from watchmart.quality.assertions import has_errors
-from watchmart.session import build_session
 from watchmart.settings import ReportSettings
+from watchmart.sinks.stored import StoredTable
 from watchmart.sources import schemas
 from watchmart.sources.catalog import bronze_tables, register_tables
 from watchmart.sources.content_files import flatten_records, parse_lines, read_lines
@@ -26,10 +25,9 @@ from watchmart.sources.ingest import FAILED, LANDINGS, ingest_all
 from watchmart.streaming import marts
 from watchmart.streaming.files import append_content_lines, arriving_files
 
-logger = logging.getLogger(__name__)
-
 OK, JOB_FAILED, ASSERTION_FAILED = 0, 1, 3
 
+KEYED_LOADS = {"merge": load_merge, "delete-insert": load_delete_insert}
 STREAMS = ("content-lines", "content-stats", "top-searches", "hourly-searches")
 
 
@@ -85,6 +83,30 @@ def update(spark: SparkSession, arguments: Namespace) -> int:
     return OK
 
 
+def load(spark: SparkSession, arguments: Namespace) -> int:
+    """Load a Parquet batch into a stored table."""
+    if bool(arguments.key) != (arguments.strategy in KEYED_LOADS):
+        raise ValueError(f"give --key for {' and '.join(KEYED_LOADS)}, and only for those")
+    target, batch = StoredTable(spark, arguments.target), spark.read.parquet(arguments.source)
+    options = {"on_schema_change": arguments.on_schema_change, "full_refresh": arguments.full_refresh}
+    if arguments.key:
+        KEYED_LOADS[arguments.strategy](target, batch, arguments.key, **options)
+    else:
+        load_append(target, batch, **options)
+    print(target.location())
+    return OK
+
+
+def snapshot(spark: SparkSession, arguments: Namespace) -> int:
+    """Add the current state of a Parquet table to its stored history."""
+    checked = () if arguments.updated_at else arguments.check or ALL_COLUMNS
+    tracking = Tracking(arguments.key, arguments.updated_at, checked, arguments.deletes)
+    history = StoredTable(spark, arguments.target)
+    take_snapshot(history, spark.read.parquet(arguments.source), tracking)
+    print(history.location())
+    return OK
+
+
 def stream(spark: SparkSession, arguments: Namespace) -> int:
     """Keep a table current from arriving viewing files (JSON lines) or search files (Parquet)."""
     folder, interval = arguments.folder, arguments.interval
@@ -108,7 +130,11 @@ def stream(spark: SparkSession, arguments: Namespace) -> int:
 
 def run(spark: SparkSession, arguments: Namespace) -> int:
     """Run one job over a data folder, and show its first rows or store them all."""
-    result = JOBS[arguments.job](spark, arguments.data)
+    job = JOBS[arguments.job]
+    given, readers = dict(pair.split("=", 1) for pair in arguments.set), options_of(job)
+    if not given.keys() <= readers.keys():
+        raise ValueError(f"the options of {arguments.job} are {list(readers)}")
+    result = job(spark, arguments.data, **{name: readers[name](text) for name, text in given.items()})
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -117,70 +143,13 @@ def run(spark: SparkSession, arguments: Namespace) -> int:
 
 
 def list_jobs() -> int:
-    """List the jobs that `run` knows."""
+    """List the jobs that `run` knows, with their options."""
     for name, job in JOBS.items():
-        print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}")
+        options = "".join(f" [{option}]" for option in options_of(job))
+        print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}{options}")
     return OK
 
 
-def build_parser() -> ArgumentParser:
-    parser = ArgumentParser("watchmart", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def command(name: str, action: Callable[..., int], *locations: str, reports: bool = False) -> ArgumentParser:
-        options = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        options.set_defaults(action=action)
-        for location in locations:
-            options.add_argument(f"--{location}", required=True, metavar="LOCATION")
-        for setting in fields(ReportSettings) if reports else ():
-            parse = date.fromisoformat if isinstance(setting.default, date) else int
-            flag = f"--{setting.name.replace('_', '-')}"
-            options.add_argument(flag, type=parse, default=setting.default, help="default: %(default)s")
-        return options
-
-    command("ingest", ingest, "source", "destination").add_argument("table", choices=LANDINGS)
-    command("ingest-all", ingest_everything, "raw", "bronze")
-
-    options = command("register", register, "bronze")
-    options.add_argument("--select", nargs="+", default=(), help="raw, or tables such as raw.log_search")
-    options.add_argument("--full-refresh", action="store_true", help="recreate tables that exist")
-
-    command("build", build, "bronze", "warehouse", reports=True)
-    checking = command("check", check, "warehouse")
-    refreshing = command("refresh", refresh, "raw", "bronze", "warehouse", reports=True)
-    for options in (checking, refreshing):
-        options.add_argument("--store-failures", action="store_true", help="keep the failing rows of each assertion")
-
-    options = command("update", update, "bronze", "folder", reports=True)
-    options.add_argument("--run", type=int, required=True, help="rising; repeat it to redo a run that stopped")
-    options.add_argument("--tables", nargs="+", choices=LANDINGS, default=list(LANDINGS), help="what was delivered")
-
-    options = command("stream", stream, "source", "folder")
-    options.add_argument("stream", choices=STREAMS)
-    options.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
-    options.add_argument("--keywords", metavar="LOCATION", help="the bronze keyword mapping, for top-searches")
-
-    options = command("run", run, "data")
-    options.add_argument("job", choices=JOBS, metavar="JOB")
-    options.add_argument("--output", metavar="LOCATION", help="a new Parquet folder for the result")
-
-    command("jobs", list_jobs)
-    return parser
-
-
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and return the exit status."""
-    arguments = build_parser().parse_args(argv)
-    if arguments.action is list_jobs:
-        return list_jobs()
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    try:
-        return arguments.action(spark or build_session(), arguments)
-    except Exception:
-        logger.exception("the command failed")
-        return JOB_FAILED
-
-
 def _settings(arguments: Namespace) -> ReportSettings:
     return ReportSettings(**{setting.name: getattr(arguments, setting.name) for setting in fields(ReportSettings)})
 

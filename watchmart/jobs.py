@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from datetime import date, datetime
 from types import ModuleType
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,16 @@ from watchmart.reports import billing, customers, searches, sessions, viewing
 from watchmart.sinks import jobs as sinks
 from watchmart.sources import jobs as sources
 
+# The types of job parameters that can be given as text, and how each is read.
+OPTION_TYPES: dict[str, Callable[[str], object]] = {
+    "str": str,
+    "int": int,
+    "float": float,
+    "bool": lambda text: {"true": True, "false": False}[text.lower()],
+    "date": date.fromisoformat,
+    "datetime": datetime.fromisoformat,
+}
+
 
 def public_functions(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     return {
@@ -27,6 +38,13 @@ def public_functions(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]
     }
 
 
+def options_of(job: Callable[..., DataFrame]) -> dict[str, Callable[[str], object]]:
+    """The optional parameters of a job that can be given as text, each with the function that reads it."""
+    optional = [item for item in inspect.signature(job).parameters.values() if item.default is not item.empty]
+    kinds = {item.name: item.annotation.removesuffix(" | None") for item in optional}
+    return {name: OPTION_TYPES[kind] for name, kind in kinds.items() if kind in OPTION_TYPES}
+
+
 JOBS = public_functions(
     sources, models, plans, quality, loads, sinks, analytics, billing, customers, searches, sessions, viewing
 )

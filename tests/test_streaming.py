@@ -73,7 +73,8 @@ def test_lines_keep_their_numbers_when_a_file_is_split_among_tasks(spark, inbox,
     assert_rows(spark.read.parquet(f"{folder}/bronze").select("file_name", "_id", "source_row_number"), *expected)
 
 
-def test_corrections_are_taken_back_from_the_content_mart_even_after_a_crash(spark, inbox, folder, monkeypatch):
+@pytest.mark.parametrize("step", ["add_balances", "content_stats_of"])
+def test_corrections_are_taken_back_from_the_content_mart_even_after_a_crash(spark, inbox, folder, monkeypatch, step):
     def run():
         records = flatten_records(parse_lines(read_lines(spark.readStream, str(inbox))))
         marts.maintain_content_stats(records, folder).awaitTermination()
@@ -87,7 +88,7 @@ def test_corrections_are_taken_back_from_the_content_mart_even_after_a_crash(spa
     write_records(inbox / "20220403.json", ("a", "heir", "SPORT", 6), ("b", "0", "SPORT", 7))
     write_records(inbox / "20220401.json", ("d", "loser", "SPORT", 9))
     with monkeypatch.context() as crash:
-        crash.setattr(marts, "replace_keys", lambda *_arguments: 1 / 0)
+        crash.setattr(marts, step, lambda *_arguments: 1 / 0)
         with pytest.raises(Exception, match="division by zero"):
             run()
     assert_rows(run(), ("heir", 1, 6), ("kept", 1, None), ("idle", 1, 1))

@@ -37,29 +37,48 @@ class Tally:
     keys: Sequence[str]
 
 
-class RunningTally:
-    """The sums of a `Tally` over the winning versions of everything delivered so far.
+class WinnerLog:
+    """The winning version of every record delivered so far.
 
     Applying a delivery shuffles and writes in proportion to that delivery. Since any record may be corrected at any
     time, it also scans the stored winners. Large runs of those are bucketed by record id, so they never move.
     """
 
+    def __init__(self, spark: SparkSession, folder: str, runs_per_merge: int = RUNS_PER_MERGE) -> None:
+        self._changes = RunLog(spark, folder)
+        self._runs_per_merge = runs_per_merge
+
+    def apply(self, run: int, versions: DataFrame) -> DataFrame:
+        """Take in the versions of a delivery, and return their stored `winner_changes`."""
+        record_id = versions.columns[0]
+        if self._changes.folder_count(run - 1) >= self._runs_per_merge:
+            self._changes.merge(run - 1, latest_versions, bucket_by=record_id)
+        changes = winner_changes(versions, self._rivals(run - 1, versions.select(record_id)))
+        return self._changes.write(run, changes, bucket_by=None if fits_broadcast(versions) else record_id)
+
+    def _rivals(self, through: int, ids: DataFrame) -> DataFrame | None:
+        """All versions that ever won for the delivered ids and for the null id. The greatest is the current one."""
+        if not self._changes.folder_count(through):
+            return None
+        without_id = self._changes.read(through).where(F.isnull(ids.columns[0]))
+        return self._changes.read_matching(through, ids.distinct()).unionByName(without_id).drop("weight")
+
+
+class RunningTally:
+    """The sums of a `Tally` over the winning versions of everything delivered so far."""
+
     def __init__(self, spark: SparkSession, folder: str, tally: Tally, runs_per_merge: int = RUNS_PER_MERGE) -> None:
         self._tally = tally
         self._runs_per_merge = runs_per_merge
-        self._changes = RunLog(spark, f"{folder}/changes")
+        self._winners = WinnerLog(spark, f"{folder}/winners", runs_per_merge)
         self._amounts = RunLog(spark, f"{folder}/amounts")
 
     def apply(self, run: int, delivery: DataFrame) -> DataFrame:
         """Account for a delivery, and return the keys whose sums it moved, with the amounts they moved by."""
-        versions = self._tally.versions(delivery)
-        record_id = versions.columns[0]
-        if self._changes.folder_count(run - 1) >= self._runs_per_merge:
+        changes = self._winners.apply(run, self._tally.versions(delivery))
+        if self._amounts.folder_count(run - 1) >= self._runs_per_merge:
             self._amounts.merge(run - 1, self._net)
-            self._changes.merge(run - 1, latest_versions, bucket_by=record_id)
-        changes = winner_changes(versions, self._rivals(run - 1, versions.select(record_id)))
-        stored = self._changes.write(run, changes, bucket_by=None if fits_broadcast(versions) else record_id)
-        return self._amounts.write(run, self._net(self._tally.amounts(stored)))
+        return self._amounts.write(run, self._net(self._tally.amounts(changes)))
 
     def totals(self, run: int, only: DataFrame | None = None) -> DataFrame:
         """The sums as of a run, if asked for `only` some distinct values of some of the keys."""
@@ -68,13 +87,6 @@ class RunningTally:
             amounts = lookup_join(amounts, only, only.columns, "left_semi", null_safe=True)
         return self._net(amounts) if self._amounts.folder_count(run) > 1 else amounts
 
-    def _rivals(self, through: int, ids: DataFrame) -> DataFrame | None:
-        """All versions that ever won for the delivered ids and for the null id. The greatest is the current one."""
-        if not self._changes.folder_count(through):
-            return None
-        without_id = self._changes.read(through).where(F.isnull(ids.columns[0]))
-        return self._changes.read_matching(through, ids.distinct()).unionByName(without_id).drop("weight")
-
     def _net(self, amounts: DataFrame) -> DataFrame:
         names = [name for name in amounts.columns if name not in self._tally.keys]
         sums = amounts.groupBy(*self._tally.keys).agg(*(F.sum(name).alias(name) for name in names))

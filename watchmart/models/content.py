@@ -68,6 +68,10 @@ def taste_profile() -> Column:
     return F.concat_ws("-", *(F.when(F.col(name) > 0, label) for label, name in sorted(DURATION_COLUMNS.items())))
 
 
+def with_preferences(durations: DataFrame) -> DataFrame:
+    return durations.withColumns({"most_watch": most_watched(), "taste": taste_profile()})
+
+
 def content_stats(months: DataFrame) -> DataFrame:
     """The content mart: active days, time per type, favourite type and taste of each contract."""
     totals = (
@@ -78,7 +82,7 @@ def content_stats(months: DataFrame) -> DataFrame:
             *(F.sum(name).alias(name) for name in DURATION_COLUMNS.values()),
         )
     )
-    return totals.withColumns({"most_watch": most_watched(), "taste": taste_profile()})
+    return with_preferences(totals)
 
 
 def watch_time_per_user(content: DataFrame, contracts: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Keeping summaries current from streams. Each job keeps its result, its state and its checkpoint in one folder.
 
 Spark's streaming deduplication keeps a record's first version, whereas here the greatest wins and may arrive at
-any time. The two marts therefore keep a `RunningTally`, numbered by batch, that can take a version back.
+any time. The two marts therefore keep a `WinnerLog`, numbered by batch, which tells them what to take back.
 """
 
 from __future__ import annotations
@@ -12,12 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from watchmart.functions.periods import midnight, period_start
 from watchmart.functions.text import clean_id
-from watchmart.loads.changelog import RunningTally
+from watchmart.loads.changelog import RunningTally, WinnerLog
 from watchmart.loads.incremental import replace_keys
 from watchmart.models import tallies
-from watchmart.models.content import content_stats
+from watchmart.models.content_balances import add_balances, balance_changes, content_stats_of
 from watchmart.models.search import categorize_searches, keyword_dimension
-from watchmart.models.staging import search_time
+from watchmart.models.staging import content_versions, search_time
 from watchmart.session import configured
 from watchmart.sinks.stored import StoredTable
 from watchmart.streaming.files import start
@@ -32,13 +32,15 @@ def result_table(spark: SparkSession, folder: str) -> StoredTable:
 
 
 def maintain_content_stats(records: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Maintain the content mart from a stream of flat viewing records, recomputing only contracts that changed."""
-    tally = RunningTally(records.sparkSession, f"{folder}/state", tallies.CONTENT_BY_DAY)
-    mart = result_table(records.sparkSession, folder)
+    """Maintain the content mart from a stream of flat viewing records."""
+    spark = records.sparkSession
+    winners, balances = WinnerLog(spark, f"{folder}/state/winners"), StoredTable(spark, f"{folder}/state/balances")
+    mart = result_table(spark, folder)
 
     def update(batch: DataFrame, number: int) -> None:
-        contracts = tally.apply(number, batch).select("contract").distinct()
-        replace_keys(mart, contracts, content_stats(tallies.content_months_of(tally.totals(number, contracts))))
+        changes = balance_changes(winners.apply(number, content_versions(batch)), number)
+        current = balances.replace(add_balances(balances.read(), changes) if balances.exists() else changes)
+        mart.replace(content_stats_of(current))
 
     return start(records.writeStream.foreachBatch(update), f"{folder}/checkpoint", interval)
 

@@ -141,14 +141,14 @@ def test_replacing_listed_partitions_empties_them_and_appends_the_rest(spark, da
 def test_bucketed_runs_are_searched_without_shuffling_or_sorting_them(spark, tmp_path, as_if_large):
     names = spark.sql("SHOW TABLES").count()
     log = RunLog(spark, str(tmp_path))
-    for run, width in enumerate(("8", "16")):
+    for run, width in enumerate(("8", "16", "8")):
         with configured(spark, {"spark.sql.shuffle.partitions": width}):
             log.write(run, spark.range(100).groupBy("id").agg(F.max(F.lit(run)).alias("run")), bucket_by="id")
-    found = RunLog(spark, str(tmp_path)).read_matching(1, frame(spark, "id bigint", (7,), (-1,)))
+    found = RunLog(spark, str(tmp_path)).read_matching(2, frame(spark, "id bigint", (7,), (-1,)))
     assert "Sort" not in plan_of(found)
     shuffled = [below for above, below in pairwise(plan_of(found).splitlines()) if "Exchange" in above]
-    assert all("LocalTableScan" in source for source in shuffled)
-    assert_rows(found, (7, 0), (7, 1))
+    assert ["LocalTableScan" in source for source in shuffled] == [True, True]
+    assert_rows(found, (7, 0), (7, 1), (7, 2))
     assert spark.sql("SHOW TABLES").count() == names
 
 

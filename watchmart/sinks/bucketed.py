@@ -29,12 +29,13 @@ def write_bucketed(rows: DataFrame, folder: str, column: str) -> None:
     folders.mark(spark, folders.numbered_child(folder, _MARKER, buckets))
 
 
-def is_bucketed(spark: SparkSession, folder: str) -> bool:
-    return bool(folders.child_numbers(spark, folder, _MARKER))
+def bucket_count(spark: SparkSession, folder: str) -> int | None:
+    """None for a folder that is not bucketed."""
+    return max(folders.child_numbers(spark, folder, _MARKER), default=None)
 
 
-def read_bucketed(spark: SparkSession, folder: str, schema: StructType, column: str) -> DataFrame:
-    (buckets,) = folders.child_numbers(spark, folder, _MARKER)
+def read_bucketed(spark: SparkSession, folder: str, schema: StructType, column: str, buckets: int) -> DataFrame:
+    """Read a folder, or a glob of folders, that was written with this many buckets."""
     with _borrowed_name(spark) as name:
         spark.sql(
             f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet "

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 from watchmart import folders
 from watchmart.operators.joins import fits_broadcast
 from watchmart.operators.unions import stack
-from watchmart.sinks.bucketed import is_bucketed, read_bucketed, write_bucketed
+from watchmart.sinks.bucketed import bucket_count, read_bucketed, write_bucketed
 from watchmart.sinks.stored import MARK_SUCCESS, is_complete
 
 
@@ -47,14 +48,16 @@ class RunLog:
         """The rows with one of some distinct values in a column. Runs that are bucketed by it are not shuffled."""
         (column,), locations = keys.columns, self._locations(through)
         schema = self._read(locations[:1]).schema
-        bucketed = [] if fits_broadcast(keys) else [folder for folder in locations if is_bucketed(self.spark, folder)]
-        # Hashing the keys spares the stored rows a sort as well.
-        found = [
-            read_bucketed(self.spark, folder, schema, column).join(keys.hint("shuffle_hash"), column, "left_semi")
-            for folder in bucketed
-        ]
-        if plain := [folder for folder in locations if folder not in bucketed]:
-            found.append(self._read(plain).join(keys, column, "left_semi"))
+        is_small = fits_broadcast(keys)
+        layouts: dict[int | None, list[str]] = defaultdict(list)
+        for folder in locations:
+            layouts[None if is_small else bucket_count(self.spark, folder)].append(folder)
+        found = [self._read(layouts.pop(None)).join(keys, column, "left_semi")] if None in layouts else []
+        for buckets, alike in layouts.items():
+            # One glob reads them as one table, where a union would lose the layout. Hashing the keys spares a sort.
+            names = ",".join(folder.rpartition("/")[2] for folder in alike)
+            stored = read_bucketed(self.spark, f"{self.folder}/{{{names}}}", schema, column, buckets)
+            found.append(stored.join(keys.hint("shuffle_hash"), column, "left_semi"))
         return stack(found)
 
     def _store(self, rows: DataFrame, location: str, bucket_by: str | None) -> DataFrame:

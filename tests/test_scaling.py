@@ -8,6 +8,7 @@ from tests.support import plan_of
 from watchmart.jobs import JOBS
 from watchmart.models import customers
 from watchmart.models.staging import Staging
+from watchmart.operators.ranking import latest_versions
 
 LAZY_JOBS = [
     *("user_spine", "device_summary", "loyalty_metrics", "lifecycle_segments", "categorize_searches"),
@@ -47,6 +48,13 @@ def test_one_shuffle_is_enough(spark, sample_dir, name):
     assert plan_of(JOBS[name](spark, sample_dir)).count("Exchange") == 1
 
 
+def test_an_id_with_a_third_of_the_rows_keeps_its_greatest_version(spark):
+    versions = spark.range(0, 300_000, 1, 6).selectExpr("if(id % 3 = 0, NULL, id) AS record", "id AS edition")
+    winners = latest_versions(versions)
+    assert winners.count() == 200_001
+    assert winners.where("record IS NULL").collect() == [(None, 299_997)]
+
+
 def test_hot_ids_are_reduced_before_the_shuffle(spark, sample_dir):
     for name, reduction in {"clean_search_logs": "partial_max", "deduplicate_latest_session": "Partial"}.items():
         assert reduction in plan_of(JOBS[name](spark, sample_dir)).partition("Exchange")[2]

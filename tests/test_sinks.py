@@ -11,7 +11,7 @@ from watchmart.operators.schema_diff import SchemaMismatch
 from watchmart.session import configured
 from watchmart.sinks import publish
 from watchmart.sinks.copies import copy_tables
-from watchmart.sinks.database import Database
+from watchmart.sinks.database import SERVING_URL_SETTING, Database
 from watchmart.sinks.partitioned import PartitionedTable, by_day, by_range, by_time
 from watchmart.sinks.run_log import RunLog
 from watchmart.sinks.stored import StoredTable
@@ -125,6 +125,12 @@ def days(spark, tmp_path):
     return table
 
 
+def test_a_table_partitioned_by_another_column_is_not_replaced(spark, days):
+    with pytest.raises(ValueError, match="will not be replaced"):
+        PartitionedTable(spark, days.folder, by_time(None)).replace(spark.range(1))
+    assert days.read().count() == 4
+
+
 def test_replacing_present_partitions_is_repeatable_and_leaves_other_files(spark, days):
     untouched = data_files(f"{days.folder}/day={SECOND}")
     for _run in range(2):
@@ -157,6 +163,14 @@ def database(spark, tmp_path_factory):
     return Database.embedded(spark, str(tmp_path_factory.mktemp("serving")))
 
 
+def test_the_session_names_the_database_without_showing_its_address(spark):
+    session = spark.newSession()
+    # The address and its password are made up for this test.
+    session.conf.set(SERVING_URL_SETTING, "jdbc:example://db.example.com/marts?password=made-up")
+    assert Database.configured(session).url.startswith("jdbc:example:")
+    assert "made-up" not in repr(Database.configured(session))
+
+
 def test_a_delivery_replaces_the_served_rows(spark, database):
     database.deliver(frame(spark, "user string, at timestamp", ("old", None)), "served", ["user"])
     rows = frame(spark, "user string, at timestamp", ("đêm " * 9000, datetime(2022, 6, 1)), (None, None), (None, None))

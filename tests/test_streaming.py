@@ -45,6 +45,19 @@ def test_lines_are_landed_once_across_restarts(spark, inbox, folder):
     assert_rows(landed.select("file_name", "_id", "log_date", "contract"), daily, daily, unreadable)
 
 
+def test_a_lost_checkpoint_overwrites_no_landed_batch(spark, inbox, folder):
+    def run(checkpoint):
+        arrivals = arriving_files(spark, str(inbox), SEARCH_EVENT)
+        append_continuously(arrivals, f"{folder}/bronze", f"{folder}/{checkpoint}").awaitTermination()
+
+    for name in "ab":
+        write_searches(inbox / name, (name,))
+        run("checkpoint")
+    with pytest.raises(Exception, match="ahead of the checkpoint"):
+        run("new-checkpoint")
+    assert_rows(spark.read.parquet(f"{folder}/bronze").select("eventid", "batch"), ("a", 0), ("b", 1))
+
+
 def test_a_continuous_run_picks_up_files_while_it_lasts(spark, inbox, folder):
     arrivals = arriving_files(spark, str(inbox), SEARCH_EVENT)
     query = append_continuously(arrivals, f"{folder}/bronze", f"{folder}/checkpoint", "100 milliseconds")

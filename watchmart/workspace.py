@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
+from functools import wraps
+from typing import ParamSpec, TypeVar
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -20,6 +23,9 @@ CONCURRENT_STEPS = 8
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
+Arguments = ParamSpec("Arguments")
+
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -44,14 +50,28 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty folder on shared storage that lasts until the application ends."""
+    """Make a new, empty folder on shared storage that lasts until its `scratch_scope` or the application ends."""
     folder = f"{shared_folder(spark)}/watchmart-{label}-{uuid4().hex}"
     file_system, path = folders.resolve(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    if (removals := _removals.get()) is not None:
+        removals.callback(file_system.cancelDeleteOnExit, path)
+        removals.callback(file_system.delete, path, True)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders and intermediate tables made within this block when it ends."""
+    with ExitStack() as removals:
+        token = _removals.set(removals)
+        try:
+            yield
+        finally:
+            _removals.reset(token)
+
+
 def output_folder(spark: SparkSession, name: str) -> str:
     """The lasting home of a result whose caller named no destination."""
     root = spark.conf.get(OUTPUT_FOLDER_SETTING, None)
@@ -59,20 +79,32 @@ def output_folder(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute rows once and read them back from shared storage.
 
     Unlike a cache, the copy cuts the lineage, outlives lost executors, and gives the planner a real size.
     """
     folder = f"{scratch_folder(rows.sparkSession, label)}/rows"
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def materialized(step: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a step store its result, and then remove the intermediate tables that it needed on the way."""
+
+    @wraps(step)
+    def run(*arguments: Arguments.args, **options: Arguments.kwargs) -> DataFrame:
+        outside = copy_context()
+        with scratch_scope():
+            return outside.run(materialize, step(*arguments, **options), step.__name__.strip("_"))
+
+    return run
+
+
 def in_parallel(spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Apply a step to each item on its own thread, so that one job's tail does not idle the cluster."""
     with ThreadPoolExecutor(CONCURRENT_STEPS) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
+        pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step), item) for item in items]
         return [result.result() for result in pending]
 
 

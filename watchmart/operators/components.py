@@ -7,32 +7,26 @@ a quarter of the nodes in expectation and never adds edges, so even a long chain
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchmart.operators.joins import lookup_join
 from watchmart.workspace import materialize
 
-# Once a count shows that no more edges than this are left, one task finishes faster than further passes.
-REMAINDER_EDGES = 200_000
-
 
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of an undirected graph, given as columns `a` and `b`, with a member of their component.
 
     Returns `node` and `component` for every node that has a neighbour other than itself.
     """
     passes: list[DataFrame] = []
     edges = _store_distinct(edges)
-    while edges.count() > remainder_edges:
+    while not edges.isEmpty():
         merges = materialize(_choose_merges(edges, len(passes)), "merges")
         edges = _store_distinct(relabel(relabel(edges, "a", merges), "b", merges))
         passes.append(merges)
 
-    labels = materialize(_label_remainder(edges), "components")
+    labels = passes.pop() if passes else edges.toDF("node", "component")
     for merges in reversed(passes):
         labels = materialize(relabel(merges, "component", labels), "components")
     return labels
@@ -53,27 +47,3 @@ def _choose_merges(edges: DataFrame, pass_number: int) -> DataFrame:
     a, b = (F.struct(F.xxhash64(F.lit(pass_number), end).alias("lot"), F.col(end).alias("node")) for end in "ab")
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict[object, object] = {}
-
-        def root(node: object) -> object:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        node_type = None
-        for batch in batches:
-            node_type = batch["a"].type
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                lesser, greater = sorted((root(a), root(b)))
-                parent[greater] = lesser
-        if parent:
-            nodes = list(parent)
-            columns = [pa.array(values, node_type) for values in (nodes, [root(node) for node in nodes])]
-            yield pa.record_batch(columns, names=["node", "component"])
-
-    return edges.coalesce(1).mapInArrow(union_find, edges.toDF("node", "component").schema)

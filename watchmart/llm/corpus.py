@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchmart.functions.columns import quote_name
+from watchmart.operators.joins import lookup_join
+from watchmart.workspace import materialize
 
 # A prime just below 2^26. However many keys a sieve is made from, it has no more bits than this (8 MiB).
 SIEVE_BITS = 67_108_859
 _PAGE_WORDS = 8
+FINGERPRINT = ("hash_high", "hash_low")
 
 
 def whole_text(column: str = "text") -> Column:
@@ -17,6 +20,11 @@ def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit(""))).alias(column)
 
 
+def fingerprint(column: str) -> list[Column]:
+    """A 128-bit hash as the two columns `FINGERPRINT`. Among billions of values, 64 bits would collide."""
+    return [F.xxhash64(F.lit(seed), column).alias(name) for seed, name in enumerate(FINGERPRINT)]
+
+
 def id_and_text(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text())
 
@@ -39,6 +47,15 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
     return rows.select(F.struct("*").alias("row")).withColumn("place", place).where("place = 1").select("row.*")
 
 
+def later_copies(rows: DataFrame) -> DataFrame:
+    """Of stored rows with a `FINGERPRINT`, each `doc_id` but the least of equal ones, and that least as `original`."""
+    rows = rows.select("doc_id", *FINGERPRINT)
+    groups = rows.groupBy(*FINGERPRINT).agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
+    originals = materialize(groups.where("copies > 1").drop("copies"), "originals")
+    copies = lookup_join(rows, originals, FINGERPRINT).where("doc_id <> original")
+    return materialize(copies.select("doc_id", "original"), "copies")
+
+
 def sift(rows: DataFrame, keys: DataFrame, key: str = "doc_id") -> tuple[DataFrame, DataFrame]:
     """Part rows, without a shuffle, into those whose integer key may be among `keys` and those whose key is not.
 

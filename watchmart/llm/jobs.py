@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchmart.llm.decontamination import find_leaks
+from watchmart.llm.jaccard_join import near_duplicate_groups
+from watchmart.llm.line_dedup import remove_repeated_lines
+from watchmart.llm.packing import pack_documents
+from watchmart.llm.prefix_signatures import Similarity
 from watchmart.llm.quality_classifier import fit_quality_model, score_quality
 from watchmart.llm.quality_rules import judge_quality
+from watchmart.llm.substring_dedup import remove_repeated_substrings
+from watchmart.llm.token_files import read_token_files, write_token_files
+from watchmart.llm.tokenization import Vocabulary
 from watchmart.llm.url_filters import judge_urls
 from watchmart.llm.warc_reader import list_captures, read_archives
 from watchmart.llm.warc_writer import write_archives
@@ -24,12 +34,70 @@ URL_RULES = (
 )
 MIN_QUALITY_SCORE = 0.3
 FOLDS = 5
+TOKENIZER_NAME = "word_bpe_49k.json"
+PACKING_END_ID = 2
+TOKEN_FILE_END_ID = 1
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(table_location(data_dir, name))
 
 
+def load_vocabulary(spark: SparkSession, end_id: int, tokenizer_file: str | None = None) -> Vocabulary:
+    """The given tokenizer, or else the usual one from the folder that the variable `TOKENIZER_DIR` names."""
+    if not tokenizer_file and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"name a tokenizer file, or set TOKENIZER_DIR to the folder of {TOKENIZER_NAME}")
+    return Vocabulary.load(spark, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME), end_id)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document gives away benchmark items, how many, and the one that it has most of."""
+    documents = read_corpus_table(spark, data_dir)
+    leaks = find_leaks(documents, read_corpus_table(spark, data_dir, "benchmark").select("item_id", "text"))
+    best = F.max(F.struct("overlap", "answer_found", "item_id")).alias("best")
+    found = leaks.groupBy("doc_id").agg(F.count("*").alias("n_items"), best)
+    judged = documents.select("doc_id").dropna().distinct().join(found, "doc_id", "left").fillna(0, "n_items")
+    return judged.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "best.*")
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document, where documents link if 90% of their three-word shingles are shared."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir), Similarity(shingle_words=3, percent=90))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the runs of lines that came earlier in the corpus."""
+    return remove_repeated_lines(read_corpus_table(spark, data_dir))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    pieces = pack_documents(read_corpus_table(spark, data_dir), load_vocabulary(spark, PACKING_END_ID, tokenizer_file))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def stored_tokens(
+    spark: SparkSession, data_dir: str, folder: str | None = None, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Write the documents as token files, by default to a scratch folder, and list what is read back from them."""
+    folder = folder or scratch_folder(spark, "token-files")
+    vocabulary = load_vocabulary(spark, TOKEN_FILE_END_ID, tokenizer_file)
+    write_token_files(read_corpus_table(spark, data_dir), folder, vocabulary)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 earlier bytes of the corpus, with a digest of the rest."""
+    return remove_repeated_substrings(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's address is allowed or blocked, and by which rule."""
     rules = spark.createDataFrame(pa.table(list(zip(*URL_RULES)), names=["verdict", "host", "path"]))

@@ -12,8 +12,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 import watchmart
@@ -25,6 +26,7 @@ from watchmart.workspace import shared_folder
 SLICE_BYTES = 1 << 20
 ROW_OVERHEAD_BYTES = 64
 VECTOR_PART_CELLS = 1 << 14
+_PYTHON_ROWS = 512
 
 Batches = Iterator[pa.RecordBatch]
 # What a step gives back: one array or list for each column of its schema.
@@ -48,6 +50,20 @@ def map_groups(rows: DataFrame, keys: Sequence[str], step: Callable[[pa.Table],
     return rows.groupBy(*keys).applyInArrow(lambda group: pa.Table.from_batches([as_batch(step(group))]), schema)
 
 
+def batch_function(step: Callable[..., tuple | None], fields: str) -> Callable[..., Column]:
+    """A column function that gets its arguments in Arrow batches and gives a struct for each row."""
+    _ship_package(SparkSession.active().sparkContext)
+    struct = StructType.fromDDL(fields)
+    arrow_struct = to_arrow_type(struct)
+
+    def apply(*columns: pa.Array) -> pa.Array:
+        firsts = range(0, max(len(columns[0]), 1), _PYTHON_ROWS)
+        parts = ([column.slice(first, _PYTHON_ROWS).to_pylist() for column in columns] for first in firsts)
+        return pa.concat_arrays([pa.array(list(map(step, *part)), arrow_struct) for part in parts])
+
+    return F.arrow_udf(apply, struct)
+
+
 def slices(batches: Batches, column: str = "text", size: int = SLICE_BYTES) -> Batches:
     """Cut batches into slices with about `size` bytes in a column. A longer value is never split."""
     for batch in batches:
@@ -94,7 +110,7 @@ def sum_vectors(
 
 
 def _batch_maker(spark: SparkSession, schema: str | StructType) -> Callable[[Columns], pa.RecordBatch]:
-    ship_package(spark.sparkContext)
+    _ship_package(spark.sparkContext)
     fields = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def as_array(values: object, kind: pa.DataType) -> pa.Array:
@@ -108,7 +124,7 @@ def _batch_maker(spark: SparkSession, schema: str | StructType) -> Callable[[Col
 
 
 @lru_cache(maxsize=1)
-def ship_package(context: SparkContext) -> None:
+def _ship_package(context: SparkContext) -> None:
     """Let the executors import this package. One that was loaded from an archive has been shipped already."""
     root = Path(watchmart.__file__).parent
     if not root.is_dir():

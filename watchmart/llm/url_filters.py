@@ -6,16 +6,14 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from watchmart.llm.corpus import whole_text
 from watchmart.llm.ordering import collected_blocks
-from watchmart.llm.tasks import ship_package
+from watchmart.llm.tasks import batch_function
 from watchmart.workspace import materialize
 
 VERDICTS = ("allow", "block")
@@ -87,7 +85,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", trie_
     if default not in VERDICTS:
         raise ValueError(f"the default is one of {VERDICTS}, not {default!r}")
     context = pages.sparkSession.sparkContext
-    ship_package(context)
     host, path = (F.regexp_extract(whole_text("url"), _HOST_AND_PATH, group) for group in (1, 2))
     judged = pages.select(
         F.struct(*(pages[number] for number in _untouched(pages))).alias("page"),
@@ -120,11 +117,4 @@ def _descend(node: _Node | None, steps: Iterable[str]) -> Iterator[_Node]:
 
 
 def _longest_match(trie: Broadcast) -> Column:
-    match_type = StructType.fromDDL(_MATCH_FIELDS)
-    arrow_type = to_arrow_type(match_type)
-
-    @F.arrow_udf(match_type)
-    def longest_match(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        return pa.array(list(map(trie.value.longest_match, hosts.to_pylist(), paths.to_pylist())), arrow_type)
-
-    return longest_match("host", "path")
+    return batch_function(lambda host, path: trie.value.longest_match(host, path), _MATCH_FIELDS)("host", "path")

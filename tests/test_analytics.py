@@ -41,7 +41,7 @@ def test_households_follow_chains_but_not_placeholders_or_equal_names(spark):
     )
     viewing = frame(spark, "contract string, mac_address string", ("unowned", "AA"), ("unowned", "bb"), ("Null", "c5"))
     alone = [(user, user, 1) for user in ("u4", "u5", "u6", "u7", "aa")]
-    households = link_households(contracts, viewing, remainder_edges=0)
+    households = link_households(contracts, viewing)
     assert_rows(households, *((user, "u1", 3) for user in ("u1", "u2", "u3")), *alone)
 
 

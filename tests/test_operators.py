@@ -66,13 +66,12 @@ def test_with_next_spreads_one_group_of_equal_rows_over_tasks(spark, as_if_large
     assert largest_task_share(followed) < 0.4
 
 
-@pytest.mark.parametrize("remainder_edges", [0, 40, 1000])
-def test_components_of_a_chain_a_star_and_a_ring(spark, remainder_edges):
+def test_components_of_a_chain_a_star_and_a_ring(spark):
     chain = random.Random(2).sample(range(100, 220), 120)
     edges = [*zip(chain, chain[1:]), *((0, leaf) for leaf in range(1, 50)), (60, 61), (61, 62), (62, 60), (61, 60)]
     graph = frame(spark, "a int, b int", *edges, (70, 70), (71, None))
     members = defaultdict(list)
-    for node, component in rows_of(connected_components(graph, remainder_edges)):
+    for node, component in rows_of(connected_components(graph)):
         members[component].append(node)
     assert sorted(map(sorted, members.values())) == [list(range(50)), [60, 61, 62], sorted(chain)]
     assert all(component in nodes for component, nodes in members.items())

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchmart.functions.text import empty_to_null, spelled_null_to_null
-from watchmart.operators.components import REMAINDER_EDGES, connected_components, relabel
+from watchmart.operators.components import connected_components, relabel
 from watchmart.operators.joins import lookup_join
 from watchmart.operators.reshape import compute_once
 from watchmart.workspace import materialize
 
 
-def link_households(contracts: DataFrame, content: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def link_households(contracts: DataFrame, content: DataFrame) -> DataFrame:
     """Each subscriber's household, named after its least user, with its number of users.
 
     Only owners and boxes that are shared by two contracts enter the graph, each as a star around its least
@@ -22,7 +22,7 @@ def link_households(contracts: DataFrame, content: DataFrame, remainder_edges: i
     hubs = links.groupBy("user_id", "box").agg(F.min("contract").alias("hub"), F.count("contract").alias("contracts"))
     hubs = materialize(hubs.where("user_id IS NOT NULL OR contracts > 1"), "household-hubs")
     stars = lookup_join(links, hubs.where("contracts > 1"), ["user_id", "box"], null_safe=True)
-    components = connected_components(stars.select("hub", "contract").toDF("a", "b"), remainder_edges)
+    components = connected_components(stars.select("hub", "contract").toDF("a", "b"))
 
     owners = hubs.where("user_id IS NOT NULL").select("user_id", "hub")
     members = materialize(relabel(owners, "hub", components), "household-members")

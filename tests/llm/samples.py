@@ -62,3 +62,13 @@ def by_id(rows: DataFrame, key: str = "doc_id") -> dict:
     collected = rows.collect()
     assert len({row[key] for row in collected}) == len(collected)
     return {row[key]: row for row in collected}
+
+
+def junk(random_source: random.Random, kind: int, words: int) -> str:
+    """One of three kinds of made-up spam: symbols, a keyword list or shouting."""
+    plain = prose(random_source, words).split()
+    return [
+        " ".join(word + random_source.choice("#$%*") * 3 for word in plain),
+        " | ".join(word for word in plain * 2 if len(word) > 3)[: 9 * words],
+        " ".join(f"{word.upper()}!!" for word in plain),
+    ][kind % 3]

@@ -35,7 +35,9 @@ def assert_groups_match(groups, texts, similarity):
 
 
 @settings(max_examples=400, deadline=None, database=None)
-@given(st.integers(1, 600), st.integers(30, 100), st.sampled_from([0, 3, 30]), st.sampled_from([0, 8, 60]), st.integers(0))
+@given(
+    st.integers(1, 600), st.integers(30, 100), st.sampled_from([0, 3, 30]), st.sampled_from([0, 8, 60]), st.integers(0)
+)
 def test_sets_at_the_threshold_share_a_signature_that_passes_the_filters(shared, percent, pairs, triples, seed):
     random = np.random.default_rng(seed)
     union = random.integers(1 << 64, size=100 * shared // percent, dtype=np.uint64)

@@ -58,7 +58,8 @@ def test_odd_rows_are_packed_alike_however_they_are_partitioned(spark, rng, odd_
     vocabulary, packing = jobs.load_vocabulary(spark, 2), Packing(window=500, shard_tokens=5_000)
     pieces = pack_documents(awkward_frame(spark, texts), vocabulary, packing).collect()
     sequence_lengths(pieces, token_ids(texts, 2), 500, "ids", packed_ids)
-    assert sorted(pack_documents(frame(spark, texts.items()).coalesce(1), vocabulary, packing).collect()) == sorted(pieces)
+    in_one_task = pack_documents(frame(spark, texts.items()).coalesce(1), vocabulary, packing)
+    assert sorted(in_one_task.collect()) == sorted(pieces)
 
 
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):

@@ -112,8 +112,8 @@ def _reinterleave(symbols: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, n
     keys = symbols[places]
     if blocks[-1] > 1:
         # Complex numbers compare by their parts in turn, and hold the block and the 64 bits of symbols exactly.
-        keys = np.column_stack([blocks[places] << 16 | (keys >> 48).view(np.int64), keys.view(np.int64) & (1 << 48) - 1])
-        keys = keys.astype(np.float64).view(np.complex128)[:, 0]
+        parts = blocks[places] << 16 | (keys >> 48).view(np.int64), keys.view(np.int64) & (1 << 48) - 1
+        keys = np.stack(parts, axis=1, dtype=np.float64).view(np.complex128)[:, 0]
     # Each shard's rows are in order already, and this kind of sort merges the runs that it finds.
     return places, places[np.argsort(keys, kind="stable")]
 

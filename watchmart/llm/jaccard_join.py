@@ -12,6 +12,7 @@ and no rows give no rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -128,11 +129,12 @@ class _Index:
         """The pairs that link. Their parity bits are compared first, and shingles only if those leave it open."""
         percent, width = self._similarity.percent, self._similarity.shingle_words
 
-        def screen(batches: Batches) -> Columns:
+        def screen(batches: Batches) -> Iterator[Columns]:
             for batch in batches:
                 differences = map(prefixes.least_difference, *(batch[f"{side}_parity"].to_pylist() for side in "ab"))
                 allowed = (100 - percent) * (batch["a_size"].to_numpy() + batch["b_size"].to_numpy())
-                yield batch.select(["a", "b"]).filter((100 + percent) * np.fromiter(differences, int) <= allowed).columns
+                may_link = (100 + percent) * np.fromiter(differences, int) <= allowed
+                yield batch.select(["a", "b"]).filter(may_link).columns
 
         def shingle(batch: pa.RecordBatch) -> Columns:
             return batch["doc_id"], _list_column(list(shingle_sets(batch["text"], width)), np.int64)
@@ -142,12 +144,13 @@ class _Index:
         open_pairs = materialize(map_batches(_with_both(open_pairs, parities), screen, "a long, b long"), "open-pairs")
         involved = sift(self._texts, open_pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))[0]
         sets = materialize(map_texts(involved, shingle, "doc_id long, shingles array<long>"), "sets")
+        shared = F.size(F.array_intersect("a_shingles", "b_shingles")).cast("long")
         measured = _with_both(open_pairs, sets).select(
             "a",
             "b",
             (F.size("a_shingles").cast("long") + F.size("b_shingles")).alias("sizes"),
             # As a generator, the intersection is not computed again for the filter.
-            F.explode(F.array(F.size(F.array_intersect("a_shingles", "b_shingles")).cast("long"))).alias("intersection"),
+            F.explode(F.array(shared)).alias("intersection"),
         )
         links = measured.select("a", "b", "intersection", (F.col("sizes") - F.col("intersection")).alias("union"))
         return links.where(100 * F.col("intersection") >= percent * F.col("union"))

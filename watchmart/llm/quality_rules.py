@@ -37,7 +37,8 @@ class Rule:
 
     def vote(self) -> Column:
         badness = (F.expr(self.measure) - self.good) / (self.bad - self.good)
-        return F.when(~F.expr(self.applies), ABSTAIN).when(badness <= 0, GOOD).when(badness >= 1, BAD).otherwise(ABSTAIN)
+        opinion = F.when(badness <= 0, GOOD).when(badness >= 1, BAD)
+        return F.coalesce(F.when(F.expr(self.applies), opinion), F.lit(ABSTAIN))
 
 
 RULES = (

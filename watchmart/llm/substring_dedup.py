@@ -25,7 +25,15 @@ from pyspark.sql import functions as F
 
 from watchmart.llm import burrows_wheeler
 from watchmart.llm.arrays import changes, lists, mix, offsets_of, ranges, unpack
-from watchmart.llm.corpus import FINGERPRINT, fingerprint, identified_texts, later_copies, sift, with_findings, without_ids
+from watchmart.llm.corpus import (
+    FINGERPRINT,
+    fingerprint,
+    identified_texts,
+    later_copies,
+    sift,
+    with_findings,
+    without_ids,
+)
 from watchmart.llm.tasks import Batches, Columns, columns_of, map_batches, map_groups, map_texts, slices
 from watchmart.operators.joins import lookup_join
 from watchmart.workspace import materialize, materialized

@@ -1,7 +1,7 @@
 """The suffix array and longest common prefixes of many sequences of symbols, built across the cluster.
 
-A suffix is a row of `doc_id`, its position `pos`, and the bounds `first` and `end` of its sequence in that document. Its
-`rank` is the number of suffixes that sort strictly before it, so equal suffixes share a rank.
+A suffix is a row of `doc_id`, its position `pos`, and the bounds `first` and `end` of its sequence in that document.
+Its `rank` is the number of suffixes that sort strictly before it, so equal suffixes share a rank.
 """
 
 from __future__ import annotations

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 _SPACE = r"\x20\x09-\x0D"
 _SYMBOLS = "[#*$%&|<>]+"
-_PLAIN_WORD = rf"(?<![^{_SPACE}])[\p{{Ps}}\p{{Pi}}\"'¿¡]?[\p{{L}}\p{{M}}'’-]++[.,;:!?]?[\p{{Pe}}\p{{Pf}}\"']?(?![^{_SPACE}])"
+_OPENING, _CLOSING = r"[\p{Ps}\p{Pi}\"'¿¡]?", r"[.,;:!?]?[\p{Pe}\p{Pf}\"']?"
+_PLAIN_WORD = rf"(?<![^{_SPACE}]){_OPENING}[\p{{L}}\p{{M}}'’-]++{_CLOSING}(?![^{_SPACE}])"
 _SHORT_WORD = rf"[{_SPACE}][\p{{Ll}}\p{{Lo}}]{{1,3}}(?![^{_SPACE}])"
 _SENTENCE_ENDS = ".!?…。\"'”’»)"
 WINDOW_WORDS = 3

@@ -86,8 +86,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", trie_
         raise ValueError(f"the default is one of {VERDICTS}, not {default!r}")
     context = pages.sparkSession.sparkContext
     host, path = (F.regexp_extract(whole_text("url"), _HOST_AND_PATH, group) for group in (1, 2))
-    judged = pages.select(
-        F.struct(*(pages[number] for number in _untouched(pages))).alias("page"),
+    judged = pages.drop("host", "path", "rule", "verdict").select(
+        F.struct("*").alias("page"),
         _lower(host).alias("host"),
         path.alias("path"),
         F.lit(None).cast(StructType.fromDDL(_MATCH_FIELDS)).alias("match"),
@@ -98,11 +98,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", trie_
         # Storing the rows in between keeps a task from holding more than one trie.
         judged = materialize(judged, "urls") if number else judged
         judged = judged.withColumn("match", F.greatest("match", _longest_match(trie)))
-    return judged.select("page.*", "host", "path", "match.rule", F.nvl("match.verdict", F.lit(default)).alias("verdict"))
-
-
-def _untouched(pages: DataFrame) -> list[int]:
-    return [place for place, name in enumerate(pages.columns) if name.lower() not in ("host", "path", "rule", "verdict")]
+    verdict = F.coalesce("match.verdict", F.lit(default))
+    return judged.select("page.*", "host", "path", "match.rule", verdict.alias("verdict"))
 
 
 def _lower(text: Column) -> Column:

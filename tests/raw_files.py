@@ -12,7 +12,7 @@ VIEW_HEADER = "user,contentName,screenName,TotalView\n"
 TEXT_FILES = {
     "user_registrations/users.csv": ',log_user_id,created_date\r\n0, u1 ,2021-01-01\r\nx,NULL,""\r\n',
     "keyword_mapping/labels.json": '{"keyword":"tango","category_std":"Music","score":1}\n{"keyword":""}\n{}\n',
-    "views_april/4.csv": VIEW_HEADER + 'u1,"A, ""b""\nc\\",Home,3\n',
+    "views_april/4.csv": VIEW_HEADER + 'u1,"A, ""b""\rc\\",Home,3\n',
     "views_may/5.csv": VIEW_HEADER + "u2,Đêm,,2.5\n,,,\n",
     "views_june/6.csv": VIEW_HEADER,
     "log_content/20220401.json": (

@@ -1,5 +1,7 @@
 from datetime import date
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -15,7 +17,7 @@ LANDED = {
     "user_registrations": [(0, " u1 ", "2021-01-01"), (None, "NULL", None)],
     "user_contracts": [("C1", "u1", "AA")],
     "keyword_mapping": [("tango", "Music"), ("", None), (None, None)],
-    "views_april": [("u1", 'A, "b"\nc\\', "Home", 3, "thang4")],
+    "views_april": [("u1", 'A, "b"\rc\\', "Home", 3, "thang4")],
     "views_may": [("u2", "Đêm", None, None, "thang5"), (None, None, None, None, "thang5")],
     "views_june": [],
     "log_content": [("a", date(2022, 4, 1), "C1", "AA", "VOD", 60), (None, date(2022, 4, 1)), ("7", None, "0")],
@@ -32,13 +34,31 @@ def test_landing_keeps_values_adds_lineage_and_replaces(spark, raw_root, tmp_pat
     assert all(at and f"{raw_root}/{table}/" in file for at, file in rows_of(stored.select(*ingest.LINEAGE_COLUMNS)))
 
 
-def test_mistyped_contracts_fail_before_the_last_good_copy_is_replaced(spark, raw_root, tmp_path):
-    destination = str(tmp_path / "bronze")
-    ingest.ingest_contracts(spark, f"{raw_root}/user_contracts", destination)
-    frame(spark, "contract string, user_id bigint", ("C1", 1)).write.parquet(str(tmp_path / "changed"))
-    with pytest.raises(TypeError, match="user_id"):
-        ingest.ingest_contracts(spark, str(tmp_path / "changed"), destination)
-    assert spark.read.parquet(destination).count() == 1
+def test_a_failed_or_sourceless_landing_keeps_the_previous_rows(spark, raw_root, tmp_path):
+    bronze = tmp_path / "bronze"
+    ingest.ingest_all(spark, str(raw_root), str(bronze))
+    files = {table: data_files(bronze / table) for table in ("user_contracts", "log_content")}
+    pq.write_table(pa.table({"contract": ["C2"], "user_id": [2]}), raw_root / "user_contracts/second.parquet")
+    report = ingest.ingest_all(spark, str(raw_root), str(bronze), {"log_content": {"pattern": "*.jsonl"}})
+    assert_rows(report.where("status = 'FAILED'").select("bronze_table"), *zip(files))
+    for table, before in files.items():
+        assert data_files(bronze / table) == before
+        assert spark.read.parquet(ingest.bronze_location(f"{bronze}/{table}")).count() == len(LANDED[table])
+
+
+def test_a_delivery_without_rows_replaces_the_previous_one(spark, raw_root, tmp_path):
+    for month, rows in (("may", 2), ("june", 0), ("may", 2)):
+        assert ingest.ingest_monthly_views(spark, f"{raw_root}/views_{month}", f"{tmp_path}/bronze", 5).count() == rows
+
+
+def test_viewing_files_can_be_dated_by_their_folders_but_not_by_the_root(spark, tmp_path):
+    root = tmp_path / "archive 19990101%20é"
+    for name in ("20220401/part-0.json", "2022/late 220402/20220403.json", "recovered/part-0.json"):
+        (root / name).parent.mkdir(parents=True)
+        (root / name).write_text(f'{{"_id":"{name[:5]}"}}')
+    landed = ingest.ingest_content_logs(spark, str(root), f"{tmp_path}/bronze", dated_by_path=True)
+    expected = ("20220", date(2022, 4, 1)), ("2022/", date(2022, 4, 3)), ("recov", None)
+    assert_rows(landed.select("_id", "log_date"), *expected)
 
 
 def test_a_destination_that_holds_the_source_or_other_files_is_refused(spark, raw_root):
@@ -121,13 +141,49 @@ def test_files_are_filtered_and_computed_in_place(spark, tmp_path):
     assert_rows(rows, (None, 1.0), (" null", 1.5))
 
 
-@pytest.mark.parametrize(("title", "is_split"), [('a, ""b""', True), ("two\nlines", False)])
-def test_a_large_csv_file_is_split_unless_that_would_cut_a_field(spark, tmp_path, title, is_split):
-    (tmp_path / "report.csv").write_text("n,title\n" + "".join(f'{n},"{title}"\n' for n in range(500)))
+# The awkward files are made up for this test.
+CSV_CASES = {
+    "mixed line ends": ('t,n\r\na,1\nb,2\r\n"c","3"\r\n', [("a", 1), ("b", 2), ("c", 3)]),
+    "only rows end in CRLF": ("t,n\na,1\r\nb,\r\n,\r\n", [("a", 1), ("b", None), (None, None)]),
+    "blank lines": ("t,n\n   \n\r\n\n a ,1\n  ,\n", [(" a ", 1), ("  ", None)]),
+    "a lone CR": ('t,n\na\rb,1\n"c\rd",2\n', [("a\rb", 1), ("c\rd", 2)]),
+    "quotes": ('t,n\n"a, ""b""",1\n#c\\,2\n""""," 3"', [('a, "b"', 1), ("#c\\", 2), ('"', None)]),
+    "too few or too many fields": ("t,n\na\nb,1,x\n", [("a", None), ("b", 1)]),
+}
+
+
+def read_report(spark, folder, text, **options):
+    (folder / "report.csv").write_bytes(text.encode())
+    return read_csv(spark, str(folder), StructType.fromDDL("title string, n int"), **options)
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+@pytest.mark.parametrize("case", CSV_CASES)
+def test_csv_rows_do_not_depend_on_the_size_of_the_file(spark, tmp_path, case, multi_line):
+    text, expected = CSV_CASES[case]
+    for split_bytes in ("7", "128m"):
+        with configured(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            assert_rows(read_report(spark, tmp_path, text, multi_line=multi_line), *expected)
+
+
+@pytest.mark.parametrize("split_bytes", ["7", "128m"])
+def test_quoted_line_breaks_have_to_be_declared(spark, tmp_path, split_bytes):
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        broken = read_report(spark, tmp_path, 't,n\r\n"a\r\nb",1\r\n"c\nd",2\r\n', multi_line=True)
+        assert_rows(broken, ("a\r\nb", 1), ("c\nd", 2))
+        unclosed = 't,n\n"a,1\nb,2\nc,3\n'
+        assert_rows(read_report(spark, tmp_path, unclosed), ("a,1", None), ("b", 2), ("c", 3))
+        with pytest.raises(ValueError, match="never closed"):
+            read_report(spark, tmp_path, unclosed, multi_line=True)
+        with pytest.raises(Exception, match="Unescaped quote"):
+            read_report(spark, tmp_path, unclosed + '"d,4\n', multi_line=True).collect()
+
+
+def test_a_large_csv_file_is_split_among_tasks(spark, tmp_path):
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        rows = read_csv(spark, str(tmp_path), StructType.fromDDL("n int, title string"))
-        assert (rows.select(F.spark_partition_id()).distinct().count() > 1) == is_split
-        assert_rows(rows, *((n, title.replace('""', '"')) for n in range(500)))
+        rows = read_report(spark, tmp_path, "t,n\n" + "".join(f'12" vinyl,{n}\n' for n in range(500)))
+        assert rows.select(F.spark_partition_id()).distinct().count() > 1
+        assert_rows(rows, *(('12" vinyl', n) for n in range(500)))
 
 
 def test_a_column_that_only_some_search_files_have_is_landed(spark, raw_root, tmp_path):

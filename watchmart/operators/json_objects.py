@@ -32,14 +32,14 @@ def with_json_object(rows: DataFrame, column: str, schema: StructType, name: str
         despite_fault = F.when(text.isNotNull(), F.raise_error(complaint)).cast("boolean")
     else:
         # A fault is a mistyped field or broken syntax. Parsing again for no fields tells which.
-        despite_fault = _is_faultless(_parse(text, StructType()))
+        despite_fault = _is_one_value(text) & _is_faultless(_parse(text, StructType()))
 
     # The parser reprints a number that is given for a text field, 1.50 as 1.5. Such rows are parsed again.
     text_fields = list(_text_fields(schema, parsed["object"]))
     suspect = any_of(_may_be_reprinted(value) for _name, value in text_fields)
     requoted = _quote_numbers(text, [field for field, _value in text_fields])
     fields = F.when(suspect, _parse(requoted, schema)["object"]).otherwise(parsed["object"])
-    result = F.when(F.when(_is_faultless(parsed), True).otherwise(despite_fault), fields)
+    result = F.when(F.when(_is_faultless(parsed) & _is_one_value(text), True).otherwise(despite_fault), fields)
     return rows.withColumn("_parsed", _parse(text, schema)).withColumn(name, result).drop("_parsed")
 
 
@@ -54,7 +54,7 @@ def expand_json(rows: DataFrame, column: str, schema: StructType, strict: bool =
 def _parse(text: Column, schema: StructType) -> Column:
     """Parse inside an envelope, because Spark ignores what follows a value and salvages parts of a broken one.
 
-    The closing flag is only reached if the text ends exactly where its object does.
+    The closing flag is only reached if the text leaves the envelope intact.
     """
     envelope = F.concat(F.lit('{"object":'), text, F.lit(',"closed":true}'))
     layout = StructType().add("object", schema).add("closed", BooleanType()).add("fault", StringType())
@@ -65,6 +65,11 @@ def _is_faultless(parsed: Column) -> Column:
     return parsed["closed"] & parsed["fault"].isNull() & parsed["object"].isNotNull()
 
 
+def _is_one_value(text: Column) -> Column:
+    """Text that carries on the envelope, such as `{},"more":1`, is not valid inside a list."""
+    return F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+
+
 def _text_fields(schema: StructType, value: Column) -> Iterator[tuple[str, Column]]:
     for field in schema:
         if isinstance(field.dataType, StructType):
@@ -79,9 +84,13 @@ def _may_be_reprinted(value: Column) -> Column:
 
 
 def _quote_numbers(text: Column, fields: Sequence[str]) -> Column:
-    names = "|".join(map(re.escape, fields))
+    names = "|".join("".join(map(_plain_or_escaped, field)) for field in fields)
     return F.regexp_replace(text, rf'("(?:{names})"\s*:\s*)({_JSON_NUMBER})(?=\s*[,}}])', '$1"$2"')
 
 
+def _plain_or_escaped(character: str) -> str:
+    return rf"(?:{re.escape(character)}|\\u(?i:{ord(character):04x}))"
+
+
 def _text_form(data_type: DataType) -> DataType:
     return ArrayType(_text_form(data_type.elementType)) if isinstance(data_type, ArrayType) else StringType()

@@ -87,6 +87,7 @@ def publish_lookup(
     delimiter: str = ",",
     column_types: Mapping[str, DataType] | None = None,
     folder: str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Load a delimited lookup file as a named table, in place of the previous one."""
-    return publish_table(read_lookup(spark, source, delimiter, column_types), name, folder)
+    return publish_table(read_lookup(spark, source, delimiter, column_types, multi_line), name, folder)

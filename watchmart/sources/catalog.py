@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from watchmart import folders
 from watchmart.functions.columns import quote_name, quote_text
-from watchmart.sources.ingest import LANDINGS
+from watchmart.sources.ingest import LANDINGS, bronze_location
 from watchmart.workspace import in_parallel, output_folder
 
 BRONZE_SCHEMA = "raw"
@@ -40,7 +40,7 @@ class FileTable:
 
 def bronze_tables(bronze_root: str) -> list[FileTable]:
     """The declarations of the folders that ingestion writes."""
-    return [FileTable(f"{BRONZE_SCHEMA}.{table}", f"{bronze_root}/{table}") for table in LANDINGS]
+    return [FileTable(f"{BRONZE_SCHEMA}.{table}", bronze_location(f"{bronze_root}/{table}")) for table in LANDINGS]
 
 
 def quote_table(name: str) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
@@ -11,11 +13,22 @@ from watchmart.functions.casts import date_in_name
 from watchmart.operators.json_objects import with_json_object
 from watchmart.sources.schemas import CONTENT_RECORD
 
+_SCHEME_AND_HOST = r"^[^:/]+:(?://[^/]*)?"
+
+
+def read_lines(
+    reader: DataFrameReader | DataStreamReader, folder: str, pattern: str = "*.json", names_from: str | None = None
+) -> DataFrame:
+    """`line` and `file_name` of the files at any depth of a folder whose names match a glob pattern.
 
-def read_lines(reader: DataFrameReader | DataStreamReader, folder: str, pattern: str = "*.json") -> DataFrame:
-    """`line` and `file_name` of the files at any depth of a folder whose names match a glob pattern."""
+    Given the folder's full address as `names_from`, the name is the whole path below it.
+    """
     lines = reader.text(folder, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
-    return lines.select(F.col("value").alias("line"), _file_name().alias("file_name"))
+    name = F.col("_metadata.file_name")
+    if names_from:
+        depth = len(re.sub(_SCHEME_AND_HOST, "", names_from).rstrip("/").split("/")) - 1
+        name = F.regexp_replace("_metadata.file_path", f"{_SCHEME_AND_HOST}(?:/[^/]+(?=/)){{0,{depth}}}", "")
+    return lines.select(F.col("value").alias("line"), _as_stored(name).alias("file_name"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -38,6 +51,6 @@ def flatten_records(records: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def _file_name() -> Column:
-    """The name as stored. Spark reports it URL-encoded, and the digits of an escape could pass for a date."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+def _as_stored(name: Column) -> Column:
+    """Spark reports names URL-encoded, and the digits of an escape could pass for a date."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

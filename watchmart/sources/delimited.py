@@ -4,47 +4,82 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, IntegralType, StructField, StructType
 
-# Standard CSV: a header, and a quote inside a quoted field is doubled.
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+from watchmart.functions.casts import safe_cast
+from watchmart.functions.text import empty_to_null
+
+# Standard CSV: a quote inside a quoted field is doubled.
+QUOTING = {"quote": '"', "escape": '"'}
+# Unicode noncharacters, as a separator and a quote that no line holds.
+_NO_SEPARATOR, _NO_QUOTE = "\ufdd0", "\ufdd1"
 
 
 def read_csv(
-    spark: SparkSession, source: str, schema: StructType | None, delimiter: str = ",", multi_line: bool | None = None
+    spark: SparkSession, source: str, schema: StructType, delimiter: str = ",", multi_line: bool = False
 ) -> DataFrame:
-    """Bind fields to a schema by position, or infer one. Empty and unconvertible fields become null.
+    """Bind the fields after each file's header to a schema by position. Empty and unconvertible fields become null.
+
+    Each line may end in LF or CRLF. A line is a row, unless it is blank, so files are split among tasks and an
+    unclosed quote spoils only its own row.
 
-    `multi_line` allows line breaks in quoted fields, but then a file cannot be split among tasks. Left open, it is
-    turned off only if some file is large enough to split and a scan finds no such break.
+    Declare `multi_line` for a source that has line breaks within quoted fields. Each of its files is then one task,
+    and a quote without a partner fails the job, as it would swallow the rows after it.
     """
-    if multi_line is None:
-        multi_line = not _should_split(spark, source)
-    reader = spark.read.options(**CSV_OPTIONS, sep=delimiter, multiLine=multi_line)
-    return reader.csv(source, inferSchema=True) if schema is None else reader.csv(source, schema)
+    names = [f"field_{number}" for number in range(len(schema))]
+    texts = (_multi_line_fields if multi_line else _single_line_fields)(spark, source, names, delimiter)
+    return texts.select(*(_convert(empty_to_null(name), field) for name, field in zip(names, schema)))
 
 
 def read_lookup(
-    spark: SparkSession, source: str, delimiter: str = ",", column_types: Mapping[str, DataType] | None = None
+    spark: SparkSession,
+    source: str,
+    delimiter: str = ",",
+    column_types: Mapping[str, DataType] | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read a lookup file with inferred types, except for the columns in `column_types`.
 
-    The overrides apply while parsing. Casting afterwards would be too late to keep the zeros of 0042.
+    The overrides apply to the text. Casting an inferred number would be too late to keep the zeros of 0042.
     """
-    inferred = read_csv(spark, source, None, delimiter).schema
+    inferred = spark.read.csv(source, sep=delimiter, header=True, inferSchema=True, multiLine=multi_line, **QUOTING)
     overrides = dict(column_types or {})
-    if unknown := overrides.keys() - set(inferred.names):
+    if unknown := overrides.keys() - set(inferred.columns):
         raise ValueError(f"the file has no columns {sorted(unknown)}")
-    schema = StructType([StructField(f.name, overrides.get(f.name, f.dataType)) for f in inferred])
-    return read_csv(spark, source, schema, delimiter)
+    schema = StructType([StructField(f.name, overrides.get(f.name, f.dataType)) for f in inferred.schema])
+    return read_csv(spark, source, schema, delimiter, multi_line)
+
+
+def _single_line_fields(spark: SparkSession, source: str, names: list[str], delimiter: str) -> DataFrame:
+    # The CSV source only skips the headers here. Left to find the line ends, it would also cut at a lone CR.
+    lines = spark.read.csv(source, "line string", sep=_NO_SEPARATOR, quote=_NO_QUOTE, header=True, lineSep="\n")
+    fields = F.from_csv(_without_carriage_return("line"), _as_texts(names), {**QUOTING, "sep": delimiter})
+    return lines.select(fields.alias("fields")).select("fields.*")
+
+
+def _multi_line_fields(spark: SparkSession, source: str, names: list[str], delimiter: str) -> DataFrame:
+    quotes = F.sum(F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))).alias("quotes")
+    if unclosed := spark.read.text(source).groupBy("_metadata.file_path").agg(quotes).where("quotes % 2 = 1").first():
+        raise ValueError(f"{unclosed[0]} has a quote that is never closed")
+    reader = spark.read.options(**QUOTING, multiLine=True, unescapedQuoteHandling="RAISE_ERROR")
+    layout = _as_texts([*names, "short_row"])
+    records = reader.csv(source, layout, delimiter, header=True, lineSep="\n", columnNameOfCorruptRecord="short_row")
+    # Naming every field keeps the parser from judging a row by only those that a later step reads.
+    is_blank = F.col("short_row").rlike(r"\A\s*\z") & F.concat_ws("", *names).rlike(r"\A\s*\z")
+    return records.where(~is_blank.eqNullSafe(True)).withColumn(names[-1], _without_carriage_return(names[-1]))
+
+
+def _as_texts(names: list[str]) -> str:
+    return ", ".join(f"{name} string" for name in names)
+
+
+def _without_carriage_return(column: str) -> Column:
+    text = F.col(column)
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
-def _should_split(spark: SparkSession, source: str) -> bool:
-    lines = spark.read.text(source)
-    # A filter on the file size is answered from the listing, without opening a file.
-    if lines.where(F.col("_metadata.file_size") > spark._jconf.filesMaxPartitionBytes()).isEmpty():
-        return False
-    ends_inside_quotes = (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))).bitwiseAND(1) == 1
-    return lines.where(ends_inside_quotes).isEmpty()
+def _convert(text: Column, field: StructField) -> Column:
+    is_whole = isinstance(field.dataType, IntegralType)
+    return (safe_cast(text, field.dataType) if is_whole else text.try_cast(field.dataType)).alias(field.name)

@@ -1,7 +1,8 @@
 """Landing raw deliveries in the bronze layer.
 
 Every job keeps the values as delivered, adds lineage, replaces its destination in full and returns what it
-stored. Running a job again, also after a crash, therefore never doubles rows.
+stored. Running a job again, also after a crash, therefore never doubles rows. A job that fails, or that finds no
+source file, leaves the previous rows in place.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from watchmart.workspace import in_parallel
 logger = logging.getLogger(__name__)
 
 LINEAGE_COLUMNS = ("ingested_at", "source_file")
+# A bronze folder has its rows in this one partition.
+DELIVERY_COLUMN, LATEST = "delivery", "latest"
 
 # The tag of a monthly view report; "thang" is Vietnamese for month.
 MONTH_TAG = "thang{month}"
@@ -40,33 +43,40 @@ def with_lineage(files: DataFrame) -> DataFrame:
     return files.withColumns({"ingested_at": F.current_timestamp(), "source_file": F.col("_metadata.file_path")})
 
 
+def bronze_location(destination: str) -> str:
+    """The plain Parquet folder that holds the rows of a bronze table."""
+    return f"{destination}/{DELIVERY_COLUMN}={LATEST}"
+
+
 def write_bronze(rows: DataFrame, source: str, destination: str) -> DataFrame:
-    """Replace a bronze folder and read it back. A folder that holds anything else is refused."""
-    spark = rows.sparkSession
+    """Replace a bronze table and read it back. A folder that holds anything else is refused.
+
+    Spark empties a folder before it overwrites it, but writes a partition beside the old one and swaps the two only on
+    success. That is why the table is kept as a single partition.
+    """
+    spark, location = rows.sparkSession, bronze_location(destination)
     if folders.contains(spark, destination, source) or folders.contains(spark, source, destination):
         raise ValueError(f"the source {source} and the destination {destination} overlap")
-    folders.require_only(spark, destination, "part-*.parquet")
-    rows.write.parquet(destination, mode="overwrite")
-    return spark.read.schema(rows.schema).parquet(destination)
-
-
-def ingest_registrations(
-    spark: SparkSession, source: str, destination: str, multi_line: bool | None = None
-) -> DataFrame:
+    if not len(rows._jdf.inputFiles()):
+        raise FileNotFoundError(f"there is no source file in {source}")
+    folders.require_only(spark, destination, f"{DELIVERY_COLUMN}={LATEST}")
+    previous = folders.child_names(spark, location)
+    delivery = rows.withColumn(DELIVERY_COLUMN, F.lit(LATEST))
+    delivery.write.option("partitionOverwriteMode", "dynamic").parquet(destination, "overwrite", DELIVERY_COLUMN)
+    if folders.child_names(spark, location) == previous:
+        # Files without any rows make no partition.
+        rows.limit(0).write.parquet(location, mode="overwrite")
+    return spark.read.schema(rows.schema).parquet(location)
+
+
+def ingest_registrations(spark: SparkSession, source: str, destination: str, multi_line: bool = False) -> DataFrame:
     """Land the sign-up export: CSV whose first column is an unnamed row index."""
     rows = read_csv(spark, source, schemas.REGISTRATIONS, multi_line=multi_line)
     return write_bronze(with_lineage(rows), source, destination)
 
 
 def ingest_contracts(spark: SparkSession, source: str, destination: str) -> DataFrame:
-    """Land the contract register from Parquet. A column of the wrong type fails the job.
-
-    One file's types are compared first, so that a changed export fails before the last good copy is replaced.
-    """
-    found = {field.name.lower(): field.dataType for field in spark.read.parquet(source).schema}
-    mistyped = [field.name for field in schemas.CONTRACTS if found.get(field.name, field.dataType) != field.dataType]
-    if mistyped:
-        raise TypeError(f"the columns {mistyped} of {source} do not have their declared types")
+    """Land the contract register from Parquet. A column of the wrong type, in any file, fails the job."""
     return write_bronze(with_lineage(spark.read.schema(schemas.CONTRACTS).parquet(source)), source, destination)
 
 
@@ -76,7 +86,7 @@ def ingest_keyword_mapping(spark: SparkSession, source: str, destination: str) -
 
 
 def ingest_monthly_views(
-    spark: SparkSession, source: str, destination: str, month: int, multi_line: bool | None = None
+    spark: SparkSession, source: str, destination: str, month: int, multi_line: bool = False
 ) -> DataFrame:
     """Land one month's view report from CSV, tagged with its month."""
     rows = read_csv(spark, source, schemas.MONTHLY_VIEWS, multi_line=multi_line)
@@ -84,9 +94,16 @@ def ingest_monthly_views(
     return write_bronze(with_lineage(tagged), source, destination)
 
 
-def ingest_content_logs(spark: SparkSession, source: str, destination: str, pattern: str = "*.json") -> DataFrame:
-    """Land the viewing files that match a pattern as flat records. An unreadable line stays as a row of nulls."""
-    lines = with_lineage(read_lines(spark.read, source, pattern))
+def ingest_content_logs(
+    spark: SparkSession, source: str, destination: str, pattern: str = "*.json", dated_by_path: bool = False
+) -> DataFrame:
+    """Land the viewing files that match a pattern as flat records. An unreadable line stays as a row of nulls.
+
+    A record is dated by the name of its file or, with `dated_by_path`, by the whole path below `source`, as in
+    `20220401/part-0.json`.
+    """
+    root = folders.qualified(spark, source) if dated_by_path else None
+    lines = with_lineage(read_lines(spark.read, source, pattern, names_from=root))
     return write_bronze(flatten_records(parse_lines(lines), *LINEAGE_COLUMNS), source, destination)
 
 

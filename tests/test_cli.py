@@ -3,6 +3,7 @@ import pytest
 from tests.support import assert_rows, frame
 from watchmart.cli import main
 from watchmart.plans.warehouse import Warehouse
+from watchmart.sinks.history_table import HistoryTable
 from watchmart.sinks.stored import StoredTable
 from watchmart.streaming.marts import result_table
 
@@ -53,5 +54,20 @@ def test_any_table_can_be_merged_and_tracked(spark, command, tmp_path):
         assert command(f"snapshot --source {source} --target {tmp_path}/history --key id --deletes invalidate") == 0
     assert command(f"load merge --source {source} --target {tmp_path}/current") == 1
     assert_rows(StoredTable(spark, f"{tmp_path}/current").read(), (1, "b"), (2, "a"))
-    history = StoredTable(spark, f"{tmp_path}/history").read()
+    history = HistoryTable(spark, f"{tmp_path}/history").read()
     assert_rows(history.selectExpr("id", "plan", "valid_to IS NULL"), (1, "a", False), (1, "b", True), (2, "a", False))
+
+
+def test_a_source_can_declare_quoted_line_breaks(command, tmp_path, capsys):
+    (tmp_path / "may.csv").write_text('user,title,screen,views\nu1,"two\nlines",Home,1\n')
+    landing = f"ingest views_may --source {tmp_path}/may.csv --destination {tmp_path}/bronze"
+    assert command(f"{landing} --quoted-line-breaks views_may") == 0
+    assert "views_may: 1 rows" in capsys.readouterr().out
+
+
+def test_superseded_folders_are_listed_and_left_alone(spark, command, tmp_path, capsys):
+    for version in (1, 2):
+        spark.range(1).write.parquet(f"{tmp_path}/mart/version-00000{version}")
+    assert command(f"superseded --folder {tmp_path} --keep 1") == 0
+    assert capsys.readouterr().out.split() == [f"file:{tmp_path}/mart/version-000001"]
+    assert (tmp_path / "mart/version-000001").exists()

@@ -2,13 +2,19 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, data_files, failing, frame
 from watchmart.loads.history import Tracking, take_snapshot
+from watchmart.sinks.history_table import HistoryTable
 
 T1, T2, T3, T4 = (datetime(2022, month, 1) for month in (1, 2, 3, 4))
 END_OF_TIME = datetime(9999, 12, 31)
 
 
+@pytest.fixture
+def target(spark, tmp_path):
+    return HistoryTable(spark, str(tmp_path), keep=1)
+
+
 @pytest.fixture
 def replay(spark, target):
     """Take each snapshot twice, which must equal taking it once, and return the history."""
@@ -58,6 +64,23 @@ def test_a_record_that_returns_unchanged_opens_a_version_after_its_absence(repla
     assert_rows(history, (1, T1, T1, T2, False), *tombstones, (1, T1, T4, None, False))
 
 
+def test_closed_versions_are_written_once_and_outlast_failed_runs(spark, target, tmp_path):
+    def run(value, now, transform=lambda rows: rows, **options):
+        source = transform(frame(spark, "k int, v int", (1, value)))
+        take_snapshot(target, source, Tracking(["k"], check="all"), now, **options)
+        return target.read().select("v", "valid_to")
+
+    run(1, T1)
+    run(2, T2)
+    closed = {path: time for path, time in data_files(tmp_path).items() if "=closed" in path}
+    with pytest.raises(Exception, match="planted failure"):
+        run(3, T3, failing, full_refresh=True)
+    assert_rows(run(3, T3), (1, T2), (2, T3), (3, None))
+    assert closed and closed.items() < data_files(tmp_path).items()
+    assert len(list(tmp_path.glob("step-00000[124]/*=open"))) == 1
+    assert_rows(run(4, T4, full_refresh=True), (4, None))
+
+
 def test_conflicting_source_rows_fail_the_run(spark, target):
     with pytest.raises(Exception, match='different rows for the key {"k":1}'):
         take_snapshot(target, frame(spark, "k int, v int", (1, 1), (1, None)), Tracking(["k"], check="all"))

@@ -1,17 +1,20 @@
 import random
+import re
 from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_rows, data_files, failing, frame
+from tests.support import assert_rows, data_files, failing, frame, plan_of, rows_of
+from watchmart.functions.periods import instant, utc_day
 from watchmart.loads.changelog import RunningTally, Tally
 from watchmart.loads.incremental import load_append, load_delete_insert, load_merge
-from watchmart.loads.time_slices import load_since_mark, load_time_batches
+from watchmart.loads.time_slices import load_since_mark, load_time_batches, rows_between
 from watchmart.operators.schema_diff import SchemaMismatch
 from watchmart.session import configured
-from watchmart.sinks.partitioned import PartitionedTable, by_time
+from watchmart.sinks.partitioned import PartitionedTable, by_range, by_time
 from watchmart.sinks.stored import StoredTable
 
 
@@ -120,21 +123,87 @@ def test_the_mark_is_read_from_the_stored_target(spark, tmp_path):
     assert_rows(run(events(spark, "third")), ("first", 2022060122), ("second", 2022060123))
 
 
-def test_time_batches_resume_after_a_stop_and_clear_emptied_periods(spark, tmp_path):
-    target = PartitionedTable(spark, str(tmp_path), by_time("at", "month"))
+def test_finding_the_mark_reads_no_older_partition(spark, tmp_path):
+    target = PartitionedTable(spark, str(tmp_path), by_time("at"))
+    target.replace(events(spark, "first", (6, 1), (6, 2), (6, 3), None))
+    target.replace_present(events(spark, "none"), also=[date(2022, 6, 3)])
+    for path in (tmp_path / "at_day=2022-06-01").glob("part-*"):
+        path.write_text("corrupted on purpose")
+    assert target.newest_partition() == "2022-06-02"
+
+
+@pytest.mark.parametrize(("column", "filters"), [("at", "Pushed"), ("day", "Pushed"), ("at_day", "Partition")])
+def test_a_time_range_reaches_the_scan(spark, tmp_path, column, filters):
+    source = PartitionedTable(spark, str(tmp_path), by_time("at"))
+    source.replace(events(spark, "x", (6, 1), (6, 2), (6, 3)).withColumn("day", utc_day("at")))
+    rows = rows_between(source.read(), column, instant(datetime(2022, 6, 1, 1)), instant(datetime(2022, 6, 3)))
+    assert_rows(rows.select("day"), (date(2022, 6, 2),))
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert re.search(rf"{filters}Filters: \[[^]]*2022-06[^]]*2022-06", plan_of(rows))
+
+
+def test_time_batches_are_transformed_and_committed_one_by_one(spark, tmp_path):
+    target = PartitionedTable(spark, str(tmp_path), by_time("at"))
 
     def run(source, first, last, transform=lambda rows: rows):
-        load_time_batches(target, source, "at", transform, date(2022, *first), date(2022, *last), "month", 1)
-        return target.read().selectExpr("label", "month(at_month)")
+        load_time_batches(target, source, "at", transform, date(2022, 6, first), date(2022, 6, last))
+        return target.read().selectExpr("label", "day(at_day)")
 
-    source = events(spark, "old", (1, 1), (2, 28), (3, 31, 23), (4, 1))
+    source = events(spark, "old", (6, 1), (6, 2), (6, 3, 23), (6, 4))
     with pytest.raises(Exception, match="planted failure"):
-        run(source, (1, 15), (3, 1), lambda rows: failing(rows) if target.has_partitions() else rows)
-    assert target.read().count() == 1
-    assert_rows(run(source, (1, 15), (3, 1)), ("old", 1), ("old", 2), ("old", 3))
-    assert_rows(run(events(spark, "new", (1, 5), (3, 5)), (2, 1), (3, 1)), ("old", 1), ("new", 3))
+        run(source, 1, 3, lambda rows: failing(rows) if rows_of(rows)[0][1].day == 2 else rows)
+    assert_rows(target.read().selectExpr("day(at_day)"), (1,), (3,))
+    ignoring_days = run(source, 1, 3, lambda rows: rows.groupBy("label").agg(F.max("at").alias("at")))
+    assert_rows(ignoring_days, ("old", 1), ("old", 2), ("old", 3))
+    assert_rows(run(events(spark, "new", (6, 1, 5), (6, 3, 5)), 2, 3), ("old", 1), ("new", 3))
+    with pytest.raises(Exception, match="has a row for"):
+        run(source, 1, 1, lambda _rows: source)
     with pytest.raises(ValueError, match="do not fit"):
-        load_time_batches(target, source, "at", lambda rows: rows, date(2022, 1, 1), date(2022, 1, 2), "day")
+        load_time_batches(target, source, "at", lambda rows: rows, date(2022, 1, 1), date(2022, 1, 2), "month")
+
+
+@pytest.mark.parametrize("load", [load_merge, load_delete_insert])
+def test_keyed_loads_rewrite_only_the_partitions_that_they_touch(spark, tmp_path, load):
+    def run(*rows):
+        target = PartitionedTable(spark, str(tmp_path), by_time("at"))
+        load(target, frame(spark, "k int, at timestamp", *((k, datetime(2022, 6, day)) for k, day in rows)), ["k"])
+        return target.read().selectExpr("k", "day(at_day)")
+
+    run((1, 1), (2, 2), (3, 3), (4, 3))
+    untouched = data_files(tmp_path / "at_day=2022-06-01")
+    for _replay in range(2):
+        assert_rows(run((2, 4), (3, 4), (5, 5)), (1, 1), (2, 4), (3, 4), (4, 3), (5, 5))
+    assert data_files(tmp_path / "at_day=2022-06-01") == untouched
+
+
+def test_a_partitioned_target_follows_a_schema_policy_in_all_partitions(spark, tmp_path):
+    def target():
+        return PartitionedTable(spark, str(tmp_path), by_range("k", 0, 100, 10))
+
+    load_merge(target(), frame(spark, "k int, v int", (1, 1), (11, 2)), ["k"])
+    load_append(target(), frame(spark, "k int, added int", (21, 3)), "append_new_columns")
+    assert_rows(target().read().select("k", "v", "added"), (1, 1, None), (11, 2, None), (21, None, 3))
+    load_merge(target(), frame(spark, "k int, v string", (1, "x")), ["k"], on_schema_change="sync_all_columns")
+    assert_rows(target().read().drop("k_range"), (1, "x"), (11, "2"), (21, None))
+
+
+def test_a_merge_condition_can_compare_both_sides(spark, target, as_if_large):
+    load_merge(target, frame(spark, "k int, edition int", (1, 1), (1, 9), (2, 9), (3, None)), ["k"])
+    newer = frame(spark, "k int, edition int", (1, 5), (2, 5), (3, 5))
+    load_merge(target, newer, ["k"], match_where="batch.edition > target.edition")
+    assert_rows(target.read(), (1, 5), (1, 9), (2, 9), (2, 5), (3, None), (3, 5))
+
+
+def test_looking_up_stored_sums_does_not_shuffle_them(spark, tmp_path, as_if_large):
+    tally = Tally(lambda rows: rows, lambda winners: winners.select("owner", "weight"), ["owner"])
+    running = RunningTally(spark, str(tmp_path), tally)
+    for run in range(2):
+        running.apply(run, frame(spark, "id int, owner string", (run, "a"), (run + 2, "b"), (run + 4, None)))
+    totals = running.totals(1, frame(spark, "owner string", ("a",), (None,)))
+    before_scan = plan_of(totals).partition("Bucketed: true")[0]
+    assert "ShuffledHashJoin" in before_scan and "Exchange" not in before_scan.rpartition("ShuffledHashJoin")[2]
+    assert_rows(totals, ("a", 2), (None, 2))
+    assert_rows(running.totals(1, frame(spark, "owner string", ("b",))), ("b", 2))
 
 
 @pytest.mark.parametrize("bucketed", [False, True])

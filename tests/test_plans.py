@@ -8,7 +8,7 @@ from watchmart.models import customers
 from watchmart.models.staging import Staging
 from watchmart.plans.customer_updates import REGISTERS, IncrementalCustomerMart
 from watchmart.plans.refresh import IngestionFailed, refresh_all
-from watchmart.plans.warehouse import LAYERS
+from watchmart.plans.warehouse import LAYERS, Warehouse
 from watchmart.settings import ReportSettings
 from watchmart.sinks.stored import StoredTable
 from watchmart.sources.ingest import LANDINGS
@@ -39,6 +39,7 @@ def test_a_reload_publishes_despite_failed_assertions_and_survives_a_failed_rebu
             reload()
     assert_rows(published(), *users)
     assert spark.table("staging.clean_june").isEmpty()
+    assert Warehouse(spark, f"{tmp_path}/warehouse").read("clean_june").isEmpty()
     reload()
     assert_rows(published(), *users, ("u3", None, "Casual Guest"))
 

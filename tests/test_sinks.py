@@ -13,6 +13,7 @@ from watchmart.sinks import publish
 from watchmart.sinks.copies import copy_tables
 from watchmart.sinks.database import SERVING_URL_SETTING, Database
 from watchmart.sinks.partitioned import PartitionedTable, by_day, by_range, by_time
+from watchmart.sinks.retention import superseded_folders
 from watchmart.sinks.run_log import RunLog
 from watchmart.sinks.stored import StoredTable
 
@@ -36,12 +37,14 @@ def test_an_append_does_not_commit_what_a_killed_application_left(spark, tmp_pat
     assert_rows(target.read(), (0,), (1,))
 
 
-def test_only_own_superseded_versions_are_removed(spark, tmp_path):
-    StoredTable(spark, str(tmp_path)).replace(spark.range(1))
-    later_run = StoredTable(spark, str(tmp_path), keep=1)
-    for size in (2, 3):
-        later_run.replace(spark.range(size))
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["version-000001", "version-000003"]
+def test_superseded_versions_are_removed_if_this_application_wrote_them_and_else_listed(spark, tmp_path):
+    for earlier_run in ("table/version-000001", "quiet/version-000001"):
+        spark.range(1).write.parquet(f"{tmp_path}/{earlier_run}")
+    for size in (2, 3, 4):
+        StoredTable(spark, f"{tmp_path}/table", keep=1).replace(spark.range(size))
+    assert sorted(path.name for path in (tmp_path / "table").iterdir()) == ["version-000001", "version-000004"]
+    assert list(superseded_folders(spark, str(tmp_path))) == [f"file:{tmp_path}/table/version-000001"]
+    assert list(superseded_folders(spark, str(tmp_path), keep=2)) == []
 
 
 def test_a_published_name_outlives_a_failed_rebuild_and_follows_a_new_schema(spark, tmp_path, schema):

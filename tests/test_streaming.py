@@ -4,7 +4,7 @@ from datetime import date, datetime
 import pytest
 
 from tests.raw_files import write_searches
-from tests.support import assert_rows, table
+from tests.support import assert_rows, data_files, table
 from watchmart.session import configured
 from watchmart.sources.content_files import flatten_records, parse_lines, read_lines
 from watchmart.sources.schemas import SEARCH_EVENT
@@ -112,7 +112,7 @@ def test_a_late_version_moves_a_search_to_another_user_and_month(spark, inbox, f
         write_searches(inbox / name, *searches)
         labels = table(spark, "keyword_mapping", ("Tango", "Music"))
         marts.maintain_top_searches(arriving_files(spark, str(inbox), SEARCH_EVENT), labels, folder).awaitTermination()
-        return marts.result_table(spark, folder).read()
+        return marts.top_search_table(spark, folder).read().drop("month")
 
     june, july = datetime(2022, 6, 1), datetime(2022, 7, 1)
     repeated = ("e2", "2022-06-01", "u2", "b")
@@ -121,6 +121,11 @@ def test_a_late_version_moves_a_search_to_another_user_and_month(spark, inbox, f
     second = run("b", ("e1", "2022-07-01", "u3", "tango"), (None, "broken", "u2", "a"), repeated)
     assert_rows(second, ("u3", july, "tango", "Music"), ("u2", june, "b", "Other"))
 
+    june_files = data_files(f"{folder}/result/month=2022-06-01")
+    third = run("c", ("e3", "2022-07-02", "u2", "c"), ("e1", "withdrawn", "u3", "tango"))
+    assert_rows(third, ("u2", july, "c", "Other"), ("u2", june, "b", "Other"))
+    assert june_files and data_files(f"{folder}/result/month=2022-06-01") == june_files
+
 
 def test_a_clock_years_ahead_drops_no_later_hourly_counts(spark, inbox, folder):
     early = "2022-06-01 10:59:59"

@@ -17,11 +17,14 @@ from watchmart.plans.refresh import check_warehouse, refresh_all, staging_over_b
 from watchmart.plans.warehouse import Warehouse
 from watchmart.quality.assertions import has_errors
 from watchmart.settings import ReportSettings
+from watchmart.sinks.history_table import HistoryTable
+from watchmart.sinks.partitioned import PartitionedTable, by_time
+from watchmart.sinks.retention import superseded_folders
 from watchmart.sinks.stored import StoredTable
 from watchmart.sources import schemas
 from watchmart.sources.catalog import bronze_tables, register_tables
 from watchmart.sources.content_files import flatten_records, parse_lines, read_lines
-from watchmart.sources.ingest import FAILED, LANDINGS, ingest_all
+from watchmart.sources.ingest import FAILED, LANDINGS, bronze_location, ingest_all
 from watchmart.streaming import marts
 from watchmart.streaming.files import append_content_lines, arriving_files
 
@@ -33,14 +36,15 @@ STREAMS = ("content-lines", "content-stats", "top-searches", "hourly-searches")
 
 def ingest(spark: SparkSession, arguments: Namespace) -> int:
     """Land one raw source as a bronze table."""
-    stored = LANDINGS[arguments.table].land(spark, arguments.source, arguments.destination)
+    declared = _source_formats(arguments).get(arguments.table, {})
+    stored = LANDINGS[arguments.table].land(spark, arguments.source, arguments.destination, **declared)
     print(f"{arguments.table}: {stored.count()} rows")
     return OK
 
 
 def ingest_everything(spark: SparkSession, arguments: Namespace) -> int:
     """Land all raw sources, carrying on past failures."""
-    report = ingest_all(spark, arguments.raw, arguments.bronze)
+    report = ingest_all(spark, arguments.raw, arguments.bronze, _source_formats(arguments))
     _show(report)
     return OK if report.where(F.col("status") == FAILED).isEmpty() else JOB_FAILED
 
@@ -70,14 +74,15 @@ def check(spark: SparkSession, arguments: Namespace) -> int:
 def refresh(spark: SparkSession, arguments: Namespace) -> int:
     """Reload everything: ingest, register, build and check."""
     locations = arguments.raw, arguments.bronze, arguments.warehouse
-    refreshed = refresh_all(spark, *locations, _settings(arguments), arguments.store_failures)
+    options = _settings(arguments), arguments.store_failures, _source_formats(arguments)
+    refreshed = refresh_all(spark, *locations, *options)
     _show(refreshed.ingestion)
     return _verdict(refreshed.quality)
 
 
 def update(spark: SparkSession, arguments: Namespace) -> int:
     """Update a stored customer mart from newly landed bronze tables."""
-    arrivals = {table: spark.read.parquet(f"{arguments.bronze}/{table}") for table in arguments.tables}
+    arrivals = {table: spark.read.parquet(bronze_location(f"{arguments.bronze}/{table}")) for table in arguments.tables}
     mart = IncrementalCustomerMart(spark, arguments.folder, _settings(arguments))
     _show(mart.apply(arguments.run, arrivals).groupBy("change_kind").count())
     return OK
@@ -88,12 +93,14 @@ def load(spark: SparkSession, arguments: Namespace) -> int:
     if bool(arguments.key) != (arguments.strategy in KEYED_LOADS):
         raise ValueError(f"give --key for {' and '.join(KEYED_LOADS)}, and only for those")
     target, batch = StoredTable(spark, arguments.target), spark.read.parquet(arguments.source)
+    if arguments.partition_by:
+        target = PartitionedTable(spark, arguments.target, by_time(arguments.partition_by, arguments.grain))
     options = {"on_schema_change": arguments.on_schema_change, "full_refresh": arguments.full_refresh}
     if arguments.key:
         KEYED_LOADS[arguments.strategy](target, batch, arguments.key, **options)
     else:
         load_append(target, batch, **options)
-    print(target.location())
+    print(target.folder if arguments.partition_by else target.location())
     return OK
 
 
@@ -101,9 +108,14 @@ def snapshot(spark: SparkSession, arguments: Namespace) -> int:
     """Add the current state of a Parquet table to its stored history."""
     checked = () if arguments.updated_at else arguments.check or ALL_COLUMNS
     tracking = Tracking(arguments.key, arguments.updated_at, checked, arguments.deletes)
-    history = StoredTable(spark, arguments.target)
-    take_snapshot(history, spark.read.parquet(arguments.source), tracking)
-    print(history.location())
+    take_snapshot(HistoryTable(spark, arguments.target), spark.read.parquet(arguments.source), tracking)
+    return OK
+
+
+def superseded(spark: SparkSession, arguments: Namespace) -> int:
+    """List the folders of old versions that no table below a folder needs any more. Nothing is deleted."""
+    for folder in superseded_folders(spark, arguments.folder, arguments.keep):
+        print(folder)
     return OK
 
 
@@ -139,7 +151,7 @@ def run(spark: SparkSession, arguments: Namespace) -> int:
         result.write.parquet(arguments.output)
     else:
         result.show()
-    return OK
+    return ASSERTION_FAILED if "should_error" in result.columns and has_errors(result) else OK
 
 
 def list_jobs() -> int:
@@ -154,6 +166,11 @@ def _settings(arguments: Namespace) -> ReportSettings:
     return ReportSettings(**{setting.name: getattr(arguments, setting.name) for setting in fields(ReportSettings)})
 
 
+def _source_formats(arguments: Namespace) -> dict[str, dict[str, bool]]:
+    declared = {table: {"multi_line": True} for table in arguments.quoted_line_breaks}
+    return declared | {"log_content": {"dated_by_path": arguments.dated_by_path}}
+
+
 def _verdict(report: DataFrame) -> int:
     _show(report)
     return ASSERTION_FAILED if has_errors(report) else OK

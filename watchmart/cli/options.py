@@ -11,7 +11,9 @@ from watchmart.jobs import JOBS, OPTION_TYPES
 from watchmart.loads.history import DELETE_MODES
 from watchmart.loads.schema_drift import REFUSED_BY_POLICY
 from watchmart.settings import ReportSettings
+from watchmart.sinks.partitioned import TIME_GRAINS
 from watchmart.sources.ingest import LANDINGS
+from watchmart.sources.schemas import VIEW_TABLES
 
 
 def build_parser() -> ArgumentParser:
@@ -29,8 +31,9 @@ def build_parser() -> ArgumentParser:
             options.add_argument(f"--{location}", required=True, metavar="LOCATION")
         return options
 
-    command("ingest", commands.ingest, "source", "destination").add_argument("table", choices=LANDINGS)
-    command("ingest-all", commands.ingest_everything, "raw", "bronze")
+    ingest = command("ingest", commands.ingest, "source", "destination")
+    ingest.add_argument("table", choices=LANDINGS)
+    ingest_all = command("ingest-all", commands.ingest_everything, "raw", "bronze")
 
     register = command("register", commands.register, "bronze")
     register.add_argument("--select", nargs="+", default=(), help="raw, or tables such as raw.log_search")
@@ -41,6 +44,8 @@ def build_parser() -> ArgumentParser:
     refresh = command("refresh", commands.refresh, "raw", "bronze", "warehouse")
     for options in (check, refresh):
         options.add_argument("--store-failures", action="store_true", help="keep the failing rows of each assertion")
+    for options in (ingest, ingest_all, refresh):
+        _add_source_formats(options)
 
     update = command("update", commands.update, "bronze", "folder")
     update.add_argument("--run", type=int, required=True, help="rising; repeat it to redo a run that stopped")
@@ -53,6 +58,8 @@ def build_parser() -> ArgumentParser:
     load.add_argument("--key", nargs="+", default=(), metavar="COLUMN")
     load.add_argument("--on-schema-change", choices=REFUSED_BY_POLICY, default="fail")
     load.add_argument("--full-refresh", action="store_true", help="start the target afresh")
+    load.add_argument("--partition-by", metavar="COLUMN", help="a date or time; only touched partitions are rewritten")
+    load.add_argument("--grain", choices=TIME_GRAINS, default="day", help="of the partitions")
 
     snapshot = command("snapshot", commands.snapshot, "source", "target")
     snapshot.add_argument("--key", nargs="+", required=True, metavar="COLUMN")
@@ -61,6 +68,9 @@ def build_parser() -> ArgumentParser:
     strategy.add_argument("--check", nargs="+", metavar="COLUMN", help="another value is a change; default: all")
     snapshot.add_argument("--deletes", choices=DELETE_MODES, default="ignore")
 
+    superseded = command("superseded", commands.superseded, "folder")
+    superseded.add_argument("--keep", type=int, default=2, help="versions of each table to spare; default: 2")
+
     stream = command("stream", commands.stream, "source", "folder")
     stream.add_argument("stream", choices=commands.STREAMS)
     stream.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
@@ -75,6 +85,18 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+def _add_source_formats(options: ArgumentParser) -> None:
+    options.add_argument(
+        "--quoted-line-breaks",
+        nargs="+",
+        default=(),
+        choices=["user_registrations", *VIEW_TABLES.values()],
+        metavar="TABLE",
+        help="the CSV sources that have line breaks within quoted fields",
+    )
+    options.add_argument("--dated-by-path", action="store_true", help="date viewing files by their folders too")
+
+
 def _add_report_settings(options: ArgumentParser) -> None:
     for setting in fields(ReportSettings):
         flag, parse = f"--{setting.name.replace('_', '-')}", OPTION_TYPES[setting.type]

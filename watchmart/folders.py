@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_claimed: set[str] = set()
+
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path of a location."""
@@ -49,11 +53,28 @@ def child_numbers(spark: SparkSession, folder: str, kind: str) -> list[int]:
     return sorted(int(suffix) for suffix in suffixes if suffix.isdecimal())
 
 
+def numbered_children(spark: SparkSession, folder: str, kind: str) -> list[str]:
+    return [numbered_child(folder, kind, number) for number in child_numbers(spark, folder, kind)]
+
+
 def next_child(spark: SparkSession, folder: str, kind: str) -> str:
     """The `numbered_child` after all that exist."""
     return numbered_child(folder, kind, max(child_numbers(spark, folder, kind), default=0) + 1)
 
 
+def claim(*locations: str) -> None:
+    """Note that this application made some folders, and so may remove them again."""
+    _claimed.update(locations)
+
+
+def remove_claimed(spark: SparkSession, locations: Iterable[str]) -> None:
+    """Remove those of some folders that this application made. All others stay."""
+    for location in _claimed.intersection(locations):
+        file_system, path = resolve(spark, location)
+        file_system.delete(path, True)
+        _claimed.discard(location)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """A location with its scheme and full path. The catalog would resolve a relative one against its own folder."""
     file_system, path = resolve(spark, location)

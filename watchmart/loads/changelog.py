@@ -14,12 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchmart.functions.columns import any_of
-from watchmart.operators.joins import fits_broadcast, lookup_join
+from watchmart.operators.joins import fits_broadcast
 from watchmart.operators.ranking import latest_versions
-from watchmart.sinks.run_log import RunLog
-
-# A log is merged into one folder after this many runs, so that reading it never means listing thousands.
-RUNS_PER_MERGE = 32
+from watchmart.sinks.run_log import RUNS_PER_MERGE, RunLog
 
 
 @dataclass(frozen=True)
@@ -29,7 +26,7 @@ class Tally:
     Attributes:
         versions: From delivered rows to their record id, followed by the columns that rank versions.
         amounts: From winning versions with a `weight` to rows of `keys` and signed amounts.
-        keys: The columns that the amounts are summed by.
+        keys: The columns that the amounts are summed by. Sums are looked up by the first.
     """
 
     versions: Callable[[DataFrame], DataFrame]
@@ -51,21 +48,22 @@ class WinnerLog:
     def apply(self, run: int, versions: DataFrame) -> DataFrame:
         """Take in the versions of a delivery, and return their stored `winner_changes`."""
         record_id = versions.columns[0]
-        if self._changes.folder_count(run - 1) >= self._runs_per_merge:
-            self._changes.merge(run - 1, latest_versions, bucket_by=record_id)
+        self._changes.merge(run - 1, latest_versions, record_id, self._runs_per_merge)
         changes = winner_changes(versions, self._rivals(run - 1, versions.select(record_id)))
         return self._changes.write(run, changes, bucket_by=None if fits_broadcast(versions) else record_id)
 
     def _rivals(self, through: int, ids: DataFrame) -> DataFrame | None:
-        """All versions that ever won for the delivered ids and for the null id. The greatest is the current one."""
+        """All versions that ever won for the delivered ids. The greatest is the current one."""
         if not self._changes.folder_count(through):
             return None
-        without_id = self._changes.read(through).where(F.isnull(ids.columns[0]))
-        return self._changes.read_matching(through, ids.distinct()).unionByName(without_id).drop("weight")
+        return self._changes.read_matching(through, ids.distinct()).drop("weight")
 
 
 class RunningTally:
-    """The sums of a `Tally` over the winning versions of everything delivered so far."""
+    """The sums of a `Tally` over the winning versions of everything delivered so far.
+
+    Large runs of amounts are bucketed by the first key, so looking up some of the sums never moves the others.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, tally: Tally, runs_per_merge: int = RUNS_PER_MERGE) -> None:
         self._tally = tally
@@ -75,16 +73,14 @@ class RunningTally:
 
     def apply(self, run: int, delivery: DataFrame) -> DataFrame:
         """Account for a delivery, and return the keys whose sums it moved, with the amounts they moved by."""
-        changes = self._winners.apply(run, self._tally.versions(delivery))
-        if self._amounts.folder_count(run - 1) >= self._runs_per_merge:
-            self._amounts.merge(run - 1, self._net)
-        return self._amounts.write(run, self._net(self._tally.amounts(changes)))
+        changes, lookup_key = self._winners.apply(run, self._tally.versions(delivery)), self._tally.keys[0]
+        self._amounts.merge(run - 1, self._net, lookup_key, self._runs_per_merge)
+        moved = self._net(self._tally.amounts(changes))
+        return self._amounts.write(run, moved, bucket_by=None if fits_broadcast(changes) else lookup_key)
 
     def totals(self, run: int, only: DataFrame | None = None) -> DataFrame:
-        """The sums as of a run, if asked for `only` some distinct values of some of the keys."""
-        amounts = self._amounts.read(run)
-        if only is not None:
-            amounts = lookup_join(amounts, only, only.columns, "left_semi", null_safe=True)
+        """The sums as of a run, if asked for `only` some distinct values of the first key."""
+        amounts = self._amounts.read(run) if only is None else self._amounts.read_matching(run, only)
         return self._net(amounts) if self._amounts.folder_count(run) > 1 else amounts
 
     def _net(self, amounts: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from watchmart.functions.keys import surrogate_key
 from watchmart.functions.periods import as_instant, instant
 from watchmart.loads.schema_drift import conform, evolved_fields
 from watchmart.operators.reshape import columns_except
-from watchmart.sinks.stored import StoredTable
+from watchmart.sinks.history_table import HistoryTable
 from watchmart.sources.schemas import INSTANT, TEXT, record
 
 VERSION_COLUMNS = record(valid_from=INSTANT, valid_to=INSTANT, scd_id=TEXT, is_deleted=BooleanType())
@@ -55,32 +55,38 @@ class Tracking:
 
 
 def take_snapshot(
-    target: StoredTable, source: DataFrame, tracking: Tracking, now: datetime | None = None, full_refresh: bool = False
+    target: HistoryTable, source: DataFrame, tracking: Tracking, now: datetime | None = None, full_refresh: bool = False
 ) -> None:
     """Bring a stored history up to date with the source's full current state. Repeating a run changes nothing.
 
-    Copies of a row count once. Rows that share a key but differ fail the run and leave the history as it was.
+    Only the open versions are joined and rewritten; the files of closed ones stay as they are. Copies of a row count
+    once. Rows that share a key but differ fail the run and leave the history as it was.
     """
+    _require_columns(source, tracking)
     if target.exists() and not full_refresh:
-        history = target.read().withColumnsRenamed({stored: name for name, stored in tracking.names.items()})
+        usual_names = {stored: name for name, stored in tracking.names.items()}
+        current, closed = (rows.withColumnsRenamed(usual_names) for rows in target.read_open_and_closed())
     else:
-        history = conform(source.limit(0), [*source.schema, *VERSION_COLUMNS])
-    target.replace(next_history(history, source, tracking, now).withColumnsRenamed(dict(tracking.names)))
+        current = closed = conform(source.limit(0), [*source.schema, *VERSION_COLUMNS])
+    renewed = _renew(current, closed, source, tracking, now).withColumnsRenamed(dict(tracking.names))
+    is_open = exact_column(tracking.names.get("valid_to", "valid_to")).eqNullSafe(_open_end(tracking))
+    target.advance(renewed, is_open, afresh=full_refresh)
 
 
-def next_history(history: DataFrame, source: DataFrame, tracking: Tracking, now: datetime | None) -> DataFrame:
-    """The history after one more run. Only open versions are joined; closed ones pass by without a shuffle."""
-    _require_columns(source, tracking)
-    stored = history.drop(*VERSION_COLUMNS.names).schema
+def _open_end(tracking: Tracking) -> Column:
+    return instant(tracking.open_until) if tracking.open_until else F.lit(None).cast("timestamp")
+
+
+def _renew(
+    current: DataFrame, closed: DataFrame, source: DataFrame, tracking: Tracking, now: datetime | None
+) -> DataFrame:
+    """The versions that were open, some of them closed now, and those that this run opens."""
+    stored = current.drop(*VERSION_COLUMNS.names).schema
     data = StructType(evolved_fields(stored, source.schema, "append_new_columns"))
     changed = _has_changed(tracking, source, added=columns_except(source, stored.names))
-    history = conform(history, [*data, *VERSION_COLUMNS])
-
-    open_end = instant(tracking.open_until) if tracking.open_until else F.lit(None).cast("timestamp")
-    is_open = F.col("valid_to").isNull() | F.col("valid_to").eqNullSafe(open_end)
-    closed = history.where(~is_open)
-    pairs = _pair_up(history.where(is_open), closed, conform(source, data), tracking)
+    pairs = _pair_up(conform(current, [*data, *VERSION_COLUMNS]), closed, conform(source, data), tracking)
 
+    open_end = _open_end(tracking)
     old, new = F.col("old"), F.col("new")
     appears = new.isNotNull() & (old.isNull() | old["is_deleted"] | changed)
     vanishes = new.isNull() & ~old["is_deleted"] & F.lit(tracking.deletes != "ignore")
@@ -102,8 +108,7 @@ def next_history(history: DataFrame, source: DataFrame, tracking: Tracking, now:
         old.withField("valid_to", F.when(appears | vanishes, moment).otherwise(open_end)),
         F.when(appears | (vanishes & F.lit(tracking.deletes == "new_record")), opened),
     )
-    renewed = pairs.select(F.explode(versions).alias("version")).where("version IS NOT NULL").select("version.*")
-    return renewed.unionByName(closed)
+    return pairs.select(F.explode(versions).alias("version")).where("version IS NOT NULL").select("version.*")
 
 
 def _require_columns(source: DataFrame, tracking: Tracking) -> None:

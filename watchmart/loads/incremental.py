@@ -1,28 +1,31 @@
 """Row-level loads. The first batch creates the target, and so does a `full_refresh`.
 
 A batch whose columns differ from the target's is handled by `on_schema_change`; see `evolved_fields`. A merge or
-a delete-and-insert writes the next state beside the current one, so a run that stops half-way changes nothing
-and can simply be repeated.
+a delete-and-insert writes the next state beside the current one, so a run that fails while writing changes nothing
+and can simply be repeated. Of a `PartitionedTable` they rewrite only the partitions that the batch touches, which is
+the layout to choose for a large target. A `StoredTable` is rewritten whole, and switches to its new rows in one step.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchmart.functions.columns import all_of, exact_column
 from watchmart.loads.schema_drift import align
-from watchmart.operators.joins import fits_broadcast, lookup_join
+from watchmart.operators.joins import lookup_join
 from watchmart.operators.reshape import columns_except
 from watchmart.operators.unions import stack
+from watchmart.sinks.partitioned import PartitionedTable
 from watchmart.sinks.stored import StoredTable
+from watchmart.workspace import materialize, scratch_scope
 
+Target = StoredTable | PartitionedTable
 
-def load_append(
-    target: StoredTable, batch: DataFrame, on_schema_change: str = "fail", full_refresh: bool = False
-) -> None:
+
+def load_append(target: Target, batch: DataFrame, on_schema_change: str = "fail", full_refresh: bool = False) -> None:
     """Add every row of the batch.
 
     Stored files stay untouched, even for a new column, which they read as null. Only dropping or retyping a column
@@ -32,29 +35,31 @@ def load_append(
         target.replace(batch)
         return
     stored = target.read()
-    current, batch = align(stored, batch, on_schema_change)
+    current, aligned = align(stored, _as_stored(target, batch), on_schema_change)
     if set(stored.dtypes) <= set(current.dtypes):
-        target.append(batch)
+        target.append(aligned)
     else:
-        target.replace(current.union(batch))
+        _rewrite(target, batch, (), "true", on_schema_change, lambda old, new: old.union(new))
 
 
 def load_merge(
-    target: StoredTable,
+    target: Target,
     batch: DataFrame,
     key: Sequence[str],
     update_columns: Sequence[str] = (),
     exclude_columns: Sequence[str] = (),
     target_where: str = "true",
     batch_where: str = "true",
+    match_where: str = "true",
     on_schema_change: str = "fail",
     full_refresh: bool = False,
 ) -> None:
     """Upsert: batch rows update the target rows they match, nulls included, and are inserted otherwise.
 
-    Rows match if their keys are equal and not null, and each meets the SQL condition of its side. Without a key
-    nothing matches. An update sets `update_columns`, or else all but `exclude_columns`. If two batch rows match
-    one target row, the load fails and changes nothing.
+    Rows match if their keys are equal and not null, each meets the SQL condition of its side, and together they meet
+    `match_where`, such as `batch.edited_at > target.edited_at`. Without a key nothing matches. An update sets
+    `update_columns`, or else all but `exclude_columns`. If two batch rows compete for a key that the target has, the
+    load fails and changes nothing.
     """
     if update_columns and exclude_columns:
         raise ValueError("give columns to update or columns to exclude, not both")
@@ -64,21 +69,20 @@ def load_merge(
         load_append(target, batch, on_schema_change, full_refresh)
         return
     updated = {name.lower() for name in update_columns or columns_except(batch, exclude_columns)}
-    current, batch = align(target.read(), batch, on_schema_change)
+    if isinstance(target, PartitionedTable) and (target.partitioning.source or "").lower() in updated:
+        updated.add(target.column.lower())
 
-    # Rows that cannot match bypass the join, which spares them the shuffle and keeps null keys from piling up.
-    old_can_match, new_can_match = _can_match(key, target_where), _can_match(key, batch_where)
-    old, new = current.where(old_can_match), batch.where(new_can_match)
-    bypassing = [current.where(~old_can_match), batch.where(~new_can_match)]
-    if fits_broadcast(keys := new.select(*key)) and not fits_broadcast(old):
-        # A full join cannot broadcast, so a small batch first picks out the few target rows that it needs.
-        bypassing.append(lookup_join(old, keys, key, "left_anti"))
-        old = lookup_join(old, keys, key, "left_semi")
-    target.replace(stack([_upsert(old, new, key, updated), *bypassing]))
+    def merged(old: DataFrame, new: DataFrame) -> DataFrame:
+        # Rows that cannot match bypass the join, which spares them the shuffle and keeps null keys from piling up.
+        old_can_match, new_can_match = _can_match(key, target_where), _can_match(key, batch_where)
+        upserted = _upsert(old.where(old_can_match), new.where(new_can_match), key, updated, match_where)
+        return stack([upserted, old.where(~old_can_match), new.where(~new_can_match)])
+
+    _rewrite(target, batch, key, target_where, on_schema_change, merged)
 
 
 def load_delete_insert(
-    target: StoredTable,
+    target: Target,
     batch: DataFrame,
     key: Sequence[str],
     target_where: str = "true",
@@ -89,33 +93,64 @@ def load_delete_insert(
     if full_refresh or not key or not target.exists():
         load_append(target, batch, on_schema_change, full_refresh)
         return
-    current, batch = align(target.read(), batch, on_schema_change)
-    can_match = _can_match(key, target_where)
-    survivors = lookup_join(current.where(can_match), batch.select(*key).distinct(), key, "left_anti")
-    target.replace(stack([survivors, current.where(~can_match), batch]))
 
+    def replaced(old: DataFrame, new: DataFrame) -> DataFrame:
+        can_match = _can_match(key, target_where)
+        survivors = lookup_join(old.where(can_match), new.select(*key).distinct(), key, "left_anti")
+        return stack([survivors, old.where(~can_match), new])
+
+    _rewrite(target, batch, key, target_where, on_schema_change, replaced)
 
-def replace_keys(target: StoredTable, keys: DataFrame, rows: DataFrame) -> None:
-    """Make `rows` the only rows of the given distinct keys. A key without rows leaves the target."""
-    if target.exists():
-        rows = rows.unionByName(lookup_join(target.read(), keys, keys.columns, "left_anti", null_safe=True))
-    target.replace(rows)
+
+def with_keys_replaced(stored: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """Stored rows with `rows` as the only ones of the given distinct keys. A key without rows leaves."""
+    return rows.unionByName(lookup_join(stored, keys, keys.columns, "left_anti", null_safe=True))
+
+
+def _as_stored(target: Target, batch: DataFrame) -> DataFrame:
+    return target.partitioning.assign(batch) if isinstance(target, PartitionedTable) else batch
+
+
+@scratch_scope()
+def _rewrite(
+    target: Target,
+    batch: DataFrame,
+    key: Sequence[str],
+    target_where: str,
+    on_schema_change: str,
+    next_state: Callable[[DataFrame, DataFrame], DataFrame],
+) -> None:
+    stored = target.read()
+    current, batch = align(stored, _as_stored(target, batch), on_schema_change)
+    # The batch is read several times, and its real size decides how it is joined.
+    batch = materialize(batch, "batch")
+    if isinstance(target, StoredTable):
+        target.replace(next_state(current, batch))
+        return
+    affected = current
+    if current.dtypes == stored.dtypes:
+        candidates = current.where(_can_match(key, target_where))
+        affected = lookup_join(candidates, batch.select(*key).distinct(), key, "left_semi")
+    touched = target.partitions_of(affected.union(batch))
+    target.restate(next_state(current.where(target.is_among(touched)), batch), touched)
 
 
 def _can_match(key: Sequence[str], condition: str) -> Column:
-    return all_of(F.col(name).isNotNull() for name in key) & F.expr(condition).eqNullSafe(True)
+    return all_of(F.col(name).isNotNull() for name in key) & F.expr(condition) & F.expr(condition).isNotNull()
 
 
-def _upsert(old: DataFrame, new: DataFrame, key: Sequence[str], updated: set[str]) -> DataFrame:
+def _upsert(old: DataFrame, new: DataFrame, key: Sequence[str], updated: set[str], match_where: str) -> DataFrame:
+    """The batch is reduced to one row per key before the join, so a key may be hot on either side."""
     row = F.struct(*map(exact_column, old.columns))
-    # The window shares its shuffle and sort with the join, so looking for rivals costs no further pass.
-    rivals = F.count("*").over(Window.partitionBy(*key)) - 1
-    offered = new.select(*key, row.alias("_new"), rivals.alias("_rivals"))
-    pairs = old.select(*key, row.alias("_old")).join(offered, list(key), "full")
-
+    offered = new.groupBy(*key).agg(F.first(row).alias("_new"), F.count("*").alias("_offers"))
+    joined = lookup_join(old.select(*key, row.alias("_old")), offered, key, "left")
     complaint = F.concat(F.lit("more than one batch row matches the key "), F.to_json(F.struct(*key)))
-    is_ambiguous = F.col("_old").isNotNull() & (F.col("_rivals") > 0)
-    checked = pairs.where(F.when(is_ambiguous, F.raise_error(complaint)).otherwise(True))
-    # Whole rows are coalesced, not single values, so that an update can set a value to null.
-    new_first, old_first = F.coalesce("_new", "_old"), F.coalesce("_old", "_new")
-    return checked.select(*((new_first if c.lower() in updated else old_first)[c].alias(c) for c in old.columns))
+    only_offer = F.when(F.col("_offers") > 1, F.raise_error(complaint)).otherwise(F.col("_new"))
+    pairs = joined.select(F.col("_old").alias("target"), only_offer.alias("batch"))
+
+    target, batch = F.col("target"), F.col("batch")
+    matches = batch.isNotNull() & F.expr(match_where)
+    matched_keys = pairs.where(matches).select(*(target[name].alias(name) for name in key)).distinct()
+    latest = F.when(matches, batch).otherwise(target)
+    kept = pairs.select(*((latest if name.lower() in updated else target)[name].alias(name) for name in old.columns))
+    return kept.unionByName(lookup_join(new, materialize(matched_keys, "matched"), key, "left_anti"))

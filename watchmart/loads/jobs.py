@@ -5,7 +5,6 @@ Each returns its final target. Targets are written to `folder`, by default a scr
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 
@@ -13,20 +12,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchmart.functions.day_masks import month_of
-from watchmart.functions.periods import instant, utc_day
+from watchmart.functions.periods import MICROS_IN, instant
 from watchmart.loads.history import Tracking, take_snapshot
 from watchmart.loads.incremental import load_append, load_delete_insert, load_merge
 from watchmart.loads.time_slices import load_since_mark, load_time_batches
 from watchmart.models.staging import Staging
 from watchmart.operators.literals import values_of
 from watchmart.operators.unions import stack
-from watchmart.sinks.partitioned import PartitionedTable, by_day, by_time
+from watchmart.sinks.history_table import HistoryTable
+from watchmart.sinks.partitioned import PartitionedTable, by_day, by_time, by_value
 from watchmart.sinks.stored import StoredTable
-from watchmart.sources.schemas import VIEW_TABLES
+from watchmart.sources.schemas import VIEW_TABLES, WHOLE
 from watchmart.sources.tables import export_times, read_sessions, read_table
-from watchmart.workspace import in_parallel, materialize, scratch_folder
+from watchmart.workspace import in_parallel, materialize, scratch_folder, scratch_scope
 
 CONTRACT_VERSION = ("contract", "user_id", "mac", "plan_name", "valid_from", "valid_to")
+NEW_PERIOD = (
+    "contract",
+    "exported_at AS first_seen_at",
+    "exported_at AS last_seen_at",
+    "user_id",
+    "plan_name AS first_plan",
+    "plan_name",
+)
+DAY = MICROS_IN["day"]
 BY_EDIT_TIME = Tracking(["contract"], updated_at="updated_at")
 BY_OWNER_AND_PLAN = Tracking(["contract"], check=["user_id", "plan_name"])
 
@@ -49,15 +58,37 @@ def load_append_searches(spark: SparkSession, data_dir: str, folder: str | None
 def load_merge_contracts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The last known state of every contract ever exported, with the time of the export that first held it."""
     exports = read_table(spark, data_dir, "contract_exports")
-    target = StoredTable(spark, folder or scratch_folder(spark, "current-contracts"))
+    months = by_time("exported_at", "month")
+    target = PartitionedTable(spark, folder or scratch_folder(spark, "current-contracts"), months)
     for number, (_exported_at, export) in enumerate(_each_export(exports)):
         load_merge(target, export.distinct(), ["contract"], exclude_columns=["exported_at"], full_refresh=number == 0)
-    return target.read_or_empty(exports)
+    return target.read().select(*exports.columns)
+
+
+def load_subscription_periods(
+    spark: SparkSession, data_dir: str, folder: str | None = None, lapse_days: int = 45
+) -> DataFrame:
+    """Each contract's uninterrupted billing periods. More than `lapse_days` without an export end a period.
+
+    The target is partitioned by the month in which a period was last seen, so lapsed ones are not rewritten.
+    """
+    months = by_time("last_seen_at", "month")
+    target = PartitionedTable(spark, folder or scratch_folder(spark, "subscription-periods"), months)
+    for number, (_exported_at, export) in enumerate(_each_export(read_table(spark, data_dir, "contract_exports"))):
+        load_merge(
+            target,
+            export.selectExpr(*NEW_PERIOD).distinct(),
+            ["contract"],
+            exclude_columns=["first_seen_at", "first_plan"],
+            match_where=f"unix_micros(batch.last_seen_at) - unix_micros(target.last_seen_at) <= {lapse_days * DAY}",
+            full_refresh=number == 0,
+        )
+    return target.read().drop(months.column)
 
 
 def load_delete_insert_views(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """For each user and title, the rows of the latest monthly report that names both."""
-    target = StoredTable(spark, folder or scratch_folder(spark, "latest-views"))
+    target = PartitionedTable(spark, folder or scratch_folder(spark, "latest-views"), by_value("report_month", WHOLE))
     for number, (month, table) in enumerate(VIEW_TABLES.items()):
         report = read_table(spark, data_dir, table).withColumn("report_month", F.lit(month).cast("long"))
         load_delete_insert(target, report, ["user_id", "contentname"], full_refresh=number == 0)
@@ -110,11 +141,13 @@ def load_sessions_since_mark(
 def load_daily_search_batches(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Backfill the searches and searching users per day and platform."""
     cleaned = Staging.of_folder(spark, data_dir).searches(through="platform")
-    # Which version of a search wins depends on the whole log, so it is cleaned once for all batches.
-    searches = materialize(cleaned.select("datetime", "user_id", "platform"), "searches")
     target = PartitionedTable(spark, folder or scratch_folder(spark, "daily-searches"), by_day("search_date"))
-    for first, last in SEARCH_BACKFILL_RUNS:
-        load_time_batches(target, searches, "datetime", _summarize_days, first, last)
+    with scratch_scope():
+        # Which version of a search wins depends on the whole log. It is cleaned once, and each batch reads one day.
+        searches = PartitionedTable(spark, scratch_folder(spark, "searches"), by_time("datetime", "day", "search_date"))
+        searches.replace(cleaned.select("datetime", "user_id", "platform"))
+        for first, last in SEARCH_BACKFILL_RUNS:
+            load_time_batches(target, searches.read(), "search_date", _summarize_day, first, last)
     return target.read().select("search_date", "platform", "searches", "users")
 
 
@@ -142,18 +175,18 @@ def snapshot_with_deletes(spark: SparkSession, data_dir: str, folder: str | None
 def _contract_history(spark: SparkSession, data_dir: str, tracking: Tracking, folder: str | None = None) -> DataFrame:
     """Rebuild a history of contracts, taking one snapshot per billing export."""
     exports = read_table(spark, data_dir, "contract_exports")
-    target = StoredTable(spark, folder or scratch_folder(spark, "contract-history"))
-    runs = list(_each_export(exports)) or [(None, exports)]
-    for number, (exported_at, export) in enumerate(runs):
+    target = HistoryTable(spark, folder or scratch_folder(spark, "contract-history"))
+    for number, (exported_at, export) in enumerate(_each_export(exports)):
         take_snapshot(target, export.drop("exported_at"), tracking, exported_at, full_refresh=number == 0)
     return target.read()
 
 
-def _each_export(exports: DataFrame) -> Iterator[tuple[datetime, DataFrame]]:
-    for exported_at in export_times(exports):
-        yield exported_at, exports.where(F.col("exported_at") == instant(exported_at))
+def _each_export(exports: DataFrame) -> list[tuple[datetime | None, DataFrame]]:
+    """The time and rows of each export. Without any there is one empty run, which still creates the target."""
+    runs = [(time, exports.where(F.col("exported_at") == instant(time))) for time in export_times(exports)]
+    return runs or [(None, exports)]
 
 
-def _summarize_days(searches: DataFrame) -> DataFrame:
-    days = searches.groupBy(utc_day("datetime").alias("search_date"), "platform")
-    return days.agg(F.count("*").alias("searches"), F.count_distinct("user_id").alias("users"))
+def _summarize_day(searches: DataFrame) -> DataFrame:
+    platforms = searches.groupBy("search_date", "platform")
+    return platforms.agg(F.count("*").alias("searches"), F.count_distinct("user_id").alias("users"))

@@ -3,30 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
-from watchmart.functions.periods import add_periods, as_instant, instant, period_start
-from watchmart.operators.literals import evaluate
+from watchmart.functions.periods import add_periods, instant, period_start, utc_day
+from watchmart.operators.literals import evaluate, values_of
 from watchmart.operators.series import date_spine
 from watchmart.sinks.partitioned import PartitionedTable, partition_start, time_partition
+from watchmart.workspace import in_parallel
 
 
 def load_since_mark(target: PartitionedTable, source: DataFrame, time_column: str) -> None:
     """Reload the target from its newest partition on, which may have been incomplete; everything if it is empty.
 
-    Earlier partitions stay untouched, so late rows that belong to them stay out, as do rows without a time.
+    Earlier partitions are neither read nor touched, so late rows that belong to them stay out, as do rows without a
+    time.
     """
-    grain = _grain_of(target)
-    moment = as_instant(source, time_column)
-    mark = target.read().agg(F.max(target.column)).first()[0] if target.has_partitions() else None
+    grain, mark = _grain_of(target), target.newest_partition()
     if mark is None:
-        target.replace_present(source.where(moment.isNotNull()))
+        target.replace_present(source.where(F.col(time_column).isNotNull()))
     else:
+        start = partition_start(F.lit(mark).cast(target.partitioning.data_type), grain)
         # Later partitions are new, but the marked one must go even if the source no longer has rows for it.
-        target.replace_present(source.where(moment >= partition_start(F.lit(mark), grain)), also=[mark])
+        target.replace_present(rows_between(source, time_column, start), also=[mark])
 
 
 def load_time_batches(
@@ -37,27 +39,40 @@ def load_time_batches(
     first: date,
     last: date,
     batch_size: str = "day",
-    batches_per_write: int = 62,
 ) -> None:
     """Backfill the periods from that of `first` to that of `last`, each from its own source rows only.
 
-    Every period replaces its partition, with nothing if it has no rows, so periods can be replayed in any
-    order. `transform` must treat periods independently, which it does if it groups by them. Several then share
-    one scan and one write; a stop loses at most the `batches_per_write` that were under way.
+    Every period is transformed and committed by itself, several side by side. It replaces its partition, with nothing
+    if it has no rows, so periods can be replayed in any order. One that fails keeps its old rows and does not stop the
+    others; its error is raised when all have ended.
     """
     if batch_size != _grain_of(target):
         raise ValueError(f"batches of one {batch_size} do not fit partitions of one {_grain_of(target)}")
-    if batches_per_write < 1:
-        raise ValueError("a write takes at least one batch")
-    start = evaluate(target.spark, period_start(instant(first), batch_size))
-    periods = date_spine(target.spark, batch_size, start, last, inclusive=True).toDF("start")
-    partitions = sorted(row[0] for row in periods.select(time_partition(F.col("start"), batch_size)).collect())
-
-    moment = as_instant(source, time_column)
-    for offset in range(0, len(partitions), batches_per_write):
-        batch = partitions[offset : offset + batches_per_write]
-        opening, closing = (add_periods(instant(start), batch_size, n) for n in (offset, offset + len(batch)))
-        target.replace_present(transform(source.where((moment >= opening) & (moment < closing))), also=batch)
+    opening = evaluate(target.spark, period_start(instant(first), batch_size))
+    periods = date_spine(target.spark, batch_size, opening, last, inclusive=True).toDF("start")
+    partitions = periods.select(time_partition(F.col("start"), batch_size))
+
+    def load(period: tuple[datetime, object]) -> None:
+        start, partition = instant(period[0]), period[1]
+        rows = rows_between(source, time_column, start, add_periods(start, batch_size, 1))
+        target.replace_partition(partition, transform(rows))
+
+    in_parallel(target.spark, load, zip(sorted(values_of(periods)), sorted(values_of(partitions))))
+
+
+def rows_between(rows: DataFrame, time_column: str, start: Column, end: Column | None = None) -> DataFrame:
+    """The rows from one instant up to another. A date stands for its midnight.
+
+    The bounds are converted rather than the column, so that the range prunes partitions and files.
+    """
+
+    def bound(moment: Column) -> Column:
+        if not isinstance(rows.schema[time_column].dataType, DateType):
+            return moment
+        return F.date_add(utc_day(add_periods(moment, "microsecond", -1)), 1)
+
+    later = rows.where(F.col(time_column) >= bound(start))
+    return later if end is None else later.where(F.col(time_column) < bound(end))
 
 
 def _grain_of(target: PartitionedTable) -> str:

@@ -31,16 +31,20 @@ def balance_changes(changes: DataFrame, run: int) -> DataFrame:
     return balances.withColumn("run", F.lit(run).cast("long"))
 
 
+def latest_balances(balances: DataFrame) -> DataFrame:
+    return balances.groupBy("contract").agg(F.max_by(F.struct("*"), "run").alias("latest")).select("latest.*")
+
+
 def add_balances(balances: DataFrame, changes: DataFrame) -> DataFrame:
-    """Add a run's changes. A balance records the last run it holds, so adding the same run again changes nothing."""
-    pairs = balances.selectExpr("contract", "struct(*) AS old").join(
-        changes.selectExpr("contract", "struct(*) AS new"), "contract", "full"
+    """The new balances of the contracts that a run changes."""
+    pairs = changes.selectExpr("contract", "struct(*) AS new").join(
+        balances.selectExpr("contract", "struct(*) AS old"), "contract", "left"
     )
-    return pairs.withColumn("new", F.expr("if(old.run >= new.run, NULL, new)")).selectExpr(
+    return pairs.selectExpr(
         "contract",
         "map_zip_with(nvl(old.days, map()), nvl(new.days, map()), (day, a, b) -> nvl(a, 0) + nvl(b, 0)) AS days",
         *(f"nvl(old.{name}, 0) + nvl(new.{name}, 0) AS {name}" for name in _SUMS),
-        "greatest(old.run, new.run) AS run",
+        "new.run",
     )
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+MAX_COLLECTED_VALUES = 100_000
+
 
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence[object]], schema: str) -> DataFrame:
     """A handful of rows, such as one per job or per column. Passed as Arrow, they start no Python workers."""
@@ -21,7 +23,9 @@ def literal_rows(spark: SparkSession, rows: Sequence[Sequence[object]], schema:
 
 def values_of(rows: DataFrame) -> list:
     """The values of a short one-column table. Unlike `collect`, this gives timestamps with their zone."""
-    values = (row[0] for row in rows.collect())
+    values = [row[0] for row in rows.take(MAX_COLLECTED_VALUES + 1)]
+    if len(values) > MAX_COLLECTED_VALUES:
+        raise ValueError(f"{rows.columns[0]} has more than {MAX_COLLECTED_VALUES} values, too many to collect")
     return [value.astimezone(timezone.utc) if isinstance(value, datetime) else value for value in values]
 
 

@@ -14,13 +14,13 @@ from watchmart.models import staging, tallies
 from watchmart.models.customers import Rollups, customer_360
 from watchmart.models.search import keyword_dimension
 from watchmart.models.views import merge_view_rollups, view_rollup
-from watchmart.operators.joins import lookup_join
+from watchmart.operators.joins import fits_broadcast, lookup_join
 from watchmart.operators.unions import count_on_both_sides, stack
 from watchmart.settings import DEFAULT_SETTINGS, ReportSettings
-from watchmart.sinks.run_log import RunLog
+from watchmart.sinks.run_log import RUNS_PER_MERGE, RunLog
 from watchmart.sinks.stored import StoredTable
 from watchmart.sources.schemas import VIEW_TABLES
-from watchmart.workspace import in_parallel, materialize
+from watchmart.workspace import in_parallel, materialize, scratch_scope
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
@@ -53,6 +53,7 @@ class IncrementalCustomerMart:
             "log_content": RunningTally(spark, f"{self._state}/log_content", tallies.CONTENT_BY_DAY),
         }
 
+    @scratch_scope()
     def apply(self, run: int, arrivals: Mapping[str, DataFrame]) -> DataFrame:
         """Take in bronze rows by table name, and return the mart with each row's `change_kind` in this run.
 
@@ -105,7 +106,9 @@ class IncrementalCustomerMart:
         if source in REGISTERS:
             return self._registers[source].write(run, REGISTERS[source](arrivals[source]))
         reports = {month: arrivals[table] for month, table in VIEW_TABLES.items() if table in arrivals}
-        return self._views.write(run, view_rollup(staging.stack_monthly_views(reports)))
+        self._views.merge(run - 1, merge_view_rollups, "user_id", RUNS_PER_MERGE)
+        views = staging.stack_monthly_views(reports)
+        return self._views.write(run, view_rollup(views), bucket_by=None if fits_broadcast(views) else "user_id")
 
     def _register(self, table: str, run: int) -> DataFrame:
         return self._registers[table].read_latest(run)
@@ -131,7 +134,7 @@ class IncrementalCustomerMart:
             self._register("keyword_mapping", run),
             tallies.search_months_of(self._logs["log_search"].totals(run, users)),
             tallies.content_months_of(self._logs["log_content"].totals(run, owned)),
-            merge_view_rollups(_of_users(self._views.read(run), users)),
+            merge_view_rollups(self._views.read(run) if users is None else self._views.read_matching(run, users)),
         )
         return customer_360(rollups.materialized(), self.settings)
 

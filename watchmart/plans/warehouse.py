@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchmart import folders
 from watchmart.models import activity, content, customers, search, views
 from watchmart.models.staging import Staging
 from watchmart.operators.literals import literal_rows
@@ -16,7 +17,7 @@ from watchmart.settings import DEFAULT_SETTINGS, ReportSettings
 from watchmart.sinks.publish import name_table, publish_view
 from watchmart.sinks.stored import StoredTable
 from watchmart.sources.schemas import VIEW_TABLES
-from watchmart.workspace import in_parallel
+from watchmart.workspace import in_parallel, scratch_scope
 
 
 class Selection(NamedTuple):
@@ -69,7 +70,7 @@ BACKING_SCHEMA = "model_store"
 
 
 class Warehouse:
-    """The models under one folder, as `<folder>/<layer>/<model>`.
+    """The models under one folder, as `<folder>/version-<n>/<layer>/<model>`. A build counts once it is whole.
 
     Models that cost a shuffle are stored, even those published as views. A view that deduplicated a log would do
     so again for every reader, and the customer mart alone reads each log several times.
@@ -78,11 +79,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        self._tables = {
-            model: StoredTable(spark, f"{folder}/{layer}/{model}")
-            for model, layer in LAYER_OF.items()
-            if model not in SELECTIONS
-        }
+        self._builds = StoredTable(spark, folder)
+        self._by_build: dict[str, dict[str, StoredTable]] = {}
 
     def build(
         self, staging: Staging, settings: ReportSettings = DEFAULT_SETTINGS, only: Collection[str] | None = None
@@ -90,7 +88,43 @@ class Warehouse:
         """Store the staging models, and then all others or `only` some. Published names still show the old rows."""
         if unknown := set(only or ()) - LAYER_OF.keys():
             raise ValueError(f"there are no models {sorted(unknown)}")
-        contracts, registrations, keyword_map, searches, content_logs, monthly_views = self._store(
+        with self._builds.next_version() as location, scratch_scope():
+            self._build(location, staging, settings, only)
+            folders.mark(self.spark, f"{location}/_SUCCESS")
+
+    def read(self, model: str) -> DataFrame:
+        """The latest build of a model, whether or not it is published."""
+        if model in SELECTIONS:
+            base, columns, where = SELECTIONS[model]
+            return self.read(base).where(where).selectExpr(*columns)
+        return self._latest()[model].read()
+
+    def publish(self) -> None:
+        """Point `<layer>.<model>` to the latest build: a table for each mart, a view for every other model."""
+        tables = self._latest()
+        if missing := [model for model, table in tables.items() if not table.exists()]:
+            raise FileNotFoundError(f"{missing} have not been built in {self.folder}")
+        in_parallel(self.spark, lambda model: self._publish_stored(model, tables[model]), tables)
+        in_parallel(self.spark, self._publish_selection, SELECTIONS)
+
+    def inventory(self) -> DataFrame:
+        """Layer, kind and number of rows of every model, as read under its published name."""
+        listed = [(model, layer, "table" if layer == "marts" else "view") for model, layer in LAYER_OF.items()]
+
+        def tagged(model: str) -> DataFrame:
+            return self.spark.table(_catalog_name(model)).select(F.lit(model).alias("model"))
+
+        counts = dict(stack(in_parallel(self.spark, tagged, LAYER_OF)).groupBy("model").count().collect())
+        rows = [(*entry, counts.get(entry[0], 0)) for entry in listed]
+        return literal_rows(self.spark, rows, "model string, layer string, kind string, row_count bigint")
+
+    def _build(self, location: str, staging: Staging, settings: ReportSettings, only: Collection[str] | None) -> None:
+        tables = self._tables_in(location)
+
+        def store(models: Mapping[str, DataFrame]) -> list[DataFrame]:
+            return in_parallel(self.spark, lambda model: tables[model].replace(models[model]), models)
+
+        contracts, registrations, keyword_map, searches, content_logs, monthly_views = store(
             {
                 "clean_contracts": staging.contracts(),
                 "clean_registrations": staging.registrations(),
@@ -114,41 +148,24 @@ class Warehouse:
             "monthly_top_search": search.monthly_top_search(rollups.search_months),
             "view_summary": views.view_summary(rollups.views),
         }
-        self._store({model: rows for model, rows in derived.items() if only is None or model in only})
-
-    def read(self, model: str) -> DataFrame:
-        """The latest build of a model, whether or not it is published."""
-        if model in SELECTIONS:
-            base, columns, where = SELECTIONS[model]
-            return self.read(base).where(where).selectExpr(*columns)
-        return self._tables[model].read()
+        store({model: rows for model, rows in derived.items() if only is None or model in only})
 
-    def publish(self) -> None:
-        """Point `<layer>.<model>` to the latest build: a table for each mart, a view for every other model."""
-        if missing := [model for model, table in self._tables.items() if not table.exists()]:
-            raise FileNotFoundError(f"{missing} have not been built in {self.folder}")
-        in_parallel(self.spark, self._publish_stored, self._tables)
-        in_parallel(self.spark, self._publish_selection, SELECTIONS)
-
-    def inventory(self) -> DataFrame:
-        """Layer, kind and number of rows of every model, as read under its published name."""
-        listed = [(model, layer, "table" if layer == "marts" else "view") for model, layer in LAYER_OF.items()]
-
-        def tagged(model: str) -> DataFrame:
-            return self.spark.table(_catalog_name(model)).select(F.lit(model).alias("model"))
-
-        counts = dict(stack(in_parallel(self.spark, tagged, LAYER_OF)).groupBy("model").count().collect())
-        rows = [(*entry, counts.get(entry[0], 0)) for entry in listed]
-        return literal_rows(self.spark, rows, "model string, layer string, kind string, row_count bigint")
+    def _latest(self) -> dict[str, StoredTable]:
+        if (location := self._builds.location()) is None:
+            raise FileNotFoundError(f"nothing has been built in {self.folder}")
+        return self._tables_in(location)
 
-    def _store(self, models: Mapping[str, DataFrame]) -> list[DataFrame]:
-        return in_parallel(self.spark, lambda model: self._tables[model].replace(models[model]), models)
+    def _tables_in(self, build: str) -> dict[str, StoredTable]:
+        if build not in self._by_build:
+            stored = (model for model in LAYER_OF if model not in SELECTIONS)
+            self._by_build[build] = {m: StoredTable(self.spark, f"{build}/{LAYER_OF[m]}/{m}") for m in stored}
+        return self._by_build[build]
 
-    def _publish_stored(self, model: str) -> None:
+    def _publish_stored(self, model: str, table: StoredTable) -> None:
         if LAYER_OF[model] == "marts":
-            name_table(self._tables[model], _catalog_name(model))
+            name_table(table, _catalog_name(model))
         else:
-            name_table(self._tables[model], f"{BACKING_SCHEMA}.{model}")
+            name_table(table, f"{BACKING_SCHEMA}.{model}")
             publish_view(self.spark, _catalog_name(model), f"SELECT * FROM {BACKING_SCHEMA}.{model}")
 
     def _publish_selection(self, model: str) -> None:

@@ -22,10 +22,11 @@ _MARKER = "_buckets"
 
 
 def write_bucketed(rows: DataFrame, folder: str, column: str) -> None:
-    """Replace a folder, with one bucket per shuffle partition. Rows just grouped by `column` are already in place."""
+    """Replace a folder, with one bucket, and one file, per shuffle partition."""
     spark, buckets = rows.sparkSession, shuffle_width(rows.sparkSession)
+    writer = rows.repartition(buckets, column).write.bucketBy(buckets, column)
     with _borrowed_name(spark) as name:
-        rows.write.bucketBy(buckets, column).saveAsTable(name, "parquet", "overwrite", path=folder, **MARK_SUCCESS)
+        writer.saveAsTable(name, "parquet", "overwrite", path=folder, **MARK_SUCCESS)
     folders.mark(spark, folders.numbered_child(folder, _MARKER, buckets))
 
 

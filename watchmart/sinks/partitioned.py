@@ -12,8 +12,9 @@ from pyspark.sql.types import DataType, DateType, LongType, StringType, StructTy
 
 from watchmart import folders
 from watchmart.functions.periods import add_periods, as_instant, midnight, period_number, period_start, utc_day
+from watchmart.operators.literals import values_of
 from watchmart.sinks.stored import own_work_folder
-from watchmart.workspace import in_parallel, materialize
+from watchmart.workspace import in_parallel, materialize, scratch_scope
 
 TIME_GRAINS = ("hour", "day", "month", "year")
 OUT_OF_RANGE = "outside"
@@ -24,11 +25,12 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Partitioning:
-    """The partition column, how to compute it for given rows and, for time partitions, the period they cover."""
+    """The partition column, how to compute it from which `source` column and, for times, the period it covers."""
 
     column: str
     data_type: DataType
     value: Callable[[DataFrame], Column]
+    source: str | None
     grain: str | None = None
 
     def assign(self, rows: DataFrame) -> DataFrame:
@@ -61,12 +63,17 @@ def by_time(source: str | None, grain: str = "day", column: str | None = None) -
         return time_partition(as_instant(rows, source) if source else F.current_timestamp(), grain)
 
     data_type = LongType() if grain == "hour" else DateType()
-    return Partitioning(column or f"{source or 'load'}_{grain}", data_type, value, grain)
+    return Partitioning(column or f"{source or 'load'}_{grain}", data_type, value, source, grain)
 
 
 def by_day(column: str) -> Partitioning:
     """Partition by a date column as it is."""
-    return Partitioning(column, DateType(), lambda _rows: F.col(column), "day")
+    return Partitioning(column, DateType(), lambda _rows: F.col(column), column, "day")
+
+
+def by_value(column: str, data_type: DataType) -> Partitioning:
+    """Partition by a column with few distinct values."""
+    return Partitioning(column, data_type, lambda _rows: F.col(column), column)
 
 
 def by_range(source: str, start: int, end: int, step: int) -> Partitioning:
@@ -79,33 +86,53 @@ def by_range(source: str, start: int, end: int, step: int) -> Partitioning:
         lower_bound = (number - F.pmod(number - start, F.lit(step))).cast("string")
         return F.when((number < start) | (number >= end), OUT_OF_RANGE).otherwise(lower_bound)
 
-    return Partitioning(f"{source}_range", StringType(), value)
+    return Partitioning(f"{source}_range", StringType(), value, source)
 
 
 class PartitionedTable:
     """A partitioned Parquet folder with a single writer.
 
     A large partition is written by many tasks. With `cluster_by`, its files hold sorted, adjoining ranges of
-    those columns, so that a filter on them can skip most files by their statistics.
+    those columns, so that a filter on them can skip most files by their statistics. A declared `schema` includes the
+    partition column, and spares reading it from the files.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, partitioning: Partitioning, cluster_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        folder: str,
+        partitioning: Partitioning,
+        cluster_by: Sequence[str] = (),
+        schema: StructType | None = None,
     ) -> None:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.partitioning = partitioning
         self.column = partitioning.column
         self.cluster_by = tuple(cluster_by)
-        self._schema: StructType | None = None
+        self._schema = schema
 
-    def has_partitions(self) -> bool:
+    def exists(self) -> bool:
         return bool(self._partition_folders())
 
+    def newest_partition(self) -> str | None:
+        """The latest time partition that has rows, as its folder spells it. No earlier partition is read."""
+        stored = self._partition_folders()
+        stored.pop(_NULL_PARTITION, None)
+        newest_first = sorted(stored, reverse=True)
+        return next((label for label in newest_first if not self.spark.read.parquet(stored[label]).isEmpty()), None)
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions of rows that have the partition column, as their folders spell them."""
+        return values_of(rows.select(self._label()).distinct())
+
+    def is_among(self, partitions: Sequence[object]) -> Column:
+        return self._label().isin(sorted(_labels(partitions)))
+
     def read(self) -> DataFrame:
         """All rows. A filter on the partition column reads only the matching folders."""
         if self._schema is None:
-            stored = self.spark.read.parquet(self.folder).drop(self.column).schema
+            stored = self.spark.read.parquet(self.folder, mergeSchema=True).drop(self.column).schema
             self._schema = stored.add(self.column, self.partitioning.data_type)
         return self.spark.read.schema(self._schema).parquet(self.folder)
 
@@ -122,25 +149,29 @@ class PartitionedTable:
 
         The partitions in `also` are emptied if the batch has no rows for them.
         """
-        rows = self.partitioning.assign(batch)
-        at_stake = _labels(also) & self._partition_folders().keys()
-        self._restate(materialize(rows, "batch") if at_stake else rows, at_stake)
+        self.restate(self.partitioning.assign(batch), also)
+
+    def replace_partition(self, partition: object, batch: DataFrame) -> None:
+        """Replace one partition; several may be replaced at once. A row that belongs to another fails the write."""
+        complaint = F.concat(F.lit(f"the batch for {self.column}={partition} has a row for "), self._label())
+        belongs = F.when(self.is_among([partition]), True).otherwise(F.raise_error(complaint))
+        self.restate(self.partitioning.assign(batch).where(belongs), [partition])
 
+    @scratch_scope()
     def replace_listed(self, batch: DataFrame, partitions: Sequence[object]) -> None:
         """Replace the listed partitions, emptying those that the batch lacks. Its other rows are appended."""
         rows = materialize(self.partitioning.assign(batch), "batch")
-        is_listed = self._label().isin(sorted(_labels(partitions)))
-        self._restate(rows.where(is_listed), _labels(partitions) & self._partition_folders().keys())
-        self._write(rows.where(~is_listed), "append")
+        self.restate(rows.where(self.is_among(partitions)), partitions)
+        self._write(rows.where(~self.is_among(partitions)), "append")
 
-    def _restate(self, rows: DataFrame, at_stake: set[str]) -> None:
-        """Overwrite the partitions of the rows, and then empty those at stake that were not among them."""
+    def restate(self, rows: DataFrame, also: Sequence[object] = ()) -> None:
+        """`replace_present` for rows that have the partition column already. They may be read from this table."""
+        before = {folder: folders.child_names(self.spark, folder) for folder in map(self._folder_of, _labels(also))}
         self._write(rows, "overwrite", "dynamic")
-        if at_stake:
-            labels = rows.select(self._label().alias("label")).where(F.col("label").isin(sorted(at_stake)))
-            stale = at_stake - {row.label for row in labels.distinct().collect()}
-            no_rows, stored = rows.drop(self.column).limit(0), self._partition_folders()
-            in_parallel(self.spark, lambda label: no_rows.write.parquet(stored[label], mode="overwrite"), stale)
+        # Every write names its files anew, so a partition with the same names got no rows.
+        stale = [path for path, names in before.items() if names and names == folders.child_names(self.spark, path)]
+        no_rows = rows.drop(self.column).limit(0)
+        in_parallel(self.spark, lambda folder: no_rows.write.parquet(folder, mode="overwrite"), stale)
 
     def _label(self) -> Column:
         return F.coalesce(F.col(self.column).cast("string"), F.lit(_NULL_PARTITION))
@@ -156,6 +187,10 @@ class PartitionedTable:
         writer.parquet(self.folder, mode=mode, partitionBy=self.column)
         self._schema = rows.schema
 
+    def _folder_of(self, label: str) -> str:
+        naming = getattr(self.spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+        return f"{self.folder}/{naming.getPartitionPathString(self.column, label)}"
+
     def _partition_folders(self) -> dict[str, str]:
         prefix = f"{self.column}="
         names = folders.child_names(self.spark, self.folder, f"{prefix}*")

@@ -6,6 +6,7 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from watchmart import folders
@@ -14,6 +15,9 @@ from watchmart.operators.unions import stack
 from watchmart.sinks.bucketed import bucket_count, read_bucketed, write_bucketed
 from watchmart.sinks.stored import MARK_SUCCESS, is_complete
 
+# A log is merged into one folder after this many runs, so that reading it never means listing thousands.
+RUNS_PER_MERGE = 32
+
 
 class RunLog:
     """A Parquet folder with one subfolder per numbered run. `through` names the last run that is to be read."""
@@ -29,10 +33,23 @@ class RunLog:
             raise ValueError(f"run {run} cannot be redone, because run {later[-1]} in {self.folder} builds on it")
         return self._store(rows, self._location("run", run), bucket_by)
 
-    def merge(self, through: int, condense: Callable[[DataFrame], DataFrame], bucket_by: str | None = None) -> None:
-        """Store the condensed rows of finished runs as one folder, which is read in their place from then on."""
-        if self.folder_count(through) > 1:
+    def merge(
+        self,
+        through: int,
+        condense: Callable[[DataFrame], DataFrame],
+        bucket_by: str | None = None,
+        from_folders: int = 2,
+    ) -> None:
+        """Once finished runs take `from_folders`, store their condensed rows as one that is read in their place."""
+        if self.folder_count(through) >= from_folders:
             self._store(condense(self.read(through)), self._location("merged", through), bucket_by)
+            folders.remove_claimed(self.spark, self.superseded())
+
+    def superseded(self) -> list[str]:
+        """The folders that the latest merge stands for."""
+        base = self._latest_merge(max(self._numbers("merged"), default=-1))
+        runs = [self._location("run", run) for run in self._numbers("run") if run <= base]
+        return runs + [self._location("merged", number) for number in self._numbers("merged") if number < base]
 
     def folder_count(self, through: int) -> int:
         return len(self._locations(through))
@@ -45,7 +62,10 @@ class RunLog:
         return self._read([self._location("run", run) for run in self._numbers("run") if run <= through][-1:])
 
     def read_matching(self, through: int, keys: DataFrame) -> DataFrame:
-        """The rows with one of some distinct values in a column. Runs that are bucketed by it are not shuffled."""
+        """The rows with one of some distinct values in a column. Runs that are bucketed by it are not shuffled.
+
+        Null equals null. Those rows are looked up apart, because a null-safe join could not use the buckets.
+        """
         (column,), locations = keys.columns, self._locations(through)
         schema = self._read(locations[:1]).schema
         is_small = fits_broadcast(keys)
@@ -58,9 +78,12 @@ class RunLog:
             names = ",".join(folder.rpartition("/")[2] for folder in alike)
             stored = read_bucketed(self.spark, f"{self.folder}/{{{names}}}", schema, column, buckets)
             found.append(stored.join(keys.hint("shuffle_hash"), column, "left_semi"))
-        return stack(found)
+        without_key = self._read(locations).where(F.isnull(column))
+        return stack([*found, without_key.where(keys.where(F.isnull(column)).exists())])
 
     def _store(self, rows: DataFrame, location: str, bucket_by: str | None) -> DataFrame:
+        if not folders.exists(self.spark, location):
+            folders.claim(location)
         if bucket_by:
             write_bucketed(rows, location, bucket_by)
         else:
@@ -75,9 +98,12 @@ class RunLog:
         self._schema = rows.schema
         return rows
 
-    def _locations(self, through: int) -> list[str]:
+    def _latest_merge(self, through: int) -> int:
         merged = (number for number in reversed(self._numbers("merged")) if number <= through)
-        base = next((number for number in merged if is_complete(self.spark, self._location("merged", number))), -1)
+        return next((number for number in merged if is_complete(self.spark, self._location("merged", number))), -1)
+
+    def _locations(self, through: int) -> list[str]:
+        base = self._latest_merge(through)
         runs = [self._location("run", run) for run in self._numbers("run") if base < run <= through]
         return runs if base < 0 else [self._location("merged", base), *runs]
 

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import secrets
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -31,8 +34,8 @@ class StoredTable:
     one writer at a time.
 
     Args:
-        keep: How many of the versions written through this object are kept for readers that still use them.
-            Versions from earlier runs are never removed; leave those to the storage's retention rules.
+        keep: How many versions are kept for readers that still use them. Older ones are removed if this application
+            wrote them, and are otherwise left for `superseded` to list.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keep: int = 5) -> None:
@@ -45,10 +48,23 @@ class StoredTable:
 
     def location(self) -> str | None:
         """The folder of the current version; None before the first complete write."""
-        numbers = folders.child_numbers(self.spark, self.folder, "version")
-        newest_first = (folders.numbered_child(self.folder, "version", number) for number in reversed(numbers))
+        newest_first = reversed(folders.numbered_children(self.spark, self.folder, "version"))
         return next((folder for folder in newest_first if is_complete(self.spark, folder)), None)
 
+    def superseded(self) -> list[str]:
+        """The versions, finished or not, before the newest `keep` complete ones."""
+        versions = folders.numbered_children(self.spark, self.folder, "version")
+        kept = list(islice((folder for folder in reversed(versions) if is_complete(self.spark, folder)), self._keep))
+        return versions[: versions.index(kept[-1])] if kept else []
+
+    @contextmanager
+    def next_version(self) -> Iterator[str]:
+        """A new folder to write to. It becomes the current version once it holds a `_SUCCESS` file."""
+        location = folders.next_child(self.spark, self.folder, "version")
+        folders.claim(location)
+        yield location
+        folders.remove_claimed(self.spark, self.superseded())
+
     def exists(self) -> bool:
         return self.location() is not None
 
@@ -66,13 +82,9 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows`, which may be computed from this table, its new content, and read that back."""
-        location = folders.next_child(self.spark, self.folder, "version")
-        rows.write.options(**MARK_SUCCESS).parquet(location)
-        self._written[location] = rows.schema
-        for superseded in list(self._written)[: -self._keep]:
-            file_system, path = folders.resolve(self.spark, superseded)
-            file_system.delete(path, True)
-            del self._written[superseded]
+        with self.next_version() as location:
+            rows.write.options(**MARK_SUCCESS).parquet(location)
+        self._written = {location: rows.schema}
         return self.spark.read.schema(rows.schema).parquet(location)
 
     def append(self, rows: DataFrame) -> None:

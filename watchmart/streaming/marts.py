@@ -6,41 +6,60 @@ any time. The two marts therefore keep a `WinnerLog`, numbered by batch, which t
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from watchmart.functions.periods import midnight, period_start
+from watchmart.functions.periods import period_start
 from watchmart.functions.text import clean_id
 from watchmart.loads.changelog import RunningTally, WinnerLog
-from watchmart.loads.incremental import replace_keys
+from watchmart.loads.incremental import with_keys_replaced
 from watchmart.models import tallies
-from watchmart.models.content_balances import add_balances, balance_changes, content_stats_of
+from watchmart.models.content_balances import add_balances, balance_changes, content_stats_of, latest_balances
 from watchmart.models.search import categorize_searches, keyword_dimension
 from watchmart.models.staging import content_versions, search_time
-from watchmart.session import configured
+from watchmart.operators.joins import fits_broadcast
+from watchmart.sinks.partitioned import PartitionedTable, by_time
+from watchmart.sinks.run_log import RUNS_PER_MERGE, RunLog
 from watchmart.sinks.stored import StoredTable
+from watchmart.sources.schemas import DAY, INSTANT, TEXT, record
 from watchmart.streaming.files import start
-from watchmart.workspace import materialize, shuffle_width
+from watchmart.workspace import materialize, scratch_scope
 
-HOURLY_STATE_PARTITIONS = 16
+TOP_SEARCHES = record(user_id=TEXT, report_month=INSTANT, most_search=TEXT, category=TEXT, month=DAY)
 
 
 def result_table(spark: SparkSession, folder: str) -> StoredTable:
-    """The table that the job with this folder maintains."""
+    """The table that the content or hourly job with this folder maintains."""
     return StoredTable(spark, f"{folder}/result")
 
 
+def top_search_table(spark: SparkSession, folder: str) -> PartitionedTable:
+    """The table, partitioned by `month`, that the top-search job with this folder maintains."""
+    return PartitionedTable(spark, f"{folder}/result", by_time("report_month", "month", "month"), schema=TOP_SEARCHES)
+
+
 def maintain_content_stats(records: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Maintain the content mart from a stream of flat viewing records."""
+    """Maintain the content mart from a stream of flat viewing records.
+
+    A batch looks up and stores the balances of only the contracts that it changes.
+    """
     spark = records.sparkSession
-    winners, balances = WinnerLog(spark, f"{folder}/state/winners"), StoredTable(spark, f"{folder}/state/balances")
+    winners, balances = WinnerLog(spark, f"{folder}/state/winners"), RunLog(spark, f"{folder}/state/balances")
     mart = result_table(spark, folder)
 
     def update(batch: DataFrame, number: int) -> None:
-        changes = balance_changes(winners.apply(number, content_versions(batch)), number)
-        current = balances.replace(add_balances(balances.read(), changes) if balances.exists() else changes)
-        mart.replace(content_stats_of(current))
+        changes = winners.apply(number, content_versions(batch))
+        with scratch_scope():
+            current = materialize(balance_changes(changes, number), "balance-changes")
+            touched = current.select("contract")
+            if balances.folder_count(number - 1):
+                balances.merge(number - 1, latest_balances, "contract", RUNS_PER_MERGE)
+                current = add_balances(latest_balances(balances.read_matching(number - 1, touched)), current)
+            stats = content_stats_of(balances.write(number, current, None if fits_broadcast(changes) else "contract"))
+            mart.replace(with_keys_replaced(mart.read_or_empty(stats), touched, stats))
 
     return start(records.writeStream.foreachBatch(update), f"{folder}/checkpoint", interval)
 
@@ -48,16 +67,23 @@ def maintain_content_stats(records: DataFrame, folder: str, interval: str | None
 def maintain_top_searches(
     searches: DataFrame, keyword_map: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Maintain each user's categorized top keyword per month from a stream of raw searches and fixed labels."""
+    """Maintain each user's categorized top keyword per month from a stream of raw searches and fixed labels.
+
+    A batch recomputes only the users, and rewrites only the months, that it changes.
+    """
     tally = RunningTally(searches.sparkSession, f"{folder}/state", tallies.SEARCHES_BY_MONTH)
-    result = result_table(searches.sparkSession, folder)
+    result = top_search_table(searches.sparkSession, folder)
     dimension = materialize(keyword_dimension(keyword_map), "keywords")
 
     def update(batch: DataFrame, number: int) -> None:
-        touched = tally.apply(number, batch).select("user_id", "month").distinct()
-        top_searches = tallies.top_searches_of(tally.totals(number, touched))
-        keys = touched.select("user_id", midnight("month").alias("report_month"))
-        replace_keys(result, keys, categorize_searches(top_searches, dimension))
+        moved = tally.apply(number, batch)
+        with scratch_scope():
+            users, months = materialize(moved.select("user_id").distinct(), "users"), result.partitions_of(moved)
+            totals = tally.totals(number, users).where(F.col("month").isin([date.fromisoformat(m) for m in months]))
+            rows = result.partitioning.assign(categorize_searches(tallies.top_searches_of(totals), dimension))
+            if result.exists():
+                rows = with_keys_replaced(result.read().where(result.is_among(months)), users, rows)
+            result.restate(rows, months)
 
     return start(searches.writeStream.foreachBatch(update), f"{folder}/checkpoint", interval)
 
@@ -70,14 +96,14 @@ def hourly_searches(searches: DataFrame) -> DataFrame:
 
 
 def maintain_hourly_searches(searches: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Maintain `hourly_searches` in Spark's state store, which needs one row per hour and platform."""
+    """Maintain `hourly_searches` in Spark's state store, which needs one row per hour and platform.
+
+    The state is tiny, and is kept in as many partitions as the session had shuffle partitions at the first start.
+    """
     result = result_table(searches.sparkSession, folder)
 
     def update(counts: DataFrame, _number: int) -> None:
         result.replace(counts)
 
     writer = hourly_searches(searches).writeStream.outputMode("complete").foreachBatch(update)
-    # A query copies the settings as it starts. This state is far too small for a shuffle width meant for the logs.
-    width = min(shuffle_width(searches.sparkSession), HOURLY_STATE_PARTITIONS)
-    with configured(searches.sparkSession, {"spark.sql.shuffle.partitions": str(width)}):
-        return start(writer, f"{folder}/checkpoint", interval)
+    return start(writer, f"{folder}/checkpoint", interval)

@@ -3,9 +3,9 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, failing, frame
+from tests.support import assert_rows, failing, frame, plan_of
 from watchmart.quality import checks, comparisons, sequences
-from watchmart.quality.assertions import Assertion, Model, has_errors, run_assertions
+from watchmart.quality.assertions import Assertion, Model, SharedScans, Subset, has_errors, run_assertions
 from watchmart.sinks.stored import StoredTable
 
 
@@ -118,3 +118,29 @@ def test_broken_assertions_are_errors_and_do_not_stop_the_others(spark, numbers)
     graded = report.select("test", "failures", "should_error")
     assert_rows(graded, ("not_null", None, True), ("explodes", None, True), ("unique", 1, False))
     assert has_errors(report)
+
+
+def test_the_assertions_of_a_table_and_its_subsets_share_their_scans(spark, numbers, target):
+    stored = target.replace(numbers)
+    models = {"all": stored, "large": stored.where("v > 1"), "known": frame(spark, "w int", (2,))}
+    subsets, parents = {"large": Subset("all", "v > 1")}, {"parents": Model("known"), "parent_column": "w"}
+    tests = {"not_null": {}, "accepted_range": {"low": 3}, "unique": {}, "relationships": parents}
+    assertions = [Assertion(model, test, "v", tests[test]) for model in ("all", "large") for test in tests]
+    scans = SharedScans(models, subsets)
+    assert [plan_of(scans.failure_counts(group)).count("FileScan") for group in scans.groups(assertions)] == [1, 1]
+
+    broken = Assertion("all", "expression_is_true", arguments={"expression": "v / 0 > 1"})
+    for suite, expected in ((assertions, []), ([*assertions, broken], [None])):
+        report = run_assertions(spark, models, suite, subsets=subsets)
+        assert [row.failures for row in report.collect()] == [2, 3, 1, 3, 0, 1, 0, 1, *expected]
+
+
+def test_row_counts_are_graded_by_their_summed_difference(spark, numbers):
+    against_one = {"b": Model("one"), "by": ["v"]}
+    assertions = [
+        Assertion("numbers", "equal_rowcount", arguments=against_one),
+        Assertion("numbers", "fewer_rows_than", arguments=against_one),
+        Assertion("numbers", "not_accepted_values", "v", {"values": [1, 2]}, measure="n_records"),
+    ]
+    report = run_assertions(spark, {"numbers": numbers, "one": numbers.where("v = 2")}, assertions)
+    assert [row.failures for row in report.collect()] == [5, 6, 3]

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchmart.models.staging import Staging
-from watchmart.plans.warehouse import Warehouse
-from watchmart.quality.assertions import Assertion, Model, run_assertions
+from watchmart.plans.warehouse import SELECTIONS, Warehouse
+from watchmart.quality.assertions import Assertion, Model, Subset, run_assertions
 from watchmart.quality.suite import WAREHOUSE_ASSERTIONS
 from watchmart.settings import DEFAULT_SETTINGS, ReportSettings
 from watchmart.sinks.stored import StoredTable
@@ -48,8 +48,10 @@ def check_warehouse(
 ) -> DataFrame:
     """Run assertions on the latest build. The report, and on request the failing rows, go to `<folder>/quality`."""
     spark, folder = warehouse.spark, f"{warehouse.folder}/quality"
-    models = {model: warehouse.read(model) for model in asserted_models(assertions)}
-    report = run_assertions(spark, models, assertions, f"{folder}/failures" if store_failures else None)
+    names = asserted_models(assertions)
+    subsets = {name: Subset(SELECTIONS[name].base, SELECTIONS[name].where) for name in names & SELECTIONS.keys()}
+    models = {name: warehouse.read(name) for name in names | {subset.base for subset in subsets.values()}}
+    report = run_assertions(spark, models, assertions, f"{folder}/failures" if store_failures else None, subsets)
     for row in report.where("should_warn").collect():
         logger.warning("%s.%s fails %s: %s failures", row.model, row.column_name, row.test, row.failures)
     return StoredTable(spark, f"{folder}/report").replace(report.coalesce(1))

@@ -4,32 +4,22 @@ from __future__ import annotations
 
 import logging
 from collections import ChainMap, defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchmart.operators.literals import literal_rows
-from watchmart.operators.unions import stack
-from watchmart.quality import checks
-from watchmart.quality.comparisons import check_relationships, count_orphans
+from watchmart.quality.named_tests import FAILURE_MEASURES, ROW_TESTS, TESTS
 from watchmart.sinks.stored import StoredTable
-from watchmart.workspace import in_parallel
+from watchmart.workspace import in_parallel, scratch_scope
 
 logger = logging.getLogger(__name__)
 
-TESTS: dict[str, Callable[..., DataFrame]] = {
-    "not_null": checks.check_not_null,
-    "not_empty": checks.check_not_empty,
-    "unique": checks.check_unique,
-    "accepted_values": checks.check_accepted_values,
-    "accepted_range": checks.check_range,
-    "expression_is_true": lambda rows, _column, expression: checks.check_expression(rows, expression),
-    "relationships": check_relationships,
-    "recency": checks.check_recency,
-}
+# Tests that need only the number of rows with each value, given no other arguments than these.
+_KEY_TESTS = {"unique": set(), "relationships": {"parents", "parent_column"}}
 
 
 @dataclass(frozen=True)
@@ -39,27 +29,36 @@ class Model:
     name: str
 
 
+class Subset(NamedTuple):
+    """Says that a model is the rows of another that meet a SQL condition, so that one scan can serve both."""
+
+    base: str
+    where: str = "true"
+
+
 @dataclass(frozen=True)
 class Assertion:
-    """One test of one column.
+    """One test of a model, or of one of its columns.
 
     Attributes:
         test: A key of `TESTS`, or any name if `check` is given.
-        arguments: Passed to the check after the rows and the column.
+        arguments: Passed to the check after the rows and the column, if there is one.
         check: A function that returns the violations, for tests of one's own.
         where: Only rows that meet this SQL condition are tested.
-        limit: Stop counting, and storing, at this many failures.
+        limit: Stop counting, and storing, at this many violations.
+        measure: SQL for how many failures a violation counts as. By default one; for row counts, their difference.
         warn_above: More failures than this raise a warning.
         error_above: More failures than this are an error.
     """
 
     model: str
     test: str
-    column: str
+    column: str | None = None
     arguments: Mapping[str, Any] = field(default_factory=dict)
     check: Callable[..., DataFrame] | None = None
     where: str = "true"
     limit: int | None = None
+    measure: str | None = None
     warn_above: int = 0
     error_above: int = 0
 
@@ -69,23 +68,19 @@ class Assertion:
 
     @property
     def name(self) -> str:
-        return f"{self.model}.{self.column}.{self.test}"
+        return ".".join(filter(None, (self.model, self.column, self.test)))
 
     def failing_rows(self, models: Mapping[str, DataFrame]) -> DataFrame:
-        failing = self._apply(self.check or TESTS[self.test], models)
-        return failing if self.limit is None else failing.limit(self.limit)
-
-    def failure_counts(self, models: Mapping[str, DataFrame]) -> DataFrame:
-        """A column of `failures` that sums to the number of failing rows, without listing them if that is cheaper."""
-        if self.test == "relationships" and self.check is None and self.limit is None:
-            return self._apply(count_orphans, models).selectExpr("n_records AS failures")
-        return _one_per_row(self.failing_rows(models))
-
-    def _apply(self, check: Callable[..., DataFrame], models: Mapping[str, DataFrame]) -> DataFrame:
         arguments = {
             key: models[value.name] if isinstance(value, Model) else value for key, value in self.arguments.items()
         }
-        return check(models[self.model].where(self.where), self.column, **arguments)
+        check = self.check or TESTS[self.test]
+        failing = check(models[self.model].where(self.where), *filter(None, [self.column]), **arguments)
+        return failing if self.limit is None else failing.limit(self.limit)
+
+    def count_failures(self, failing: DataFrame) -> int:
+        measure = self.measure or FAILURE_MEASURES.get(self.test, "1")
+        return failing.selectExpr(f"bigint(coalesce(sum({measure}), 0))").first()[0]
 
 
 def with_grades(counts: DataFrame, warn_above: Column | int = 0, error_above: Column | int = 0) -> DataFrame:
@@ -99,39 +94,47 @@ def with_grades(counts: DataFrame, warn_above: Column | int = 0, error_above: Co
     )
 
 
+@scratch_scope()
 def run_assertions(
     spark: SparkSession,
     models: Mapping[str, DataFrame],
     assertions: Sequence[Assertion],
     failures_folder: str | None = None,
+    subsets: Mapping[str, Subset] | None = None,
 ) -> DataFrame:
     """Run every assertion now and return one graded row for each.
 
-    An assertion that cannot be evaluated is logged and graded as an error with null `failures`; it does not
+    The row-level tests of a table share one scan, and the `unique` and `relationships` tests of a column one grouped
+    count. An assertion that cannot be evaluated is logged and graded as an error with null `failures`; it does not
     stop the others. With `failures_folder`, each one's failing rows are kept there as a `StoredTable`.
     """
     if len({assertion.name for assertion in assertions}) < len(assertions):
         raise ValueError("two assertions have the same model, column and test")
+    shared = SharedScans(models, subsets or {})
 
-    def prepare(assertion: Assertion) -> DataFrame | None:
+    def count_alone(assertion: Assertion) -> int | None:
         try:
-            if failures_folder is None:
-                return assertion.failure_counts(models)
-            kept = StoredTable(spark, f"{failures_folder}/{assertion.name}")
-            return _one_per_row(kept.replace(assertion.failing_rows(models)))
+            failing = assertion.failing_rows(models)
+            if failures_folder is not None:
+                failing = StoredTable(spark, f"{failures_folder}/{assertion.name}").replace(failing)
+            return assertion.count_failures(failing)
         except Exception:
             logger.exception("the assertion %s cannot be evaluated", assertion.name)
             return None
 
-    # Assertions on one column run as one query, in which they share the shuffles of equal models and parents.
-    by_column: dict[str, dict[str, DataFrame]] = defaultdict(dict)
-    for assertion, failures in zip(assertions, in_parallel(spark, prepare, assertions)):
-        if failures is not None:
-            by_column[assertion.column][assertion.name] = failures
-    counts = ChainMap(*in_parallel(spark, _sum_failures, by_column.values()))
+    def count(group: Sequence[Assertion]) -> dict[str, int | None]:
+        names = [assertion.name for assertion in group]
+        if failures_folder is None and shared.scan_of(group[0]):
+            try:
+                return dict(zip(names, shared.failure_counts(group).first()))
+            except Exception:
+                logger.exception("%s cannot be counted together, and are tried one by one", ", ".join(names))
+        return dict(zip(names, map(count_alone, group)))
+
+    counts = ChainMap(*in_parallel(spark, count, shared.groups(assertions)))
     report = literal_rows(
         spark,
-        [(a.model, a.test, a.column, counts.get(a.name), a.warn_above, a.error_above) for a in assertions],
+        [(a.model, a.test, a.column, counts[a.name], a.warn_above, a.error_above) for a in assertions],
         "model string, test string, column_name string, failures bigint, warn_above bigint, error_above bigint",
     )
     return with_grades(report, F.col("warn_above"), F.col("error_above")).drop("warn_above", "error_above")
@@ -141,18 +144,57 @@ def has_errors(report: DataFrame) -> bool:
     return not report.where("should_error").isEmpty()
 
 
-def _one_per_row(failing: DataFrame) -> DataFrame:
-    return failing.selectExpr("1L AS failures")
+class SharedScans:
+    """Counts the failures of several assertions on one table in a single query."""
 
+    def __init__(self, models: Mapping[str, DataFrame], subsets: Mapping[str, Subset]) -> None:
+        self._models = models
+        self._subsets = subsets
 
-def _sum_failures(frames: Mapping[str, DataFrame]) -> dict[str, int]:
-    """Sum all frames in one query or, if that fails, each alone."""
-    if not frames:
-        return {}
-    try:
-        tagged = stack(rows.withColumn("name", F.lit(name)) for name, rows in frames.items())
-        return dict.fromkeys(frames, 0) | dict(tagged.groupBy("name").sum("failures").collect())
-    except Exception:
-        logger.exception("counting the failures of %s failed", ", ".join(frames))
-        alone = [_sum_failures({name: rows}) for name, rows in frames.items()] if len(frames) > 1 else []
-        return {name: count for counts in alone for name, count in counts.items()}
+    def scan_of(self, assertion: Assertion) -> tuple[str, str | None] | None:
+        """The table to scan for an assertion and the column to group it by; None if it needs its own query."""
+        if assertion.check or assertion.limit is not None or assertion.measure or assertion.model not in self._models:
+            return None
+        if assertion.test in ROW_TESTS:
+            return self._rows_of(assertion).base, None
+        if assertion.test in _KEY_TESTS and assertion.arguments.keys() <= _KEY_TESTS[assertion.test]:
+            return self._rows_of(assertion).base, assertion.column
+        return None
+
+    def groups(self, assertions: Sequence[Assertion]) -> list[list[Assertion]]:
+        by_scan: dict[Hashable, list[Assertion]] = defaultdict(list)
+        for assertion in assertions:
+            by_scan[self.scan_of(assertion) or assertion.name].append(assertion)
+        return list(by_scan.values())
+
+    def failure_counts(self, group: Sequence[Assertion]) -> DataFrame:
+        """One row, with one column for each assertion of a group."""
+        table, key = self.scan_of(group[0])
+        rows, filters = self._models[table], [self._rows_of(assertion).where for assertion in group]
+        if key is None:
+            violations = (ROW_TESTS[a.test](a.column, **a.arguments) for a in group)
+            return rows.agg(*(F.count_if(F.expr(tested) & failed) for tested, failed in zip(filters, violations)))
+
+        sizes = {tested: f"rows_{number}" for number, tested in enumerate(dict.fromkeys(filters))}
+        values = rows.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("value"))
+        values = values.agg(*(F.expr(f"count_if({tested}) AS {size}") for tested, size in sizes.items()))
+        failures = []
+        for number, (assertion, size) in enumerate(zip(group, map(sizes.get, filters))):
+            if assertion.test == "unique":
+                failures.append(f"count_if({size} > 1)")
+            else:
+                values = values.join(self._known_values(assertion, f"known_{number}"), "value", "left")
+                failures.append(f"coalesce(sum({size}) FILTER (WHERE known_{number} IS NULL), 0)")
+        return values.selectExpr(*failures)
+
+    def _known_values(self, assertion: Assertion, mark: str) -> DataFrame:
+        parents, column = assertion.arguments["parents"], assertion.arguments.get("parent_column") or assertion.column
+        parents = self._models[parents.name] if isinstance(parents, Model) else parents
+        return parents.select(F.col(column).alias("value"), F.lit(True).alias(mark)).distinct()
+
+    def _rows_of(self, assertion: Assertion) -> Subset:
+        """A subset's column can be tested in its base only if both have it under one name."""
+        subset = self._subsets.get(assertion.model)
+        if subset and all(assertion.column in self._models[name].columns for name in (assertion.model, subset.base)):
+            return Subset(subset.base, f"({subset.where}) AND ({assertion.where})")
+        return Subset(assertion.model, assertion.where)

@@ -25,25 +25,37 @@ def check_not_null(rows: DataFrame, column: str) -> DataFrame:
 
 def check_not_empty(rows: DataFrame, column: str, trim: bool = True) -> DataFrame:
     """Rows whose text is empty or, with `trim`, only white space."""
-    return rows.where((trim_space(column) if trim else F.col(column)) == "")
+    return rows.where(is_empty(column, trim))
 
 
 def check_expression(rows: DataFrame, expression: Column | str) -> DataFrame:
     """Rows for which a condition is false."""
-    return rows.where(~(F.expr(expression) if isinstance(expression, str) else expression))
+    return rows.where(is_false(expression))
 
 
 def check_range(
     rows: DataFrame, column: str, low: object = None, high: object = None, inclusive: bool = True
 ) -> DataFrame:
     """Rows whose value lies outside the bounds. Either bound may be left out, or be another column."""
+    return rows.where(is_out_of_range(column, low, high, inclusive))
+
+
+def is_empty(column: str, trim: bool = True) -> Column:
+    return (trim_space(column) if trim else F.col(column)) == ""
+
+
+def is_false(expression: Column | str) -> Column:
+    return ~(F.expr(expression) if isinstance(expression, str) else expression)
+
+
+def is_out_of_range(column: str, low: object = None, high: object = None, inclusive: bool = True) -> Column:
     value = F.col(column)
     outside = []
     if low is not None:
         outside.append(value < low if inclusive else value <= low)
     if high is not None:
         outside.append(value > high if inclusive else value >= high)
-    return rows.where(any_of(outside))
+    return any_of(outside)
 
 
 def check_unique_combination(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -12,7 +12,8 @@ from watchmart.models.content import APPS_BY_TYPE
 from watchmart.models.staging import Staging, search_time
 from watchmart.operators.unions import union_relations
 from watchmart.quality import checks, comparisons, losses, sequences
-from watchmart.quality.assertions import with_grades
+from watchmart.quality.assertions import run_assertions, with_grades
+from watchmart.quality.source_suite import SOURCE_ASSERTIONS, audited_tables, latest_export
 from watchmart.sources.tables import read_as_bronze, read_sessions, read_table
 
 # Values that test traffic and outdated clients leave in the search log.
@@ -97,8 +98,7 @@ def check_relationships_where(spark: SparkSession, data_dir: str, billed_before:
 
 def check_table_equality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the cleaned contract register and the latest billing export disagree."""
-    exports = read_table(spark, data_dir, "contract_exports")
-    latest = exports.where(F.col("exported_at") == exports.agg(F.max("exported_at")).scalar())
+    latest = latest_export(read_table(spark, data_dir, "contract_exports"))
     return comparisons.check_equality(Staging.of_folder(spark, data_dir).contracts(), latest)
 
 
@@ -144,6 +144,12 @@ def check_columns_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_columns_unique(read_table(spark, data_dir, "user_registrations"), ["_c0", "log_user_id"])
 
 
+def run_declared_checks(spark: SparkSession, data_dir: str, failures_folder: str | None = None) -> DataFrame:
+    """Audit and reconcile the sources with one graded suite, keeping the failing rows if given a folder."""
+    report = run_assertions(spark, audited_tables(spark, data_dir), SOURCE_ASSERTIONS, failures_folder)
+    return report.drop("model", "column_name")
+
+
 def source_freshness(spark: SparkSession, data_dir: str, now: datetime = datetime(2022, 8, 15)) -> DataFrame:
     """When each source last delivered data, and how many hours before `now` that was."""
     ages = {

@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from watchmart.operators.literals import literal_rows
@@ -31,6 +32,17 @@ def failing(rows: DataFrame) -> DataFrame:
     return rows.repartition(2).where("raise_error('planted failure in task ' || spark_partition_id()) IS NULL")
 
 
+def flaky(rows):
+    """The same rows, but the first attempt of every task dies after it has produced them."""
+
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a made-up loss of the executor")
+
+    return rows.mapInArrow(die_once, rows.schema)
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """Plain tuples, with lists as tuples and timestamps in UTC without a zone."""
     table = result if isinstance(result, pa.Table) else result.toArrow()

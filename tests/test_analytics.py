@@ -1,6 +1,8 @@
 import hashlib
 from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 from datetime import date
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, assert_same, frame, rows_of, run_sql
 from watchmart.analytics import churn, engagement, estimates, jobs, keywords, tastes
 from watchmart.analytics.households import link_households
+from watchmart.analytics.recommendations import recommend_titles
 from watchmart.crosscheck import statement
 from watchmart.models.activity import as_day_masks
 from watchmart.models.staging import Staging
@@ -143,3 +146,32 @@ def test_centres_that_attract_nobody_are_moved_to_where_they_help(spark):
     schema = "contract int, " + ", ".join(f"{name} double" for name in tastes.SHARE_COLUMNS)
     two_types = frame(spark, schema, *((step, step / 4, 1 - step / 4, 0, 0, 0) for step in range(5)))
     assert_same(tastes.cluster_tastes(two_types).select("cluster_id"), two_types.selectExpr("contract AS cluster_id"))
+
+
+def test_clusters_that_do_not_settle_are_an_error(spark):
+    shares = frame(spark, ", ".join(f"{name} double" for name in tastes.SHARE_COLUMNS), (0.6, 0.4, 0.0, 0.0, 0.0))
+    with pytest.raises(RuntimeError, match="not settled"):
+        tastes.cluster_tastes(shares, max_passes=1)
+
+
+def test_recommendations_are_new_to_the_user_and_beat_popularity(spark, sample_dir):
+    views = exact(sample_dir, "DISTINCT user_id, content_name, report_month = 6", "view_facts")
+    in_june, seen = {(user, title) for user, title, is_june in views if is_june}, defaultdict(set)
+    for user, title, is_june in views:
+        if not is_june:
+            seen[user].add(title)
+    audiences = Counter(title for titles in seen.values() for title in titles)
+    popular = sorted(audiences, key=lambda title: (-audiences[title], title))
+    baseline = {(user, t) for user in seen for t in islice((t for t in popular if t not in seen[user]), 10)}
+
+    rows = rows_of(jobs.recommend_titles(spark, sample_dir))
+    assert sorted(row[:2] for row in rows) == [(user, place) for user in sorted(seen) for place in range(1, 11)]
+    assert len({(user, title) for user, _, title, _ in rows}) == len(rows)
+    assert all(title in audiences and title not in seen[user] for user, _, title, _ in rows)
+    assert all(hit == ((user, title) in in_june) for user, _, title, hit in rows)
+    assert sum(hit for *_, hit in rows) >= 1.4 * len(baseline & in_june)
+
+
+def test_a_user_gets_all_unseen_titles_if_there_are_few(spark):
+    views = frame(spark, "user_id string, content_name string", *zip("aaabbcc", "xyzxxyx"))
+    assert_rows(recommend_titles(views), ("b", 1, "y"), ("b", 2, "z"), ("c", 1, "z"))

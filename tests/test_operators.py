@@ -14,6 +14,7 @@ from watchmart.operators.components import connected_components
 from watchmart.operators.joins import LOOKUP_JOINS, lookup_join
 from watchmart.operators.json_objects import expand_json, with_json_object
 from watchmart.operators.neighbours import with_next
+from watchmart.operators.numbering import with_position
 from watchmart.operators.ranking import greatest_per_key
 from watchmart.operators.schema_diff import compare_schemas
 from watchmart.operators.series import date_spine, generate_series
@@ -163,6 +164,11 @@ def test_json_objects_must_be_complete_but_may_be_mistyped(spark):
         ('{"inner":{"text":1e999}}', (None, ("1e999",))),
         ('{"inner":{"text":"say \\"text\\":1.50}"}}', (None, ('say "text":1.50}',))),
         ('{"inner":3,"n":1}', (1, None)),
+        ('{"inner":{"t\\u0065xt":1.50}}', (None, ("1.50",))),
+        ('{"n":1},"inner":{"text":"C"}', None),
+        ('{"n":1},"closed":true} junk', None),
+        ('null,"object":{"n":1}', None),
+        ('{"n":1}] junk', None),
         *((broken, None) for broken in ('{"n":1', '{"n":1} x', '{"n":1}}', '[{"n":1}]', '{"n":1,"x":tru}', "", None)),
     ]
     texts = frame(spark, "text string", *((text,) for text, _parsed in cases))
@@ -177,3 +183,26 @@ def test_strict_json_fails_on_the_first_bad_value(spark, bad):
     assert_rows(expand_json(good, "text", schema, strict=True), (1, [2]), (None, None))
     with pytest.raises(Exception, match="not a valid|does not fit"):
         expand_json(frame(spark, "text string", (bad,)), "text", schema, strict=True).collect()
+
+
+def test_properties_that_go_on_after_their_object_are_all_null(spark):
+    properties = frame(spark, "props string", ('{"bitrate":"1"},"autoplay":"true"',), ('{"bitrate":"1"}',))
+    schema = StructType.fromDDL("bitrate bigint, autoplay boolean")
+    assert_rows(expand_json(properties, "props", schema), (None, None), (1, None))
+
+
+def test_positions_run_on_across_tasks(spark, as_if_large):
+    numbered = with_position(spark.range(0, 5000, 1, 3), [F.desc("id")])
+    assert_rows(numbered.selectExpr("id + position").distinct(), (5000,))
+
+
+def test_all_values_of_a_column_or_its_default(spark):
+    rows = frame(spark, "v int", (10,), (9,), (None,), (3,), (3,))
+    listed = summaries.column_values(spark, rows, "v", default=["none"]).drop("is_default")
+    assert_rows(listed, (1, "3", 2), (2, None, 1), (3, "9", 1), (4, "10", 1))
+    assert_rows(summaries.column_values(spark, rows.dropna(), "v", "-value", 1), (1, "10", 1, False))
+    for absent in (None, rows.limit(0)):
+        defaults = summaries.column_values(spark, absent, "v", default=["a", "b"])
+        assert_rows(defaults, (1, "a", 0, True), (2, "b", 0, True))
+    with pytest.raises(LookupError, match="no default"):
+        summaries.column_values(spark, None, "v")

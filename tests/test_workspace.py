@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from watchmart import workspace
+from watchmart import folders, workspace
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
@@ -21,3 +21,15 @@ def test_parallel_steps_keep_their_order_and_the_callers_job_properties(spark):
     spark.sparkContext.setLocalProperty("owner", "tests")
     steps = workspace.in_parallel(spark, lambda n: (n, spark.sparkContext.getLocalProperty("owner")), range(20))
     assert steps == [(n, "tests") for n in range(20)]
+
+
+def test_a_stored_step_leaves_only_its_result_behind(spark):
+    made = []
+
+    @workspace.materialized
+    def doubled():
+        made.extend(workspace.materialize_all(first=spark.range(3), second=spark.range(3)))
+        return made[0].union(made[1])
+
+    assert doubled().count() == 6
+    assert not [path for rows in made for path in rows.inputFiles() if folders.exists(spark, path)]

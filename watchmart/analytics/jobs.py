@@ -7,13 +7,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchmart.analytics import churn, engagement, estimates, households, keywords, tastes
+from watchmart.analytics import churn, engagement, estimates, households, keywords, recommendations, tastes, visits
 from watchmart.models import jobs as models
 from watchmart.models import search
 from watchmart.models.activity import activity_of
 from watchmart.models.content import content_months, content_stats
 from watchmart.models.staging import Staging
+from watchmart.settings import DEFAULT_SETTINGS
 from watchmart.sinks.publish import publish_table
+from watchmart.sources.schemas import VIEW_TABLES
 from watchmart.workspace import output_folder
 
 ACTIVITY_MONTHS = tuple(date(2022, month, 1) for month in (4, 5, 6, 7))
@@ -85,5 +87,25 @@ def cluster_viewing_tastes(spark: SparkSession, data_dir: str) -> DataFrame:
     return tastes.cluster_tastes(tastes.taste_shares(stats))
 
 
+def sessionize_searches(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Each user's search visits: how the keyword changed, and whether the user gave up."""
+    return visits.search_visits(Staging.of_folder(spark, data_dir).searches(through="category"), gap_minutes)
+
+
+def search_to_view_conversion(spark: SparkSession, data_dir: str, year: int = DEFAULT_SETTINGS.view_year) -> DataFrame:
+    """Per month and keyword, how many searchers viewed the title they looked for, and whether it exists."""
+    searches = Staging.of_folder(spark, data_dir).searches(through="keyword")
+    return visits.search_conversion(searches, models.view_facts(spark, data_dir), year, VIEW_TABLES)
+
+
+def recommend_titles(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """Unseen titles for every viewer, learned from April and May, and whether they were watched in June."""
+    facts = models.view_facts(spark, data_dir)
+    recommended = recommendations.recommend_titles(facts.where("report_month IN (4, 5)"), count)
+    in_june = facts.where("report_month = 6").selectExpr("user_id", "content_name", "true AS viewed").distinct()
+    judged = recommended.join(in_june, ["user_id", "content_name"], "left")
+    return judged.selectExpr("user_id", "position", "content_name", "viewed IS NOT NULL AS viewed_in_june")
+
+
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.keyword_labels(models.keyword_dimension(spark, data_dir))

@@ -25,19 +25,20 @@ def taste_shares(stats: DataFrame) -> DataFrame:
     )
 
 
-def cluster_tastes(shares: DataFrame, tolerance: float = 0.002, max_passes: int = 50) -> DataFrame:
+def cluster_tastes(shares: DataFrame, tolerance: float = 0.002, max_passes: int = 500) -> DataFrame:
     """Add a `cluster_id` by k-means, with one cluster per content type.
 
     The centres start at the pure tastes rather than at random. That takes few passes, and gives a cluster the
     same number and meaning from one run to the next. Each pass is one aggregation that returns the new centres.
+    If they still move by more than `tolerance` after `max_passes`, the job fails.
     """
     shares = materialize(shares, "taste-shares")
     centres: Centres = [[float(name == own) for name in SHARE_COLUMNS] for own in SHARE_COLUMNS]
     for _pass in range(max_passes):
         previous, centres = centres, _move_centres(shares, centres)
         if max(map(math.dist, previous, centres)) <= tolerance:
-            break
-    return _assign(shares, centres).drop("distance")
+            return _assign(shares, centres).drop("distance")
+    raise RuntimeError(f"the clusters have not settled after {max_passes} passes")
 
 
 def _assign(shares: DataFrame, centres: Centres) -> DataFrame:

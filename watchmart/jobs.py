@@ -14,7 +14,7 @@ from watchmart.loads import jobs as loads
 from watchmart.models import jobs as models
 from watchmart.plans import jobs as plans
 from watchmart.quality import jobs as quality
-from watchmart.reports import billing, customers, searches, sessions, viewing
+from watchmart.reports import billing, customers, searches, sessions, value_lists, viewing
 from watchmart.sinks import jobs as sinks
 from watchmart.sources import jobs as sources
 
@@ -45,6 +45,5 @@ def options_of(job: Callable[..., DataFrame]) -> dict[str, Callable[[str], objec
     return {name: OPTION_TYPES[kind] for name, kind in kinds.items() if kind in OPTION_TYPES}
 
 
-JOBS = public_functions(
-    sources, models, plans, quality, loads, sinks, analytics, billing, customers, searches, sessions, viewing
-)
+REPORTS = billing, customers, searches, sessions, value_lists, viewing
+JOBS = public_functions(sources, models, plans, quality, loads, sinks, analytics, *REPORTS)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchmart.functions.periods import utc_day
@@ -15,24 +15,35 @@ _DAY = 86_400
 def daily_peaks(ranges: DataFrame, start: str, end: str, by: Sequence[str] = ()) -> DataFrame:
     """Per UTC `day` and group, the `peak` number of ranges open in one second, and the first such as `peak_at`.
 
-    A range is open from the second of its start up to that of its end. Ranges are cut at midnight, and their
-    openings and closings are netted per second before the running sum. A window thus holds at most a day's
-    seconds, however many ranges overlap.
+    A range is open from the second of its start up to that of its end. It is two steps however long it lasts. Steps
+    are netted per second and summed within each day, and the days' net steps give the level that the next day starts
+    at. A window thus holds at most a day's seconds, or one row per day, however many ranges overlap.
     """
     first, past = F.unix_seconds(start), F.unix_seconds(end)
-    days = F.sequence(F.floor(first / _DAY), F.floor((past - 1) / _DAY))
-    dawn = F.col("_day") * _DAY
-    steps = F.create_map(F.greatest(first, dawn), F.lit(1), F.least(past, dawn + _DAY), F.lit(-1))
-    seconds = (
-        ranges.where(first < past)
-        .withColumn("_day", F.explode(days))
-        .select(*by, "_day", F.explode(steps).alias("_second", "_step"))
-        .groupBy(*by, "_day", "_second")
-        .agg(F.sum("_step").alias("_step"))
+    steps = F.explode(F.create_map(first, F.lit(1), past, F.lit(-1))).alias("_second", "_step")
+    seconds = ranges.where(first < past).select(*by, steps).groupBy(*by, "_second").agg(F.sum("_step").alias("_step"))
+    rise = F.sum("_step").over(Window.partitionBy(*by, "_day").orderBy("_second"))
+    rises = seconds.withColumn("_day", F.floor(F.col("_second") / _DAY)).withColumn("_rise", rise)
+    days = rises.groupBy(*by, "_day").agg(
+        F.sum("_step").alias("_net"),
+        F.min("_second").alias("_first"),
+        F.max(_level(F.col("_rise"), F.col("_second"))).alias("_top"),
     )
-    levels = seconds.withColumn("_open", F.sum("_step").over(Window.partitionBy(*by, "_day").orderBy("_second")))
-    earliest_peak = F.min_by("_second", F.struct(-F.col("_open"), "_second"))
-    peaks = levels.groupBy(*by, "_day").agg(
-        F.max("_open").alias("peak"), F.timestamp_seconds(earliest_peak).alias("peak_at")
+
+    in_order = Window.partitionBy(*by).orderBy("_day")
+    days = days.withColumns({"_closing": F.sum("_net").over(in_order), "_next": F.lead("_day").over(in_order)})
+    # Days without a step stay at the level that the last day with one closed at.
+    last_quiet_day = F.when(F.col("_closing") > 0, F.col("_next") - 1).otherwise(F.col("_day"))
+    every_day = days.withColumn("_shown", F.explode(F.sequence("_day", last_quiet_day)))
+    dawn, opening = F.col("_shown") * _DAY, F.col("_closing") - F.col("_net")
+    after_steps = _level(opening + F.col("_top.open"), -F.col("_top.earliness"))
+    top = F.when(F.col("_shown") > F.col("_day"), _level(F.col("_closing"), dawn)).otherwise(
+        F.greatest(after_steps, F.when(F.col("_first") > dawn, _level(opening, dawn)))
     )
-    return peaks.select(utc_day("peak_at").alias("day"), *by, "peak", "peak_at")
+    peaks = every_day.select(*by, top["open"].alias("peak"), F.timestamp_seconds(-top["earliness"]).alias("peak_at"))
+    return peaks.where("peak > 0").select(utc_day("peak_at").alias("day"), *by, "peak", "peak_at")
+
+
+def _level(open_ranges: Column, second: Column) -> Column:
+    """Compares greater with more open ranges and, among equals, the earlier it is."""
+    return F.struct(open_ranges.alias("open"), (-second).alias("earliness"))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from watchmart.functions.columns import exact_column
+from watchmart.operators.literals import literal_rows
+from watchmart.operators.numbering import with_position
 from watchmart.operators.ranking import top_per_key
 
 
@@ -24,6 +26,32 @@ def top_values(rows: DataFrame, column: str, limit: int, measure: Column | None
     )
 
 
+def column_values(
+    spark: SparkSession,
+    rows: DataFrame | None,
+    column: str,
+    order_by: str = "-n_records",
+    limit: int | None = None,
+    default: Sequence[str] | None = None,
+) -> DataFrame:
+    """Every distinct value of a column, null included, or the first `limit` of them.
+
+    Returns `position` from 1, the `value` as text, its `n_records` and `is_default`. `order_by` is SQL over `value` and
+    `n_records` to sort by, rising; ties go to the least value. `rows` is None for a table that does not exist. It then
+    has the `default` values, as does one without rows; without a default, it is an error.
+    """
+    if rows is None and default is None:
+        raise LookupError(f"the table with the column {column} does not exist, and there is no default")
+    if rows is not None:
+        counted = rows.groupBy(exact_column(column).alias("value")).agg(F.count("*").alias("n_records"))
+        order = [F.expr(order_by), "value"]
+        numbered = with_position(counted if limit is None else counted.orderBy(*order).limit(limit), order)
+        if not numbered.isEmpty():
+            return numbered.selectExpr("position", "string(value) AS value", "n_records", "false AS is_default")
+    defaults = [(position, value, 0, True) for position, value in enumerate(default or (), start=1)]
+    return literal_rows(spark, defaults[:limit], "position bigint, value string, n_records bigint, is_default boolean")
+
+
 def list_agg(
     rows: DataFrame, keys: Sequence[str], column: str, order: Sequence[Column], limit: int, delimiter: str = ","
 ) -> DataFrame:

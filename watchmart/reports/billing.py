@@ -45,8 +45,9 @@ def watch_time_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier = F.filter(_as_array(export_times(exports)), lambda time: utc_day(time) <= F.col("log_date"))
     viewing = (
         models.classify_content(spark, data_dir)
-        .groupBy("contract", F.array_max(earlier).alias("exported_at"), "content_type")
+        .groupBy("contract", "log_date", "content_type")
         .agg(F.count("*").alias("logs"), F.sum("total_duration").alias("seconds"))
+        .withColumn("exported_at", F.array_max(earlier))
     )
     billed = exports.select("contract", "exported_at", "plan_name", F.lit(True).alias("listed")).distinct()
     return (

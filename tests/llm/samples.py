@@ -69,6 +69,6 @@ def junk(random_source: random.Random, kind: int, words: int) -> str:
     plain = prose(random_source, words).split()
     return [
         " ".join(word + random_source.choice("#$%*") * 3 for word in plain),
-        " | ".join(word for word in plain * 2 if len(word) > 3)[: 9 * words],
+        " | ".join(word for word in plain if len(word) > 3),
         " ".join(f"{word.upper()}!!" for word in plain),
     ][kind % 3]

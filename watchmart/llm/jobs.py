@@ -137,3 +137,17 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
 
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0
+
+
+JOBS = (
+    url_verdicts,
+    archived_pages,
+    quality_verdicts,
+    quality_scores,
+    deduplicated_lines,
+    deduplicated_substrings,
+    jaccard_components,
+    benchmark_leaks,
+    packed_pieces,
+    stored_tokens,
+)

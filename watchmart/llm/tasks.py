@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
@@ -27,6 +28,7 @@ SLICE_BYTES = 1 << 20
 ROW_OVERHEAD_BYTES = 64
 VECTOR_PART_CELLS = 1 << 14
 _PYTHON_ROWS = 512
+_SHIPPING = threading.Lock()
 
 Batches = Iterator[pa.RecordBatch]
 # What a step gives back: one array or list for each column of its schema.
@@ -123,8 +125,13 @@ def _batch_maker(spark: SparkSession, schema: str | StructType) -> Callable[[Col
     return as_batch
 
 
-@lru_cache(maxsize=1)
 def _ship_package(context: SparkContext) -> None:
+    with _SHIPPING:
+        _ship_once(context)
+
+
+@lru_cache(maxsize=1)
+def _ship_once(context: SparkContext) -> None:
     """Let the executors import this package. One that was loaded from an archive has been shipped already."""
     root = Path(watchmart.__file__).parent
     if not root.is_dir():

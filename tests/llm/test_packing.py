@@ -63,10 +63,10 @@ def test_odd_rows_are_packed_alike_however_they_are_partitioned(spark, rng, odd_
 
 
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
-    pieces = [(0, 2, 8, 1, packed_ids([3])), (0, 0, 7, 2, packed_ids([1, 2])), (1, 0, 8, 2, packed_ids([4, 5]))]
+    pieces = [(0, 2, 8, 1, packed_ids([255])), (0, 0, 7, 2, packed_ids([1, 2])), (1, 0, 8, 2, packed_ids([4, 5]))]
     schema = "sequence_id long, offset long, doc_id long, length long, ids binary"
     sequences = sorted(assemble_sequences(frame(spark, pieces, schema), window=5, pad_id=9).collect())
-    assert sequences == [(0, 3, [7, 8], packed_ids([1, 2, 3, 9, 9])), (1, 2, [8], packed_ids([4, 5]))]
+    assert sequences == [(0, 3, [7, 8], packed_ids([1, 2, 255, 9, 9])), (1, 2, [8], packed_ids([4, 5]))]
 
 
 def test_no_documents(spark):

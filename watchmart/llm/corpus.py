@@ -25,6 +25,11 @@ def fingerprint(column: str) -> list[Column]:
     return [F.xxhash64(F.lit(seed), column).alias(name) for seed, name in enumerate(FINGERPRINT)]
 
 
+def joined_bytes(parts: Column) -> Column:
+    """A list of binary values as one. Spark joins only lists of text, but casting to it and back changes no byte."""
+    return F.concat_ws("", parts.cast("array<string>")).cast("binary")
+
+
 def id_and_text(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text())
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchmart.llm.arrays import changes, lists, offsets_of, owners, pack, ranges, unpack
+from watchmart.llm.corpus import joined_bytes
 from watchmart.llm.ordering import with_running_total
 from watchmart.llm.tasks import Batches, Columns, map_batches, map_groups, slices
 from watchmart.llm.tokenization import Vocabulary, tokenize
@@ -93,8 +94,7 @@ def assemble_sequences(pieces: DataFrame, window: int = Packing.window, pad_id:
         F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces"),
     )
     missing = F.when(F.bit_count("n_tokens") == 1, 0).otherwise(window - F.col("n_tokens")).cast("int")
-    content = F.array_join(F.transform("pieces.ids", lambda ids: F.hex(ids)), "")
-    padded = F.unhex(F.concat(content, F.repeat(F.lit(pad_id.to_bytes(4, "little").hex()), missing)))
+    padded = joined_bytes(F.concat("pieces.ids", F.array_repeat(F.lit(pad_id.to_bytes(4, "little")), missing)))
     return gathered.select("sequence_id", "n_tokens", F.col("pieces.doc_id").alias("doc_ids"), padded.alias("ids"))
 
 

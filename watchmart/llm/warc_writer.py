@@ -114,7 +114,9 @@ def _records(page: dict, date: str, layout: ArchiveLayout) -> Iterator[bytes]:
         return
 
     message = _HTTP_HEAD + b"Transfer-Encoding: chunked\r\n\r\n" + encode_chunks(page["html"], layout.chunk_bytes)
-    starts = range(0, len(message), layout.segment_bytes)
+    # Every segment has to repeat the address, so none is made shorter than that.
+    segment_bytes = max(layout.segment_bytes, len(page["url"]))
+    starts = range(0, len(message), segment_bytes)
     for number, start in enumerate(starts, 1):
         if number > 1:
             fields = {
@@ -125,4 +127,4 @@ def _records(page: dict, date: str, layout: ArchiveLayout) -> Iterator[bytes]:
                 "WARC-Segment-Total-Length": len(message) if number == len(starts) else None,
             }
         fields["WARC-Segment-Number"] = number if len(starts) > 1 else None
-        yield format_record(fields, message[start : start + layout.segment_bytes])
+        yield format_record(fields, message[start : start + segment_bytes])

@@ -21,12 +21,12 @@ from pyspark.sql.types import StructType
 import watchmart
 from watchmart import folders
 from watchmart.llm.arrays import changes, offsets_of, pack
-from watchmart.workspace import shared_folder
+from watchmart.workspace import shared_folder, shuffle_width
 
 # A step needs some tens of bytes of working memory for each byte of text.
 SLICE_BYTES = 1 << 20
 ROW_OVERHEAD_BYTES = 64
-VECTOR_PART_CELLS = 1 << 14
+_LEAST_PART_CELLS = 256
 _PYTHON_ROWS = 512
 _SHIPPING = threading.Lock()
 
@@ -85,16 +85,17 @@ def sum_vectors(
 ) -> np.ndarray:
     """Let each task add its rows to a vector of fixed size, and return the sum of these vectors.
 
-    The vectors are cut into parts that are summed by a shuffle, so only one vector is ever collected.
+    The vectors are cut into parts that all shuffle partitions share in summing, so only one is ever collected.
     """
-    bounds = np.append(np.arange(0, cells, VECTOR_PART_CELLS), cells)
+    part_cells = max(cells // (4 * shuffle_width(rows.sparkSession)), _LEAST_PART_CELLS)
+    bounds = np.append(np.arange(0, cells, part_cells), cells)
 
     def parts(batches: Batches) -> Iterator[Columns]:
         vector = np.zeros(cells, dtype)
         add(vector, batches)
         used = np.flatnonzero(np.logical_or.reduceat(vector != 0, bounds[:-1]))
-        for first in range(0, len(used), 16):
-            yield used[first : first + 16], pack(vector, bounds).take(used[first : first + 16])
+        for some in np.array_split(used, 1 + vector.nbytes // SLICE_BYTES):
+            yield some, pack(vector, bounds).take(some)
 
     def sums(batches: Batches) -> Iterator[Columns]:
         totals: dict[int, np.ndarray] = {}

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.samples import awkward_frame, by_id, edited, frame, prose
@@ -85,6 +86,14 @@ def test_odd_rows_and_a_tie_with_the_threshold(spark, odd_texts):
     assert [by_id(groups)[key].component_id for key in (0, 1, 7, 21, 22)] == [0, 1, 4, 20, 22]
 
 
+@pytest.mark.parametrize(("own_words", "components"), [(2, 1), (8, 20_000)])
+def test_many_fillings_of_one_template_are_not_compared_pair_by_pair(spark, rng, own_words, components):
+    filling = F.concat_ws(" ", *(F.concat(F.lit(f"w{number}-"), "id") for number in range(own_words)))
+    texts = spark.range(20_000).select(F.col("id"), F.concat(F.lit(f"{prose(rng, 100)} "), filling))
+    groups = near_duplicate_groups(texts.toDF("doc_id", "text"), Similarity(3, 90))
+    assert groups.select("component_id").distinct().count() == components
+
+
 def test_no_documents(spark):
     assert near_duplicate_groups(frame(spark, [])).collect() == []
 

@@ -108,20 +108,28 @@ class _Index:
         return self._within_reach(sides.where("a.doc_id <> b.doc_id"))
 
     def pairs_within_buckets(self, left: DataFrame, right: DataFrame, wanted: Column) -> DataFrame:
-        """Pair postings under the same signature, tile by tile, so that no task gets a whole large bucket."""
-        tiles = left.groupBy("signature").agg(F.ceil(F.count("*") / TILE_DOCUMENTS).alias("left_tiles"))
-        tiles = materialize(tiles, "tiles")
-        counts = {"row": F.col("left_tiles"), "column": F.ceil(F.col("documents") / TILE_DOCUMENTS)}
-
-        def tiled(postings: DataFrame, side: str, own: str, other: str) -> DataFrame:
-            return lookup_join(postings, tiles, ["signature"]).select(
-                "signature",
-                F.pmod(F.xxhash64("doc_id"), counts[own]).alias(own),
-                F.explode(F.sequence(F.lit(0).cast("long"), counts[other] - 1)).alias(other),
-                F.struct("doc_id", "size", "lacking", "label", "pivot").alias(side),
+        """Pair postings under the same signature, tile by tile, so that no task gets a whole large bucket.
+
+        The smaller set of a link has their first signature early enough to link with a set of its own size. Two
+        postings that both come later are never paired, which spares the many fillings of one template.
+        """
+        percent, bucket = self._similarity.percent, ["signature", "meets_all"]
+        is_early = (100 + percent) * (F.col("size") - F.col("lacking")) >= 2 * percent * F.col("size")
+        left = left.withColumn("meets_all", is_early)
+        right = right.withColumn("meets_all", F.explode(F.array_distinct(F.array(F.lit(True), ~is_early))))
+        members = left.select(*bucket, F.lit("a").alias("side")).union(right.select(*bucket, F.lit("b")))
+        counts = (F.ceil(F.count_if(F.col("side") == side) / TILE_DOCUMENTS).alias(f"{side}_tiles") for side in "ab")
+        tiles = materialize(members.groupBy(*bucket).agg(*counts).where("a_tiles > 0 AND b_tiles > 0"), "tiles")
+
+        def tiled(postings: DataFrame, own: str, other: str) -> DataFrame:
+            return lookup_join(postings, tiles, bucket).selectExpr(
+                *bucket,
+                f"pmod(xxhash64(doc_id), {own}_tiles) AS {own}_tile",
+                f"explode(sequence(0L, {other}_tiles - 1)) AS {other}_tile",
+                f"struct(doc_id, size, lacking, label, pivot) AS {own}",
             )
 
-        sides = tiled(left, "a", "row", "column").join(tiled(right, "b", "column", "row"), ["signature", *counts])
+        sides = tiled(left, "a", "b").join(tiled(right, "b", "a"), [*bucket, "a_tile", "b_tile"])
         return self._within_reach(sides.where(wanted))
 
     @materialized

@@ -74,8 +74,13 @@ class RunningTally:
     def apply(self, run: int, delivery: DataFrame) -> DataFrame:
         """Account for a delivery, and return the keys whose sums it moved, with the amounts they moved by."""
         changes, lookup_key = self._winners.apply(run, self._tally.versions(delivery)), self._tally.keys[0]
-        self._amounts.merge(run - 1, self._net, lookup_key, self._runs_per_merge)
-        moved = self._net(self._tally.amounts(changes))
+
+        def arranged(amounts: DataFrame) -> DataFrame:
+            # This brings each bucket's sums together, but lets several tasks write those of a hot key.
+            return self._net(amounts).hint("rebalance", lookup_key)
+
+        self._amounts.merge(run - 1, arranged, lookup_key, self._runs_per_merge)
+        moved = arranged(self._tally.amounts(changes))
         return self._amounts.write(run, moved, bucket_by=None if fits_broadcast(changes) else lookup_key)
 
     def totals(self, run: int, only: DataFrame | None = None) -> DataFrame:

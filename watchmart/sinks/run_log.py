@@ -79,7 +79,7 @@ class RunLog:
             stored = read_bucketed(self.spark, f"{self.folder}/{{{names}}}", schema, column, buckets)
             found.append(stored.join(keys.hint("shuffle_hash"), column, "left_semi"))
         without_key = self._read(locations).where(F.isnull(column))
-        return stack([*found, without_key.where(keys.where(F.isnull(column)).exists())])
+        return stack([*found, without_key.where(keys.agg(F.bool_or(F.isnull(column))).scalar())])
 
     def _store(self, rows: DataFrame, location: str, bucket_by: str | None) -> DataFrame:
         if not folders.exists(self.spark, location):

@@ -66,7 +66,7 @@ def _multi_line_fields(spark: SparkSession, source: str, names: list[str], delim
     reader = spark.read.options(**QUOTING, multiLine=True, unescapedQuoteHandling="RAISE_ERROR")
     layout = _as_texts([*names, "short_row"])
     records = reader.csv(source, layout, delimiter, header=True, lineSep="\n", columnNameOfCorruptRecord="short_row")
-    # Naming every field keeps the parser from judging a row by only those that a later step reads.
+    # A line of spaces comes as a row with too few fields. Spark refuses a scan of that column alone.
     is_blank = F.col("short_row").rlike(r"\A\s*\z") & F.concat_ws("", *names).rlike(r"\A\s*\z")
     return records.where(~is_blank.eqNullSafe(True)).withColumn(names[-1], _without_carriage_return(names[-1]))
 

@@ -58,7 +58,8 @@ def maintain_content_stats(records: DataFrame, folder: str, interval: str | None
             if balances.folder_count(number - 1):
                 balances.merge(number - 1, latest_balances, "contract", RUNS_PER_MERGE)
                 current = add_balances(latest_balances(balances.read_matching(number - 1, touched)), current)
-            stats = content_stats_of(balances.write(number, current, None if fits_broadcast(changes) else "contract"))
+            bucket_by = None if fits_broadcast(changes) else "contract"
+            stats = content_stats_of(balances.write(number, current.repartition("contract"), bucket_by))
             mart.replace(with_keys_replaced(mart.read_or_empty(stats), touched, stats))
 
     return start(records.writeStream.foreachBatch(update), f"{folder}/checkpoint", interval)

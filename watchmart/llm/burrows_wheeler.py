@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from watchmart.llm.arrays import changes, offsets_of, run_starts
+from watchmart.llm.arrays import changes, offsets_of
 
 TERMINATOR = 0
 _FIRST_SORT_SYMBOLS = 5
@@ -52,42 +52,46 @@ def locate(transformed: np.ndarray, terminators: np.ndarray) -> np.ndarray:
     return located
 
 
-def merge(transforms: Sequence[np.ndarray], depth: int) -> Merge:
-    """Interleave shard transforms by the first `depth` symbols of their suffixes. Common prefixes stop at `depth`."""
+def merge(transforms: Sequence[np.ndarray], depth: int, rows: np.ndarray | None = None) -> Merge:
+    """Interleave all rows of shard transforms, or some rising `rows`, by the first `depth` symbols of their suffixes.
+
+    Common prefixes are counted up to `depth`.
+    """
     heads, onward = _reading_tables(transforms)
-    interleave, common = np.arange(len(heads)), np.full(len(heads), depth, np.int32)
+    interleave = np.arange(len(heads)) if rows is None else rows.copy()
+    common = np.full(len(interleave), depth, np.int32)
     common[:1] = 0
     # The rows that still share a block with another: where they stand, and how far their suffixes have been read.
-    slots = rows = cursors = np.arange(len(heads))
+    slots, cursors = np.arange(len(interleave)), interleave.copy()
     opens = slots == 0
     for known in range(0, depth, _SYMBOLS_PER_ITERATION):
-        symbols = heads[cursors]
+        symbols = heads.take(cursors)
         moved, sources = _reinterleave(symbols, opens)
-        if len(moved):
-            symbols[moved] = symbols[sources]
-            rows, cursors = rows.copy(), cursors.copy()
-            rows[moved], cursors[moved] = rows[sources], cursors[sources]
-            interleave[slots[moved]] = rows[moved]
+        symbols[moved], cursors[moved] = symbols[sources], cursors[sources]
+        interleave[slots[moved]] = interleave[slots[sources]]
 
         splits = np.flatnonzero((changes(symbols) | (symbols.astype(np.uint8) == TERMINATOR)) & ~opens)
         common[slots[splits]] = np.minimum(known + _equal_symbols(symbols[splits - 1], symbols[splits]), depth)
         opens[splits] = True
-        unsettled = np.flatnonzero(~(opens & np.append(opens[1:], True)))
-        if not len(unsettled):
-            break
-        slots, rows, opens, cursors = slots[unsettled], rows[unsettled], opens[unsettled], onward[cursors[unsettled]]
+        unsettled = _in_company(opens)
+        slots, opens, cursors = slots.take(unsettled), opens.take(unsettled), onward.take(cursors.take(unsettled))
     return Merge(interleave, common)
 
 
 def later_occurrences(positions: np.ndarray, common_prefixes: np.ndarray, length: int) -> np.ndarray:
     """Of each interval of rows that share `length` symbols, the positions of all but the earliest."""
     opens = common_prefixes < length
-    members = np.flatnonzero(~(opens & np.append(opens[1:], True)))
+    members = _in_company(opens)
     positions, opens = positions[members], opens[members]
     earliest = np.minimum.reduceat(positions, np.flatnonzero(opens))
     return positions[positions != earliest[np.cumsum(opens) - 1]]
 
 
+def _in_company(opens: np.ndarray) -> np.ndarray:
+    """The members of all blocks that have more than one."""
+    return np.flatnonzero(~(opens & np.append(opens[1:], True)))
+
+
 def _reading_tables(transforms: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """For each row, the first eight symbols of its suffix as one number, and the row of the suffix after them."""
     starts = offsets_of(list(map(len, transforms)))
@@ -96,7 +100,7 @@ def _reading_tables(transforms: Sequence[np.ndarray]) -> tuple[np.ndarray, np.nd
     ended = np.flatnonzero(heads == TERMINATOR)
     onward[ended] = ended
     for wider in (np.uint16, np.uint32, np.uint64):
-        heads, onward = heads.astype(wider) << 8 * heads.itemsize | heads[onward], onward[onward]
+        heads, onward = heads.astype(wider) << 8 * heads.itemsize | heads.take(onward), onward.take(onward)
     return heads, onward
 
 
@@ -129,26 +133,30 @@ def _suffix_order(collection: np.ndarray) -> np.ndarray:
     size, depth = len(collection), _FIRST_SORT_SYMBOLS
     ends = np.flatnonzero(collection == TERMINATOR)
     remaining = np.repeat(ends, np.diff(ends, prepend=-1)) - np.arange(size)
-    padded, keys = np.pad(collection, (0, depth)), np.zeros(size, np.int64)
-    for step in range(depth):
-        keys = keys << 8 | padded[step : step + size] * (remaining > step)
+    eight_symbols = np.ndarray(size, ">u8", np.pad(collection, (0, 8)), strides=(1,)).astype(np.uint64)
+    keys = (eight_symbols >> 8 * (8 - depth)).view(np.int64)
+    short = np.flatnonzero(remaining < depth)
+    keys[short] &= -1 << 8 * (depth - remaining[short])
 
-    order, ranks, slots = np.arange(size), np.empty(size, np.int64), np.arange(size)
+    order, ranks = np.empty(size, np.int64), np.empty(size, np.int64)
+    slots = suffixes = np.arange(size)
     while len(slots):
-        by_key = _stable_order(keys)
-        suffixes = order[slots] = order[slots[by_key]]
-        opens = changes(keys[by_key]) | (remaining[suffixes] < depth)
-        ranks[suffixes] = slots[run_starts(opens)]
-        tied = np.flatnonzero(~(opens & np.append(opens[1:], True)))
-        slots, suffixes = slots[tied], suffixes[tied]
-        keys = ranks[suffixes] * size + ranks[suffixes + depth]
+        keys, by_key = _sort_stably(keys)
+        suffixes = order[slots] = suffixes.take(by_key)
+        opens = changes(keys) | (remaining.take(suffixes) < depth)
+        ranks[suffixes] = own_ranks = np.maximum.accumulate(slots * opens)
+        tied = _in_company(opens)
+        slots, suffixes = slots.take(tied), suffixes.take(tied)
+        keys = own_ranks.take(tied) * size + ranks.take(suffixes + depth)
         depth *= 2
     return order
 
 
-def _stable_order(keys: np.ndarray) -> np.ndarray:
-    """Sorting keys that carry their index in their low bits is several times faster than an indirect sort."""
+def _sort_stably(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys and their indexes. Carrying these in the low bits is far faster than an indirect sort."""
     index_bits = len(keys).bit_length()
     if int(keys.max()).bit_length() + index_bits > 63:
-        return np.argsort(keys, kind="stable")
-    return np.sort(keys << index_bits | np.arange(len(keys))) & (1 << index_bits) - 1
+        return np.sort(keys), np.argsort(keys, kind="stable")
+    packed = keys << index_bits | np.arange(len(keys))
+    packed.sort()
+    return packed >> index_bits, packed & (1 << index_bits) - 1

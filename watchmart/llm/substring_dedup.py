@@ -183,7 +183,10 @@ def _merge_bucket(shards: pa.Table, min_length: int) -> Columns:
     terminators = np.split((laid_out[1:] - 1)[np.argsort(order)], np.cumsum(listed[0].value_lengths())[:-1])
     positions = np.concatenate(list(map(burrows_wheeler.locate, transforms, terminators)))
 
-    interleave, common_prefixes = burrows_wheeler.merge(transforms, min_length)
+    # A suffix shorter than a window cannot be part of a repeated interval, so its row needs no place in the merge.
+    is_window = np.zeros(len(positions), bool)
+    is_window[ranges(laid_out[:-1], lengths[order] - min_length + 1)] = True
+    interleave, common_prefixes = burrows_wheeler.merge(transforms, min_length, np.flatnonzero(is_window[positions]))
     later = np.sort(burrows_wheeler.later_occurrences(positions[interleave], common_prefixes, min_length))
     runs = np.flatnonzero(changes(later - np.arange(len(later))))
     place = laid_out.searchsorted(later[runs], "right") - 1

@@ -8,7 +8,7 @@ from tests.llm.brute_force import ids_crc32, packed_ids
 from tests.llm.samples import awkward_frame, frame, prose
 from watchmart.llm import jobs, rans
 from watchmart.llm.token_files import read_token_files, write_token_files
-from watchmart.llm.tokenization import Vocabulary
+from watchmart.llm.tokenization import Vocabulary, tokenize
 
 
 def expected_rows(ids_by_document, digest=packed_ids):
@@ -59,6 +59,13 @@ def test_odd_rows_round_trip(spark, rng, odd_texts, tokenizer_dir, token_ids, na
     assert len(blocks) > 10 and all(one.last_id < other.first_id for one, other in zip(blocks, blocks[1:]))
 
 
+def test_words_in_any_surroundings_get_the_ids_of_the_tokenizer(spark, rng, token_ids, in_small_pieces):
+    pieces = [*"aJjIé.,~'s1!", "\u030c", "\u0307", "\x00", "\xa0", "<|endoftext|>", "abcdefg", " ", " ", " ", "\n"]
+    texts = {key: "".join(rng.choices(pieces, k=60)) for key in range(1500)}
+    tokens = tokenize(frame(spark, texts.items()), jobs.load_vocabulary(spark, 1)).collect()
+    assert {row.doc_id: np.frombuffer(row.ids, "<u2").tolist() for row in tokens} == token_ids(texts, 1)
+
+
 def test_a_damaged_file_fails_the_read_and_a_used_folder_the_write(spark, rng, tmp_path):
     documents, vocabulary = frame(spark, [(1, prose(rng, 300))]), jobs.load_vocabulary(spark, 1)
     write_token_files(documents, str(tmp_path), vocabulary)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 from itertools import chain
 from typing import NamedTuple
@@ -25,7 +25,9 @@ from watchmart.workspace import materialize
 MAX_TOKENIZER_BYTES = 64 << 20
 
 _SENTENCE_END = re.compile(r"[.!?](?=\s)|\S(?=[\r\n])")
-_PROBE = "It's  42.\n\n(So) don't\tstop: é , ΟΔΟΣ 東京! 'll"
+# A text, and the words that it has to encode like if a tokenizer is to be applied word by word.
+_PROBE = "It's,  So.\n\n(42) don't\tstop: é ~ ΟΔΟΣ 東京! 'll"
+_PROBE_WORDS = ["it's", ",", "so", ".", *_PROBE.split()[2:]]
 
 
 class Encoded(NamedTuple):
@@ -90,35 +92,51 @@ class _TextEncoder:
     def encode(self, texts: pa.Array) -> Encoded:
         texts = texts.to_pylist()
         encodings = self._tokenizer.encode_batch(texts, add_special_tokens=False)
-        ids, offsets = self._joined([encoding.ids for encoding in encodings])
-        ends = []
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), self._id_type)
+        offsets, ends = offsets_of(list(map(len, encodings))), []
         for text, encoding, offset in zip(texts, encodings, offsets):
             breaks = [found.end() for found in _SENTENCE_END.finditer(text)]
             ends.append(offset + np.searchsorted([start for start, _ in encoding.offsets], breaks))
         return Encoded(ids, offsets, np.concatenate(ends))
 
-    def _joined(self, id_lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-        return np.fromiter(chain.from_iterable(id_lists), self._id_type), offsets_of(list(map(len, id_lists)))
-
 
 class _WordEncoder(_TextEncoder):
-    """For tokenizers that never look across white space: words that were seen before are answered from a table.
+    """For uncased tokenizers that never look across white space: known words are answered from a table.
 
-    The table has a fixed size (64 MiB for 16-bit ids). A word has one possible slot, which holds its exact bytes.
+    The table has a fixed size (64 MiB for 16-bit ids). A word has one possible slot, which holds its exact bytes. It is
+    looked up without an initial capital and without a closing full stop or comma, which have ids of their own.
     """
 
     SLOT_BITS = 21
     LONGEST_WORD = 15
     MOST_IDS = 7
-    WORDS_PER_CALL = 256
+    WORDS_PER_TEXT = 48
+    SEPARATOR = "~"
 
     def __init__(self, tokenizer: Tokenizer, id_type: str) -> None:
         super().__init__(tokenizer, id_type)
         self._spellings = np.zeros((1 << self.SLOT_BITS, 2), np.uint64)
         self._counts_and_ids = np.zeros((1 << self.SLOT_BITS, 1 + self.MOST_IDS), id_type)
+        self._full_stop, self._comma, self._separator = (sum(ids[:1]) for ids in self._ids([".", ",", self.SEPARATOR]))
 
     def encode(self, texts: pa.Array) -> Encoded:
         words = Words.of(texts)
+        data, starts, ends = words.data, words.starts, words.starts + words.lengths
+        # A capital before a combining mark is left alone, as it may normalise differently from its small letter.
+        data[starts[(data[starts] - np.uint8(ord("A")) < 26) & (data[starts + 1] < 0x80)]] |= 0x20
+        last, after = data[ends - 1], data[ends]
+        stops = last == ord(".")
+        marked = (stops | (last == ord(","))) & (data[ends - 2] - np.uint8(ord("a")) < 26)
+
+        pool, sources, counts = self._look_up(replace(words, lengths=words.lengths - marked))
+        counts += marked
+        ids, word_offsets = pool[ranges(sources, counts)], offsets_of(counts)
+        ids[word_offsets[1:][marked] - 1] = np.where(stops[marked], self._full_stop, self._comma)
+        closes = stops | (last == ord("!")) | (last == ord("?")) | (after == ord("\n")) | (after == ord("\r"))
+        return Encoded(ids, word_offsets[words.offsets], word_offsets[1:][closes])
+
+    def _look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An array that has the ids of every word somewhere, where those of each start, and how many they are."""
         head = words.eight_bytes(words.starts, words.lengths)
         tail = words.eight_bytes(words.starts + 8, words.lengths - 8) | words.lengths.view(np.uint64) << 56
         slots = (((head * GOLDEN ^ head >> 29) + tail) * GOLDEN >> 64 - self.SLOT_BITS).view(np.int64)
@@ -139,15 +157,26 @@ class _WordEncoder(_TextEncoder):
         self._spellings[taken] = np.column_stack([head[learned], tail[learned]])
         self._counts_and_ids[taken, 0] = counts[learned]
         self._counts_and_ids[taken, 1:] = pool[sources[learned, None] + np.arange(self.MOST_IDS)]
-
-        word_offsets, ends = offsets_of(counts), words.starts + words.lengths
-        closes = np.isin(words.data[ends - 1], list(b".!?")) | np.isin(words.data[ends], list(b"\r\n"))
-        return Encoded(pool[ranges(sources, counts)], word_offsets[words.offsets], word_offsets[1:][closes])
+        return pool, sources, counts
 
     def _encode_each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        calls = (words[first : first + self.WORDS_PER_CALL] for first in range(0, len(words), self.WORDS_PER_CALL))
-        encodings = (self._tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls)
-        return self._joined([encoding.ids for encoding in chain.from_iterable(encodings)])
+        """The library takes longer over a text than over a word, so words go in together, with separators between."""
+        groups = [words[first : first + self.WORDS_PER_TEXT] for first in range(0, len(words), self.WORDS_PER_TEXT)]
+        found: list[int] = []
+        for group in groups:
+            (ids,) = self._ids([f" {self.SEPARATOR} ".join([*group, ""])])
+            if ids.count(self._separator) != len(group):
+                # Some word has the separator's id itself. There it is written as -1 for now.
+                each = ([-1 if token == self._separator else token for token in own] for own in self._ids(group))
+                ids = [token for own in each for token in (*own, self._separator)]
+            found += ids
+        stream = np.array(found, np.int64)
+        separators = np.flatnonzero(stream == self._separator)
+        stream[stream < 0] = self._separator
+        return np.delete(stream, separators).astype(self._id_type), offsets_of(np.diff(separators, prepend=-1) - 1)
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 @lru_cache(maxsize=1)
@@ -155,6 +184,6 @@ def _encoder(definition: str, id_type: str) -> _TextEncoder:
     """One encoder for each worker process, so that its word table serves task after task."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
-    whole, *each = tokenizer.encode_batch([_PROBE, *_PROBE.split()], add_special_tokens=False)
-    ignores_white_space = whole.ids == [token for word in each for token in word.ids]
-    return (_WordEncoder if ignores_white_space else _TextEncoder)(tokenizer, id_type)
+    whole, *each = tokenizer.encode_batch([_PROBE, *_PROBE_WORDS], add_special_tokens=False)
+    by_word = whole.ids == [token for word in each for token in word.ids] and len(each[1]) == len(each[3]) == 1
+    return (_WordEncoder if by_word else _TextEncoder)(tokenizer, id_type)

@@ -94,6 +94,10 @@ def without_ids(rows: DataFrame, unwanted: DataFrame, key: str = "doc_id") -> Da
 
 
 def with_findings(texts: DataFrame, findings: DataFrame) -> DataFrame:
-    """Left-join stored findings, at most one row for each `doc_id`, to the documents."""
+    """Left-join stored findings, at most one row for each `doc_id`, to the documents.
+
+    Findings are lists whose size the planner cannot tell, so they are never broadcast. They are hashed, which spares
+    the texts a sort.
+    """
     maybe, others = sift(texts, findings)
-    return maybe.join(findings, "doc_id", "left").unionByName(others, allowMissingColumns=True)
+    return maybe.join(findings.hint("shuffle_hash"), "doc_id", "left").unionByName(others, allowMissingColumns=True)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from watchmart.llm.arrays import changes, run_starts
 from watchmart.llm.ordering import by_slice, scan_in_order
 from watchmart.llm.tasks import Batches, Columns, map_groups
-from watchmart.workspace import materialize, materialized
+from watchmart.workspace import materialize, materialized, shuffle_width
 
 # The most entries of the suffix array that one task sweeps at a time, and by how much each further sweep widens that.
 SWEEP_RANKS = 1 << 16
@@ -30,7 +30,7 @@ _SUFFIX = ("doc_id", "pos", "first", "end")
 def sort_suffixes(suffixes: DataFrame) -> DataFrame:
     """Turn stored ranks by first symbol into ranks by whole suffix, by prefix doubling (Manber and Myers, 1993).
 
-    Each round sorts by the pair of a suffix's rank and the rank `depth` symbols further on, which doubles the depth.
+    Each pass sorts by the pair of a suffix's rank and the rank `depth` symbols further on, which doubles the depth.
     A sequence leaves once the depth exceeds its length. The column `shared` keeps the depth at which a rank last
     moved: the suffix has at least that many symbols in common with the one before it, and fewer than twice as many.
     """
@@ -88,6 +88,7 @@ def longest_earlier_matches(prefixes: DataFrame, sweep_ranks: int = SWEEP_RANKS)
     by, other ranges; those few are swept again in wider ranges.
     """
     last_rank = prefixes.agg(F.max("rank")).first()[0] or 0
+    sweep_ranks = min(sweep_ranks, 1 + last_rank // (4 * shuffle_width(prefixes.sparkSession)))
     schema = "rank long, doc_id long, pos int, lcp int, length int, at_edge boolean"
     entries, settled = prefixes.withColumn("length", F.lit(0)), []
     while True:

@@ -29,7 +29,7 @@ def sha1_base32(payload: bytes) -> str:
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """One record. Fields without a value are left out, and control characters in values are percent-encoded."""
     lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
-    lines = [_CONTROLS.sub(lambda control: quote(control[0]), line) for line in lines]
+    lines = [line if line.isprintable() else _CONTROLS.sub(lambda control: quote(control[0]), line) for line in lines]
     head = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}", "", ""])
     return b"".join([head.encode(), block, b"\r\n\r\n"])
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from watchmart.llm import files
+from watchmart.llm.corpus import joined_bytes
 from watchmart.llm.tasks import SLICE_BYTES, Batches, Columns, columns_of, map_batches, slices
 from watchmart.llm.warc_format import FramingError, http_payload, parse_records, sha1_base32
 from watchmart.llm.warc_writer import PAGE_ID_FIELD
@@ -39,6 +40,7 @@ _SEGMENTATION = {
     "total_length": "warc-segment-total-length",
 }
 _DESCRIBED = ("file", *_DESCRIPTION)
+_SCANNED = (*_DESCRIBED, *_SEGMENTATION, "status")
 _FIELD_BYTES = 512
 
 
@@ -63,11 +65,13 @@ def read_archives(
     """
     listing = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
     paths = listing.select(F.col("_metadata.file_path").alias("path"))
-    whole = _scan(paths, segmented=False).select(*_DESCRIBED, "block", "status")
-    records = whole.unionByName(_reassemble(_scan(paths, segmented=True), max_record_bytes))
-    schema = f"{_text_columns(_DESCRIBED)}, payload binary, payload_digest string, status string"
-    opened = map_batches(records, lambda batches: map(_open_payloads, slices(batches, "block")), schema)
-    return opened.withColumn("page_id", F.col("page_id").try_cast("long"))
+    opened = f"{_text_columns(_DESCRIBED)}, payload binary, payload_digest string, status string"
+    whole = map_batches(paths, lambda batches: map(_open_payloads, _scan(batches, segmented=False)), opened)
+    raw = f"{_text_columns(_SCANNED)}, block binary"
+    segments = map_batches(paths, lambda batches: (batch.columns for batch in _scan(batches, segmented=True)), raw)
+    joined = _reassemble(segments, max_record_bytes)
+    records = whole.union(map_batches(joined, lambda batches: map(_open_payloads, slices(batches, "block")), opened))
+    return records.withColumn("page_id", F.col("page_id").try_cast("long"))
 
 
 def list_captures(records: DataFrame) -> DataFrame:
@@ -98,21 +102,18 @@ def _text_columns(names: tuple[str, ...]) -> str:
     return ", ".join(f"{name} string" for name in names)
 
 
-def _scan(paths: DataFrame, segmented: bool) -> DataFrame:
-    names = (*_DESCRIBED, *_SEGMENTATION, "status")
-
-    def scan(batches: Batches) -> Iterator[Columns]:
-        rows, size = [], 0
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            for row in _rows_of_file(unquote(path), segmented):
-                rows.append(row)
-                size += len(row[-1]) + _FIELD_BYTES
-                if size >= SLICE_BYTES:
-                    yield columns_of(rows, len(names) + 1)
-                    rows, size = [], 0
-        yield columns_of(rows, len(names) + 1)
-
-    return map_batches(paths, scan, f"{_text_columns(names)}, block binary")
+def _scan(paths: Batches, segmented: bool) -> Batches:
+    """Either the segments or the other records of some files, in batches of bounded size."""
+    schema = pa.schema([*((name, pa.string()) for name in _SCANNED), ("block", pa.binary())])
+    rows, size = [], 0
+    for path in (path for batch in paths for path in batch["path"].to_pylist()):
+        for row in _rows_of_file(unquote(path), segmented):
+            rows.append(row)
+            size += len(row[-1]) + _FIELD_BYTES
+            if size >= SLICE_BYTES:
+                yield pa.record_batch(columns_of(rows, len(schema)), schema=schema)
+                rows, size = [], 0
+    yield pa.record_batch(columns_of(rows, len(schema)), schema=schema)
 
 
 def _rows_of_file(location: str, segmented: bool) -> Iterator[tuple]:
@@ -156,7 +157,7 @@ def _reassemble(segments: DataFrame, max_record_bytes: int) -> DataFrame:
         .when(F.col("length") != F.col("total_length"), "length_mismatch")
         .otherwise("complete")
     )
-    block = F.unhex(F.array_join(F.transform("parts.block", lambda part: F.hex(part)), ""))
+    block = joined_bytes(F.col("parts.block"))
     joined = records.select("origin", "described.*", block.alias("block"), status.alias("status"))
     return joined.withColumn("record_id", F.col("origin")).drop("origin")
 

@@ -63,31 +63,44 @@ def _count(text: Column, words: Column, lines: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sorting `window <tab> position` brings equal windows together, in n log n steps however much repeats."""
+    """Sorting brings equal windows together, in n log n steps however much repeats.
 
-    def labelled(_: Column, place: Column) -> Column:
-        window = F.concat_ws(" ", *(F.get(words, place + step) for step in range(WINDOW_WORDS)))
-        return F.concat(window, F.lit("\t"), place.cast("string"))
+    All windows are sorted by a hash with the position in its low bits. Only those whose hash repeats are then spelled
+    out as `window <tab> position` and compared exactly.
+    """
 
-    def repeated(entries: Column) -> Column:
-        def has_twin(entry: Column, place: Column) -> Column:
-            window, before, after = (
-                F.substring_index(other, "\t", 1)
-                for other in (entry, F.get(entries, place - 1), F.get(entries, place + 1))
-            )
-            return window.isin(before, after)
+    def window(place: Column) -> list[Column]:
+        return [F.get(words, place + step) for step in range(WINDOW_WORDS)]
+
+    def hashed(_word: Column, place: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(place)), 32).bitwiseOR(place)
 
-        return F.filter(entries, has_twin)
+    def spelled(entry: Column) -> Column:
+        place = entry.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.concat(F.concat_ws(" ", *window(place)), F.lit("\t"), place.cast("string"))
 
     def covered(entry: Column) -> Column:
         first = F.substring_index(entry, "\t", -1).cast("int")
         return F.sequence(first, first + WINDOW_WORDS - 1)
 
     openers = F.slice(words, 1, F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(0)))
-    repeats = _let(F.sort_array(F.transform(openers, labelled)), repeated)
+    suspects = _with_twins(F.transform(openers, hashed), lambda entry: F.shiftright(entry, 32))
+    repeats = _with_twins(F.transform(suspects, spelled), lambda entry: F.substring_index(entry, "\t", 1))
     return F.size(F.array_distinct(F.flatten(F.transform(repeats, covered))))
 
 
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose key, which has to be their leading part, another entry has too."""
+
+    def among_neighbours(ordered: Column) -> Column:
+        def has_twin(entry: Column, place: Column) -> Column:
+            return key(entry).isin(key(F.get(ordered, place - 1)), key(F.get(ordered, place + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return _let(F.sort_array(entries), among_neighbours)
+
+
 def _trimmed(line: Column) -> Column:
     return F.rtrim(line, F.lit(" \t\x0b\x0c\r"))
 

@@ -97,7 +97,7 @@ class _Index:
         self._texts = identified_texts(documents)
         self._profiles = _profile(self._texts, similarity)
         self._copies = later_copies(self._profiles.where("size > 0"))
-        self.postings = _shared_postings(without_ids(self._profiles, self._copies))
+        self.postings = _shared_postings(without_ids(self._profiles, self._copies), similarity)
 
     def members(self) -> DataFrame:
         joined = self._profiles.join(self._copies, "doc_id", "left")
@@ -110,13 +110,11 @@ class _Index:
     def pairs_within_buckets(self, left: DataFrame, right: DataFrame, wanted: Column) -> DataFrame:
         """Pair postings under the same signature, tile by tile, so that no task gets a whole large bucket.
 
-        The smaller set of a link has their first signature early enough to link with a set of its own size. Two
-        postings that both come later are never paired, which spares the many fillings of one template.
+        Two postings of which neither is early are never paired, which spares the many fillings of one template.
         """
-        percent, bucket = self._similarity.percent, ["signature", "meets_all"]
-        is_early = (100 + percent) * (F.col("size") - F.col("lacking")) >= 2 * percent * F.col("size")
+        is_early, bucket = _is_early(self._similarity), ["signature", "meets_all"]
         left = left.withColumn("meets_all", is_early)
-        right = right.withColumn("meets_all", F.explode(F.array_distinct(F.array(F.lit(True), ~is_early))))
+        right = right.withColumn("meets_all", F.lit(True)).union(right.where(is_early).select("*", F.lit(False)))
         members = left.select(*bucket, F.lit("a").alias("side")).union(right.select(*bucket, F.lit("b")))
         counts = (F.ceil(F.count_if(F.col("side") == side) / TILE_DOCUMENTS).alias(f"{side}_tiles") for side in "ab")
         tiles = materialize(members.groupBy(*bucket).agg(*counts).where("a_tiles > 0 AND b_tiles > 0"), "tiles")
@@ -175,9 +173,9 @@ def _profile(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def count(counts: np.ndarray, batches: Batches) -> None:
         for batch in slices(batches):
             tokens = np.concatenate(list(shingle_sets(batch["text"], similarity.shingle_words)))
-            np.add.at(counts, prefixes.counter_of(tokens), 1)
+            np.add.at(counts, prefixes.counter_of(tokens), np.float32(1))
 
-    counted = sum_vectors(texts.select("text"), count, 1 << prefixes.COUNTER_BITS)
+    counted = sum_vectors(texts.select("text"), count, 1 << prefixes.COUNTER_BITS, np.float32)
     levels = texts.sparkSession.sparkContext.broadcast(prefixes.frequency_levels(counted))
 
     def describe(batch: pa.RecordBatch) -> Columns:
@@ -192,8 +190,13 @@ def _profile(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return profiles
 
 
+def _is_early(similarity: Similarity) -> Column:
+    """The smaller set of a link has their first signature early enough to link even with a set of its own size."""
+    return (100 + similarity.percent) * (F.col("size") - F.col("lacking")) >= 2 * similarity.percent * F.col("size")
+
+
 @materialized
-def _shared_postings(profiles: DataFrame) -> DataFrame:
+def _shared_postings(profiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Each posting also tells how many `documents` have its signature, and which of them is the `pivot`.
 
     The pivot is the one with the least coverage before the signature: it has the fewest rare tokens of its own, and so
@@ -204,8 +207,9 @@ def _shared_postings(profiles: DataFrame) -> DataFrame:
     repeated = materialize(counted.where("count > 1"), "repeated")
     postings = materialize(sift(postings, repeated, "signature")[0], "postings")
     pivot = F.min(F.struct("lacking", "doc_id", "size")).alias("pivot")
-    buckets = postings.groupBy("signature").agg(F.count("*").alias("documents"), pivot).where("documents > 1")
-    return lookup_join(postings, buckets, ["signature"])
+    any_early = F.bool_or(_is_early(similarity)).alias("any_early")
+    buckets = postings.groupBy("signature").agg(F.count("*").alias("documents"), pivot, any_early)
+    return lookup_join(postings, buckets.where("documents > 1 AND any_early").drop("any_early"), ["signature"])
 
 
 def _with_both(pairs: DataFrame, details: DataFrame) -> DataFrame:

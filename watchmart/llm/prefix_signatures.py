@@ -7,6 +7,7 @@ few, a class is split by hash into groups, and tokens combine only within their
 
 A group with `n` tokens of the prefix and combinations of `k` can lose `n - k` tokens and still keep a combination. So
 the prefix is extended until the sum of `n - k + 1`, its coverage, exceeds the number of tokens that a partner may lack.
+A signature also holds a tier, the number of bits in a set's size, so that sets of very different sizes never meet.
 """
 
 from __future__ import annotations
@@ -73,7 +74,7 @@ def frequency_levels(counts: np.ndarray) -> np.ndarray:
 
     Any order of tokens gives the right result as long as all sets use the same, so estimates are enough.
     """
-    return _level((counts - counts.min()).astype(np.float32))
+    return _level(counts - counts.min())
 
 
 def signatures(tokens: np.ndarray, levels: np.ndarray, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
@@ -86,12 +87,14 @@ def signatures(tokens: np.ndarray, levels: np.ndarray, similarity: Similarity) -
     order = np.argsort(level, kind="stable")
     rare, paired = level[order].searchsorted(_level(np.array([similarity.pairs_from, similarity.triples_from])))
     singles = min(rare, needed)
-    found = [(tokens[order[:singles]], np.arange(singles))]
+    # Two sets are compared in the tier of the smaller, so a set takes part in that of every possible smaller partner.
+    tiers = range(similarity.least_overlap(len(tokens)).bit_length(), len(tokens).bit_length() + 1)
+    found = [(tokens[order[:singles]] + tier, np.arange(singles)) for tier in tiers]
     if singles < needed:
-        arities = 2 + (np.arange(rare, len(tokens)) >= paired)
-        for groups in _group_counts(len(tokens), similarity):
-            for keys, coverage in _combinations(tokens[order[rare:]], arities, groups, needed - singles):
-                found.append((keys, singles + coverage))
+        frequent, arities = tokens[order[rare:]], 2 + (np.arange(rare, len(tokens)) >= paired)
+        for tier in tiers:
+            for keys, coverage in _combinations(frequent, arities, _group_count(tier, similarity), needed - singles):
+                found.append((keys + tier, singles + coverage))
     keys, coverage = zip(*found)
     return np.concatenate(keys), np.concatenate(coverage)
 
@@ -115,19 +118,15 @@ def _level(counts: np.ndarray) -> np.ndarray:
     return (_LEVELS_PER_DOUBLING * np.log2(1 + counts)).astype(np.uint16)
 
 
-def _group_counts(size: int, similarity: Similarity) -> list[int]:
-    """Into how many groups to split a class: about one for every two tokens of coverage.
+def _group_count(tier: int, similarity: Similarity) -> int:
+    """Into how many groups a tier splits a class: about one for every two tokens of coverage.
 
-    Two sets have to agree on this. They go by the power of two below the size of the smaller, so a set prepares for
-    every size that a smaller partner can have. Each group uses up to three tokens that cover nothing; a set too small
-    to spare them gets no groups, and all its tokens stand alone.
+    Each group uses up to three tokens that cover nothing. Sets too small to spare them get no groups, and all their
+    tokens stand alone.
     """
-    counts = set()
-    for bits in range(similarity.least_overlap(size).bit_length(), size.bit_length() + 1):
-        smallest = 1 << bits - 1
-        overlap = similarity.least_overlap(smallest)
-        counts.add(min((smallest - overlap + 2) // 2, (overlap - 1) // 3))
-    return sorted(counts)
+    smallest = 1 << tier - 1
+    overlap = similarity.least_overlap(smallest)
+    return min((smallest - overlap + 2) // 2, (overlap - 1) // 3)
 
 
 def _combinations(
@@ -147,7 +146,7 @@ def _combinations(
     for arity in (2, 3):
         # Each combination is built from its last token backwards.
         last = members = np.flatnonzero((arities == arity) & (coverage < needed))
-        keys = tokens[members] + groups
+        keys = tokens[members]
         for _ in range(arity - 1):
             choices = earlier[members]
             last, members = np.repeat(last, choices), ranges(members - choices, choices)

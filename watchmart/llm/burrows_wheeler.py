@@ -57,7 +57,8 @@ def merge(transforms: Sequence[np.ndarray], depth: int, rows: np.ndarray | None
 
     Common prefixes are counted up to `depth`.
     """
-    heads, onward = _reading_tables(transforms)
+    first_rows = offsets_of(list(map(len, transforms)))
+    heads, onward = map(np.concatenate, zip(*map(_reading_tables, transforms, first_rows)))
     interleave = np.arange(len(heads)) if rows is None else rows.copy()
     common = np.full(len(interleave), depth, np.int32)
     common[:1] = 0
@@ -92,16 +93,15 @@ def _in_company(opens: np.ndarray) -> np.ndarray:
     return np.flatnonzero(~(opens & np.append(opens[1:], True)))
 
 
-def _reading_tables(transforms: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """For each row, the first eight symbols of its suffix as one number, and the row of the suffix after them."""
-    starts = offsets_of(list(map(len, transforms)))
-    onward = np.concatenate([start + np.argsort(shard, kind="stable") for start, shard in zip(starts, transforms)])
-    heads = np.concatenate(transforms)[onward]
+def _reading_tables(transformed: np.ndarray, first_row: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each row of a shard, the first eight symbols of its suffix as one number, and the row that follows them."""
+    onward = np.argsort(transformed, kind="stable")
+    heads = transformed.take(onward)
     ended = np.flatnonzero(heads == TERMINATOR)
     onward[ended] = ended
     for wider in (np.uint16, np.uint32, np.uint64):
         heads, onward = heads.astype(wider) << 8 * heads.itemsize | heads.take(onward), onward.take(onward)
-    return heads, onward
+    return heads, first_row + onward
 
 
 def _reinterleave(symbols: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -9,8 +9,8 @@ anchors, and neighbouring windows with one anchor form a *segment*. Then:
 3. The transforms of a bucket are merged. Its intervals of `min_length` common bytes are the repeated windows, of which
    all but the earliest go.
 
-Hot groups are reduced before they can swell a bucket: equal documents take part once, and the windows under an anchor
-with too many segments are grouped by aggregation instead.
+Hot groups are reduced before they can swell a bucket. Equal documents take part once. The segments under an anchor that
+has too many are cut again, with anchors nearly as long as a window. What is hot even then is grouped by aggregation.
 """
 
 from __future__ import annotations
@@ -43,12 +43,12 @@ SEGMENT_WINDOWS = 256
 
 # Hashing takes eight bytes for each byte of text, and is quickest while those stay in the processor's cache.
 _HASHED_AT_ONCE = 1 << 16
-_ANCHORED = (
-    "doc_id long, hash_high long, hash_low long, n_bytes int, "
-    "anchor array<long>, start array<int>, windows array<int>, periodic array<boolean>"
+_SEGMENT_LISTS = "n_bytes int, anchor array<long>, start array<int>, windows array<int>, periodic array<boolean>"
+_ANCHORED = f"doc_id long, hash_high long, hash_low long, {_SEGMENT_LISTS}"
+_SHARDS = (
+    "bucket long, transform binary, doc_ids array<long>, starts array<int>, lengths array<int>, held array<boolean>"
 )
-_SHARDS = "bucket long, transform binary, doc_ids array<long>, starts array<int>, lengths array<int>"
-# `windows` consecutive windows from `start` are later copies. A row with the sign -1 takes one of them back.
+# `windows` consecutive windows from `start` are later copies. A row with the sign -1 takes some of them back.
 _FINDINGS = "doc_id long, start int, windows int, sign int"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start long, end long>>, kept binary"
 
@@ -88,9 +88,11 @@ def remove_repeated_substrings(
 
 @materialized
 def _later_windows(texts: DataFrame, min_length: int, sharding: Sharding) -> DataFrame:
+    gram = 1 << max(min_length // 3, 1).bit_length() - 1
+
     def anchor(batches: Batches) -> Iterator[Columns]:
         for batch in slices(batches, size=_HASHED_AT_ONCE):
-            yield batch["doc_id"], *(batch[name] for name in FINGERPRINT), *_segments(batch["text"], min_length)
+            yield batch["doc_id"], *(batch[name] for name in FINGERPRINT), *_segments(batch["text"], min_length, gram)
 
     anchored = materialize(map_batches(texts.select("*", *fingerprint("text")), anchor, _ANCHORED), "anchors")
     anchored = anchored.where(F.col("n_bytes") >= min_length)
@@ -98,18 +100,22 @@ def _later_windows(texts: DataFrame, min_length: int, sharding: Sharding) -> Dat
     segments = _fetch_segments(texts, _repeatable_segments(without_ids(anchored, copies), sharding), min_length)
 
     in_copies = anchored.join(copies, "doc_id").select("doc_id", F.lit(0), F.col("n_bytes") - min_length + 1, F.lit(1))
-    merged = _merge_transforms(segments.where("NOT hot"), min_length, sharding)
-    found = merged.union(_group_hot_windows(segments.where("hot"), min_length)).union(in_copies)
+    hot = segments.where("hot")
+    distinct = materialize(_earliest_of_equal(hot), "hot-segments")
+    finer = _cut_again(distinct, min_length, sharding)
+    merged = _merge_transforms(segments.unionByName(finer).where("NOT hot"), min_length, sharding)
+    found = merged.union(in_copies).union(_all_but(hot, distinct)).union(_group_windows(finer.where("hot"), min_length))
     return found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "sign")).alias("findings"))
 
 
-def _segments(texts: pa.Array, min_length: int) -> Columns:
-    """For each text, its size and the anchor, start, number of windows and periodicity of each of its segments."""
+def _segments(texts: pa.Array, min_length: int, gram: int) -> Columns:
+    """For each text, its size and the anchor of `gram` bytes, start, windows and periodicity of each segment."""
     data, offsets = unpack(texts)
-    hashes, gram = np.pad(data, (0, min_length)).astype(np.uint64), 1
-    while 6 * gram <= min_length:
-        earlier = hashes[:-gram] << 8 * gram if gram < 8 else mix(hashes[:-gram])
-        hashes, gram = earlier + hashes[gram:], 2 * gram
+    hashes, covered = np.pad(data, (0, min_length)).astype(np.uint64), 1
+    while covered < gram:
+        step = min(covered, gram - covered)
+        earlier = hashes[:-step] << 8 * covered if covered < 8 else mix(hashes[:-step])
+        hashes, covered = earlier + hashes[step:], covered + step
     least = hashes = mix(hashes)
     grams, covered = min_length - gram + 1, 1
     while covered < grams:
@@ -134,12 +140,16 @@ def _segments(texts: pa.Array, min_length: int) -> Columns:
     return np.diff(offsets), *(lists(values, starts.searchsorted(offsets)) for values in per_segment)
 
 
-@materialized
-def _repeatable_segments(anchored: DataFrame, sharding: Sharding) -> DataFrame:
+def _repeated_anchors(anchored: DataFrame, sharding: Sharding) -> DataFrame:
     anchors = anchored.select(F.inline(F.arrays_zip("anchor", "periodic")))
     counted = anchors.groupBy("anchor").agg(F.sum(1 + F.col("periodic").cast("int")).alias("count"))
     repeated = counted.where("count > 1").select("anchor", (F.col("count") > sharding.hot_segments).alias("hot"))
-    repeated = materialize(repeated, "repeated-anchors")
+    return materialize(repeated, "repeated-anchors")
+
+
+@materialized
+def _repeatable_segments(anchored: DataFrame, sharding: Sharding) -> DataFrame:
+    repeated = _repeated_anchors(anchored, sharding)
     segments = anchored.select("doc_id", F.inline(F.arrays_zip("anchor", "start", "windows")))
     wanted = lookup_join(sift(segments, repeated, "anchor")[0], repeated, ["anchor"], costly_rows=True)
     return wanted.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "anchor", "hot")).alias("wanted"))
@@ -147,8 +157,25 @@ def _repeatable_segments(anchored: DataFrame, sharding: Sharding) -> DataFrame:
 
 def _fetch_segments(texts: DataFrame, wanted: DataFrame, min_length: int) -> DataFrame:
     segments = sift(texts, wanted)[0].join(wanted, "doc_id").select("doc_id", "text", F.inline(F.sort_array("wanted")))
-    content = F.substring("text", F.col("start") + 1, F.col("windows") + min_length - 1)
-    return materialize(segments.withColumn("text", content), "segments")
+    return materialize(_with_own_text(segments, min_length), "segments")
+
+
+@materialized
+def _cut_again(segments: DataFrame, min_length: int, sharding: Sharding) -> DataFrame:
+    """The repeatable segments within segments. A frequent string shorter than the new anchors no longer joins them."""
+
+    def anchor(batch: pa.RecordBatch) -> Columns:
+        return *batch.columns, *_segments(batch["text"], min_length, min_length - min_length // 8)
+
+    schema = f"doc_id long, base int, text binary, {_SEGMENT_LISTS}"
+    anchored = materialize(map_texts(segments.select("doc_id", "start", "text"), anchor, schema), "anchors")
+    finer = anchored.select("doc_id", "base", "text", F.inline(F.arrays_zip("anchor", "start", "windows")))
+    placed = _with_own_text(finer, min_length).withColumn("start", F.col("base") + F.col("start")).drop("base")
+    return lookup_join(placed, _repeated_anchors(anchored, sharding), ["anchor"])
+
+
+def _with_own_text(segments: DataFrame, min_length: int) -> DataFrame:
+    return segments.withColumn("text", F.substring("text", F.col("start") + 1, F.col("windows") + min_length - 1))
 
 
 def _merge_transforms(segments: DataFrame, min_length: int, sharding: Sharding) -> DataFrame:
@@ -166,21 +193,34 @@ def _merge_transforms(segments: DataFrame, min_length: int, sharding: Sharding)
 
 
 def _transform_shard(segments: pa.Table) -> Columns:
-    data, offsets = unpack(segments["text"])
+    """A shard is a set of strings: of its equal segments, the transform has `held` only the earliest."""
+    segments = segments.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+    strings = segments["text"].combine_chunks().dictionary_encode()
+    (data, offsets), which = unpack(strings.dictionary), strings.indices.to_numpy()
     transformed = burrows_wheeler.transform(burrows_wheeler.terminate(data, offsets))
-    listed = segments["doc_id"].to_numpy(), segments["start"].to_numpy(), np.diff(offsets)
-    whole = np.array([0, len(segments)])
+    held, whole = changes(np.maximum.accumulate(which)), np.array([0, len(segments)])
+    listed = segments["doc_id"].to_numpy(), segments["start"].to_numpy(), np.diff(offsets)[which], held
     return segments["bucket"][:1], [transformed.tobytes()], *(lists(values, whole) for values in listed)
 
 
 def _merge_bucket(shards: pa.Table, min_length: int) -> Columns:
     transforms = [np.frombuffer(transformed, np.uint8) for transformed in shards["transform"].to_pylist()]
-    listed = [shards[name].combine_chunks() for name in ("doc_ids", "starts", "lengths")]
-    doc_ids, starts, lengths = (column.flatten().to_numpy() for column in listed)
+    doc_ids, starts, lengths, held = (np.asarray(column.combine_chunks().flatten()) for column in shards.columns[2:])
+    merged = _repeated_windows(transforms, doc_ids[held], starts[held], lengths[held], min_length)
+    copies = doc_ids[~held], starts[~held], lengths[~held] - min_length + 1
+    found = list(map(np.concatenate, zip(merged, copies)))
+    return *found, np.ones(len(found[0]), np.int32)
+
+
+def _repeated_windows(
+    transforms: list[np.ndarray], doc_ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray, min_length: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The document, first window and number of windows of each run of windows that also occur earlier."""
     # Positions are those of the segments laid end to end in corpus order, so that smaller means earlier.
     order = np.lexsort((starts, doc_ids))
     laid_out = offsets_of(lengths[order] + 1)
-    terminators = np.split((laid_out[1:] - 1)[np.argsort(order)], np.cumsum(listed[0].value_lengths())[:-1])
+    strings = [np.count_nonzero(shard == burrows_wheeler.TERMINATOR) for shard in transforms]
+    terminators = np.split((laid_out[1:] - 1)[np.argsort(order)], np.cumsum(strings)[:-1])
     positions = np.concatenate(list(map(burrows_wheeler.locate, transforms, terminators)))
 
     # A suffix shorter than a window cannot be part of a repeated interval, so its row needs no place in the merge.
@@ -191,20 +231,24 @@ def _merge_bucket(shards: pa.Table, min_length: int) -> Columns:
     runs = np.flatnonzero(changes(later - np.arange(len(later))))
     place = laid_out.searchsorted(later[runs], "right") - 1
     first_windows = starts[order[place]] + later[runs] - laid_out[place]
-    return doc_ids[order[place]], first_windows, np.diff(runs, append=len(later)), np.ones(len(runs), np.int32)
+    return doc_ids[order[place]], first_windows, np.diff(runs, append=len(later))
 
 
-def _group_hot_windows(segments: DataFrame, min_length: int) -> DataFrame:
-    """Report all windows of hot segments, and take back the earliest of each kind."""
+def _group_windows(segments: DataFrame, min_length: int) -> DataFrame:
+    steps = _earliest_of_equal(segments).withColumn("step", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)))
+    window = F.substring("text", F.col("step") + 1, min_length)
+    windows = steps.withColumns({"start": F.col("start") + F.col("step"), "windows": F.lit(1), "text": window})
+    return _all_but(segments, _earliest_of_equal(windows))
+
+
+def _earliest_of_equal(segments: DataFrame) -> DataFrame:
     earliest = F.min(F.struct("doc_id", "start")).alias("earliest")
-    distinct = segments.groupBy("text", "windows").agg(earliest)
-    windows = distinct.select("*", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)).alias("step")).select(
-        "earliest.doc_id",
-        (F.col("earliest.start") + F.col("step")).alias("start"),
-        F.substring("text", F.col("step") + 1, min_length).alias("window"),
-    )
-    firsts = windows.groupBy(*fingerprint("window")).agg(earliest).select("earliest.*", F.lit(1), F.lit(-1))
-    return segments.select("doc_id", "start", "windows", F.lit(1)).union(firsts)
+    return segments.groupBy("text", "windows").agg(earliest).select("earliest.*", "windows", "text")
+
+
+def _all_but(segments: DataFrame, spared: DataFrame) -> DataFrame:
+    place = "doc_id", "start", "windows"
+    return segments.select(*place, F.lit(1)).union(spared.select(*place, F.lit(-1)))
 
 
 def _cut_out(text: bytes, findings: pa.StructArray | None, min_length: int) -> tuple:

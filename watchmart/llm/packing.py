@@ -59,7 +59,7 @@ def pack_documents(documents: DataFrame, vocabulary: Vocabulary, packing: Packin
     good packings, later cuts win. Rows without an id are left out, rows that share one count once (the greatest
     text), other columns are ignored, and no rows give no pieces.
     """
-    tokens, id_type = tokenize(documents, vocabulary), vocabulary.id_type
+    tokens, id_type = tokenize(documents, vocabulary, sentences=True), vocabulary.id_type
     placed = with_running_total(tokens.drop("ids"), ["doc_id"], "n_tokens", "position")
     shards = placed.withColumn("shard", F.expr(f"position DIV {packing.shard_tokens}"))
     plans = materialize(map_groups(shards, ["shard"], lambda shard: _plan_shard(shard, packing), _PLAN), "plans")

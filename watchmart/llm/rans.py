@@ -55,7 +55,8 @@ class FrequencyTable:
 
     @cached_property
     def id_by_slot(self) -> np.ndarray:
-        return np.repeat(np.arange(len(self.frequencies), dtype="<u4"), self.frequencies.view(np.int64))
+        ids = np.arange(len(self.frequencies))
+        return np.repeat(ids.astype(np.min_scalar_type(ids[-1])), self.frequencies.view(np.int64))
 
 
 def encode(ids: np.ndarray, table: FrequencyTable, checkpoint_steps: int = CHECKPOINT_STEPS) -> bytes:
@@ -67,17 +68,16 @@ def encode(ids: np.ndarray, table: FrequencyTable, checkpoint_steps: int = CHECK
     # Decoding pops what encoding pushed, so the ids go in from last to first.
     for number in reversed(range(len(checkpoints))):
         section = ids[number * span : (number + 1) * span]
-        frequencies, starts = table.frequencies[section], table.starts[section]
-        if not frequencies.all():
-            raise ValueError("an id is missing from the frequency table")
         for first in reversed(range(0, len(section), lanes)):
-            frequency = frequencies[first : first + lanes]
-            state = states[: len(frequency)]
-            full = np.flatnonzero(state >> 64 - table.precision >= frequency)
-            words.append(state[full].astype("<u4"))
-            state[full] >>= 32
-            quotient, remainder = np.divmod(state, frequency)
-            state[:] = (quotient << table.precision) + remainder + starts[first : first + lanes]
+            step = section[first : first + lanes].astype(np.intp)
+            frequency, state = table.frequencies.take(step), states[: len(step)]
+            if not frequency.all():
+                raise ValueError("an id is missing from the frequency table")
+            (full,) = (state >> 64 - table.precision >= frequency).nonzero()
+            overflowing = state.take(full)
+            words.append(overflowing.astype("<u4"))
+            state[full] = overflowing >> 32
+            state += state // frequency * ((1 << table.precision) - frequency) + table.starts.take(step)
         checkpoints[number] = sum(map(len, words)), zlib.crc32(section.astype("<u4")), states
     head = _STREAM_HEAD.pack(len(ids), lanes, checkpoint_steps)
     return b"".join([head, checkpoints.tobytes(), *reversed(words)])
@@ -104,10 +104,10 @@ def _decode_section(checkpoint: np.void, words: np.ndarray, count: int, table: F
         slot = state & (1 << table.precision) - 1
         found = ids[first : first + len(state)] = table.id_by_slot.take(slot.view(np.int64)).astype(np.intp)
         state[:] = table.frequencies.take(found) * (state >> table.precision) + slot - table.starts.take(found)
-        low = np.flatnonzero(state < _LEAST_STATE)
+        (low,) = (state < _LEAST_STATE).nonzero()
         if position + len(low) > len(words):
             raise CorruptTokens("a stream ends early")
-        state[low] = state[low] << 32 | words[position : position + len(low)]
+        state[low] = state.take(low) << 32 | words[position : position + len(low)]
         position += len(low)
     if zlib.crc32(ids) != checkpoint["crc32"]:
         raise CorruptTokens("decoded ids do not match their checksum")

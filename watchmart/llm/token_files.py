@@ -67,7 +67,7 @@ def write_token_files(
                 offset += size
 
     with scratch_scope():
-        tokens = tokenize(documents, vocabulary).select("doc_id", "n_tokens", "ids")
+        tokens = tokenize(documents, vocabulary)
         counts = sum_vectors(tokens.select("ids"), count_ids, vocabulary.size)
         with files.create_file(f"{folder}/frequencies.bin") as table_file:
             table_file.write(rans.FrequencyTable.from_counts(counts).to_bytes())

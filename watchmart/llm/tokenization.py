@@ -62,11 +62,11 @@ class Vocabulary:
         return "<u2" if self.size <= 1 << 16 else "<u4"
 
 
-def tokenize(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def tokenize(documents: DataFrame, vocabulary: Vocabulary, sentences: bool = False) -> DataFrame:
     """Encode every document once, without special tokens but for the end id, and store the result.
 
-    The columns are `doc_id`, `n_tokens`, `ids` (packed as `vocabulary.id_type`) and `sentence_ends`, the number of ids
-    before each sentence or line break within the text.
+    The columns are `doc_id`, `n_tokens` and `ids` (packed as `vocabulary.id_type`). With `sentences`, `sentence_ends`
+    has the number of ids before each sentence or line break within the text.
     """
 
     def encode(batch: pa.RecordBatch) -> Columns:
@@ -82,7 +82,8 @@ def tokenize(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         )
 
     schema = "doc_id long, n_tokens long, ids binary, sentence_ends array<int>"
-    return materialize(map_texts(identified_texts(documents), encode, schema), "tokens", compression="zstd")
+    tokens = map_texts(identified_texts(documents), encode, schema)
+    return materialize(tokens if sentences else tokens.drop("sentence_ends"), "tokens", compression="zstd")
 
 
 class _TextEncoder:
@@ -117,7 +118,7 @@ class _WordEncoder(_TextEncoder):
         super().__init__(tokenizer, id_type)
         self._spellings = np.zeros((1 << self.SLOT_BITS, 2), np.uint64)
         self._counts_and_ids = np.zeros((1 << self.SLOT_BITS, 1 + self.MOST_IDS), id_type)
-        self._full_stop, self._comma, self._separator = (sum(ids[:1]) for ids in self._ids([".", ",", self.SEPARATOR]))
+        self._full_stop, self._comma, self._separator = (ids[0] for ids in self._ids([".", ",", self.SEPARATOR]))
 
     def encode(self, texts: pa.Array) -> Encoded:
         words = Words.of(texts)

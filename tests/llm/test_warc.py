@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.samples import by_id, frame, prose, with_clashing_columns
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 from watchmart.llm import jobs
 from watchmart.llm.warc_format import FramingError, decode_chunks, encode_chunks
 from watchmart.llm.warc_reader import list_captures, read_archives
@@ -98,6 +98,29 @@ def test_segments_are_joined_across_files_and_damage_is_named(spark, rng, tmp_pa
     )
 
 
+def test_hot_and_oversized_records_are_never_gathered(spark, rng, tmp_path, in_small_pieces):
+    # Made up for this test: a record with thousands of empty segments, one far too long, and many copies of a good one.
+    hot = ("WARC-Type: continuation", "WARC-Segment-Origin-ID: hot")
+    records = [
+        *(record(b"", *hot, f"WARC-Segment-Number: {number}") for number in range(3000)),
+        *segments("good") * 300,
+        response("long", bytes(5000)),
+        response("short", MESSAGE),
+        record(b"x", "WARC-Type: continuation"),
+    ]
+    rng.shuffle(records)
+    for number in range(4):
+        (tmp_path / f"{number}.warc").write_bytes(b"".join(records[number::4]))
+    read = read_archives(spark, str(tmp_path), max_record_bytes=1000)
+    assert_rows(
+        read.select("record_id", "status", "payload"),
+        *((name, "complete", b"hello\r\n\r\nworld") for name in ("good", "short")),
+        *((name, "too_large", None) for name in ("hot", "long")),
+        (None, "missing_segments", None),
+    )
+    assert "Window" not in plan_of(read)
+
+
 def test_a_revisit_of_an_absent_record_is_unresolved(spark, tmp_path):
     (tmp_path / "a.warc").write_bytes(record(b"", "WARC-Type: revisit", "WARC-Refers-To: elsewhere", "Page-ID: 4"))
     assert_rows(list_captures(read_archives(spark, str(tmp_path))).select("page_id", "status"), (4, "unresolved"))

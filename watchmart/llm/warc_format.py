@@ -34,8 +34,8 @@ def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return b"".join([head.encode(), block, b"\r\n\r\n"])
 
 
-def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The fields, under lower-case names, and the block of one record after the other."""
+def parse_records(stream: BinaryIO, max_block_bytes: int) -> Iterator[tuple[dict[str, str], bytes | None]]:
+    """The fields, under lower-case names, and the block of each record. A block that is too long is given as None."""
     while version := stream.readline(_LONGEST_VERSION_LINE):
         if not version.strip():
             continue
@@ -44,7 +44,8 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
         fields = _parse_fields(stream)
         if not fields.get("content-length", "").isdecimal():
             raise FramingError("a record has no length")
-        yield fields, _read_exactly(stream, int(fields["content-length"]))
+        length = int(fields["content-length"])
+        yield fields, _read_block(stream, length, keep=length <= max_block_bytes)
 
 
 def encode_chunks(payload: bytes, chunk_bytes: int) -> bytes:
@@ -88,12 +89,13 @@ def _parse_fields(stream: BinaryIO) -> dict[str, str]:
     return fields
 
 
-def _read_exactly(stream: BinaryIO, length: int) -> bytes:
+def _read_block(stream: BinaryIO, length: int, keep: bool) -> bytes | None:
     """Read in steps, so that a corrupt length cannot claim more memory than the file has bytes."""
     parts = []
     while length:
         if not (part := stream.read(min(length, _READ_BYTES))):
             raise FramingError("the file ends within a record")
-        parts.append(part)
+        if keep:
+            parts.append(part)
         length -= len(part)
-    return b"".join(parts)
+    return b"".join(parts) if keep else None

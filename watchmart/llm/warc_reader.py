@@ -7,14 +7,15 @@ import hashlib
 import io
 import zlib
 from collections.abc import Iterator
+from functools import partial
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchmart.llm import files
-from watchmart.llm.corpus import joined_bytes
+from watchmart.llm.corpus import FINGERPRINT, fingerprint, joined_bytes
 from watchmart.llm.tasks import SLICE_BYTES, Batches, Columns, columns_of, map_batches, slices
 from watchmart.llm.warc_format import FramingError, http_payload, parse_records, sha1_base32
 from watchmart.llm.warc_writer import PAGE_ID_FIELD
@@ -42,6 +43,8 @@ _SEGMENTATION = {
 _DESCRIBED = ("file", *_DESCRIPTION)
 _SCANNED = (*_DESCRIBED, *_SEGMENTATION, "status")
 _FIELD_BYTES = 512
+# Gathering a segment takes this much memory even if it is empty.
+_LEAST_SEGMENT_BYTES = 64
 
 
 def read_archives(
@@ -50,8 +53,9 @@ def read_archives(
     """One row for each logical record in the plain or gzipped WARC files below a folder.
 
     Segments are grouped by the id of the record they began in, from whichever files they lie in, and joined in the
-    order of their numbers. Copies of a segment count once. Only segments are shuffled; to that end the files are
-    streamed twice.
+    order of their numbers. Copies of a segment count once. Numbers and lengths are verified first, so that only the
+    segments of sound records of bounded size are shuffled. The files are streamed twice: for the segments right away,
+    and for the other records when the result is used.
 
     The columns are `file`, `record_id`, `record_type`, `url`, `date`, `content_type`, `refers_to`, `declared_digest`,
     `page_id`, `payload` (without HTTP header and chunk framing), its `payload_digest` (SHA-1 in base 32) and `status`.
@@ -59,16 +63,17 @@ def read_archives(
     is not `complete` but one of
 
     - `missing_segments`, `conflicting_segments` (two differ under one number), `length_mismatch`;
-    - `too_large`: the segments come to more than `max_record_bytes`, the most that one row is to hold;
+    - `too_large`: the record, whole or in segments, exceeds `max_record_bytes`, the most that one row is to hold;
     - `bad_framing` of the HTTP message or its chunks, `digest_mismatch`;
     - `unreadable`: one row for the rest of a file, from where it is cut off or corrupt.
     """
     listing = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
     paths = listing.select(F.col("_metadata.file_path").alias("path"))
+    scan = partial(_scan, max_record_bytes=max_record_bytes)
     opened = f"{_text_columns(_DESCRIBED)}, payload binary, payload_digest string, status string"
-    whole = map_batches(paths, lambda batches: map(_open_payloads, _scan(batches, segmented=False)), opened)
+    whole = map_batches(paths, lambda batches: map(_open_payloads, scan(batches, segmented=False)), opened)
     raw = f"{_text_columns(_SCANNED)}, block binary"
-    segments = map_batches(paths, lambda batches: (batch.columns for batch in _scan(batches, segmented=True)), raw)
+    segments = map_batches(paths, lambda batches: (batch.columns for batch in scan(batches, segmented=True)), raw)
     joined = _reassemble(segments, max_record_bytes)
     records = whole.union(map_batches(joined, lambda batches: map(_open_payloads, slices(batches, "block")), opened))
     return records.withColumn("page_id", F.col("page_id").try_cast("long"))
@@ -102,68 +107,78 @@ def _text_columns(names: tuple[str, ...]) -> str:
     return ", ".join(f"{name} string" for name in names)
 
 
-def _scan(paths: Batches, segmented: bool) -> Batches:
+def _scan(paths: Batches, segmented: bool, max_record_bytes: int) -> Batches:
     """Either the segments or the other records of some files, in batches of bounded size."""
     schema = pa.schema([*((name, pa.string()) for name in _SCANNED), ("block", pa.binary())])
     rows, size = [], 0
     for path in (path for batch in paths for path in batch["path"].to_pylist()):
-        for row in _rows_of_file(unquote(path), segmented):
+        for row in _rows_of_file(unquote(path), segmented, max_record_bytes):
             rows.append(row)
-            size += len(row[-1]) + _FIELD_BYTES
+            size += len(row[-1] or b"") + _FIELD_BYTES
             if size >= SLICE_BYTES:
                 yield pa.record_batch(columns_of(rows, len(schema)), schema=schema)
                 rows, size = [], 0
     yield pa.record_batch(columns_of(rows, len(schema)), schema=schema)
 
 
-def _rows_of_file(location: str, segmented: bool) -> Iterator[tuple]:
+def _rows_of_file(location: str, segmented: bool, max_record_bytes: int) -> Iterator[tuple]:
     wanted = (*_DESCRIPTION.values(), *_SEGMENTATION.values())
     with files.open_file(location) as file:
         stream = io.BufferedReader(file, SLICE_BYTES)
         if stream.peek(2).startswith(b"\x1f\x8b"):
             stream = gzip.GzipFile(fileobj=stream)
         try:
-            for fields, block in parse_records(stream):
+            for fields, block in parse_records(stream, max_record_bytes):
                 if (_SEGMENTATION["number"] in fields or fields.get("warc-type") == "continuation") == segmented:
-                    yield location, *map(fields.get, wanted), "complete", block
+                    yield location, *map(fields.get, wanted), "too_large" if block is None else "complete", block
         except (FramingError, EOFError, gzip.BadGzipFile, zlib.error):
             if not segmented:
-                yield location, *[None] * len(wanted), "unreadable", b""
+                yield location, *[None] * len(wanted), "unreadable", None
 
 
 def _reassemble(segments: DataFrame, max_record_bytes: int) -> DataFrame:
-    number = F.col("number").try_cast("long")
-    described = F.struct(*(F.col(name) for name in _DESCRIBED))
-    distinct = segments.groupBy(
+    placed = segments.select(
         F.coalesce("origin", "record_id").alias("origin"),
-        number.alias("number"),
+        F.coalesce(F.col("number").try_cast("long"), F.lit(0)).alias("number"),
         F.col("total_length").try_cast("long").alias("total_length"),
+        F.struct(*_DESCRIBED).alias("described"),
+        F.octet_length("block").alias("length"),
+        *fingerprint("block"),
         "block",
-    ).agg(F.min(described).alias("described"))
-    # The window can spill, so the size of a record is known before any of it is gathered in memory.
-    sized = distinct.withColumn("length", F.sum(F.octet_length("block")).over(Window.partitionBy("origin")))
-    fits = F.col("length") <= max_record_bytes
-    records = sized.groupBy("origin", "length").agg(
-        F.min_by("described", F.nvl("number", F.lit(0))).alias("described"),
+    )
+    stored = materialize(placed, "segments", compression="zstd")
+    damaged = materialize(_verified(stored, max_record_bytes).where("status <> 'complete'"), "damaged")
+    sound = lookup_join(stored, damaged.select("origin"), ["origin"], "left_anti", null_safe=True)
+    block = joined_bytes(F.sort_array(F.collect_set(F.struct("number", "block")))["block"])
+    joined = sound.groupBy("origin").agg(_first_description(), block.alias("block"), F.lit("complete").alias("status"))
+    records = joined.unionByName(damaged, allowMissingColumns=True).select("origin", "described.*", "block", "status")
+    return records.withColumn("record_id", F.col("origin")).drop("origin")
+
+
+def _verified(segments: DataFrame, max_record_bytes: int) -> DataFrame:
+    """The `status` of each origin, from aggregates of fixed size and without reading any block."""
+    content = F.struct("length", "total_length", *FINGERPRINT)
+    numbers = segments.groupBy("origin", "number").agg(
+        F.min("described").alias("described"),
+        F.max("length").alias("length"),
         F.max("total_length").alias("total_length"),
-        F.sort_array(F.collect_list(F.when(fits, F.struct("number", "block")))).alias("parts"),
+        F.bool_or(F.col("length").isNull()).alias("skipped"),
+        (F.min(content) != F.max(content)).alias("conflicting"),
     )
-
-    numbers = F.col("parts.number")
+    too_large = F.bool_or("skipped") | (F.sum(F.greatest("length", F.lit(_LEAST_SEGMENT_BYTES))) > max_record_bytes)
+    gapped = (F.min("number") != 1) | (F.max("number") != F.count("*")) | F.max("total_length").isNull()
     status = (
-        F.when(~fits, "too_large")
-        .when(F.size(F.array_distinct(numbers)) < F.size(numbers), "conflicting_segments")
-        .when((numbers != _one_to(F.size(numbers))) | F.col("total_length").isNull(), "missing_segments")
-        .when(F.col("length") != F.col("total_length"), "length_mismatch")
+        F.when(too_large, "too_large")
+        .when(F.bool_or("conflicting"), "conflicting_segments")
+        .when(gapped, "missing_segments")
+        .when(F.sum("length") != F.max("total_length"), "length_mismatch")
         .otherwise("complete")
     )
-    block = joined_bytes(F.col("parts.block"))
-    joined = records.select("origin", "described.*", block.alias("block"), status.alias("status"))
-    return joined.withColumn("record_id", F.col("origin")).drop("origin")
+    return numbers.groupBy("origin").agg(_first_description(), status.alias("status"))
 
 
-def _one_to(last: Column) -> Column:
-    return F.sequence(F.lit(1).cast("long"), last.cast("long"))
+def _first_description() -> Column:
+    return F.min(F.struct("number", "described"))["described"].alias("described")
 
 
 def _open_payloads(batch: pa.RecordBatch) -> Columns:

@@ -28,12 +28,18 @@ class LeakCheck:
     """A stretch leaks an item if it has `min_overlap` of its words in order, or fewer but its exact answer nearby.
 
     A stretch is half as long again as the item, which leaves room for inserted words. An item with fewer than
-    `min_item_words` cannot be told from chance, and is not searched for.
+    `min_item_words` cannot be told from chance, and is not searched for. One with more than `excerpt_words` is judged
+    in overlapping excerpts of that length, so that a paragraph quoted from a long reading passage counts too.
     """
 
     min_overlap: float = 0.7
     min_overlap_with_answer: float = 0.5
     min_item_words: int = 8
+    excerpt_words: int = 64
+
+    def excerpt_around(self, middle: int, item_words: int) -> int:
+        """Where the excerpt starts that has a word of an item as near its middle as possible."""
+        return max(min(middle - self.excerpt_words // 2, item_words - self.excerpt_words), 0)
 
     def find(self, item: WordList, answer: WordList, words: WordList) -> Leak | None:
         """The best stretch of some words, if it leaks the item. Among equals, one with the answer, then the first."""

@@ -52,6 +52,20 @@ def test_odd_addresses_and_rows(spark):
     assert sorted(judged.columns) == sorted(pages.columns)
 
 
+def test_bare_hosts_are_judged_without_user_port_and_final_dot(spark):
+    # The user names and the password are made up.
+    cases = [
+        ("http://example.org:80/es/", "example.org", "block"),
+        ("http://me:pa@ss@WWW.example.org.:/es/", "www.example.org", "block"),
+        ("http://example.org@example.net/es/", "example.net", "allow"),
+        ("http://[::1]:8080/es/", "[::1]", "allow"),
+        (None, "", "allow"),
+    ]
+    pages = frame(spark, [(None, case[0]) for case in cases], PAGES)
+    judged = judge_urls(pages, frame(spark, jobs.URL_RULES, RULES), bare_hosts=True)
+    assert_rows(judged.select("url", "host", "verdict"), *cases)
+
+
 def test_no_pages_no_rules_and_a_bad_rule(spark):
     page = frame(spark, [(1, "http://a.org/")], PAGES)
     assert judge_urls(page.limit(0), frame(spark, jobs.URL_RULES, RULES)).collect() == []

@@ -22,6 +22,7 @@ TRIE_BYTES = 8 << 20
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_AROUND_HOST_NAME = r"(?s)^.*@|\.?(:\d*)?\z"
 _MATCH_FIELDS = "host_labels int, path_length int, verdict string, rule string"
 
 
@@ -70,11 +71,14 @@ class RuleTrie:
                         yield match
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", trie_bytes: int = TRIE_BYTES) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, default: str = "allow", trie_bytes: int = TRIE_BYTES, bare_hosts: bool = False
+) -> DataFrame:
     """Add `host`, `path`, the deciding `rule` and the `verdict` to every row with a `url`, without a shuffle.
 
     The host is what follows the first `://` up to `/`, `?` or `#`, with A to Z lower-cased; a port stays part of it.
-    The path runs from there up to `?` or `#`. Both are empty for a null address or one without `://`.
+    The path runs from there up to `?` or `#`. Both are empty for a null address or one without `://`. With
+    `bare_hosts`, the host loses its user name, port and final dot, so that none of them gets a page past a rule.
 
     `rules` has a `verdict` (`allow` or `block`), a `host` and a `path`. A rule fits its host and all subdomains (every
     host, if it names none) when the path starts with its own. The rule with the longest host decides, then that with
@@ -86,6 +90,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", trie_
         raise ValueError(f"the default is one of {VERDICTS}, not {default!r}")
     context = pages.sparkSession.sparkContext
     host, path = (F.regexp_extract(whole_text("url"), _HOST_AND_PATH, group) for group in (1, 2))
+    if bare_hosts:
+        host = F.regexp_replace(host, _AROUND_HOST_NAME, "")
     judged = pages.drop("host", "path", "rule", "verdict").select(
         F.struct("*").alias("page"),
         _lower(host).alias("host"),

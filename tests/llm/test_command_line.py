@@ -1,8 +1,11 @@
 import pytest
 
-from tests.support import assert_same
+from tests.llm.brute_force import packed_ids
+from tests.llm.samples import frame, prose
+from tests.support import assert_rows, assert_same
 from watchmart.llm import jobs
 from watchmart.llm.__main__ import main
+from watchmart.llm.token_files import read_token_files
 
 
 def test_a_job_is_run_by_name(spark, sample_dir, tmp_path):
@@ -10,6 +13,15 @@ def test_a_job_is_run_by_name(spark, sample_dir, tmp_path):
     assert_same(spark.read.parquet(f"{tmp_path}/verdicts"), jobs.url_verdicts(spark, sample_dir))
 
 
+def test_token_files_are_kept_where_asked_and_use_the_named_tokenizer(spark, rng, tmp_path, tokenizer_dir, token_ids):
+    texts, name = {key: prose(rng, 40) for key in range(5)}, "byte_bpe_50k.json"
+    frame(spark, texts.items()).write.parquet(f"{tmp_path}/documents.parquet")
+    options = ["--files", f"{tmp_path}/tokens", "--tokenizer", str(tokenizer_dir / name)]
+    main(["stored_tokens", "--data", str(tmp_path), "--output", f"{tmp_path}/listing", *options], spark)
+    expected = ((key, packed_ids(ids)) for key, ids in token_ids(texts, jobs.TOKEN_FILE_END_ID, name).items())
+    assert_rows(read_token_files(spark, f"{tmp_path}/tokens").select("doc_id", "ids"), *expected)
+
+
 def test_the_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

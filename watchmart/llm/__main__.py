@@ -4,12 +4,19 @@ from __future__ import annotations
 
 from argparse import ArgumentParser
 from collections.abc import Sequence
+from inspect import signature
 
 from pyspark.sql import SparkSession
 
 from watchmart.llm.jobs import JOBS
 from watchmart.session import build_session
 
+# The parameters that some jobs have, with their options and what these mean.
+_OPTIONS = {
+    "folder": ("--files", "a new folder that keeps the written files"),
+    "tokenizer_file": ("--tokenizer", "a tokenizer file, in place of the usual one from TOKENIZER_DIR"),
+}
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     parser = ArgumentParser("watchmart.llm", description="Prepare text for training language models.")
@@ -18,9 +25,13 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         command = commands.add_parser(job.__name__, help=job.__doc__.replace("%", "%%"))
         command.add_argument("--data", required=True, metavar="LOCATION", help="a folder of <table>.parquet")
         command.add_argument("--output", required=True, metavar="LOCATION", help="a new Parquet folder for the result")
+        for name, (option, meaning) in _OPTIONS.items():
+            if name in signature(job).parameters:
+                command.add_argument(option, dest=name, metavar="LOCATION", help=meaning)
         command.set_defaults(job=job)
     chosen = parser.parse_args(arguments)
-    chosen.job(spark or build_session("watchmart-llm"), chosen.data).write.parquet(chosen.output)
+    options = {name: value for name, value in vars(chosen).items() if name in _OPTIONS}
+    chosen.job(spark or build_session("watchmart-llm"), chosen.data, **options).write.parquet(chosen.output)
 
 
 if __name__ == "__main__":

@@ -4,10 +4,15 @@ Each stage takes what the one before it kept. All but the last return the column
 names. A null or empty text is rejected by the first stage and passes the others untouched. From the second stage on,
 rows without a `doc_id` are left out, and rows that share one count once, as that with the greatest text. An empty table
 gives an empty table at every stage.
+
+Run it with `python corpus_pipeline.py --data FOLDER --output FOLDER`, and in the same way again to resume.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from watchmart.llm.decontamination import decontaminate
@@ -17,7 +22,9 @@ from watchmart.llm.line_dedup import drop_repeated_lines
 from watchmart.llm.packing import pack_documents
 from watchmart.llm.prefix_signatures import Similarity
 from watchmart.llm.quality_rules import judge_quality
-from watchmart.workspace import materialized
+from watchmart.session import build_session
+from watchmart.sinks.stored import StoredTable
+from watchmart.workspace import materialized, scratch_scope
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +74,33 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return stage(spark, docs, sf_dir)
 
     return stage_result(len(STAGES) - 1)
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, DataFrame]:
+    """Like `run`, but keep every stage's result in `folder` as a `StoredTable`, and return them by stage name.
+
+    A stage that has finished there is not run again, so a stopped application loses only the stage that it was in.
+    Changed input is not noticed, and needs a new folder.
+    """
+    docs, results = read_corpus_table(spark, sf_dir), {}
+    for name, stage in STAGES:
+        table = StoredTable(spark, f"{folder}/{name}")
+        if not table.exists():
+            with scratch_scope():
+                table.replace(stage(spark, docs, sf_dir))
+        docs = results[name] = table.read()
+    return results
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run or resume the pipeline, and print how many documents are left after each stage."""
+    parser = ArgumentParser("corpus_pipeline", description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data", required=True, metavar="LOCATION", help="a folder of <table>.parquet")
+    parser.add_argument("--output", required=True, metavar="LOCATION", help="a folder for the result of each stage")
+    chosen = parser.parse_args(arguments)
+    for name, result in run_resumably(spark or build_session("corpus-pipeline"), chosen.data, chosen.output).items():
+        print(f"{name}: {result.select('doc_id').distinct().count()} documents")
+
+
+if __name__ == "__main__":
+    main()

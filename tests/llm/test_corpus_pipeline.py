@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.brute_force import packed_ids
 from tests.llm.samples import awkward_frame, frame, junk, prose
+from tests.support import data_files, failing
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 STAGES = dict(corpus_pipeline.STAGES)
@@ -36,6 +37,23 @@ def test_every_stage_takes_effect_and_clean_documents_reach_the_end(spark, rng,
     assert packed == {key: packed_ids(ids) for key, ids in token_ids(clean | {43: own}, 2).items()}
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, rng, item, tmp_path, monkeypatch, capsys):
+    texts = [prose(rng, 200).replace("\n", " ") for _ in range(10)]
+    texts += [None, texts[0], texts[1].replace(" ", " changed ", 1), f"{prose(rng, 100)} {item}"]
+    frame(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    arguments = ["--data", str(tmp_path), "--output", f"{tmp_path}/stages"]
+    broken = ("line_dedup", lambda _spark, docs, _folder: failing(docs))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="planted failure"):
+        patch.setattr(corpus_pipeline, "STAGES", [corpus_pipeline.STAGES[0], broken])
+        corpus_pipeline.main(arguments, spark)
+    finished = data_files(tmp_path / "stages/quality_rules")
+
+    corpus_pipeline.main(arguments, spark)
+    assert finished and data_files(tmp_path / "stages/quality_rules") == finished
+    counts = zip(STAGES, [13, 12, 11, 10, 10], strict=True)
+    assert capsys.readouterr().out.splitlines() == [f"{name}: {count} documents" for name, count in counts]
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_a_stage_takes_odd_rows_and_an_empty_table(spark, odd_texts, item, tmp_path, name):
     documents = awkward_frame(spark, odd_texts).withColumn("n_chars", F.lit(None).cast("long"))

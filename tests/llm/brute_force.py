@@ -45,7 +45,7 @@ def without_repeated_lines(texts: Texts, min_lines: int, min_chars: int) -> dict
             for other, start in places.get(line, []):
                 pairs = zip(lines[first:], other[start:])
                 run = [one for one, _ in itertools.takewhile(lambda pair: pair[0] == pair[1], pairs)]
-                if len(run) >= min_lines and sum(map(len, run)) >= min_chars:
+                if len(run) >= min_lines and sum(map(len, run)) >= min_chars and any(map(WORD.search, run)):
                     removed.update(range(first, first + len(run)))
             places.setdefault(line, []).append((lines, first))
         result[doc_id] = "\n".join(line for number, line in enumerate(lines) if number not in removed)

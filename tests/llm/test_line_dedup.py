@@ -3,7 +3,7 @@ import os
 from tests.llm import brute_force
 from tests.llm.samples import CLASHING, awkward_frame, by_id, frame, prose, with_clashing_columns
 from watchmart.llm import jobs
-from watchmart.llm.line_dedup import MIN_RUN_CHARS, drop_repeated_lines, remove_repeated_lines
+from watchmart.llm.line_dedup import drop_repeated_lines, remove_repeated_lines
 from watchmart.llm.suffix_sorting import common_prefixes, longest_earlier_matches, sort_suffixes
 from watchmart.workspace import materialize
 
@@ -50,17 +50,24 @@ def test_runs_match_brute_force_with_a_hot_line_and_a_hot_document(spark, rng, i
     assert texts_of(cleaned) == brute_force.without_repeated_lines(texts, 3, 45)
 
 
-def test_a_short_line_goes_only_as_part_of_a_longer_run(spark, odd_texts):
+def test_a_short_footer_stays_only_in_the_first_document_and_blank_lines_stay_in_all(spark):
+    bodies = {key: f"Title {key}\n\n \nBody {key}" for key in range(30)}
+    documents = frame(spark, [(key, f"{body}\nThe end.") for key, body in bodies.items()])
+    for deduplicate in (remove_repeated_lines, drop_repeated_lines):
+        assert texts_of(deduplicate(documents)) == bodies | {0: f"{bodies[0]}\nThe end."}
+
+
+def test_with_a_least_length_a_short_line_goes_only_as_part_of_a_longer_run(spark, odd_texts):
     notice = "All rights to this invented notice are reserved."
     texts = odd_texts | {20: f"{notice}\nYes.\nOne", 21: f"Two\n{notice}\nYes.\nThree\nYes.", 22: notice}
-    rows = by_id(remove_repeated_lines(awkward_frame(spark, texts)))
-    assert {key: row.text for key, row in rows.items()} == brute_force.without_repeated_lines(texts, 1, MIN_RUN_CHARS)
+    rows = by_id(remove_repeated_lines(awkward_frame(spark, texts), min_chars=40))
+    assert {key: row.text for key, row in rows.items()} == brute_force.without_repeated_lines(texts, 1, 40)
     assert rows[21] == (21, "Two\nThree\nYes.", 5, 2, [(1, 2)])
     assert (rows[20].removed, rows[22].text, rows[0]) == ([], "", (0, "", 1, 0, []))
 
 
 def test_dropping_keeps_all_columns_and_drops_only_emptied_documents(spark):
-    line = "x" * MIN_RUN_CHARS
+    line = "x" * 40
     rows = [(1, line, 40), (2, f"{line}\né", 42), (3, f"{line}\n ", 42), (4, None, None), (5, "", 0)]
     documents = with_clashing_columns(frame(spark, rows, "doc_id long, text string, n_chars long"))
     kept = drop_repeated_lines(documents)
@@ -73,5 +80,5 @@ def test_no_documents(spark):
 
 
 def test_the_job_matches_brute_force(spark, sample_dir, sample_texts):
-    expected = brute_force.without_repeated_lines(sample_texts, 1, MIN_RUN_CHARS)
+    expected = brute_force.without_repeated_lines(sample_texts, 1, 0)
     assert texts_of(jobs.deduplicated_lines(spark, sample_dir)) == expected

@@ -8,6 +8,7 @@ that starts there and also starts somewhere earlier.
 from __future__ import annotations
 
 from itertools import accumulate
+from string import whitespace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,17 +20,16 @@ from watchmart.llm.tasks import batch_function
 from watchmart.operators.joins import lookup_join
 from watchmart.workspace import materialize, materialized
 
-MIN_RUN_CHARS = 40
-
 _OUTCOME = "text string, n_lines long, n_removed_lines long, removed array<struct<first_line int, n_lines int>>"
 
 
-def remove_repeated_lines(documents: DataFrame, min_lines: int = 1, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, min_lines: int = 1, min_chars: int = 0) -> DataFrame:
     """Delete every run of lines that also starts earlier: in a document with a smaller id, or higher up in its own.
 
-    Lines end at `\\n` and are compared exactly, blank ones too. A run has to have `min_lines` lines and `min_chars`
-    characters in them, so a short line such as `Yes.` goes only as part of a longer repeat. Runs are judged on the
-    input, never cross documents, and may overlap their earlier copy. The first occurrence of any line stays.
+    Lines end at `\\n` and are compared exactly, blank ones too. A run of any length counts unless all its lines are
+    blank, so paragraph breaks between new lines stay. Set `min_lines` or `min_chars` to spare shorter runs. Runs are
+    judged on the input, never cross documents, and may overlap their earlier copy. The first occurrence of any line
+    stays.
 
     Returns for each document `doc_id`, the remaining `text` (empty if nothing is left), `n_lines`, `n_removed_lines`
     and the `removed` stretches, with lines numbered from 0. A null text is an empty one, which has one empty line.
@@ -39,7 +39,7 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 1, min_chars: i
     return _rewrite(id_and_text(documents), min_lines, min_chars).select("doc_id", "outcome.*")
 
 
-def drop_repeated_lines(documents: DataFrame, min_lines: int = 1, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, min_lines: int = 1, min_chars: int = 0) -> DataFrame:
     """Like `remove_repeated_lines`, but return the documents with all their columns, and `n_chars` brought up to date.
 
     A document that loses all but white space is dropped. One that loses nothing is unchanged, even with a null text.
@@ -98,6 +98,8 @@ def _delete(text: str, runs: list[dict[str, int]], min_lines: int, min_chars: in
         first, end = run["pos"], run["pos"] + run["length"]
         if end - first < min_lines or chars[end] - chars[first] < min_chars:
             continue
+        if not any(lines[number].strip(whitespace) for number in range(first, end)):
+            continue
         if stretches and first <= stretches[-1][1]:
             stretches[-1][1] = end
         else:

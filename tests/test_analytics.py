@@ -175,3 +175,11 @@ def test_recommendations_are_new_to_the_user_and_beat_popularity(spark, sample_d
 def test_a_user_gets_all_unseen_titles_if_there_are_few(spark):
     views = frame(spark, "user_id string, content_name string", *zip("aaabbcc", "xyzxxyx"))
     assert_rows(recommend_titles(views), ("b", 1, "y"), ("b", 2, "z"), ("c", 1, "z"))
+
+
+def test_co_viewed_titles_are_recommended_however_unpopular_and_many(spark):
+    hits = [(f"fan {fan}", f"hit {number}") for fan in range(3) for number in range(110)]
+    niche = [f"niche {number:02}" for number in range(31)]
+    rows = [*hits, *(("expert", title) for title in niche), ("novice", niche[0])]
+    recommended = recommend_titles(frame(spark, "user_id string, content_name string", *rows), count=30)
+    assert_rows(recommended.where("user_id = 'novice'"), *(("novice", place, niche[place]) for place in range(1, 31)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,26 +14,27 @@ from watchmart.workspace import materialize
 
 # Weights are whole millionths, so that their sums do not depend on the order of addition.
 _UNIT = 1_000_000
+# Users are scored in groups that have about this many shares to add up. It decides the work of a task, not the result.
+_SHARES_PER_GROUP = 1 << 22
 
 
-def recommend_titles(views: DataFrame, count: int = 10, shortlist: int = 100, neighbours: int = 25) -> DataFrame:
+def recommend_titles(views: DataFrame, count: int = 10) -> DataFrame:
     """`count` unseen titles for each `user_id` in the views, or all if there are fewer, by `position` from 1.
 
-    For every title, it learns which share of its viewers watched each of the `shortlist` most popular titles, and keeps
-    the `neighbours` with the greatest shares. A viewer weighs less the more they watch. A user's score for a title is
-    the sum of its shares over the user's own titles. Ties, and places that scores do not fill, go by popularity.
+    For every title, it learns which share of its viewers watched each other title. A viewer weighs less the more they
+    watch. A user's score for a title is the sum of its shares over the user's own titles. Ties, and places that scores
+    do not fill, go by popularity.
 
-    The work is proportional to the views: no user is paired with all titles, nor any title with all others.
+    Only titles that have a viewer in common are paired, so learning takes the square of each user's number of titles.
     """
     history = materialize(views.select("user_id", "content_name").distinct(), "history")
     popularity = with_position(history.groupBy("content_name").count(), [F.desc("count"), "content_name"], "title")
     titles = popularity.drop("count")
     history = materialize(lookup_join(history, titles, ["content_name"]).select("user_id", "title"), "history")
-    shortlisted = F.collect_list(F.when(F.col("title") <= shortlist, F.col("title"))).alias("shortlisted")
-    users = materialize(history.groupBy("user_id").agg(F.count("*").alias("seen"), shortlisted), "viewers")
+    watched = F.collect_list("title").alias("watched")
+    users = materialize(history.groupBy("user_id").agg(F.count("*").alias("seen"), watched), "viewers")
 
-    related = _related_titles(lookup_join(history, users, ["user_id"]), neighbours)
-    scored = lookup_join(history, related, ["title"]).select("user_id", F.inline("related"))
+    scored = _best_scores(history, _related_titles(users), count)
     # Among this many of the most popular titles, `count` are new to the user.
     enough = F.least(F.col("seen") + count, F.lit(titles.count()))
     popular = users.select("user_id", F.explode(F.sequence(F.lit(1), enough)), F.lit(0))
@@ -46,16 +49,50 @@ def recommend_titles(views: DataFrame, count: int = 10, shortlist: int = 100, ne
     return lookup_join(best, titles, ["title"], costly_rows=True).select("user_id", "position", "content_name")
 
 
-def _related_titles(viewers: DataFrame, neighbours: int) -> DataFrame:
-    weighed = viewers.withColumn("weight", _in_units(1 / F.sqrt("seen")))
+def _related_titles(users: DataFrame) -> DataFrame:
+    weight = _in_units(1 / F.sqrt("seen")).alias("weight")
+    weighed = users.select(F.explode("watched").alias("title"), weight, "watched")
     # One imagined viewer who watched nothing else keeps a rare title from sounding certain.
-    audiences = weighed.groupBy("title").agg((F.sum("weight") + _UNIT).alias("audience"))
-    pairs = weighed.select("title", "weight", F.explode("shortlisted").alias("other")).where("other <> title")
+    audiences = weighed.groupBy("title").agg((F.sum("weight") + _UNIT).alias("audience"), F.count("*").alias("n_users"))
+    pairs = weighed.select("title", "weight", F.explode("watched").alias("other")).where("other <> title")
     together = pairs.groupBy("title", "other").agg(F.sum("weight").alias("weight"))
-    closest = top_per_key(together, ["title"], [F.desc("weight"), "other"], neighbours, "place")
     neighbour = F.struct(F.col("other").alias("title"), _in_units(F.col("weight") / F.col("audience")).alias("share"))
-    related = closest.join(audiences, "title").groupBy("title").agg(F.collect_list(neighbour).alias("related"))
-    return materialize(related, "related-titles")
+    by_title = together.join(audiences, "title").groupBy("title", "n_users")
+    return materialize(by_title.agg(F.collect_list(neighbour).alias("related")), "related-titles")
+
+
+def _best_scores(history: DataFrame, related: DataFrame, count: int) -> DataFrame:
+    """Each user's `count` unseen titles with the greatest summed `share`. A group gets each title's shares once."""
+    additions = related.agg(F.sum(F.col("n_users") * F.size("related"))).first()[0] or 0
+    groups = additions // _SHARES_PER_GROUP + 1
+    group = F.pmod(F.xxhash64("user_id"), F.lit(groups)).alias("group")
+    viewers = history.groupBy(group, "title").agg(F.collect_list(F.struct("user_id"))["user_id"].alias("viewers"))
+
+    def score(rows: pa.Table) -> pa.Table:
+        lists, own = rows["related"].combine_chunks(), rows["title"].to_numpy()
+        others, shares = (column.to_numpy() for column in lists.flatten().flatten())
+        titles, columns = np.unique(others, return_inverse=True)
+        ends = np.cumsum(lists.value_lengths().to_numpy())
+        columns, shares = np.split(columns, ends), np.split(shares, ends)
+        rows_of: dict[object, list[int]] = {}
+        for row, users in enumerate(rows["viewers"].to_pylist()):
+            for user in users:
+                rows_of.setdefault(user, []).append(row)
+        best = []
+        for user, mine in rows_of.items():
+            sums = np.bincount(*(np.concatenate([values[row] for row in mine]) for values in (columns, shares)))
+            new = np.flatnonzero((sums > 0) & ~np.isin(titles[: len(sums)], own[mine]))
+            if len(new) > count:
+                new = new[sums[new] >= np.partition(sums[new], -count)[-count]]
+            for column in new[np.argsort(-sums[new], kind="stable")[:count]]:
+                best.append({"user_id": user, "title": int(titles[column]), "share": int(sums[column])})
+        kinds = {"user_id": rows["viewers"].type.value_type, "title": rows["title"].type, "share": pa.int64()}
+        return pa.Table.from_pylist(best, pa.schema(kinds))
+
+    shared = lookup_join(viewers, related.drop("n_users"), ["title"]).repartition(groups, "group")
+    types = dict(history.dtypes)
+    schema = f"user_id {types['user_id']}, title {types['title']}, share long"
+    return shared.groupBy("group").applyInArrow(score, schema)
 
 
 def _in_units(value: Column) -> Column:

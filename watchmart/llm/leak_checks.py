@@ -27,15 +27,17 @@ class Leak(NamedTuple):
 class LeakCheck:
     """A stretch leaks an item if it has `min_overlap` of its words in order, or fewer but its exact answer nearby.
 
-    A stretch is half as long again as the item, which leaves room for inserted words. An item with fewer than
-    `min_item_words` cannot be told from chance, and is not searched for. One with more than `excerpt_words` is judged
-    in overlapping excerpts of that length, so that a paragraph quoted from a long reading passage counts too.
+    A stretch is half as long again as the item, which leaves room for inserted words. An item with more than
+    `excerpt_words` is judged in overlapping excerpts of that length, so that a paragraph quoted from a long reading
+    passage counts too. An exact run of `min_run_words` leaks an item whatever its share. Part of an item with fewer
+    than `min_item_words` cannot be told from chance, so it has to be there whole, and with its answer.
     """
 
     min_overlap: float = 0.7
     min_overlap_with_answer: float = 0.5
     min_item_words: int = 8
     excerpt_words: int = 64
+    min_run_words: int = 16
 
     def excerpt_around(self, middle: int, item_words: int) -> int:
         """Where the excerpt starts that has a word of an item as near its middle as possible."""
@@ -55,6 +57,14 @@ class LeakCheck:
                 leaks.append(Leak(overlap, answered, first, min(first + width, len(words))))
         return max(leaks, key=lambda leak: leak[:2], default=None)
 
+    def judge_quote(self, item: WordList, answer: WordList, words: WordList, start: int) -> Leak | None:
+        """The leak in words that quote all of an item or a long run of it. The item would begin at `start`."""
+        first, end = max(start, 0), min(start + len(item), len(words))
+        answered = _contains(list(words[first : end + _ANSWER_REACH_WORDS]), answer)
+        if len(item) < self.min_item_words and answer and not answered:
+            return None
+        return Leak(common_subsequence_length(item, words[first:end]) / len(item), answered, first, end)
+
 
 def answer_of(item: str) -> str:
     """For an item without a stated answer: what follows its last answer mark, or else its closing words."""

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tests.llm.samples import by_id, frame, prose, with_clashing_columns
 from tests.support import assert_rows, plan_of
 from watchmart.llm import jobs
-from watchmart.llm.warc_format import FramingError, decode_chunks, encode_chunks
+from watchmart.llm.warc_format import FramingError, decode_chunks, encode_chunks, stream_http_payload
 from watchmart.llm.warc_reader import list_captures, read_archives
 from watchmart.llm.warc_writer import ArchiveLayout, write_archives
 
@@ -65,6 +65,8 @@ def test_chunks_round_trip(payload, size):
 def test_broken_chunks_are_refused(body):
     with pytest.raises(FramingError):
         decode_chunks(body)
+    with pytest.raises(FramingError):
+        list(stream_http_payload([b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n", body]))
 
 
 def test_segments_are_joined_across_files_and_damage_is_named(spark, rng, tmp_path):
@@ -91,7 +93,7 @@ def test_segments_are_joined_across_files_and_damage_is_named(spark, rng, tmp_pa
         *((name, "missing_segments", None) for name in ("headless", "endless", "gapped")),
         ("miscounted", "length_mismatch", None),
         ("forked", "conflicting_segments", None),
-        ("huge", "too_large", None),
+        ("huge", "length_mismatch", None),
         ("torn", "bad_framing", None),
         ("forged", "digest_mismatch", None),
         *[(None, "unreadable", None)] * 2,
@@ -115,12 +117,36 @@ def test_hot_and_oversized_records_are_never_gathered(spark, rng, tmp_path, in_s
     assert_rows(
         read.select("record_id", "status", "payload"),
         *((name, "complete", b"hello\r\n\r\nworld") for name in ("good", "short")),
-        *((name, "too_large", None) for name in ("hot", "long")),
+        ("hot", "missing_segments", None),
+        ("long", "bad_framing", None),
         (None, "missing_segments", None),
     )
     assert "Window" not in plan_of(read)
 
 
+@pytest.mark.parametrize("segment_bytes", [700, 1_200_000])
+def test_oversized_pages_and_their_revisits_get_length_and_digest(spark, rng, tmp_path, segment_bytes):
+    pages = {1: "small", 2: prose(rng, 900)} | dict.fromkeys((3, 4), prose(rng, 2000) * 100)
+    rows = frame(spark, [(key, None, html) for key, html in pages.items()], PAGES)
+    write_archives(rows, str(tmp_path), ArchiveLayout(300, segment_bytes, 400_000))
+    records = read_archives(spark, str(tmp_path), max_record_bytes=1000)
+    assert_rows(list_captures(records).select(CAPTURE), *expected_captures(pages))
+
+
+def test_streamed_records_are_verified_but_not_held(spark, rng, tmp_path):
+    # The copied segments and the wrong digest are made up for this test.
+    records = [*segments("good") * 3, response("forged", MESSAGE, "WARC-Payload-Digest: sha1:" + "A" * 32)]
+    rng.shuffle(records)
+    (tmp_path / "a.warc").write_bytes(b"".join(records) + response("cut", MESSAGE)[:-8])
+    read = read_archives(spark, str(tmp_path), max_record_bytes=10)
+    assert_rows(
+        read.select("record_id", "status", "payload_bytes", "payload"),
+        ("good", "complete", 14, None),
+        ("forged", "digest_mismatch", None, None),
+        (None, "unreadable", None, None),
+    )
+
+
 def test_a_revisit_of_an_absent_record_is_unresolved(spark, tmp_path):
     (tmp_path / "a.warc").write_bytes(record(b"", "WARC-Type: revisit", "WARC-Refers-To: elsewhere", "Page-ID: 4"))
     assert_rows(list_captures(read_archives(spark, str(tmp_path))).select("page_id", "status"), (4, "unresolved"))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import io
 import re
-from collections.abc import Iterator, Mapping
+from collections import deque
+from collections.abc import Iterable, Iterator, Mapping
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -15,7 +17,7 @@ _LINE_END = re.compile(rb"\r?\n")
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _CHUNKED = re.compile(rb"^transfer-encoding:[^\n]*\bchunked[ \t]*\r?$", re.IGNORECASE | re.MULTILINE)
 _LONGEST_VERSION_LINE = 64
-_READ_BYTES = 1 << 24
+_PART_BYTES = 1 << 20
 
 
 class FramingError(ValueError):
@@ -34,8 +36,8 @@ def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return b"".join([head.encode(), block, b"\r\n\r\n"])
 
 
-def parse_records(stream: BinaryIO, max_block_bytes: int) -> Iterator[tuple[dict[str, str], bytes | None]]:
-    """The fields, under lower-case names, and the block of each record. A block that is too long is given as None."""
+def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], Iterator[bytes]]]:
+    """The fields of each record, under lower-case names, and its block in parts, to be read before the next record."""
     while version := stream.readline(_LONGEST_VERSION_LINE):
         if not version.strip():
             continue
@@ -44,8 +46,13 @@ def parse_records(stream: BinaryIO, max_block_bytes: int) -> Iterator[tuple[dict
         fields = _parse_fields(stream)
         if not fields.get("content-length", "").isdecimal():
             raise FramingError("a record has no length")
-        length = int(fields["content-length"])
-        yield fields, _read_block(stream, length, keep=length <= max_block_bytes)
+        parts = _read_block(stream, int(fields["content-length"]))
+        yield fields, parts
+        skip_rest(parts)
+
+
+def skip_rest(parts: Iterable[bytes]) -> None:
+    deque(parts, maxlen=0)
 
 
 def encode_chunks(payload: bytes, chunk_bytes: int) -> bytes:
@@ -77,6 +84,50 @@ def http_payload(message: bytes) -> bytes:
     return decode_chunks(body) if _CHUNKED.search(message, 0, head_end.start()) else body
 
 
+def stream_http_payload(parts: Iterable[bytes]) -> Iterator[bytes]:
+    """Like `http_payload`, but from parts of a message to parts of its body, in bounded memory."""
+    stream = io.BufferedReader(_JoinedParts(parts))
+    chunked = _CHUNKED.match(_read_line(stream))
+    while not _LINE_END.fullmatch(line := _read_line(stream)):
+        chunked = chunked or _CHUNKED.match(line)
+    if not chunked:
+        yield from iter(lambda: stream.read(_PART_BYTES), b"")
+        return
+    while head := _CHUNK_HEAD.match(_read_line(stream)):
+        if not (size := int(head[1], 16)):
+            return
+        while size and (part := stream.read(min(size, _PART_BYTES))):
+            size -= len(part)
+            yield part
+        if not _LINE_END.fullmatch(stream.readline(2)):
+            break
+    raise FramingError("a chunk is not whole")
+
+
+class _JoinedParts(io.RawIOBase):
+    def __init__(self, parts: Iterable[bytes]) -> None:
+        self._parts, self._rest = filter(None, parts), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        rest = self._rest or memoryview(next(self._parts, b""))
+        size = min(len(buffer), len(rest))
+        buffer[:size], self._rest = rest[:size], rest[size:]
+        return size
+
+
+def _read_line(stream: BinaryIO) -> bytes:
+    """A line with its end. Of one that runs to megabytes, only the two ends are held, which decide the framing."""
+    start, rest = stream.readline(_PART_BYTES), b""
+    while not (rest or start).endswith(b"\n"):
+        if not (more := stream.readline(_PART_BYTES)):
+            raise FramingError("a line does not end")
+        rest = rest[-_PART_BYTES:] + more
+    return start + rest
+
+
 def _parse_fields(stream: BinaryIO) -> dict[str, str]:
     fields, name = {}, None
     while line := stream.readline().decode(errors="replace").rstrip("\r\n"):
@@ -89,13 +140,10 @@ def _parse_fields(stream: BinaryIO) -> dict[str, str]:
     return fields
 
 
-def _read_block(stream: BinaryIO, length: int, keep: bool) -> bytes | None:
-    """Read in steps, so that a corrupt length cannot claim more memory than the file has bytes."""
-    parts = []
-    while length:
-        if not (part := stream.read(min(length, _READ_BYTES))):
-            raise FramingError("the file ends within a record")
-        if keep:
-            parts.append(part)
-        length -= len(part)
-    return b"".join(parts) if keep else None
+def _read_block(stream: BinaryIO, length: int) -> Iterator[bytes]:
+    """Read in steps, so that a corrupt length cannot claim more memory than the file has bytes. There is always one."""
+    for start in range(0, max(length, 1), _PART_BYTES):
+        size = min(length - start, _PART_BYTES)
+        if len(part := stream.read(size)) < size:
+            raise EOFError("the file ends within a record")
+        yield part

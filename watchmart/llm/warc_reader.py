@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import io
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import chain, groupby
+from operator import itemgetter
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 from watchmart.llm import files
 from watchmart.llm.corpus import FINGERPRINT, fingerprint, joined_bytes
 from watchmart.llm.tasks import SLICE_BYTES, Batches, Columns, columns_of, map_batches, slices
-from watchmart.llm.warc_format import FramingError, http_payload, parse_records, sha1_base32
+from watchmart.llm.warc_format import FramingError, http_payload, parse_records, skip_rest, stream_http_payload
 from watchmart.llm.warc_writer import PAGE_ID_FIELD
 from watchmart.operators.joins import lookup_join
 from watchmart.workspace import materialize
@@ -39,9 +42,11 @@ _SEGMENTATION = {
     "origin": "warc-segment-origin-id",
     "number": "warc-segment-number",
     "total_length": "warc-segment-total-length",
+    "segment_length": "content-length",
 }
 _DESCRIBED = ("file", *_DESCRIPTION)
-_SCANNED = (*_DESCRIBED, *_SEGMENTATION, "status")
+_DECLARED = ("record_type", "content_type", "declared_digest")
+_OPENED = "status string, payload_bytes long, payload_digest string, payload binary"
 _FIELD_BYTES = 512
 # Gathering a segment takes this much memory even if it is empty.
 _LEAST_SEGMENT_BYTES = 64
@@ -54,28 +59,30 @@ def read_archives(
 
     Segments are grouped by the id of the record they began in, from whichever files they lie in, and joined in the
     order of their numbers. Copies of a segment count once. Numbers and lengths are verified first, so that only the
-    segments of sound records of bounded size are shuffled. The files are streamed twice: for the segments right away,
-    and for the other records when the result is used.
+    segments of sound records are shuffled. The files are streamed twice: for the segments right away, and
+    for the other records when the result is used.
 
     The columns are `file`, `record_id`, `record_type`, `url`, `date`, `content_type`, `refers_to`, `declared_digest`,
-    `page_id`, `payload` (without HTTP header and chunk framing), its `payload_digest` (SHA-1 in base 32) and `status`.
-    A revisit has no payload. Damage never stops the job or hides a record: the payload is then null, and the status
-    is not `complete` but one of
+    `page_id`, `payload` (without HTTP header and chunk framing), its `payload_digest` (SHA-1 in base 32), `status` and
+    `payload_bytes`. A revisit has no payload. A record that, whole or in segments, exceeds `max_record_bytes`, the most
+    that one row is to hold, is verified as a stream: it gets its length, digest and status, but a null `payload`.
+
+    Damage never stops the job or hides a record: the payload is then null, and the status is not `complete` but one of
 
     - `missing_segments`, `conflicting_segments` (two differ under one number), `length_mismatch`;
-    - `too_large`: the record, whole or in segments, exceeds `max_record_bytes`, the most that one row is to hold;
     - `bad_framing` of the HTTP message or its chunks, `digest_mismatch`;
     - `unreadable`: one row for the rest of a file, from where it is cut off or corrupt.
     """
     listing = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
     paths = listing.select(F.col("_metadata.file_path").alias("path"))
     scan = partial(_scan, max_record_bytes=max_record_bytes)
-    opened = f"{_text_columns(_DESCRIBED)}, payload binary, payload_digest string, status string"
-    whole = map_batches(paths, lambda batches: map(_open_payloads, scan(batches, segmented=False)), opened)
-    raw = f"{_text_columns(_SCANNED)}, block binary"
-    segments = map_batches(paths, lambda batches: (batch.columns for batch in scan(batches, segmented=True)), raw)
-    joined = _reassemble(segments, max_record_bytes)
-    records = whole.union(map_batches(joined, lambda batches: map(_open_payloads, slices(batches, "block")), opened))
+    opened = f"{_text_columns(_DESCRIBED)}, {_OPENED}"
+    whole = map_batches(paths, partial(scan, segmented=False), opened)
+    raw = f"{_text_columns((*_DESCRIBED, *_SEGMENTATION))}, part long, block binary"
+    joined, oversized = _reassemble(map_batches(paths, partial(scan, segmented=True), raw), max_record_bytes)
+    gathered = map_batches(joined, lambda batches: map(_open_payloads, slices(batches, "block")), opened)
+    records = whole.union(gathered).union(map_batches(oversized, _stream_origins, opened))
+    records = records.select(*_DESCRIBED, "payload", "payload_digest", "status", "payload_bytes")
     return records.withColumn("page_id", F.col("page_id").try_cast("long"))
 
 
@@ -85,16 +92,16 @@ def list_captures(records: DataFrame) -> DataFrame:
     Returns `page_id`, `payload_bytes`, `payload_digest`, `record_type`, `refers_to` (the `page_id` of the response),
     `url` and `status`. A revisit of a record that is absent or damaged has the status `unresolved`.
     """
-    described = materialize(records.withColumn("payload", F.octet_length("payload").cast("long")), "captures")
+    described = materialize(records.drop("payload"), "captures")
     captures = described.where(F.col("record_type").isin("response", "revisit") | (F.col("status") != "complete"))
     responses = described.where("record_type = 'response' AND status = 'complete'")
-    original = F.max(F.struct("page_id", "payload", "payload_digest")).alias("original")
+    original = F.max(F.struct("page_id", "payload_bytes", "payload_digest")).alias("original")
     originals = responses.groupBy(F.col("record_id").alias("refers_to")).agg(original)
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     revisits = lookup_join(captures.where(is_revisit), originals, ["refers_to"], "left")
     return revisits.unionByName(captures.where(~is_revisit), allowMissingColumns=True).select(
         "page_id",
-        F.coalesce("payload", "original.payload").alias("payload_bytes"),
+        F.coalesce("payload_bytes", "original.payload_bytes").alias("payload_bytes"),
         F.coalesce("payload_digest", "original.payload_digest").alias("payload_digest"),
         "record_type",
         F.col("original.page_id").alias("refers_to"),
@@ -107,71 +114,86 @@ def _text_columns(names: tuple[str, ...]) -> str:
     return ", ".join(f"{name} string" for name in names)
 
 
-def _scan(paths: Batches, segmented: bool, max_record_bytes: int) -> Batches:
-    """Either the segments or the other records of some files, in batches of bounded size."""
-    schema = pa.schema([*((name, pa.string()) for name in _SCANNED), ("block", pa.binary())])
+def _scan(paths: Batches, segmented: bool, max_record_bytes: int) -> Iterator[Columns]:
+    """Either the parts of the segments of some files or their other records, opened, in batches of bounded size."""
     rows, size = [], 0
     for path in (path for batch in paths for path in batch["path"].to_pylist()):
         for row in _rows_of_file(unquote(path), segmented, max_record_bytes):
             rows.append(row)
             size += len(row[-1] or b"") + _FIELD_BYTES
             if size >= SLICE_BYTES:
-                yield pa.record_batch(columns_of(rows, len(schema)), schema=schema)
+                yield columns_of(rows, len(row))
                 rows, size = [], 0
-    yield pa.record_batch(columns_of(rows, len(schema)), schema=schema)
+    if rows:
+        yield columns_of(rows, len(rows[0]))
 
 
 def _rows_of_file(location: str, segmented: bool, max_record_bytes: int) -> Iterator[tuple]:
-    wanted = (*_DESCRIPTION.values(), *_SEGMENTATION.values())
     with files.open_file(location) as file:
         stream = io.BufferedReader(file, SLICE_BYTES)
         if stream.peek(2).startswith(b"\x1f\x8b"):
             stream = gzip.GzipFile(fileobj=stream)
         try:
-            for fields, block in parse_records(stream, max_record_bytes):
-                if (_SEGMENTATION["number"] in fields or fields.get("warc-type") == "continuation") == segmented:
-                    yield location, *map(fields.get, wanted), "too_large" if block is None else "complete", block
+            for fields, parts in parse_records(stream):
+                if (_SEGMENTATION["number"] in fields or fields.get("warc-type") == "continuation") != segmented:
+                    continue
+                described = location, *map(fields.get, _DESCRIPTION.values())
+                if segmented:
+                    for number, part in enumerate(parts):
+                        yield *described, *map(fields.get, _SEGMENTATION.values()), number, part
+                else:
+                    block = b"".join(parts) if int(fields["content-length"]) <= max_record_bytes else parts
+                    opened = _open_payload(block, "complete", *(fields.get(_DESCRIPTION[name]) for name in _DECLARED))
+                    skip_rest(parts)
+                    yield *described, *opened
         except (FramingError, EOFError, gzip.BadGzipFile, zlib.error):
             if not segmented:
-                yield location, *[None] * len(wanted), "unreadable", None
+                yield location, *[None] * len(_DESCRIPTION), "unreadable", None, None, None
 
 
-def _reassemble(segments: DataFrame, max_record_bytes: int) -> DataFrame:
+def _reassemble(segments: DataFrame, max_record_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """One row for each origin that is damaged or fits a row, and the parts of the others, together and in order."""
     placed = segments.select(
         F.coalesce("origin", "record_id").alias("origin"),
         F.coalesce(F.col("number").try_cast("long"), F.lit(0)).alias("number"),
         F.col("total_length").try_cast("long").alias("total_length"),
+        F.col("segment_length").try_cast("long").alias("segment_length"),
+        "part",
         F.struct(*_DESCRIBED).alias("described"),
         F.octet_length("block").alias("length"),
         *fingerprint("block"),
         "block",
     )
     stored = materialize(placed, "segments", compression="zstd")
-    damaged = materialize(_verified(stored, max_record_bytes).where("status <> 'complete'"), "damaged")
-    sound = lookup_join(stored, damaged.select("origin"), ["origin"], "left_anti", null_safe=True)
-    block = joined_bytes(F.sort_array(F.collect_set(F.struct("number", "block")))["block"])
+    ungathered = materialize(_verified(stored, max_record_bytes).where("status <> 'complete'"), "ungathered")
+    damaged, too_large = ungathered.where("status <> 'too_large'"), ungathered.where("status = 'too_large'")
+    sound = lookup_join(stored, ungathered.select("origin"), ["origin"], "left_anti", null_safe=True)
+    block = joined_bytes(F.sort_array(F.collect_set(F.struct("number", "part", "block")))["block"])
     joined = sound.groupBy("origin").agg(_first_description(), block.alias("block"), F.lit("complete").alias("status"))
     records = joined.unionByName(damaged, allowMissingColumns=True).select("origin", "described.*", "block", "status")
-    return records.withColumn("record_id", F.col("origin")).drop("origin")
+    order = ["origin", "number", "part", "described"]
+    oversized = lookup_join(stored, too_large.select("origin"), ["origin"], "left_semi", null_safe=True)
+    oversized = oversized.select(*order, "block").repartition("origin").sortWithinPartitions(*order)
+    return records.withColumn("record_id", F.col("origin")).drop("origin"), oversized
 
 
 def _verified(segments: DataFrame, max_record_bytes: int) -> DataFrame:
     """The `status` of each origin, from aggregates of fixed size and without reading any block."""
-    content = F.struct("length", "total_length", *FINGERPRINT)
-    numbers = segments.groupBy("origin", "number").agg(
+    content = F.struct("length", "segment_length", "total_length", *FINGERPRINT)
+    numbers = segments.groupBy("origin", "number", "part").agg(
         F.min("described").alias("described"),
         F.max("length").alias("length"),
         F.max("total_length").alias("total_length"),
-        F.bool_or(F.col("length").isNull()).alias("skipped"),
         (F.min(content) != F.max(content)).alias("conflicting"),
     )
-    too_large = F.bool_or("skipped") | (F.sum(F.greatest("length", F.lit(_LEAST_SEGMENT_BYTES))) > max_record_bytes)
-    gapped = (F.min("number") != 1) | (F.max("number") != F.count("*")) | F.max("total_length").isNull()
+    too_large = F.sum(F.greatest("length", F.lit(_LEAST_SEGMENT_BYTES))) > max_record_bytes
+    n_segments = F.count_if(F.col("part") == 0)
+    gapped = (F.min("number") != 1) | (F.max("number") != n_segments) | F.max("total_length").isNull()
     status = (
-        F.when(too_large, "too_large")
-        .when(F.bool_or("conflicting"), "conflicting_segments")
+        F.when(F.bool_or("conflicting"), "conflicting_segments")
         .when(gapped, "missing_segments")
         .when(F.sum("length") != F.max("total_length"), "length_mismatch")
+        .when(too_large, "too_large")
         .otherwise("complete")
     )
     return numbers.groupBy("origin").agg(_first_description(), status.alias("status"))
@@ -181,22 +203,47 @@ def _first_description() -> Column:
     return F.min(F.struct("number", "described"))["described"].alias("described")
 
 
+def _stream_origins(batches: Batches) -> Iterator[Columns]:
+    """Open each origin from its sorted parts, which may span any number of batches."""
+    rows = (row for batch in slices(batches, "block") for row in batch.to_pylist())
+    distinct = (next(copies) for _, copies in groupby(rows, itemgetter("origin", "number", "part")))
+    for origin, parts in groupby(distinct, itemgetter("origin")):
+        first = next(parts)
+        described = first["described"] | {"record_id": origin}
+        blocks = (part["block"] for part in chain([first], parts))
+        opened = _open_payload(blocks, "complete", *map(described.get, _DECLARED))
+        yield [[value] for value in (*map(described.get, _DESCRIBED), *opened)]
+
+
 def _open_payloads(batch: pa.RecordBatch) -> Columns:
-    needed = (batch[name].to_pylist() for name in ("block", "status", "record_type", "content_type", "declared_digest"))
-    return *(batch[name] for name in _DESCRIBED), *columns_of(list(map(_open_payload, *needed)), 3)
+    needed = (batch[name].to_pylist() for name in ("block", "status", *_DECLARED))
+    return *(batch[name] for name in _DESCRIBED), *columns_of(list(map(_open_payload, *needed)), 4)
 
 
 def _open_payload(
-    block: bytes, status: str, record_type: str | None, content_type: str | None, declared_digest: str | None
-) -> tuple[bytes | None, str | None, str]:
+    block: bytes | Iterable[bytes],
+    status: str,
+    record_type: str | None,
+    content_type: str | None,
+    declared_digest: str | None,
+) -> tuple[str, int | None, str | None, bytes | None]:
+    """The status, length, digest and payload of a record. Of a block that comes in parts, the payload is not kept."""
     if status != "complete" or record_type == "revisit":
-        return None, None, status
+        return status, None, None, None
+    is_http = (content_type or "").lower().startswith("application/http")
+    payload, length, sha1 = None, 0, hashlib.sha1()
     try:
-        payload = http_payload(block) if (content_type or "").lower().startswith("application/http") else block
+        if isinstance(block, bytes):
+            parts = [payload := http_payload(block) if is_http else block]
+        else:
+            parts = stream_http_payload(block) if is_http else block
+        for part in parts:
+            sha1.update(part)
+            length += len(part)
     except FramingError:
-        return None, None, "bad_framing"
-    digest = sha1_base32(payload)
+        return "bad_framing", None, None, None
+    digest = base64.b32encode(sha1.digest()).decode()
     algorithm, _, declared = (declared_digest or "").upper().partition(":")
-    if algorithm == "SHA1" and declared != digest and declared != hashlib.sha1(payload).hexdigest().upper():
-        return None, None, "digest_mismatch"
-    return payload, digest, status
+    if algorithm == "SHA1" and declared not in (digest, sha1.hexdigest().upper()):
+        return "digest_mismatch", None, None, None
+    return status, length, digest, payload

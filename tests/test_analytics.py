@@ -1,21 +1,23 @@
 import hashlib
+import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import date
-from itertools import islice
+from itertools import islice, permutations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, assert_same, frame, rows_of, run_sql
-from watchmart.analytics import churn, engagement, estimates, jobs, keywords, tastes
+from tests.support import assert_rows, assert_same, frame, plan_of, rows_of, run_sql
+from watchmart.analytics import churn, engagement, estimates, jobs, keywords, recommendations, tastes
 from watchmart.analytics.households import link_households
 from watchmart.analytics.recommendations import recommend_titles
 from watchmart.crosscheck import statement
 from watchmart.models.activity import as_day_masks
 from watchmart.models.staging import Staging
 from watchmart.sources.ingest import ingest_keyword_mapping
+from watchmart.workspace import materialize
 
 
 def exact(data_dir, select, name, rest=""):
@@ -183,3 +185,44 @@ def test_co_viewed_titles_are_recommended_however_unpopular_and_many(spark):
     rows = [*hits, *(("expert", title) for title in niche), ("novice", niche[0])]
     recommended = recommend_titles(frame(spark, "user_id string, content_name string", *rows), count=30)
     assert_rows(recommended.where("user_id = 'novice'"), *(("novice", place, niche[place]) for place in range(1, 31)))
+
+
+def scoring_every_title(rows, count):
+    seen, audiences, together = defaultdict(set), Counter(), Counter()
+    for user, title in rows:
+        seen[user].add(title)
+    for titles in seen.values():
+        weight = int(1e6 / len(titles) ** 0.5 + 0.5)
+        audiences.update(dict.fromkeys(titles, weight))
+        together.update(dict.fromkeys(permutations(titles, 2), weight))
+    viewers = Counter(title for _, title in set(rows))
+    shares = Counter({pair: int(weight / (audiences[pair[0]] + 1e6) * 1e6 + 0.5) for pair, weight in together.items()})
+    for user, own in seen.items():
+        ranked = sorted((-sum(shares[old, new] for old in own), -viewers[new], new) for new in viewers.keys() - own)
+        yield from ((user, place, title) for place, (*_, title) in enumerate(ranked[:count], 1))
+
+
+def test_small_blocks_and_groups_give_the_ranking_of_all_titles(spark, monkeypatch, as_if_large):
+    for name, value in {"_PAIRS_PER_BLOCK": 500, "_VIEWS_PER_GROUP": 300, "_FIRST_BAND": 4}.items():
+        monkeypatch.setattr(recommendations, name, value)
+    draws = np.random.default_rng(0).random((1200, 2))
+    rows = [(f"user {int(200 * user)}", f"title {int(150**title)}") for user, title in draws]
+    rows += [*(("kiosk", f"title {number}") for number in range(40, 200)), (None, "title 7"), ("loner", "home video")]
+    recommended = recommend_titles(frame(spark, "user_id string, content_name string", *rows))
+    assert_rows(recommended, *scoring_every_title(rows, 10))
+
+
+def test_the_pairs_of_a_long_history_are_never_broadcast(spark, monkeypatch):
+    plans = []
+
+    def recorded(rows, label):
+        plans.append(plan_of(rows))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(recommendations, "materialize", recorded)
+    rows = [("guest", "title 000"), *(("kiosk", f"title {number:03}") for number in range(300))]
+    recommended = recommend_titles(frame(spark, "user_id string, content_name string", *rows), count=2)
+    plans.append(plan_of(recommended))
+    broadcast = re.findall(r"BroadcastExchange.*?ReadSchema: ([^\n]*)", "\n".join(plans), re.DOTALL)
+    assert broadcast and not [columns for columns in broadcast if "array" in columns or "binary" in columns]
+    assert_rows(recommended, ("guest", 1, "title 001"), ("guest", 2, "title 002"))

@@ -103,7 +103,8 @@ def recommend_titles(spark: SparkSession, data_dir: str, count: int = 10) -> Dat
     facts = models.view_facts(spark, data_dir)
     recommended = recommendations.recommend_titles(facts.where("report_month IN (4, 5)"), count)
     in_june = facts.where("report_month = 6").selectExpr("user_id", "content_name", "true AS viewed").distinct()
-    judged = recommended.join(in_june, ["user_id", "content_name"], "left")
+    # Titles compress so well that the planner would take a month of views for small enough to broadcast.
+    judged = recommended.join(in_june.hint("merge"), ["user_id", "content_name"], "left")
     return judged.selectExpr("user_id", "position", "content_name", "viewed IS NOT NULL AS viewed_in_june")
 
 

@@ -1,21 +1,34 @@
-"""Recommending titles by what the viewers of a user's titles also watched."""
+"""Recommending titles by what the viewers of a user's titles also watched.
+
+Titles are numbered by popularity. Band `n` has the titles whose number takes `n` bits, and is dealt into blocks with a
+bounded number of co-viewed pairs. A task learns one block from a part of its viewers, or scores one group of users
+against one block, so neither the pairs nor the users are ever in one place.
+"""
 
 from __future__ import annotations
 
-import numpy as np
+from collections.abc import Iterator, Mapping
+from functools import reduce
+
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from watchmart.analytics import co_viewing
 from watchmart.operators.joins import lookup_join
 from watchmart.operators.numbering import with_position
-from watchmart.operators.ranking import top_per_key
 from watchmart.workspace import materialize
 
-# Weights are whole millionths, so that their sums do not depend on the order of addition.
-_UNIT = 1_000_000
-# Users are scored in groups that have about this many shares to add up. It decides the work of a task, not the result.
-_SHARES_PER_GROUP = 1 << 22
+# The executors need not have this package.
+cloudpickle.register_pickle_by_value(co_viewing)
+
+# These sizes decide the work of a task, not the result. The first band also has all titles of fewer bits.
+_PAIRS_PER_BLOCK = 1 << 21
+_VIEWS_PER_GROUP = 1 << 19
+_FIRST_BAND = 7
+
+_BEST = "array<struct<minus_score: long, title: int>>"
 
 
 def recommend_titles(views: DataFrame, count: int = 10) -> DataFrame:
@@ -26,74 +39,95 @@ def recommend_titles(views: DataFrame, count: int = 10) -> DataFrame:
     do not fill, go by popularity.
 
     Only titles that have a viewer in common are paired, so learning takes the square of each user's number of titles.
+    The most popular titles are scored first. A user then skips a block only if none of its titles can beat those.
     """
     history = materialize(views.select("user_id", "content_name").distinct(), "history")
     popularity = with_position(history.groupBy("content_name").count(), [F.desc("count"), "content_name"], "title")
-    titles = popularity.drop("count")
-    history = materialize(lookup_join(history, titles, ["content_name"]).select("user_id", "title"), "history")
-    watched = F.collect_list("title").alias("watched")
-    users = materialize(history.groupBy("user_id").agg(F.count("*").alias("seen"), watched), "viewers")
+    titles = popularity.select("content_name", F.col("title").cast("int").alias("title"))
+    n_titles, n_views = popularity.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
+    numbered = lookup_join(history, titles, ["content_name"])
+    users = materialize(numbered.groupBy("user_id").agg(F.collect_list("title").alias("watched")), "viewers")
+    users = users.withColumn("seen", F.size("watched"))
+    users = users.withColumn("weight", F.round(1 / F.sqrt("seen") * co_viewing.UNIT).cast("long"))
+
+    weighed = users.select("user_id", "seen", "weight", F.explode("watched").alias("title"))
+    # One imagined viewer who watched nothing else keeps a rare title from sounding certain.
+    audience = (F.sum("weight") + co_viewing.UNIT).alias("audience")
+    audiences = materialize(weighed.groupBy("title").agg(audience, F.sum("seen").alias("pairs")), "audiences")
+    blocks = _related_titles(users, audiences, n_titles)
+
+    own = lookup_join(weighed.select("user_id", "title"), audiences.drop("pairs"), ["title"])
+    viewers = own.groupBy("user_id").agg(F.collect_list(F.struct("title", "audience")).alias("watched"))
+    viewers = viewers.withColumn("best", F.array().cast(_BEST))
+    is_leading = F.col("stop") == 1 << _FIRST_BAND
+    for chosen in (is_leading, ~is_leading):
+        viewers = _improve(materialize(viewers, "scores"), blocks.where(chosen), n_views // _VIEWS_PER_GROUP + 1, count)
 
-    scored = _best_scores(history, _related_titles(users), count)
     # Among this many of the most popular titles, `count` are new to the user.
-    enough = F.least(F.col("seen") + count, F.lit(titles.count()))
-    popular = users.select("user_id", F.explode(F.sequence(F.lit(1), enough)), F.lit(0))
-    seen = history.select("user_id", "title", F.lit(None))
-    candidates = (
-        scored.union(popular)
-        .union(seen)
-        .groupBy("user_id", "title")
-        .agg(F.sum("share").alias("score"), F.bool_or(F.isnull("share")).alias("is_seen"))
-    )
-    best = top_per_key(candidates.where("NOT is_seen"), ["user_id"], [F.desc("score"), "title"], count, "position")
-    return lookup_join(best, titles, ["title"], costly_rows=True).select("user_id", "position", "content_name")
-
-
-def _related_titles(users: DataFrame) -> DataFrame:
-    weight = _in_units(1 / F.sqrt("seen")).alias("weight")
-    weighed = users.select(F.explode("watched").alias("title"), weight, "watched")
-    # One imagined viewer who watched nothing else keeps a rare title from sounding certain.
-    audiences = weighed.groupBy("title").agg((F.sum("weight") + _UNIT).alias("audience"), F.count("*").alias("n_users"))
-    pairs = weighed.select("title", "weight", F.explode("watched").alias("other")).where("other <> title")
-    together = pairs.groupBy("title", "other").agg(F.sum("weight").alias("weight"))
-    neighbour = F.struct(F.col("other").alias("title"), _in_units(F.col("weight") / F.col("audience")).alias("share"))
-    by_title = together.join(audiences, "title").groupBy("title", "n_users")
-    return materialize(by_title.agg(F.collect_list(neighbour).alias("related")), "related-titles")
-
-
-def _best_scores(history: DataFrame, related: DataFrame, count: int) -> DataFrame:
-    """Each user's `count` unseen titles with the greatest summed `share`. A group gets each title's shares once."""
-    additions = related.agg(F.sum(F.col("n_users") * F.size("related"))).first()[0] or 0
-    groups = additions // _SHARES_PER_GROUP + 1
-    group = F.pmod(F.xxhash64("user_id"), F.lit(groups)).alias("group")
-    viewers = history.groupBy(group, "title").agg(F.collect_list(F.struct("user_id"))["user_id"].alias("viewers"))
-
-    def score(rows: pa.Table) -> pa.Table:
-        lists, own = rows["related"].combine_chunks(), rows["title"].to_numpy()
-        others, shares = (column.to_numpy() for column in lists.flatten().flatten())
-        titles, columns = np.unique(others, return_inverse=True)
-        ends = np.cumsum(lists.value_lengths().to_numpy())
-        columns, shares = np.split(columns, ends), np.split(shares, ends)
-        rows_of: dict[object, list[int]] = {}
-        for row, users in enumerate(rows["viewers"].to_pylist()):
-            for user in users:
-                rows_of.setdefault(user, []).append(row)
-        best = []
-        for user, mine in rows_of.items():
-            sums = np.bincount(*(np.concatenate([values[row] for row in mine]) for values in (columns, shares)))
-            new = np.flatnonzero((sums > 0) & ~np.isin(titles[: len(sums)], own[mine]))
-            if len(new) > count:
-                new = new[sums[new] >= np.partition(sums[new], -count)[-count]]
-            for column in new[np.argsort(-sums[new], kind="stable")[:count]]:
-                best.append({"user_id": user, "title": int(titles[column]), "share": int(sums[column])})
-        kinds = {"user_id": rows["viewers"].type.value_type, "title": rows["title"].type, "share": pa.int64()}
-        return pa.Table.from_pylist(best, pa.schema(kinds))
-
-    shared = lookup_join(viewers, related.drop("n_users"), ["title"]).repartition(groups, "group")
-    types = dict(history.dtypes)
-    schema = f"user_id {types['user_id']}, title {types['title']}, share long"
-    return shared.groupBy("group").applyInArrow(score, schema)
-
-
-def _in_units(value: Column) -> Column:
-    return F.round(value * _UNIT).cast("long")
+    popular = F.sequence(F.lit(1), F.least(F.size("watched") + min(count, n_titles), F.lit(n_titles)))
+    unseen = F.slice(F.array_except(F.concat("best.title", popular), "watched.title"), 1, count)
+    best = viewers.select("user_id", F.posexplode(unseen).alias("place", "title"))
+    named = lookup_join(best, titles, ["title"], costly_rows=True)
+    return named.select("user_id", (F.col("place") + 1).alias("position"), "content_name")
+
+
+def _related_titles(users: DataFrame, audiences: DataFrame, n_titles: int) -> DataFrame:
+    """One row for each block of titles from `start` to `stop` by `step`, with all its weighed `pairs`."""
+    sizes = F.sum(F.least("pairs", F.lit(n_titles))), F.sum("pairs"), F.count("*")
+    steps, parts = {}, {}
+    for band, most_distinct, pairs, members in audiences.groupBy(_band(F.col("title"))).agg(*sizes).collect():
+        steps[band] = min(most_distinct // _PAIRS_PER_BLOCK + 1, members)
+        parts[band] = pairs // (steps[band] * _PAIRS_PER_BLOCK) + 1
+
+    def block_of(title: Column) -> Column:
+        band = _band(title)
+        step, stop = _of_band(steps, band), F.pow(2, band).cast("long")
+        lowest = F.when(band == _FIRST_BAND, 1).otherwise(F.shiftright(stop, 1))
+        return F.struct((lowest + (title - lowest) % step).alias("start"), stop.alias("stop"), step.alias("step"))
+
+    def weigh(rows: pa.Table) -> pa.Table:
+        block = range(*(rows[name][0].as_py() for name in bounds))
+        pairs = co_viewing.weigh_pairs(block, rows["watched"].combine_chunks(), rows["weight"].to_numpy())
+        return rows.select(bounds).slice(0, 1).append_column("pairs", pa.array([pairs]))
+
+    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = reduce(co_viewing.add_pairs, (part.as_py() for batch in batches for part in batch["pairs"]))
+        yield pa.record_batch([*([bound.as_py()] for bound in key), [pairs]], [*bounds, "pairs"])
+
+    bounds, schema = ["start", "stop", "step"], "start long, stop long, step long, pairs binary"
+    dealt = users.select("user_id", "watched", "weight", F.inline(F.array_distinct(F.transform("watched", block_of))))
+    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("user_id"), _of_band(parts, _band(F.col("start")))))
+    partial = dealt.drop("user_id").groupBy(*bounds, "part").applyInArrow(weigh, schema)
+    return materialize(partial.groupBy(*bounds).applyInArrow(add_up, schema), "related-titles")
+
+
+def _improve(viewers: DataFrame, blocks: DataFrame, groups: int, count: int) -> DataFrame:
+    """Let the titles of some blocks compete with each viewer's `best` so far, which are more popular and win ties."""
+
+    def pack(rows: pa.Table) -> pa.Table:
+        columns = (rows[name].combine_chunks() for name in ("user_id", "floor", "watched"))
+        return pa.table({"viewers": [co_viewing.pack_viewers(*columns)]})
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in zip(*batch.columns):
+                *bounds, pairs, group = (value.as_py() for value in row)
+                yield from co_viewing.best_titles(range(*bounds), pairs, group, count)
+
+    floor = F.coalesce(-F.get("best.minus_score", count - 1), F.lit(0)).alias("floor")
+    grouped = viewers.select("user_id", floor, "watched", F.pmod(F.xxhash64("user_id"), F.lit(groups)).alias("group"))
+    packed = materialize(grouped.groupBy("group").applyInArrow(pack, "viewers binary"), "viewer-groups")
+    # Tasks read both sides from storage: neither is broadcast, however small its files look, or copied in a shuffle.
+    meetings = blocks.crossJoin(packed.hint("shuffle_replicate_nl"))
+    found = meetings.mapInArrow(score, f"user_id {dict(viewers.dtypes)['user_id']}, best {_BEST}")
+    best = F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, count).alias("best")
+    contenders = viewers.unionByName(found, allowMissingColumns=True)
+    return contenders.groupBy("user_id").agg(F.first("watched", ignorenulls=True).alias("watched"), best)
+
+
+def _band(title: Column) -> Column:
+    return F.greatest(F.length(F.bin(title)), F.lit(_FIRST_BAND))
+
+
+def _of_band(values: Mapping[int, int], band: Column) -> Column:
+    return F.expr(f"array({', '.join(f'{values.get(bits, 1)}L' for bits in range(32))})")[band]

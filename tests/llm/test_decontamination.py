@@ -1,4 +1,5 @@
 import re
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 
 from tests.llm import brute_force
 from tests.llm.samples import awkward_frame, by_id, edited, frame, prose
-from watchmart.llm import jobs, latent_space
+from watchmart.llm import decontamination, jobs, latent_space
 from watchmart.llm.decontamination import Retrieval, decontaminate, find_leaks
 from watchmart.llm.leak_checks import LeakCheck, answer_of, common_subsequence_length
 
@@ -56,6 +57,29 @@ def test_the_randomised_svd_agrees_with_the_exact_one(spark, rng):
     assert abs(exact_vectors[0] @ vectors[:, 0]) > 0.99
 
 
+def test_the_space_is_fitted_on_the_whole_text_of_every_document(spark, rng, monkeypatch):
+    fits = []
+
+    def recorded(*arguments, **options):
+        fits.append(latent_space.randomised_svd(*arguments, **options))
+        return fits[-1]
+
+    monkeypatch.setattr(decontamination, "randomised_svd", recorded)
+    item, copies = prose(rng, 16), {prose(rng, 20): 5000, **{prose(rng, 200): count for count in range(1, 6)}}
+    documents = frame(spark, enumerate(text for text, count in copies.items() for _ in range(count)))
+    find_leaks(documents, frame(spark, [(1, item)], ITEMS))
+
+    weights = latent_space.term_weights(documents)
+    shares = {item: 1} | {text: count / sum(copies.values()) for text, count in copies.items()}
+    matrix = np.zeros((len(shares), latent_space.COLUMNS))
+    for row, (text, share) in zip(matrix, shares.items()):
+        cells, counts = map(np.array, zip(*Counter(latent_space.Passages.of(pa.array([text])).blocks.flat).items()))
+        terms = (1 + np.log(counts)) * weights[cells]
+        np.add.at(row, cells % latent_space.COLUMNS, share**0.5 * terms / np.linalg.norm(terms))
+    [(values, _)] = fits
+    assert values[: len(matrix)] == pytest.approx(np.linalg.svd(matrix, compute_uv=False), rel=0.01)
+
+
 @pytest.mark.parametrize("retrieval", [Retrieval(), Retrieval(rank=64, block_bytes=15_000)])
 def test_recall_against_checking_every_document_for_every_item(spark, rng, retrieval):
     items = {key: prose(rng, rng.choice([9, 15, 30, 60, 150])) for key in range(60)}

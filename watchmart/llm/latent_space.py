@@ -7,7 +7,6 @@ frequencies, and from there, with a random sign, into the columns of the matrix
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,7 +27,7 @@ OVERSAMPLING = 8
 # The cell that pads a block. It weighs nothing.
 NO_TERM = 1 << CELL_BITS
 
-_ROWS_IN_CACHE = 64
+_TERMS_IN_CACHE = 1024
 
 
 @dataclass(frozen=True)
@@ -59,6 +58,13 @@ class Passages:
     def cells(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
         return np.hstack([self.blocks[self.firsts[chosen]], self.blocks[self.firsts[chosen] + 1]])
 
+    def term_counts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each pair of a text and a cell that occurs in it, and in how many of the text's blocks."""
+        owner = np.empty(len(self.blocks), np.int64)
+        owner[self.firsts] = owner[self.firsts + 1] = self.texts
+        pairs, counts = np.unique((owner[:, None] * NO_TERM + self.blocks)[self.blocks != NO_TERM], return_counts=True)
+        return pairs >> CELL_BITS, pairs & NO_TERM - 1, counts
+
     def words_of(self, text: int) -> np.ndarray:
         return self.words[self.word_offsets[text] : self.word_offsets[text + 1]]
 
@@ -90,52 +96,91 @@ def term_weights(texts: DataFrame) -> np.ndarray:
 
 def project(cells: np.ndarray, values: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """Multiply sparse rows, given as cells and their values, with a dense matrix."""
-    product = np.empty((len(cells), 1, basis.shape[1]), np.float32)
-    columns = (cells % COLUMNS).astype(np.intp)
-    for first in range(0, len(cells), _ROWS_IN_CACHE):
-        rows = slice(first, first + _ROWS_IN_CACHE)
-        np.matmul(values[rows, None, :], basis.take(columns[rows], axis=0), out=product[rows])
-    return product[:, 0]
+    return _combine((cells % COLUMNS).astype(np.intp), values, basis)
 
 
 def randomised_svd(
-    passages: DataFrame, weights: Broadcast, rank: int, power_iterations: int = 0, seed: int = 0
+    passages: DataFrame,
+    weights: Broadcast,
+    rank: int,
+    power_iterations: int = 0,
+    seed: int = 0,
+    corpus: DataFrame | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The leading singular values and right singular vectors of a matrix of TF-IDF passages.
+    """The leading singular values and right singular vectors of a matrix `A` of TF-IDF passages and documents.
 
-    Each row of `passages` holds its packed `cells` and the `scale` to which its vector is normalised. As in Halko,
-    Martinsson and Tropp (2011), one pass multiplies a random matrix with `A'A` to find the dominant row space, and
-    another takes the Gram matrix within it. Only matrices of `COLUMNS` by a little over `rank` leave the executors.
-    """
-    width = rank + OVERSAMPLING
+    Each row of `passages` holds its packed `cells` and the `scale` to which its vector is normalised. Every whole `text`
+    of `corpus` that has a word is a further row, in which a term counts by the logarithm of its number of blocks. These
+    rows have equal lengths, whose squares add up to one.
 
-    def sparse_rows(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for batch in batches:
-            cells = unpack(batch["cells"], np.int32)[0].reshape(-1, PASSAGE_WORDS)
-            values = weights.value[cells]
-            yield cells, values * (batch["scale"].to_numpy() / np.linalg.norm(values, axis=1))[:, None]
-
-    def one_pass(basis: np.ndarray, height: int, add: Callable[..., None]) -> np.ndarray:
-        shared = passages.sparkSession.sparkContext.broadcast(np.ascontiguousarray(basis, np.float32))
+    As in Halko, Martinsson and Tropp (2011), a pass multiplies a random matrix with `A'A` to find the dominant row
+    space. The Nyström approximation of `A'A` gives the decomposition within it, without reading the rows again. Only
+    matrices of `COLUMNS` by a little over `rank` leave the executors, one from each partition.
+    """
+    product = np.random.default_rng(seed).standard_normal((COLUMNS, rank + OVERSAMPLING), np.float32)
+    for done in range(power_iterations + 1):
+        basis = np.ascontiguousarray(np.linalg.qr(product)[0]) if done else product
+        product = _gram_product(passages, corpus, weights, basis)
+    squares, rotation = np.linalg.eigh(basis.T.astype(np.float64) @ product)
+    # Smaller ones are rounding errors, which the division would blow up.
+    sound = squares > 1e-6 * squares[-1]
+    factor = product @ (rotation / np.sqrt(np.where(sound, squares, np.inf))).astype(np.float32)
+    squares, rotation = np.linalg.eigh(factor.T.astype(np.float64) @ factor)
+    leading = np.argsort(-squares)[:rank]
+    values = np.sqrt(np.maximum(squares[leading], 0))
+    return values, factor @ (rotation[:, leading] / np.where(values > 0, values, np.inf)).astype(np.float32)
 
-        def add_rows(total: np.ndarray, batches: Batches) -> None:
-            for cells, values in sparse_rows(batches):
-                add(total.reshape(height, width), cells, values, project(cells, values, shared.value))
 
-        summed = sum_vectors(passages, add_rows, height * width, np.float32).reshape(height, width)
-        shared.destroy()
-        return summed
+def _gram_product(passages: DataFrame, corpus: DataFrame | None, weights: Broadcast, basis: np.ndarray) -> np.ndarray:
+    """`A'A` times a basis."""
+    shared, shape = passages.sparkSession.sparkContext.broadcast(basis), basis.shape
 
-    def back_project(total: np.ndarray, cells: np.ndarray, values: np.ndarray, projected: np.ndarray) -> None:
-        for column, value in zip(cells.T % COLUMNS, values.T):
-            np.add.at(total, column, value[:, None] * projected)
+    def add_rows(total: np.ndarray, rows: np.ndarray, cells: np.ndarray, values: np.ndarray) -> None:
+        columns, values = (cells % COLUMNS).astype(np.uint16), values.astype(np.float32)
+        projected = np.zeros((rows.max(initial=0) + 1, shape[1]), np.float32)
+        _add_product(projected, rows, columns, values, shared.value)
+        _add_product(total.reshape(shape), columns, rows, values, projected)
 
-    def gram(total: np.ndarray, _cells: np.ndarray, _values: np.ndarray, projected: np.ndarray) -> None:
-        total += projected.T @ projected
+    def add_passages(total: np.ndarray, batches: Batches) -> None:
+        for batch in batches:
+            cells = unpack(batch["cells"], np.int32)[0]
+            values = weights.value[cells].reshape(-1, PASSAGE_WORDS)
+            values *= (batch["scale"].to_numpy() / np.linalg.norm(values, axis=1))[:, None]
+            add_rows(total, np.arange(len(cells)) // PASSAGE_WORDS, cells, values.ravel())
 
-    basis = np.random.default_rng(seed).standard_normal((COLUMNS, width), np.float32)
-    for _ in range(power_iterations + 1):
-        basis = np.linalg.qr(one_pass(basis, COLUMNS, back_project))[0]
-    squares, rotation = np.linalg.eigh(one_pass(basis, width, gram))
-    leading = np.argsort(-squares)[:rank]
-    return np.sqrt(np.maximum(squares[leading], 0)), np.ascontiguousarray(basis @ rotation[:, leading], np.float32)
+    def add_texts(total: np.ndarray, batches: Batches) -> None:
+        for batch in slices(batches):
+            texts, cells, counts = Passages.of(batch["text"]).term_counts()
+            values = (1 + np.log(counts)) * weights.value[cells]
+            lengths = np.sqrt(np.bincount(texts, values**2))
+            add_rows(total[:-1], texts, cells, values / lengths[texts])
+            total[-1] += np.count_nonzero(lengths)
+
+    product = sum_vectors(passages, add_passages, basis.size, np.float32)
+    if corpus is not None:
+        summed = sum_vectors(corpus.select("text"), add_texts, basis.size + 1, np.float32)
+        product += summed[:-1] / max(summed[-1], 1)
+    shared.destroy()
+    return product.reshape(shape)
+
+
+def _add_product(
+    total: np.ndarray, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray
+) -> None:
+    """Add the product of a sparse matrix, given entry by entry, and a dense one."""
+    order, counts = np.argsort(rows, kind="stable"), np.bincount(rows)
+    starts = offsets_of(counts)
+    # Rows with equally many entries make a rectangle, which is multiplied at once.
+    for count in np.unique(counts[counts > 0]):
+        chosen = np.flatnonzero(counts == count)
+        entries = order[starts[chosen, None] + np.arange(count)]
+        total[chosen] += _combine(columns[entries].astype(np.intp), values[entries], dense)
+
+
+def _combine(chosen: np.ndarray, factors: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """For each row of `chosen`, the sum of those vectors, each times its factor."""
+    sums, step = np.empty((len(chosen), 1, vectors.shape[1]), np.float32), max(_TERMS_IN_CACHE // chosen.shape[1], 1)
+    for first in range(0, len(chosen), step):
+        rows = slice(first, first + step)
+        np.matmul(factors[rows, None, :], vectors.take(chosen[rows], axis=0), out=sums[rows])
+    return sums[:, 0]

@@ -169,14 +169,17 @@ class _Index:
         return reachable.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
 
 
-def _profile(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _shingle_levels(texts: DataFrame, similarity: Similarity) -> np.ndarray:
     def count(counts: np.ndarray, batches: Batches) -> None:
         for batch in slices(batches):
             tokens = np.concatenate(list(shingle_sets(batch["text"], similarity.shingle_words)))
             np.add.at(counts, prefixes.counter_of(tokens), np.float32(1))
 
-    counted = sum_vectors(texts.select("text"), count, 1 << prefixes.COUNTER_BITS, np.float32)
-    levels = texts.sparkSession.sparkContext.broadcast(prefixes.frequency_levels(counted))
+    return prefixes.frequency_levels(sum_vectors(texts.select("text"), count, 1 << prefixes.COUNTER_BITS, np.float32))
+
+
+def _profile(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    levels = texts.sparkSession.sparkContext.broadcast(_shingle_levels(texts, similarity))
 
     def describe(batch: pa.RecordBatch) -> Columns:
         sets = list(shingle_sets(batch["text"], similarity.shingle_words))

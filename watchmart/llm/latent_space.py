@@ -28,6 +28,7 @@ OVERSAMPLING = 8
 NO_TERM = 1 << CELL_BITS
 
 _TERMS_IN_CACHE = 1024
+_WIDENED_ROWS = 512
 
 
 @dataclass(frozen=True)
@@ -121,16 +122,22 @@ def randomised_svd(
     for done in range(power_iterations + 1):
         basis = np.ascontiguousarray(np.linalg.qr(product)[0]) if done else product
         product = _gram_product(passages, corpus, weights, basis)
-    squares, rotation = np.linalg.eigh(basis.T.astype(np.float64) @ product)
+    squares, rotation = np.linalg.eigh(_inner_products(basis, product))
     # Smaller ones are rounding errors, which the division would blow up.
     sound = squares > 1e-6 * squares[-1]
     factor = product @ (rotation / np.sqrt(np.where(sound, squares, np.inf))).astype(np.float32)
-    squares, rotation = np.linalg.eigh(factor.T.astype(np.float64) @ factor)
+    squares, rotation = np.linalg.eigh(_inner_products(factor, factor))
     leading = np.argsort(-squares)[:rank]
     values = np.sqrt(np.maximum(squares[leading], 0))
     return values, factor @ (rotation[:, leading] / np.where(values > 0, values, np.inf)).astype(np.float32)
 
 
+def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """`left'` times `right` in double precision, to which only a few rows are widened at a time."""
+    blocks = (slice(first, first + _WIDENED_ROWS) for first in range(0, len(left), _WIDENED_ROWS))
+    return sum(left[rows].T.astype(np.float64) @ right[rows] for rows in blocks)
+
+
 def _gram_product(passages: DataFrame, corpus: DataFrame | None, weights: Broadcast, basis: np.ndarray) -> np.ndarray:
     """`A'A` times a basis."""
     shared, shape = passages.sparkSession.sparkContext.broadcast(basis), basis.shape

@@ -25,6 +25,7 @@ from watchmart.llm.words import Words
 COUNTER_BITS = 22
 _LEVELS_PER_DOUBLING = 1024
 _LEAST_PARITY_BITS = 64
+_COUNTERS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -74,7 +75,8 @@ def frequency_levels(counts: np.ndarray) -> np.ndarray:
 
     Any order of tokens gives the right result as long as all sets use the same, so estimates are enough.
     """
-    return _level(counts - counts.min())
+    noise, parts = counts.min(), np.array_split(counts, 1 + len(counts) // _COUNTERS_AT_ONCE)
+    return np.concatenate([_level(part - noise) for part in parts])
 
 
 def signatures(tokens: np.ndarray, levels: np.ndarray, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:

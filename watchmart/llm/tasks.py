@@ -27,6 +27,7 @@ from watchmart.workspace import shared_folder, shuffle_width
 SLICE_BYTES = 1 << 20
 ROW_OVERHEAD_BYTES = 64
 _LEAST_PART_CELLS = 256
+_SUMMED_BYTES_PER_TASK = 1 << 18
 _PYTHON_ROWS = 512
 _SHIPPING = threading.Lock()
 
@@ -85,9 +86,12 @@ def sum_vectors(
 ) -> np.ndarray:
     """Let each task add its rows to a vector of fixed size, and return the sum of these vectors.
 
-    The vectors are cut into parts that all shuffle partitions share in summing, so only one is ever collected.
+    The vectors are cut into parts that many tasks share in summing, so only one is ever collected. It comes in small
+    Arrow pieces, which the JVM passes on as they arrive instead of holding and copying the whole vector.
     """
-    part_cells = max(cells // (4 * shuffle_width(rows.sparkSession)), _LEAST_PART_CELLS)
+    total = np.zeros(cells, dtype)
+    tasks = max(shuffle_width(rows.sparkSession), total.nbytes // _SUMMED_BYTES_PER_TASK)
+    part_cells = max(cells // (4 * tasks), _LEAST_PART_CELLS)
     bounds = np.append(np.arange(0, cells, part_cells), cells)
 
     def parts(batches: Batches) -> Iterator[Columns]:
@@ -106,9 +110,9 @@ def sum_vectors(
             yield [part], [values.tobytes()]
 
     schema = "part int, cells binary"
-    total = np.zeros(cells, dtype)
-    for part, values in map_batches(map_batches(rows, parts, schema).repartition("part"), sums, schema).collect():
-        total[bounds[part] : bounds[part + 1]] = np.frombuffer(values, dtype)
+    summed = map_batches(map_batches(rows, parts, schema).repartition(tasks, "part"), sums, schema).toArrow()
+    for part, values in zip(summed["part"].to_pylist(), summed["cells"]):
+        total[bounds[part] : bounds[part + 1]] = np.frombuffer(values.as_buffer(), dtype)
     return total
 
 
